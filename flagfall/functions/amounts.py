@@ -1,27 +1,35 @@
 """Exact arithmetic on amounts and distances.
 
-Sums of doubles depend on row order, so every amount is first rounded half-up to three decimals. The work
-is done in whole thousandths: Spark casts a double to a decimal by way of text and keeps wide decimal sums
-as byte arrays, and both cost many times more than integer arithmetic.
+Sums of doubles depend on row order, so every amount is first rounded half-up to three decimals. Sums are
+kept in whole thousandths: Spark casts a double to a decimal by way of text and holds a wide decimal sum as a
+byte array, and both cost many times more than integer arithmetic.
 """
 
-from flagfall.functions import Sql
-from flagfall.functions.casts import strict_cast
+from flagfall.functions import Sql, literal
 
 MONEY = "decimal(18,3)"
 MONEY_SUM = "decimal(28,3)"
 
 
+def money(value: Sql) -> Sql:
+    """A double rounded half-up to ``MONEY``; a value that does not fit fails the job.
+
+    Staging applies this to nine columns at once. It has to stay this short, or the generated method outgrows
+    what the JVM compiles and runs several times slower.
+    """
+    return f"if({value} = 0, 0, {_rounded(value)})"
+
+
 def thousandths(value: Sql) -> Sql:
-    """A double rounded half-up to whole thousandths; a value beyond ``MONEY`` fails the job."""
+    """``money`` in whole thousandths, without a decimal in between unless it needs rounding."""
     scaled = f"rint({value} * 1000)"
     has_three_decimals = f"abs({value}) < 1e11 AND {scaled} / 1000 = {value}"
-    return f"if({has_three_decimals}, bigint({scaled}), bigint({strict_cast(value, MONEY)} * 1000))"
+    return f"if({has_three_decimals}, bigint({scaled}), bigint({_rounded(value)} * 1000))"
 
 
-def money(value: Sql) -> Sql:
-    """A double as ``MONEY``."""
-    return f"CAST({thousandths(value)} * 0.001 AS {MONEY})"
+def _rounded(value: Sql) -> Sql:
+    refusal = literal(f"{value} does not fit {MONEY}")
+    return f"if(abs({value}) >= 1e15, raise_error({refusal}), CAST({value} AS {MONEY}))"
 
 
 def sum_raw(value: Sql) -> Sql:

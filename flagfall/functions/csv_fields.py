@@ -13,6 +13,7 @@ DECIMAL = r"[+-]?(?:\d++\.?+\d*+|\.\d++)"
 TIME = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 
 _ANY_FIELD = r'(?:[^",]++|"[^"]*+")*+'
+_QUOTES_CLOSED = r'(?:[^"]++|"[^"]*+")*+'
 _NUMBERS = {"int": INTEGER, "bigint": INTEGER, "double": DECIMAL}
 
 
@@ -30,10 +31,9 @@ def split_fields(line: Sql) -> Sql:
 
     Enclosing quotes are removed. An empty field is null, unless it was quoted.
     """
-    quotes = f"""octet_length({line}) - octet_length(replace({line}, '"'))"""
     written = f"""CASE
         WHEN NOT contains({line}, '"') THEN split({line}, ',')
-        WHEN ({quotes}) % 2 = 0 THEN regexp_extract_all(concat({line}, ','), r'({_ANY_FIELD}),')
+        WHEN {spelled_as(line, _QUOTES_CLOSED)} THEN regexp_extract_all(concat({line}, ','), r'({_ANY_FIELD}),')
     END"""
     return f"""transform({written}, field -> CASE
         WHEN startswith(field, '"') AND endswith(field, '"')

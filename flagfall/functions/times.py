@@ -56,7 +56,7 @@ class Interval:
         return cls(first_of_month(day), next_month(day))
 
     def holds(self, value: Sql) -> Sql:
-        """The test for a time inside the interval, in a form that reaches the Parquet scan."""
+        """The test for a time inside the interval, as a plain range that Spark can push down."""
         return f"({value} >= {time_literal(self.start)} AND {value} < {time_literal(self.end)})"
 
 

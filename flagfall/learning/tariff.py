@@ -70,6 +70,8 @@ def _with_coefficients(periods: DataFrame) -> DataFrame:
 def _with_test_error(fitted: DataFrame) -> DataFrame:
     """The mean squared error is the variance of the residuals plus the square of their mean."""
     bias = "test.fare - intercept - per_mile * test.miles - per_minute * test.minutes"
-    variance = """test.var_fare + per_mile * per_mile * test.var_miles + per_minute * per_minute * test.var_minutes
-        + 2 * (per_mile * per_minute * test.miles_minutes - per_mile * test.miles_fare - per_minute * test.minutes_fare)"""
+    variance = """test.var_fare
+        + per_mile * (per_mile * test.var_miles - 2 * test.miles_fare)
+        + per_minute * (per_minute * test.var_minutes - 2 * test.minutes_fare)
+        + 2 * per_mile * per_minute * test.miles_minutes"""
     return fitted.selectExpr("*", f"sqrt(abs({variance}) + pow({bias}, 2)) AS test_rmse")

@@ -1,11 +1,13 @@
 """Predicting a trip's duration and tip from when and where it went and how far.
 
-Both models hash their categories into a fixed number of features, so they need no vocabulary, their size
-does not grow with the data, and null or unseen zones simply have no effect.
+Training trips are first counted into cells of zone, hour and distance band, so the solvers see a bounded
+number of weighted rows and the trips are read once. Categories are hashed into a fixed number of features:
+no vocabulary is needed, and a null or unseen zone counts as an average one.
 """
 
 from datetime import date
 
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -13,8 +15,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.functions import Sql
+from flagfall.functions import named
 from flagfall.functions.times import seconds_between, time_literal
+from flagfall.runtime.scratch import snapshot
 
 INPUTS = ("pickup_datetime", "pulocationid", "dolocationid", "trip_distance")
 LONGEST_SECONDS = 10_800
@@ -34,21 +37,22 @@ def predict_durations(trips: DataFrame, test_from: date) -> DataFrame:
     """Learn from plausible trips before a date, and add ``predicted_seconds`` to those after it.
 
     The model is a ridge regression of log seconds on log miles, hour and pickup zone. Working in logs makes
-    it aim at the typical duration, which wrong clocks hardly move. Fitting takes one pass.
+    it aim at the typical duration, which wrong clocks hardly move.
     """
     seconds = seconds_between("pickup_datetime", "dropoff_datetime")
     usable = trips.selectExpr(*INPUTS, f"{seconds} AS actual_seconds").where(
         f"trip_distance > 0 AND trip_distance < 100 AND actual_seconds BETWEEN 1 AND {LONGEST_SECONDS}"
     )
-    log_miles = "ln(trip_distance + 0.1)"
-    features = {"log_miles": log_miles, "log_miles_squared": f"pow({log_miles}, 2)", **_CATEGORIES}
-    training, later = _split(_with_features(usable, features, slots=1024), test_from)
-    size, spread = training.selectExpr("count(*)", "stddev_pop(ln(actual_seconds))").first()
-    if size == 0:
-        scored = later.withColumn("prediction", F.expr(f"ln({DEFAULT_SECONDS_PER_MILE} * trip_distance)"))
+    curve = {"log_miles": "ln(trip_distance + 0.1)", "log_miles_squared": "log_miles * log_miles"}
+    training, later = _split(usable.select("*", *named(**curve, **_CATEGORIES)), test_from)
+    means = {name: f"avg({name})" for name in curve}
+    groups = training.groupBy(*_CATEGORIES, *named(distance_band="floor(2 * log_miles)"))
+    cells = snapshot(groups.agg(*named(**means, label="avg(ln(actual_seconds))", weight="count(*)")))
+    if size := _total_weight(cells):
+        ridge = LinearRegression(solver="normal", weightCol="weight", standardization=False, regParam=10 / size)
+        scored = _fit(ridge, cells, [*curve, *_CATEGORIES], slots=1024).transform(later)
     else:
-        ridge = LinearRegression(solver="normal", standardization=False, regParam=20 * spread / size)
-        scored = ridge.fit(training.withColumn("label", F.ln("actual_seconds"))).transform(later)
+        scored = later.withColumn("prediction", F.expr(f"ln({DEFAULT_SECONDS_PER_MILE} * trip_distance)"))
     predicted = f"least(greatest(exp(prediction), 1), {LONGEST_SECONDS})"
     return scored.selectExpr(*usable.columns, f"{predicted} AS predicted_seconds")
 
@@ -63,21 +67,26 @@ def predict_tips(trips: DataFrame, test_from: date) -> DataFrame:
     usable = usable.selectExpr(*INPUTS, "tip_amount > 0 AS tipped")
     miles = "least(greatest(trip_distance, 0), 50)"
     features = {"distance_band": f"string(int(3 * ln(1 + {miles})))", **_CATEGORIES}
-    training, later = _split(_with_features(usable, features, slots=16_384), test_from)
-    size = training.count()
-    if size == 0:
+    training, later = _split(usable.select("*", *named(**features)), test_from)
+    cells = snapshot(training.groupBy(*features, *named(label="double(tipped)")).agg(*named(weight="count(*)")))
+    if not (size := _total_weight(cells)):
         return later.selectExpr(*usable.columns, f"{DEFAULT_TIP_PROBABILITY}D AS tip_probability")
-    logistic = LogisticRegression(family="binomial", standardization=False, regParam=1 / size, tol=1e-4)
-    label = F.col("tipped").cast("double").alias("label", metadata={"ml_attr": {"type": "binary"}})
-    scored = logistic.fit(training.select("features", label)).transform(later)
+    logistic = LogisticRegression(
+        family="binomial", weightCol="weight", standardization=False, regParam=1 / size, tol=1e-4
+    )
+    scored = _fit(logistic, cells, list(features), slots=16_384).transform(later)
     return scored.select(*usable.columns, vector_to_array("probability")[1].alias("tip_probability"))
 
 
-def _with_features(trips: DataFrame, features: dict[str, Sql], slots: int) -> DataFrame:
-    described = trips.selectExpr("*", *(f"{value} AS {name}" for name, value in features.items()))
-    return FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=slots).transform(described)
-
-
 def _split(trips: DataFrame, test_from: date) -> tuple[DataFrame, DataFrame]:
     earlier = f"pickup_datetime < {time_literal(test_from)}"
     return trips.where(earlier), trips.where(f"NOT {earlier}")
+
+
+def _total_weight(cells: DataFrame) -> int | None:
+    return cells.selectExpr("sum(weight)").first()[0]
+
+
+def _fit(estimator: Estimator, cells: DataFrame, features: list[str], slots: int) -> PipelineModel:
+    hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=slots)
+    return Pipeline(stages=[hasher, estimator]).fit(cells)

@@ -85,14 +85,12 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     A best path beyond the current reach begins with a best path that uses all of it, so only those are extended.
     """
     tasks = edges.sparkSession.sparkContext.defaultParallelism
-    paths = snapshot(edges.selectExpr("source", "target", f"length * {_EDGE_SLOTS}L + 1 AS cost"))
-    reach = 1
-    while not (longest := paths.where(f"cost % {_EDGE_SLOTS} = {reach}")).isEmpty():
-        starts = longest.toDF("source", "via", "spent").repartition(tasks, "source")
-        extended = look_up(starts, paths.toDF("via", "target", "cost"), "via", "inner").where("source != target")
-        candidates = paths.unionByName(extended.selectExpr("source", "target", "spent + cost AS cost"))
-        paths = snapshot(candidates.groupBy("source", "target").agg(*named(cost="min(cost)")))
-        reach *= 2
-    return paths.selectExpr(
-        "source", "target", f"cost DIV {_EDGE_SLOTS} AS length", f"int(cost % {_EDGE_SLOTS}) AS edges"
-    )
+    least = f"min(length * {_EDGE_SLOTS}L + edges)"
+    best = named(length=f"{least} DIV {_EDGE_SLOTS}", edges=f"int({least} % {_EDGE_SLOTS})")
+    paths, reach = snapshot(edges.selectExpr("source", "target", "bigint(length) AS length", "1 AS edges")), 1
+    while not (longest := paths.where(f"edges = {reach}")).isEmpty():
+        starts = longest.selectExpr("source", "target AS via", "length AS spent").repartition(tasks, "source")
+        joined = look_up(starts, paths.withColumnRenamed("source", "via"), "via", "inner").where("source != target")
+        extended = joined.selectExpr("source", "target", "spent + length AS length", f"{reach} + edges AS edges")
+        paths, reach = snapshot(paths.unionByName(extended).groupBy("source", "target").agg(*best)), reach * 2
+    return paths

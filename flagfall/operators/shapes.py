@@ -15,15 +15,14 @@ def conform(rows: DataFrame, columns: Columns) -> DataFrame:
 
     Names match whatever their case. Missing columns are null, and undeclared ones are dropped.
     """
-    present = {name.lower(): data_type for name, data_type in rows.dtypes}
+    if rows.dtypes == list(columns.items()):
+        return rows
+    present = {name.lower(): (f"`{name}`", data_type) for name, data_type in rows.dtypes}
 
     def value(name: str, data_type: str) -> Sql:
-        if name.lower() not in present:
-            return f"CAST(NULL AS {data_type})"
-        return f"`{name}`" if present[name.lower()] == data_type else strict_cast(f"`{name}`", data_type)
+        column, found_type = present.get(name.lower(), (f"CAST(NULL AS {data_type})", data_type))
+        return column if found_type == data_type else strict_cast(column, data_type)
 
-    if rows.dtypes == list(columns.items()):
-        return rows
     return rows.selectExpr(*(f"{value(name, data_type)} AS `{name}`" for name, data_type in columns.items()))
 
 

@@ -73,14 +73,14 @@ class MonthlyLoad:
         """Load whole files, given as lines. A file with a malformed line is refused; the others still load."""
         # One task unpacks each gzip file. Parsing costs far more, so the lines are spread out first.
         spread = with_position(lines).hint("rebalance", "position")
-        with temporary_snapshot(parse_lines(spread, file_columns(self.service)), self.spark) as parsed:
+        with temporary_snapshot(self._stamp(parse_lines(spread, file_columns(self.service))), self.spark) as parsed:
             reports, headers = _inspect(parsed)
             for report in filter(lambda report: report.refused, reports):
                 log.warning("refused %s: %d malformed lines", report.filename, report.malformed_lines)
             if accepted := [literal(report.filename) for report in reports if not report.refused]:
-                rows = parsed.where(f"file_name IN ({', '.join(accepted)})")
-                rows = rows.where(f"position NOT IN ({', '.join(map(str, headers))})")
-                self._merge(rows, one_file=len(accepted) == 1)
+                file_order = F.expr(f"array_position(array({', '.join(accepted)}), filename)")
+                rows = parsed.withColumn("file_order", file_order).where("file_order > 0")
+                self._merge(rows.where(f"position NOT IN ({', '.join(map(str, headers))})"), len(accepted) == 1)
         return reports
 
     def backfill(
@@ -94,13 +94,17 @@ class MonthlyLoad:
         with self.table.exclusive():
             if resume and (newest := self._newest_stored_month()):
                 months += f" AND file_month > DATE '{newest}'"
-            name = F.expr(csv_name(self.service, "file_month"))
-            self._merge(history.where(months).withColumn("file_name", name), one_file=first == last)
+            provenance = (f"{csv_name(self.service, 'file_month')} AS file_name", "file_month AS file_order")
+            self._merge(self._stamp(history.where(months).selectExpr("*", *provenance)), first == last)
 
-    def _merge(self, rows: DataFrame, one_file: bool) -> None:
+    def _stamp(self, rows: DataFrame) -> DataFrame:
         stamps = (f"{row_fingerprint(self.service)} AS unique_row_id", "file_name AS filename")
-        stamped = rows.selectExpr(*stamps, *self.service.columns)
-        insert_missing(self.table, stamped if one_file else _without_resent(stamped), ["unique_row_id"])
+        return rows.selectExpr(*stamps, "* EXCEPT (file_name)")
+
+    def _merge(self, stamped: DataFrame, one_file: bool) -> None:
+        first_sent = stamped if one_file else _without_resent(stamped)
+        batch = first_sent.selectExpr("unique_row_id", "filename", *self.service.columns)
+        insert_missing(self.table, batch, ["unique_row_id"])
 
     def _newest_stored_month(self) -> date | None:
         return self.table.read().selectExpr(delivery_month("max(filename)")).first()[0]
@@ -120,21 +124,22 @@ def account_for_rows(history: DataFrame, stored: DataFrame, service: Service) ->
 
 
 def _without_resent(stamped: DataFrame) -> DataFrame:
-    """Drop the rows whose fingerprint also comes in an older file of the batch.
+    """Drop the rows whose fingerprint also comes in a file of lesser ``file_order``.
 
     A window over the fingerprint would gather all its copies in one task; aggregating first does not.
     """
     spans = stamped.groupBy(F.col("unique_row_id").alias("resent_id")).agg(
-        *named(first_file="min(filename)", last_file="max(filename)")
+        *named(first_file="min(file_order)", last_file="max(file_order)")
     )
     resent = spans.where("first_file < last_file").drop("last_file")
-    return stamped.join(splittable(resent), F.expr("unique_row_id = resent_id AND filename > first_file"), "left_anti")
+    sent_before = F.expr("unique_row_id = resent_id AND file_order > first_file")
+    return stamped.join(splittable(resent), sent_before, "left_anti")
 
 
 def _inspect(parsed: DataFrame) -> tuple[list[FileReport], list[int]]:
     """A report per delivery, and the positions of the header lines, which are never judged."""
     opening = "if(block = 0, position, NULL)"
-    parts = parsed.groupBy("file_name", "part").agg(
+    parts = parsed.groupBy("filename", "part").agg(
         *named(
             header=f"min({opening})",
             first_fault=f"min({opening}) FILTER (WHERE fault IS NOT NULL)",
@@ -144,7 +149,7 @@ def _inspect(parsed: DataFrame) -> tuple[list[FileReport], list[int]]:
     )
     data_lines, malformed, headers = Counter(), Counter(), []
     for part in parts.collect():
-        data_lines[part.file_name] += part.lines - 1
-        malformed[part.file_name] += part.faults - (part.first_fault == part.header)
+        data_lines[part.filename] += part.lines - 1
+        malformed[part.filename] += part.faults - (part.first_fault == part.header)
         headers.append(part.header)
     return [FileReport(name, data_lines[name], malformed[name]) for name in sorted(data_lines)], headers

@@ -158,6 +158,7 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     rule = SurvivorRule(key, order=("total_amount", "payment_type", "tip_amount"), greatest=("total_amount",))
     extracts = Dataset(spark, data_dir).read("trip_extracts").selectExpr(*key, *values)
     table = Table(Namespace.scratch(spark, "extracts"), "current_trips", BY_PICKUP_MONTH)
+    table.create_if_absent(dict(extracts.dtypes))
     for extraction in _extractions(extracts):
         merges.upsert(table, keep_best(extraction.dropna(subset=key), rule), key)
     return table.read()
@@ -169,6 +170,7 @@ def delete_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     values = ("dropoff_datetime", "fare_amount", "tip_amount", "total_amount", "extracted_at")
     extracts = Dataset(spark, data_dir).read("trip_extracts").selectExpr(*key, *values)
     table = Table(Namespace.scratch(spark, "extracts"), "trip_charges", BY_PICKUP_MONTH)
+    table.create_if_absent(dict(extracts.dtypes))
     for extraction in _extractions(extracts):
         merges.delete_insert(table, extraction, key)
     return table.read()

@@ -127,7 +127,7 @@ def update_fact(table: Table, fact: DataFrame, full_refresh: bool = False) -> No
     """Merge the trips picked up after the latest stored one; a first run or full refresh stores them all.
 
     The mark is strict and shared by both services. Late rows stay out, and one future-dated trip holds back
-    every later load, until a full refresh. The filter reaches the raw scans, so old input is not reread.
+    every later load, until a full refresh. Older rows are filtered out at the scan, before any shuffle.
     """
     fact = enforce(fact, models.FACT_COLUMNS)
     with table.exclusive():
@@ -181,7 +181,7 @@ def refresh_monthly_revenue(table: Table, fact: DataFrame, arrivals: DataFrame)
     """Recompute, and mark as refreshed, each service's months in which newly arrived trips were picked up.
 
     ``fact`` covers all input, the arrivals included. Copies of a trip share their pickup time, so a month can
-    be recomputed from its own rows, and only those are read.
+    be recomputed from its own rows, and only those are deduplicated.
     """
     touched = arrivals.selectExpr("service_type", month_of("pickup_datetime")).distinct().collect()
     if not touched:
@@ -192,5 +192,8 @@ def refresh_monthly_revenue(table: Table, fact: DataFrame, arrivals: DataFrame)
 
 
 def _picked_up_in(service: str, month: date | None) -> Sql:
-    in_month = Interval.of_month(month).holds("pickup_datetime") if month else "pickup_datetime IS NULL"
+    in_month = "pickup_datetime IS NULL"
+    if month is not None:
+        start = time_literal(month)
+        in_month = f"pickup_datetime >= {start} AND pickup_datetime < {start} + INTERVAL 1 MONTH"
     return f"(service_type = '{service}' AND {in_month})"

@@ -5,6 +5,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 
 from flagfall.functions.times import seconds_between, time_literal
+from flagfall.operators.shapes import union_labelled
+from flagfall.services import ALL_SERVICES
+from flagfall.sources.dataset import raw_tables
+from flagfall.tables.namespace import Tables
 
 
 def freshness(
@@ -25,3 +29,9 @@ def freshness(
         .selectExpr("latest", f"{seconds_between('latest', time_literal(now))} AS age_seconds")
         .selectExpr("*", f"{status} AS status")
     )
+
+
+def raw_freshness(raw: Tables, now: datetime) -> DataFrame:
+    """The freshness of each raw table by its pickup times, wrong clocks included."""
+    ages = {service.raw_table: freshness(rows, service.pickup, now) for service, rows in raw_tables(raw, ALL_SERVICES)}
+    return union_labelled("source_table", ages).withColumnRenamed("latest", "latest_pickup")

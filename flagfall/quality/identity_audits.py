@@ -83,7 +83,8 @@ def duplicate_clusters(trips: DataFrame) -> DataFrame:
     ``trips`` has the ``CLUSTER_INPUT`` columns. Rows of one vendor are all linked, so vendors are the nodes.
     Each ending links its vendors to the least of them, which connects them without listing every pair.
     """
-    start, ending = ["taxi_type", "pickup_datetime", "pulocationid"], ["dropoff_datetime", "dolocationid", "fare_amount"]
+    start = ["taxi_type", "pickup_datetime", "pulocationid"]
+    ending = ["dropoff_datetime", "dolocationid", "fare_amount"]
     crowded = _rows_of_repeated_keys(trips.dropna(subset=[*start, "vendorid"]), start)
     versions = snapshot(crowded.groupBy(*CLUSTER_INPUT).count())
     endings = versions.selectExpr(*start, f"struct({', '.join(ending)}) AS ending", "vendorid AS node")

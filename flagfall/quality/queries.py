@@ -9,7 +9,7 @@ from flagfall.plans import star_build, star_models, window_models
 from flagfall.plans.window_job import FULL_HISTORY
 from flagfall.quality import file_audits, identity_audits, load_audits, value_audits
 from flagfall.quality.checks import run_checks
-from flagfall.quality.freshness import freshness
+from flagfall.quality.freshness import raw_freshness
 from flagfall.quality.suites import STAR_SCHEMA_CHECKS, WINDOW_CHECKS
 from flagfall.services import ALL_SERVICES, TAXI_SERVICES
 from flagfall.sources.dataset import Dataset, raw_tables, raw_trips
@@ -37,9 +37,7 @@ def window_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_freshness(spark: SparkSession, data_dir: str, now: datetime = datetime(2021, 1, 2, 12)) -> DataFrame:
     """Whether each raw table was fresh at a given time, by the age of its newest pickup."""
-    tables = raw_tables(Dataset(spark, data_dir), ALL_SERVICES)
-    ages = {service.raw_table: freshness(raw, service.pickup, now) for service, raw in tables}
-    return union_labelled("source_table", ages).withColumnRenamed("latest", "latest_pickup")
+    return raw_freshness(Dataset(spark, data_dir), now)
 
 
 def csv_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

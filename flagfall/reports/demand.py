@@ -28,7 +28,8 @@ def base_activity(fhv: DataFrame) -> DataFrame:
     Base numbers are compared without padding and without ASCII case.
     """
     # Counting per spelling and zone first leaves few rows to tidy up. A month's days fit in one bit mask.
-    per_zone = fhv.groupBy("dispatching_base_num", *named(pickup_month=month_of("pickup_datetime")), "pulocationid").agg(
+    groups = fhv.groupBy("dispatching_base_num", *named(pickup_month=month_of("pickup_datetime")), "pulocationid")
+    per_zone = groups.agg(
         *named(trips="count(*)", shared="count_if(sr_flag = 1)", days="bit_or(1L << day(pickup_datetime))")
     )
     base = f"translate(trim(dispatching_base_num), '{ascii_lowercase}', '{ascii_uppercase}')"

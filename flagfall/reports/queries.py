@@ -156,6 +156,6 @@ def approx_fare_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _monthly_totals(spark: SparkSession, data_dir: str, pickups: Interval | None = None) -> DataFrame:
-    """The monthly revenue table's trip counts and totals; ``pickups`` lets the raw scans skip other times."""
+    """The monthly revenue table's trip counts and totals; ``pickups`` is pushed down to the raw scans."""
     fact = fact_from(Dataset(spark, data_dir), (*REVENUE_KEY_COLUMNS, "total_amount"))
     return monthly_zone_revenue(fact.where(pickups.holds("pickup_datetime")) if pickups else fact)

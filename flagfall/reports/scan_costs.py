@@ -44,7 +44,7 @@ def compare_layouts(tables: YearTables, dropoffs: Interval) -> DataFrame:
         "total_trip_count": (trips.trip_count, None),
         "distinct_pickup_locations": (trips.distinct_pickup_locations, None),
         "zero_fare_count": (trips.zero_fare_count, None),
-        "vendors_between": (lambda rows: trips.trip_count(trips.vendors(rows)), dropoffs),
+        "vendors_between": (lambda rows: rows.selectExpr("collect_set(vendorid)"), dropoffs),
     }
 
     def cost(name: str, kind: str) -> tuple:

@@ -2,13 +2,14 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions import Sql
-from flagfall.functions.times import Interval, day_of, month_of, time_literal
+from flagfall.functions.times import Interval, as_time, day_of, first_of_month, month_of
 from flagfall.runtime.sizes import MEBIBYTE, estimated_bytes
 
 PARTITION_COLUMN = "partition_date"
@@ -19,6 +20,8 @@ UNDATED: Partition = "__HIVE_DEFAULT_PARTITION__"
 
 SMALL_WRITE = 8 * MEBIBYTE
 
+_TICK = timedelta(microseconds=1)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -41,11 +44,20 @@ class Layout:
         """Whether rows that are equal in ``key`` always share a partition."""
         return self.time in key or self.fixed_by in key
 
+    def reaches(self, interval: Interval, partition: Partition) -> bool:
+        """Whether any time of the partition can lie in the interval."""
+        first, last = self._span(interval)
+        return partition != UNDATED and first <= partition <= last
+
+    def covers(self, interval: Interval, partition: Partition) -> bool:
+        """Whether every time of the partition lies in the interval."""
+        ends_inside = self.reaches(interval, partition) and partition < self._holding(as_time(interval.end))
+        return ends_inside and as_time(interval.start) <= datetime.fromisoformat(partition)
+
     def overlapping(self, interval: Interval) -> Sql:
         """The filter that prunes a scan to the partitions that an interval reaches."""
-        first = self.partition_of(time_literal(interval.start))
-        last = self.partition_of(f"{time_literal(interval.end)} - INTERVAL 1 MICROSECOND")
-        return f"{PARTITION_COLUMN} BETWEEN {first} AND {last}"
+        first, last = self._span(interval)
+        return f"{PARTITION_COLUMN} BETWEEN DATE '{first}' AND DATE '{last}'"
 
     def partitions_in(self, rows: DataFrame) -> list[Partition]:
         """The partitions that the rows belong to. The calendar bounds their number, not the row count."""
@@ -59,6 +71,12 @@ class Layout:
             rows = regrouped(rows, PARTITION_COLUMN)
         return rows.sortWithinPartitions(PARTITION_COLUMN, *self.cluster_by)
 
+    def _span(self, interval: Interval) -> tuple[Partition, Partition]:
+        return self._holding(as_time(interval.start)), self._holding(as_time(interval.end) - _TICK)
+
+    def _holding(self, moment: datetime) -> Partition:
+        return str(first_of_month(moment) if self.grain == "month" else moment.date())
+
 
 def regrouped(rows: DataFrame, column: str) -> DataFrame:
     """Shuffle rows so that a write partitioned by the column gives few, evenly sized files.

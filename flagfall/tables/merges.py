@@ -5,17 +5,16 @@ rows gets new files, and all others are neither read nor written.
 """
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.functions.times import Interval, as_time
+from flagfall.functions.times import Interval
 from flagfall.operators.dedup import SurvivorRule, keep_best
 from flagfall.operators.joins import with_keys, without_keys
 from flagfall.runtime.threads import side_by_side
 from flagfall.tables.change import Change
-from flagfall.tables.layout import UNDATED, Partition
+from flagfall.tables.layout import Partition
 from flagfall.tables.table import Table
 
 
@@ -85,17 +84,18 @@ def replace_interval(table: Table, batch: DataFrame, interval: Interval) -> None
 
     Partitions inside the interval are dropped unread; only the two at its edges can have survivors.
     """
-    outside = f"NOT coalesce({interval.holds(table.layout.time)}, false)"
+    layout = table.layout
     with table.change() as change:
         batch = table.admit(batch)
+        reached = [partition for partition in table.partitions() if layout.reaches(interval, partition)]
+        outside = f"NOT coalesce({interval.holds(layout.time)}, false)"
         change.add(batch)
-        inner, edges = _split_by_cover(table, change.partitions(), interval)
-        if len(inner) < len(change.partitions()) and not change.read_back(batch).where(outside).isEmpty():
+        surely_inside = all(layout.covers(interval, partition) for partition in change.partitions())
+        if not surely_inside and not change.read_back(batch).where(outside).isEmpty():
             raise BatchRefused(f"the batch has rows outside {interval.start} to {interval.end}")
-        inner, edges = _split_by_cover(table, table.partitions(), interval)
-        if edges:
+        if edges := [partition for partition in reached if not layout.covers(interval, partition)]:
             change.keep(table.read_partitions(edges).where(outside))
-        change.drop(inner + edges)
+        change.drop(reached)
 
 
 def _reach(table: Table, batch: DataFrame, key: Sequence[str]) -> set[Partition]:
@@ -123,19 +123,3 @@ def _refuse_repeats(keys: DataFrame) -> None:
     repeated = keys.groupBy(*keys.columns).agg(F.count("*").alias("_rows")).where("_rows > 1")
     if example := repeated.drop("_rows").first():
         raise BatchRefused(f"the batch repeats the key {example.asDict()}")
-
-
-def _split_by_cover(
-    table: Table, partitions: Sequence[Partition], interval: Interval
-) -> tuple[list[Partition], list[Partition]]:
-    """The partitions that lie wholly in the interval, and those that lie partly in it."""
-    start, end = as_time(interval.start), as_time(interval.end)
-    inner, edges = [], []
-    for partition in set(partitions) - {UNDATED}:
-        day = date.fromisoformat(partition)
-        span = Interval.of_month(day) if table.layout.grain == "month" else Interval.of_days(day, day)
-        if start <= as_time(span.start) and as_time(span.end) <= end:
-            inner.append(partition)
-        elif start < as_time(span.end) and as_time(span.start) < end:
-            edges.append(partition)
-    return inner, edges

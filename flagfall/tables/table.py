@@ -65,6 +65,8 @@ class Table:
         return dict(self.read().dtypes)
 
     def partitions(self) -> list[Partition]:
+        if self.layout is None:
+            raise ValueError(f"{self.name} needs a layout for keyed and interval writes")
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         return [partition_named(name) for (name,) in listed]
 
