@@ -11,12 +11,10 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from flagfall.functions import literal, named
+from flagfall.functions import Sql, literal, named
 from flagfall.functions.identity import fingerprint_time, row_fingerprint
 from flagfall.functions.times import first_of_month
-from flagfall.operators.joins import splittable
 from flagfall.runtime.scratch import temporary_snapshot
 from flagfall.services import Service, taxi_service
 from flagfall.sources.csv_files import file_columns, parse_lines, read_lines, with_position
@@ -78,9 +76,9 @@ class MonthlyLoad:
             for report in filter(lambda report: report.refused, reports):
                 log.warning("refused %s: %d malformed lines", report.filename, report.malformed_lines)
             if accepted := [literal(report.filename) for report in reports if not report.refused]:
-                file_order = F.expr(f"array_position(array({', '.join(accepted)}), filename)")
-                rows = parsed.withColumn("file_order", file_order).where("file_order > 0")
-                self._merge(rows.where(f"position NOT IN ({', '.join(map(str, headers))})"), len(accepted) == 1)
+                names = f"array({', '.join(accepted)})"
+                rows = parsed.where(f"array_contains({names}, filename) AND position NOT IN ({', '.join(headers)})")
+                self._merge(rows, f"array_position({names}, filename)" if len(accepted) > 1 else None)
         return reports
 
     def backfill(
@@ -94,17 +92,16 @@ class MonthlyLoad:
         with self.table.exclusive():
             if resume and (newest := self._newest_stored_month()):
                 months += f" AND file_month > DATE '{newest}'"
-            provenance = (f"{csv_name(self.service, 'file_month')} AS file_name", "file_month AS file_order")
-            self._merge(self._stamp(history.where(months).selectExpr("*", *provenance)), first == last)
+            rows = history.where(months).selectExpr("*", f"{csv_name(self.service, 'file_month')} AS file_name")
+            self._merge(self._stamp(rows), f"unix_date({delivery_month('filename')})" if first != last else None)
 
     def _stamp(self, rows: DataFrame) -> DataFrame:
         stamps = (f"{row_fingerprint(self.service)} AS unique_row_id", "file_name AS filename")
         return rows.selectExpr(*stamps, "* EXCEPT (file_name)")
 
-    def _merge(self, stamped: DataFrame, one_file: bool) -> None:
-        first_sent = stamped if one_file else _without_resent(stamped)
-        batch = first_sent.selectExpr("unique_row_id", "filename", *self.service.columns)
-        insert_missing(self.table, batch, ["unique_row_id"])
+    def _merge(self, stamped: DataFrame, file_order: Sql | None) -> None:
+        batch = stamped.selectExpr("unique_row_id", "filename", *self.service.columns)
+        insert_missing(self.table, batch, ["unique_row_id"], file_order)
 
     def _newest_stored_month(self) -> date | None:
         return self.table.read().selectExpr(delivery_month("max(filename)")).first()[0]
@@ -123,20 +120,7 @@ def account_for_rows(history: DataFrame, stored: DataFrame, service: Service) ->
     )
 
 
-def _without_resent(stamped: DataFrame) -> DataFrame:
-    """Drop the rows whose fingerprint also comes in a file of lesser ``file_order``.
-
-    A window over the fingerprint would gather all its copies in one task; aggregating first does not.
-    """
-    spans = stamped.groupBy(F.col("unique_row_id").alias("resent_id")).agg(
-        *named(first_file="min(file_order)", last_file="max(file_order)")
-    )
-    resent = spans.where("first_file < last_file").drop("last_file")
-    sent_before = F.expr("unique_row_id = resent_id AND file_order > first_file")
-    return stamped.join(splittable(resent), sent_before, "left_anti")
-
-
-def _inspect(parsed: DataFrame) -> tuple[list[FileReport], list[int]]:
+def _inspect(parsed: DataFrame) -> tuple[list[FileReport], list[Sql]]:
     """A report per delivery, and the positions of the header lines, which are never judged."""
     opening = "if(block = 0, position, NULL)"
     parts = parsed.groupBy("filename", "part").agg(
@@ -151,5 +135,5 @@ def _inspect(parsed: DataFrame) -> tuple[list[FileReport], list[int]]:
     for part in parts.collect():
         data_lines[part.filename] += part.lines - 1
         malformed[part.filename] += part.faults - (part.first_fault == part.header)
-        headers.append(part.header)
+        headers.append(literal(part.header))
     return [FileReport(name, data_lines[name], malformed[name]) for name in sorted(data_lines)], headers

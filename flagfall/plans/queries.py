@@ -113,7 +113,7 @@ def monthly_revenue_refresh(spark: SparkSession, data_dir: str, new_from: date =
 
 
 def monthly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill both taxi services through 2019, then over all months; the overlap adds nothing twice."""
+    """Backfill both taxi services through 2019, then over all months, resuming behind the stored ones."""
     data, namespace = Dataset(spark, data_dir), Namespace.scratch(spark, "loads")
 
     def backfill(service: Service) -> DataFrame:

@@ -1,6 +1,6 @@
 """The star schema's models above staging, as functions from DataFrames to a DataFrame."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,39 +72,20 @@ def trips_unioned(green: DataFrame, yellow: DataFrame) -> DataFrame:
     )
 
 
-def trips_enriched(unioned: DataFrame, payments: DataFrame, rule: SurvivorRule = SAME_TRIP) -> DataFrame:
+def trips_enriched(unioned: DataFrame, payments: DataFrame) -> DataFrame:
     """One row per trip, with its id and payment description."""
-    described = describe_trips(keep_best(unioned, rule), payments)
+    described = _with_payment(_with_trip_id(keep_best(unioned, SAME_TRIP)), payments)
     return described.selectExpr(*(name for name in FACT_COLUMNS if name not in _FACT_ONLY))
 
 
-def describe_trips(unioned: DataFrame, payments: DataFrame) -> DataFrame:
-    """Add ``trip_id`` and ``payment_type_description``; a missing payment code becomes 0."""
-    trip_id = surrogate_key("vendor_id", time_text("pickup_datetime"), "pickup_location_id", "service_type")
-    coded = unioned.withColumn("payment_type", F.expr("coalesce(payment_type, 0)"))
-    return look_up(coded, payments.select("payment_type", "description"), "payment_type").selectExpr(
-        "* EXCEPT (description)",
-        f"{trip_id} AS trip_id",
-        "coalesce(description, 'Unknown') AS payment_type_description",
-    )
-
-
 def dim_zones(zone_lookup: DataFrame) -> DataFrame:
     return zone_lookup.selectExpr("locationid AS location_id", "borough", "zone", "service_zone")
 
 
 def fct_trips(enriched: DataFrame, zones: DataFrame) -> DataFrame:
     """The fact rows. A trip whose zone is unknown stays, with null names."""
-    return locate_trips(enriched, zones).selectExpr(*FACT_COLUMNS)
-
-
-def locate_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Add the borough and zone of both ends, and the duration."""
-    for end in ("pickup", "dropoff"):
-        role = zones.selectExpr(*(f"{name} AS {end}_{name}" for name in ("location_id", "borough", "zone")))
-        trips = look_up(trips, role, f"{end}_location_id")
-    duration = minute_boundaries_between("pickup_datetime", "dropoff_datetime")
-    return trips.withColumn("trip_duration_minutes", F.expr(duration))
+    located = _with_zone(_with_zone(enriched, zones, "pickup"), zones, "dropoff")
+    return _with_duration(located).selectExpr(*FACT_COLUMNS)
 
 
 def dim_vendors(trips: DataFrame) -> DataFrame:
@@ -143,16 +124,48 @@ def unioned_from(sources: Tables) -> DataFrame:
     return trips_unioned(STG_GREEN.rows(sources), STG_YELLOW.rows(sources))
 
 
-def fact_from(sources: Tables, columns: Sequence[str] = tuple(FACT_COLUMNS)) -> DataFrame:
+def fact_from(sources: Tables, columns: Collection[str] = FACT_COLUMNS) -> DataFrame:
     """Columns of the fact table straight from the raw tables and lookups, in one shuffle.
 
-    Asking for few columns drops the tie-breakers that cannot change them, so they are not read or shuffled.
+    Asking for few columns drops the tie-breakers that cannot change them, so those are not read or shuffled.
     """
-    sources_of = {
+    decided_by = {
         "dropoff_borough": "dropoff_location_id",
         "dropoff_zone": "dropoff_location_id",
         "payment_type_description": "payment_type",
     }
-    rule = SAME_TRIP.deciding(sources_of.get(name, name) for name in columns)
-    enriched = trips_enriched(unioned_from(sources), sources.read("payment_type_lookup"), rule)
-    return fct_trips(enriched, dim_zones(sources.read("taxi_zone_lookup"))).selectExpr(*columns)
+    rule = SAME_TRIP.deciding(decided_by.get(name, name) for name in columns)
+    return derive_fact_columns(keep_best(unioned_from(sources), rule), sources, columns)
+
+
+def derive_fact_columns(trips: DataFrame, lookups: Tables, columns: Collection[str]) -> DataFrame:
+    """The named columns for rows of ``trips_unioned``, row for row. Only the lookups that they need are joined."""
+    wanted = set(columns)
+    if wanted & {"payment_type", "payment_type_description"}:
+        trips = _with_payment(trips, lookups.read("payment_type_lookup"))
+    for end in ("pickup", "dropoff"):
+        if wanted & {f"{end}_borough", f"{end}_zone"}:
+            trips = _with_zone(trips, dim_zones(lookups.read("taxi_zone_lookup")), end)
+    return _with_duration(_with_trip_id(trips)).selectExpr(*columns)
+
+
+def _with_trip_id(trips: DataFrame) -> DataFrame:
+    trip_id = surrogate_key("vendor_id", time_text("pickup_datetime"), "pickup_location_id", "service_type")
+    return trips.withColumn("trip_id", F.expr(trip_id))
+
+
+def _with_payment(trips: DataFrame, payments: DataFrame) -> DataFrame:
+    """A missing payment code becomes 0, and a code without a description is described as unknown."""
+    coded = trips.withColumn("payment_type", F.expr("coalesce(payment_type, 0)"))
+    descriptions = payments.selectExpr("payment_type", "description AS payment_type_description")
+    return look_up(coded, descriptions, "payment_type").fillna("Unknown", "payment_type_description")
+
+
+def _with_zone(trips: DataFrame, zones: DataFrame, end: str) -> DataFrame:
+    role = zones.selectExpr(*(f"{name} AS {end}_{name}" for name in ("location_id", "borough", "zone")))
+    return look_up(trips, role, f"{end}_location_id")
+
+
+def _with_duration(trips: DataFrame) -> DataFrame:
+    duration = minute_boundaries_between("pickup_datetime", "dropoff_datetime")
+    return trips.withColumn("trip_duration_minutes", F.expr(duration))

@@ -11,7 +11,7 @@ from flagfall.functions import named
 from flagfall.functions.identity import fingerprint_fields, fingerprint_text
 from flagfall.functions.times import month_of
 from flagfall.operators.graphs import merged_nodes
-from flagfall.operators.joins import look_up, splittable, with_keys
+from flagfall.operators.joins import look_up, splittable
 from flagfall.plans.window_models import TRIP_KEY
 from flagfall.runtime.scratch import snapshot
 from flagfall.services import Service
@@ -140,4 +140,6 @@ def extract_changes(landing: DataFrame) -> DataFrame:
 
 def _rows_of_repeated_keys(rows: DataFrame, key: list[str]) -> DataFrame:
     """Few keys repeat, so finding them from the key columns alone spares most rows the costlier steps."""
-    return with_keys(rows, rows.groupBy(*key).count().where("count > 1"), key, nulls_match=True)
+    keyed = rows.withColumn("_key", F.struct(*key))
+    repeated = snapshot(rows.groupBy(*key).count().where("count > 1").select(F.struct(*key).alias("_key")))
+    return look_up(keyed, repeated, "_key", "left_semi").drop("_key")

@@ -53,9 +53,8 @@ def maintain_fact(
 
     def merge(unioned: DataFrame) -> None:
         reported = unioned.selectExpr("*", "payment_type AS reported_payment_type")
-        described = star_models.describe_trips(reported, lookups.read("payment_type_lookup"))
-        located = star_models.locate_trips(described, star_models.dim_zones(lookups.read("taxi_zone_lookup")))
-        with temporary_snapshot(enforce(located, _STREAMED_FACT_COLUMNS), namespace.spark) as batch:
+        candidates = star_models.derive_fact_columns(reported, lookups, _STREAMED_FACT_COLUMNS)
+        with temporary_snapshot(enforce(candidates, _STREAMED_FACT_COLUMNS), namespace.spark) as batch:
             upsert_best(table, batch, _SAME_STREAMED_TRIP)
 
     trips = star_models.trips_unioned(STG_GREEN.apply(green), STG_YELLOW.apply(yellow))

@@ -19,6 +19,7 @@ Partition = str
 UNDATED: Partition = "__HIVE_DEFAULT_PARTITION__"
 
 SMALL_WRITE = 8 * MEBIBYTE
+SALTS = 16
 
 _TICK = timedelta(microseconds=1)
 
@@ -81,12 +82,14 @@ class Layout:
 def regrouped(rows: DataFrame, column: str) -> DataFrame:
     """Shuffle rows so that a write partitioned by the column gives few, evenly sized files.
 
-    A hot value is split over many tasks and rare ones share a task. In a small write, opening the files is
-    the only cost, so the values are dealt out to all cores instead.
+    Adaptive execution splits a hot value over many tasks and lets rare ones share a task. It goes by compressed
+    bytes and so underrates a mass of identical rows, which the salt spreads out. In a small write, opening the
+    files is the only cost, and the values are simply dealt out to all cores.
     """
     if estimated_bytes(rows) <= SMALL_WRITE:
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
-    return rows.hint("rebalance", column)
+    salted = rows.withColumn("_salt", F.expr(f"pmod(spark_partition_id(), {SALTS})"))
+    return salted.hint("rebalance", column, "_salt").drop("_salt")
 
 
 def among(partitions: Iterable[Partition]) -> Sql:

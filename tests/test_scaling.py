@@ -70,15 +70,16 @@ def test_a_large_lookup_is_not_broadcast(spark, skewed):
 
 
 def test_a_key_that_is_hot_on_both_sides_of_a_join_is_split(skewed):
-    per_task = joins.with_keys(skewed, skewed, ["key"]).groupBy(F.spark_partition_id()).agg(F.count("payload"))
-    sizes = [size for _, size in per_task.collect()]
+    per_task = joins.with_keys(skewed, skewed, ["key"]).groupBy(F.spark_partition_id())
+    sizes = [task.size for task in per_task.agg(F.count("*").alias("size"), F.max("payload")).collect()]
     assert sum(sizes) == ROWS
     assert max(sizes) < ROWS / 5
 
 
-def test_a_hot_month_is_written_by_many_tasks(namespace, skewed):
+@pytest.mark.parametrize("payload", ["payload", "xxhash64(key) AS payload"], ids=["different rows", "copies"])
+def test_a_hot_month_is_written_by_many_tasks(namespace, skewed, payload):
     table = Table(namespace, "events", Layout("day"))
-    table.replace(skewed.selectExpr("payload", "add_months(DATE '2020-01-01', int(key % 24)) AS day"))
+    table.replace(skewed.selectExpr(payload, "add_months(DATE '2020-01-01', int(key % 24)) AS day"))
     assert sum("=2020-01-01/" in path for path in table.read().inputFiles()) > 4
 
 
