@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import sys
 from argparse import Namespace as Options
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -25,6 +26,7 @@ from flagfall.sources.dataset import Dataset
 from flagfall.sources.deliveries import list_deliveries
 from flagfall.streaming import running_totals, trip_tables
 from flagfall.streaming.runner import watch_table
+from flagfall.tables.lease import TableBusy
 from flagfall.tables.namespace import Namespace
 
 SUITES = {"star": STAR_SCHEMA_CHECKS, "window": WINDOW_CHECKS}
@@ -209,13 +211,18 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> Options:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status."""
+    """Run one command. The exit status is 1 if it found a problem in the data, and 2 if it was refused."""
     options = parse_arguments(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("flagfall").setLevel(logging.INFO)
     # Tables have to outlive the process, so commands with a namespace use a metastore.
     settings = {"spark.sql.catalogImplementation": "hive"} if "namespace" in options else {}
-    return 1 if options.command(SparkSession.getActiveSession() or start_session(settings), options) else 0
+    spark = SparkSession.getActiveSession() or start_session(settings)
+    try:
+        return 1 if options.command(spark, options) else 0
+    except (FileNotFoundError, TableBusy, ValueError) as refusal:
+        print(f"flagfall: {refusal}", file=sys.stderr)
+        return 2
 
 
 def _window(options: Options) -> Interval:

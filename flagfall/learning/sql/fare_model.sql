@@ -13,7 +13,11 @@ WITH usable AS (
 -- The minute rate is the slope of the fare on the part of the minutes that the miles do not explain.
 minute_rates AS (
     SELECT taxi_type, regr_slope(fare, minutes - minutes_per_mile * miles) AS per_minute
-    FROM (SELECT *, regr_slope(minutes, miles) OVER (PARTITION BY taxi_type) AS minutes_per_mile FROM usable WHERE training)
+    FROM (
+        SELECT *, regr_slope(minutes, miles) OVER (PARTITION BY taxi_type) AS minutes_per_mile
+        FROM usable
+        WHERE training
+    )
     GROUP BY ALL
     HAVING isfinite(per_minute)
 ),

@@ -73,12 +73,15 @@ class MonthlyLoad:
         spread = with_position(lines).hint("rebalance", "position")
         with temporary_snapshot(self._stamp(parse_lines(spread, file_columns(self.service))), self.spark) as parsed:
             reports, headers = _inspect(parsed)
-            for report in filter(lambda report: report.refused, reports):
-                log.warning("refused %s: %d malformed lines", report.filename, report.malformed_lines)
             if accepted := [literal(report.filename) for report in reports if not report.refused]:
-                names = f"array({', '.join(accepted)})"
-                rows = parsed.where(f"array_contains({names}, filename) AND position NOT IN ({', '.join(headers)})")
-                self._merge(rows, f"array_position({names}, filename)" if len(accepted) > 1 else None)
+                ordered = parsed.selectExpr("*", f"array_position(array({', '.join(accepted)}), filename) AS file_no")
+                rows = ordered.where(f"file_no > 0 AND position NOT IN ({', '.join(headers)})")
+                self._merge(rows, several_files=len(accepted) > 1)
+        for report in reports:
+            if report.refused:
+                log.warning("refused %s: %d malformed lines", report.filename, report.malformed_lines)
+            else:
+                log.info("merged %d rows of %s", report.data_lines, report.filename)
         return reports
 
     def backfill(
@@ -92,16 +95,19 @@ class MonthlyLoad:
         with self.table.exclusive():
             if resume and (newest := self._newest_stored_month()):
                 months += f" AND file_month > DATE '{newest}'"
-            rows = history.where(months).selectExpr("*", f"{csv_name(self.service, 'file_month')} AS file_name")
-            self._merge(self._stamp(rows), f"unix_date({delivery_month('filename')})" if first != last else None)
+            file = (f"{csv_name(self.service, 'file_month')} AS file_name", "unix_date(file_month) AS file_no")
+            self._merge(self._stamp(history.where(months).selectExpr("*", *file)), several_files=first != last)
 
     def _stamp(self, rows: DataFrame) -> DataFrame:
         stamps = (f"{row_fingerprint(self.service)} AS unique_row_id", "file_name AS filename")
         return rows.selectExpr(*stamps, "* EXCEPT (file_name)")
 
-    def _merge(self, stamped: DataFrame, file_order: Sql | None) -> None:
-        batch = stamped.selectExpr("unique_row_id", "filename", *self.service.columns)
-        insert_missing(self.table, batch, ["unique_row_id"], file_order)
+    def _merge(self, stamped: DataFrame, several_files: bool) -> None:
+        batch = stamped.selectExpr("unique_row_id", "filename", *self.service.columns, "file_no")
+        if several_files:
+            insert_missing(self.table, batch, ["unique_row_id"], arrival="file_no")
+        else:
+            insert_missing(self.table, batch.drop("file_no"), ["unique_row_id"])
 
     def _newest_stored_month(self) -> date | None:
         return self.table.read().selectExpr(delivery_month("max(filename)")).first()[0]

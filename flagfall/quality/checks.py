@@ -125,6 +125,15 @@ def run_checks(tables: Tables, suite: Suite) -> DataFrame:
     return with_status(union_all(results).selectExpr("inline(results)"))
 
 
+def failing_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """The rows behind the failures of the row checks, once per failed check, found in one scan."""
+    row_checks = [check for check in checks if isinstance(check, RowCheck)]
+    verdicts = ", ".join(f"{literal(check.name)}, {literal(check.column)}, {check.fails}" for check in row_checks)
+    suspects = rows.where(" OR ".join(f"({check.fails})" for check in row_checks))
+    per_check = suspects.selectExpr(f"stack({len(row_checks)}, {verdicts}) AS (check_name, column_name, _fails)", "*")
+    return per_check.where("_fails").drop("_fails")
+
+
 def with_status(counts: DataFrame) -> DataFrame:
     return counts.withColumn("status", F.expr("if(failures = 0, 'pass', 'fail')"))
 

@@ -1,4 +1,4 @@
-"""Audits of delivered files, for use before they are loaded."""
+"""Audits of delivered files: their lines, types, sizes and completeness."""
 
 from collections.abc import Sequence
 
@@ -87,3 +87,17 @@ def control_totals(feed: DataFrame) -> DataFrame:
             total_revenue=sum_raw("total_amount"),
         )
     )
+
+
+def delivery_gaps(rows: DataFrame, thin_share: float = 0.5) -> DataFrame:
+    """Per source table and file month: its rows, the months missing before it, and whether it is suspiciously thin.
+
+    Ingestion skips a missing file and accepts a truncated one, so neither shows up as a failure elsewhere.
+    """
+    previous = "OVER (PARTITION BY source_table ORDER BY file_month)"
+    files = rows.groupBy("source_table", "file_month").agg(*named(row_count="count(*)"))
+    return files.selectExpr(
+        "*",
+        f"coalesce(int(months_between(file_month, lag(file_month) {previous})) - 1, 0) AS months_missing",
+        f"(row_count < {thin_share} * lag(row_count) {previous}) IS TRUE AS is_thin",
+    )

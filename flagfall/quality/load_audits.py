@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from flagfall.functions import named
 from flagfall.functions.amounts import sum_money, sum_raw
 from flagfall.functions.times import month_of
+from flagfall.operators.dedup import keep_best
 from flagfall.operators.joins import look_up
+from flagfall.plans.star_models import SAME_TRIP
 from flagfall.runtime.scratch import snapshot
 
 
@@ -68,3 +70,25 @@ def orphan_zone_trips(fact: DataFrame, zones: DataFrame) -> DataFrame:
     )
     located = ends.where("location_id IS NOT NULL")
     return look_up(located, zones.select("location_id"), "location_id", "left_anti").select(*ends.columns)
+
+
+def reversed_revenue(unioned: DataFrame) -> DataFrame:
+    """Per service and pickup month, the fact's revenue from trips whose charge was reversed.
+
+    A reversal repeats a trip's key and dropoff with the total negated. Deduplication keeps the charge and drops
+    the reversal, so the fact overstates revenue by ``reversed_revenue``.
+    """
+    endings = unioned.groupBy(*SAME_TRIP.key, "dropoff_datetime").agg(
+        *named(total_amount="max(total_amount)", least_amount="min(total_amount)")
+    )
+    trips = keep_best(endings, SAME_TRIP.deciding(["dropoff_datetime"])).selectExpr(
+        "*", "if(total_amount > 0 AND least_amount = -total_amount, total_amount, 0) AS taken_back"
+    )
+    return trips.groupBy("service_type", *named(pickup_month=month_of("pickup_datetime"))).agg(
+        *named(
+            trip_count="count(*)",
+            reversed_trips="count_if(taken_back > 0)",
+            fact_revenue=sum_money("total_amount"),
+            reversed_revenue=sum_money("taken_back"),
+        )
+    )

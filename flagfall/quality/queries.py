@@ -8,9 +8,10 @@ from flagfall.operators.shapes import union_labelled
 from flagfall.plans import star_build, star_models, window_models
 from flagfall.plans.window_job import FULL_HISTORY
 from flagfall.quality import file_audits, identity_audits, load_audits, value_audits
-from flagfall.quality.checks import run_checks
+from flagfall.quality.checks import failing_rows, run_checks
 from flagfall.quality.freshness import raw_freshness
 from flagfall.quality.suites import STAR_SCHEMA_CHECKS, WINDOW_CHECKS
+from flagfall.schemas import SOURCE_TABLES
 from flagfall.services import ALL_SERVICES, TAXI_SERVICES
 from flagfall.sources.dataset import Dataset, raw_tables, raw_trips
 from flagfall.tables.namespace import Namespace
@@ -123,3 +124,21 @@ def orphan_zone_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     ends = ("pickup_location_id", "dropoff_location_id")
     fact = star_models.fact_from(data, ("trip_id", *ends, "service_type", "pickup_datetime", "total_amount"))
     return load_audits.orphan_zone_trips(fact, star_models.dim_zones(data.read("taxi_zone_lookup")))
+
+
+def clean_trip_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean trips behind the failures of the date-window job's row checks."""
+    clean = window_models.clean_from(Dataset(spark, data_dir), FULL_HISTORY)
+    return failing_rows(clean, WINDOW_CHECKS["clean_trips"])
+
+
+def reversed_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much the fact table overstates each month's revenue, because it drops reversals as duplicates."""
+    return load_audits.reversed_revenue(star_models.unioned_from(Dataset(spark, data_dir)))
+
+
+def delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly files of every source, with the months missing between them and sudden drops in size."""
+    data, monthly = Dataset(spark, data_dir), [name for name in SOURCE_TABLES if "file_month" in SOURCE_TABLES[name]]
+    months = {name: data.read(name).select("file_month") for name in monthly}
+    return file_audits.delivery_gaps(union_labelled("source_table", months))

@@ -1,7 +1,10 @@
 -- Groups of raw rows with one start that equal vendors or equal endings connect.
 -- uses: taxi_rows
 WITH RECURSIVE taken AS (
-    SELECT *, (taxi_type, pickup_datetime, pulocationid) AS start, (dropoff_datetime, dolocationid, fare_amount) AS ending
+    SELECT
+        *,
+        (taxi_type, pickup_datetime, pulocationid) AS start,
+        (dropoff_datetime, dolocationid, fare_amount) AS ending
     FROM taxi_rows
     WHERE vendorid IS NOT NULL AND pickup_datetime IS NOT NULL AND pulocationid IS NOT NULL
 ),

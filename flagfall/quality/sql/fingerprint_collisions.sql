@@ -3,8 +3,9 @@
 SELECT
     taxi_type,
     unique_row_id,
-    count(DISTINCT (vendorid, pickup_datetime, dropoff_datetime, pulocationid, dolocationid, fare_amount, trip_distance))
-        AS variant_count,
+    count(DISTINCT (
+        vendorid, pickup_datetime, dropoff_datetime, pulocationid, dolocationid, fare_amount, trip_distance
+    )) AS variant_count,
     count(*) AS row_count,
     count(DISTINCT file_month) AS file_count
 FROM fingerprinted_rows

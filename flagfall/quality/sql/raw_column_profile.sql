@@ -1,11 +1,17 @@
 -- Rows, nulls, different values and range of every raw column.
 WITH cells AS (
     SELECT 'yellow_tripdata' AS source_table, name, unnest(value)
-    FROM (UNPIVOT (SELECT {kind: typeof(COLUMNS(*)), text: COLUMNS(*)::VARCHAR} AS "\0" FROM yellow_tripdata) ON COLUMNS(*))
+    FROM (UNPIVOT (
+        SELECT {kind: typeof(COLUMNS(*)), text: COLUMNS(*)::VARCHAR} AS "\0" FROM yellow_tripdata
+    ) ON COLUMNS(*))
     UNION ALL SELECT 'green_tripdata', name, unnest(value)
-    FROM (UNPIVOT (SELECT {kind: typeof(COLUMNS(*)), text: COLUMNS(*)::VARCHAR} AS "\0" FROM green_tripdata) ON COLUMNS(*))
+    FROM (UNPIVOT (
+        SELECT {kind: typeof(COLUMNS(*)), text: COLUMNS(*)::VARCHAR} AS "\0" FROM green_tripdata
+    ) ON COLUMNS(*))
     UNION ALL SELECT 'fhv_tripdata', name, unnest(value)
-    FROM (UNPIVOT (SELECT {kind: typeof(COLUMNS(*)), text: COLUMNS(*)::VARCHAR} AS "\0" FROM fhv_tripdata) ON COLUMNS(*))
+    FROM (UNPIVOT (
+        SELECT {kind: typeof(COLUMNS(*)), text: COLUMNS(*)::VARCHAR} AS "\0" FROM fhv_tripdata
+    ) ON COLUMNS(*))
 ),
 typed AS (
     SELECT

@@ -4,8 +4,9 @@ SELECT
     taxi_type,
     pickup_month,
     count(*) AS row_count,
-    count(DISTINCT (vendorid, pickup_datetime, dropoff_datetime, pulocationid, dolocationid, fare_amount, trip_distance))
-        AS by_load_key,
+    count(DISTINCT (
+        vendorid, pickup_datetime, dropoff_datetime, pulocationid, dolocationid, fare_amount, trip_distance
+    )) AS by_load_key,
     count(DISTINCT (vendorid, pickup_datetime, pulocationid)) AS by_fact_key,
     count(DISTINCT (pickup_datetime, dropoff_datetime, pulocationid, dolocationid, fare_amount)) AS by_window_key
 FROM taxi_rows

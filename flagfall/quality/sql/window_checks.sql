@@ -8,7 +8,8 @@ WITH nulls AS (
     ])) AS "\0"
     FROM clean_trips
     UNION ALL BY NAME
-    SELECT 'trips_report' AS model, count(*) - count(COLUMNS(['pickup_datetime', 'taxi_type'])) AS "\0" FROM trips_report
+    SELECT 'trips_report' AS model, count(*) - count(COLUMNS(['pickup_datetime', 'taxi_type'])) AS "\0"
+    FROM trips_report
 ),
 counts (model, check_name, column_name, failures) AS (
     SELECT model, 'not_null', name, value FROM (UNPIVOT nulls ON COLUMNS(* EXCLUDE (model)))

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 from flagfall.runtime.folders import Folder
 from flagfall.tables.layout import PARTITION_COLUMN, Layout, Partition, partition_named
 
+# Readers share out files by size, so a mass of identical rows must not be compressed into one small file.
+ROWS_PER_FILE = 2_000_000
+
 
 class Change:
     """Collects what a write adds and drops. The table is not touched until the change is published."""
@@ -41,7 +44,7 @@ class Change:
 
     def _write(self, rows: DataFrame, regroup: bool) -> None:
         if self._layout is None:
-            rows.write.parquet(self.folder.path, mode="append")
+            writer = rows.write
         else:
-            arranged = self._layout.arrange(rows, regroup)
-            arranged.write.parquet(self.folder.path, mode="append", partitionBy=PARTITION_COLUMN)
+            writer = self._layout.arrange(rows, regroup).write.partitionBy(PARTITION_COLUMN)
+        writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(self.folder.path, mode="append")

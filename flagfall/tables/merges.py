@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.functions import Sql, named
+from flagfall.functions import named
 from flagfall.functions.times import Interval
 from flagfall.operators.dedup import SurvivorRule, keep_best
 from flagfall.operators.joins import broadcast_if_small, with_keys, without_keys
@@ -26,27 +26,28 @@ class BatchRefused(ValueError):
     """A batch broke a rule of the write. No row of the table has changed."""
 
 
-def insert_missing(table: Table, batch: DataFrame, key: Sequence[str], arrival: Sql | None = None) -> None:
+def insert_missing(table: Table, batch: DataFrame, key: Sequence[str], arrival: str | None = None) -> None:
     """Insert the rows whose key is not stored yet. Nothing is updated, and repeats in the batch all stay.
 
-    ``arrival`` numbers the rows of several deliveries, and the result is that of merging these one by one: a
-    key is then also taken for the deliveries after its first.
+    A batch of several deliveries numbers them in an extra integer column, ``arrival``, which is not stored.
+    The result is that of merging them one by one: a key is then also taken for the deliveries after its first.
     """
+    numbered = batch.withColumnRenamed(arrival, "_turn") if arrival else batch.withColumn("_turn", F.lit(0))
     with table.change() as change:
-        batch = table.admit(batch)
-        reach = _reach(table, batch, key)
-        if not reach and arrival is None:
-            change.add(batch)
+        admitted = table.admit(numbered.drop("_turn"))
+        reach = _reach(table, admitted, key)
+        if not reach and not arrival:
+            change.add(admitted)
             return
         # Only keys are shuffled, and copies are merged before that. What is left is the few contested keys.
-        turn = f"bigint({arrival or 0})"
         stored = table.read_partitions(reach).selectExpr(*key, f"{_BEFORE_ALL}L AS _turn")
-        claims = batch.selectExpr(*key, f"{turn} AS _turn").unionByName(stored)
+        claims = numbered.select(*key, "_turn").unionByName(stored)
         spans = claims.groupBy(*key).agg(*named(_first="min(_turn)", _last="max(_turn)"))
         contested = spans.where("_first < _last").selectExpr(*(f"{name} AS _taken_{name}" for name in key), "_first")
-        too_late = " AND ".join([*(f"{name} = _taken_{name}" for name in key), f"{turn} > _first"])
+        too_late = " AND ".join([*(f"{name} = _taken_{name}" for name in key), "_turn > _first"])
         with temporary_snapshot(contested, table.spark) as taken:
-            change.add(batch.join(broadcast_if_small(taken), F.expr(too_late), "left_anti"))
+            first_comers = numbered.join(broadcast_if_small(taken), F.expr(too_late), "left_anti")
+            change.add(table.admit(first_comers.drop("_turn")))
 
 
 def delete_insert(table: Table, batch: DataFrame, key: Sequence[str], nulls_match: bool = False) -> None:

@@ -1,5 +1,6 @@
 """A database in Spark's catalog."""
 
+import atexit
 import re
 from typing import Protocol, Self
 
@@ -42,8 +43,10 @@ class Namespace:
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Self:
-        """A new, empty namespace on shared storage, whose files last until the application ends."""
+        """A new, empty namespace on shared storage that lasts until the application ends."""
         folder = scratch_folder(spark, label)
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(_drop_scratch_database, spark, folder.name)
         return cls(spark, folder.name, folder.path)
 
     def qualify(self, name: str) -> str:
@@ -69,6 +72,12 @@ class Namespace:
         self.spark.sql(f"CREATE TABLE {self.qualify(name)} {definition}", options)
 
 
+def _drop_scratch_database(spark: SparkSession, name: str) -> None:
+    """Take a scratch namespace out of a lasting metastore, unless the session has already been stopped."""
+    if SparkSession.getActiveSession() is not None:
+        spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE")
+
+
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
         raise ValueError(f"{name!r} is not a plain name of letters, digits and underscores")

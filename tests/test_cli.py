@@ -37,6 +37,7 @@ def test_a_refused_file_fails_the_load(run, place, namespace, tmp_path):
     status, output = run(f"load-months {place} --month 2019-01 --through 2019-02")
     assert status == 1
     assert "2019-02.csv: 1 lines, refused" in output
+    assert run(f"load-months {place} --month 2019-07")[0] == 2
     assert run(f"watch-files {place}")[0] == 0
     assert namespace.read("yellow_trips").count() == 1
 
