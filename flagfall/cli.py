@@ -54,7 +54,7 @@ def audit_files(spark: SparkSession, options: Options) -> None:
 
 def load_months(spark: SparkSession, options: Options) -> bool:
     """Merge one month's CSV file, or a range of months, into a service's table. Fails if a file is refused."""
-    load = MonthlyLoad(Namespace(spark, options.namespace), options.service, "\r\n" if options.crlf else "\n")
+    load = MonthlyLoad(Namespace(spark, options.namespace), options.service, options.line_end)
     if options.through:
         reports = load.load_months(options.files, options.month, options.through)
     else:
@@ -126,7 +126,8 @@ def freshness(spark: SparkSession, options: Options) -> bool:
 def watch_files(spark: SparkSession, options: Options) -> None:
     """Load each monthly CSV file that has newly arrived, once."""
     namespace = Namespace(spark, options.namespace)
-    trip_tables.load_monthly_files(namespace, options.service, options.files, options.every).awaitTermination()
+    stream = trip_tables.load_monthly_files(namespace, options.service, options.files, options.every, options.line_end)
+    stream.awaitTermination()
 
 
 def maintain(spark: SparkSession, options: Options) -> None:
@@ -173,7 +174,7 @@ ARGUMENTS = {
     "--now": {"type": datetime.fromisoformat, "help": "time of the check; by default this machine's clock"},
     "--target": {"choices": star_build.TARGETS, "default": "prod"},
     "--full-refresh": {"action": "store_true", "help": "rebuild instead of updating"},
-    "--crlf": {"action": "store_true", "help": "lines end in carriage return and line feed"},
+    "--crlf": {"dest": "line_end", "action": "store_const", "const": "\r\n", "default": "\n", "help": "CR LF lines"},
     "--every": {"metavar": "INTERVAL", "help": "keep watching, such as '5 minutes'; by default stop when caught up"},
     "--url": {"required": True, "help": "JDBC URL"},
     "--trips": {"required": True, "help": "Parquet file or folder"},
@@ -193,7 +194,7 @@ COMMANDS: dict[Command, str] = {
     run_months: "--namespace --files --month --through --services",
     check: "suite --namespace",
     freshness: "--namespace --now",
-    watch_files: "--namespace --files --service --every",
+    watch_files: "--namespace --files --service --every --crlf",
     maintain: "table --namespace --data --service --since --every",
 }
 

@@ -5,20 +5,20 @@ trip that is sent again is skipped even if it was amended. A load is stored whol
 """
 
 import logging
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from flagfall.functions import Sql, literal, named
+from flagfall.functions import literal, named
 from flagfall.functions.identity import fingerprint_time, row_fingerprint
 from flagfall.functions.times import first_of_month
+from flagfall.operators.joins import look_up
 from flagfall.runtime.scratch import temporary_snapshot
 from flagfall.services import Service, taxi_service
 from flagfall.sources.csv_files import file_columns, parse_lines, read_lines, with_position
-from flagfall.sources.deliveries import csv_name, delivery_month, list_deliveries
+from flagfall.sources.deliveries import csv_name, delivery_entry, delivery_month, delivery_name, list_deliveries
 from flagfall.tables.layout import Layout
 from flagfall.tables.merges import insert_missing
 from flagfall.tables.namespace import Namespace
@@ -71,11 +71,16 @@ class MonthlyLoad:
         """Load whole files, given as lines. A file with a malformed line is refused; the others still load."""
         # One task unpacks each gzip file. Parsing costs far more, so the lines are spread out first.
         spread = with_position(lines).hint("rebalance", "position")
-        with temporary_snapshot(self._stamp(parse_lines(spread, file_columns(self.service))), self.spark) as parsed:
-            reports, headers = _inspect(parsed)
-            if accepted := [literal(report.filename) for report in reports if not report.refused]:
-                ordered = parsed.selectExpr("*", f"array_position(array({', '.join(accepted)}), filename) AS file_no")
-                rows = ordered.where(f"file_no > 0 AND position NOT IN ({', '.join(headers)})")
+        stamped = self._with_fingerprint(parse_lines(spread, file_columns(self.service)))
+        with (
+            temporary_snapshot(stamped, self.spark) as parsed,
+            temporary_snapshot(_inspect_parts(parsed), self.spark) as parts,
+        ):
+            files = sorted(parts.groupBy("entry", "filename").sum("data_lines", "malformed_lines").collect())
+            reports = [FileReport(*file[1:]) for file in files]
+            if accepted := [literal(entry) for entry, *_, malformed_lines in files if not malformed_lines]:
+                numbered = parts.selectExpr("*", f"array_position(array({', '.join(accepted)}), entry) AS file_no")
+                rows = look_up(parsed, numbered.where("file_no > 0"), "path", "inner").where("position != header")
                 self._merge(rows, several_files=len(accepted) > 1)
         for report in reports:
             if report.refused:
@@ -95,12 +100,12 @@ class MonthlyLoad:
         with self.table.exclusive():
             if resume and (newest := self._newest_stored_month()):
                 months += f" AND file_month > DATE '{newest}'"
-            file = (f"{csv_name(self.service, 'file_month')} AS file_name", "unix_date(file_month) AS file_no")
-            self._merge(self._stamp(history.where(months).selectExpr("*", *file)), several_files=first != last)
+            file = (f"{csv_name(self.service, 'file_month')} AS filename", "unix_date(file_month) AS file_no")
+            rows = history.where(months).selectExpr("*", *file)
+            self._merge(self._with_fingerprint(rows), several_files=first != last)
 
-    def _stamp(self, rows: DataFrame) -> DataFrame:
-        stamps = (f"{row_fingerprint(self.service)} AS unique_row_id", "file_name AS filename")
-        return rows.selectExpr(*stamps, "* EXCEPT (file_name)")
+    def _with_fingerprint(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"{row_fingerprint(self.service)} AS unique_row_id")
 
     def _merge(self, stamped: DataFrame, several_files: bool) -> None:
         batch = stamped.selectExpr("unique_row_id", "filename", *self.service.columns, "file_no")
@@ -126,20 +131,16 @@ def account_for_rows(history: DataFrame, stored: DataFrame, service: Service) ->
     )
 
 
-def _inspect(parsed: DataFrame) -> tuple[list[FileReport], list[Sql]]:
-    """A report per delivery, and the positions of the header lines, which are never judged."""
-    opening = "if(block = 0, position, NULL)"
-    parts = parsed.groupBy("filename", "part").agg(
+def _inspect_parts(parsed: DataFrame) -> DataFrame:
+    """Per physical file: its delivery, the position of its header, and counts of the other lines."""
+    header = "min(position) FILTER (WHERE block = 0)"
+    header_has_fault = f"{header} <=> min(position) FILTER (WHERE block = 0 AND fault IS NOT NULL)"
+    return parsed.groupBy("path").agg(
         *named(
-            header=f"min({opening})",
-            first_fault=f"min({opening}) FILTER (WHERE fault IS NOT NULL)",
-            lines="count(*)",
-            faults="count(fault)",
+            entry=delivery_entry("path"),
+            filename=delivery_name("path"),
+            header=header,
+            data_lines="count(*) - 1",
+            malformed_lines=f"count(fault) - int({header_has_fault})",
         )
     )
-    data_lines, malformed, headers = Counter(), Counter(), []
-    for part in parts.collect():
-        data_lines[part.filename] += part.lines - 1
-        malformed[part.filename] += part.faults - (part.first_fault == part.header)
-        headers.append(literal(part.header))
-    return [FileReport(name, data_lines[name], malformed[name]) for name in sorted(data_lines)], headers

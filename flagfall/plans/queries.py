@@ -16,7 +16,7 @@ from flagfall.functions.amounts import sum_raw
 from flagfall.functions.times import Interval, time_literal
 from flagfall.operators.dedup import SurvivorRule, keep_best
 from flagfall.operators.shapes import conform, empty_frame, union_all
-from flagfall.plans import star_build, star_models, window_models
+from flagfall.plans import fact_updates, revenue_refresh, star_models, window_models
 from flagfall.plans.monthly_load import MonthlyLoad
 from flagfall.plans.staging import STG_FHV, STG_GREEN, STG_YELLOW, StagingModel
 from flagfall.plans.window_job import BY_PICKUP_MONTH, FULL_HISTORY
@@ -71,8 +71,8 @@ def trips_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact table: one row per taxi trip, with zone names and duration."""
-    table = star_build.fact_table(Namespace.scratch(spark, "star"))
-    star_build.update_fact(table, star_models.fact_from(Dataset(spark, data_dir)))
+    table = fact_updates.fact_table(Namespace.scratch(spark, "star"))
+    fact_updates.update_fact(table, star_models.fact_from(Dataset(spark, data_dir)))
     return table.read()
 
 
@@ -96,19 +96,19 @@ def fct_trips_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def fct_trips_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the incrementally maintained fact table, and show by month what it had missed."""
     table = _run_incrementally(spark, data_dir)
-    before = snapshot(star_build.fact_totals_by_month(table.read()))
-    star_build.update_fact(table, star_models.fact_from(Dataset(spark, data_dir)), full_refresh=True)
-    return star_build.compare_totals(before, star_build.fact_totals_by_month(table.read()))
+    before = snapshot(fact_updates.fact_totals_by_month(table.read()))
+    fact_updates.update_fact(table, star_models.fact_from(Dataset(spark, data_dir)), full_refresh=True)
+    return fact_updates.compare_totals(before, fact_updates.fact_totals_by_month(table.read()))
 
 
 def monthly_revenue_refresh(spark: SparkSession, data_dir: str, new_from: date = date(2020, 12, 1)) -> DataFrame:
     """Store monthly revenue from the older files, then refresh the months that the newer ones touch."""
-    table = Table(Namespace.scratch(spark, "star"), "monthly_zone_revenue", star_build.REVENUE_LAYOUT)
+    table = revenue_refresh.revenue_table(Namespace.scratch(spark, "star"))
     older = _SomeFiles(spark, data_dir, f"file_month < DATE '{new_from}'")
     newer = _SomeFiles(spark, data_dir, f"file_month >= DATE '{new_from}'")
-    star_build.store_monthly_revenue(table, star_models.fact_from(older))
+    revenue_refresh.store_monthly_revenue(table, star_models.fact_from(older))
     fact = star_models.fact_from(Dataset(spark, data_dir))
-    star_build.refresh_monthly_revenue(table, fact, arrivals=star_models.unioned_from(newer))
+    revenue_refresh.refresh_monthly_revenue(table, fact, arrivals=star_models.unioned_from(newer))
     return table.read()
 
 
@@ -219,9 +219,9 @@ def _store(name: str, rows: DataFrame) -> DataFrame:
 
 
 def _run_incrementally(spark: SparkSession, data_dir: str) -> Table:
-    table = star_build.fact_table(Namespace.scratch(spark, "star"))
+    table = fact_updates.fact_table(Namespace.scratch(spark, "star"))
     for files in [*(f"file_month < DATE '{day}'" for day in INCREMENTAL_RUN_DATES), "true"]:
-        star_build.update_fact(table, star_models.fact_from(_SomeFiles(spark, data_dir, files)))
+        fact_updates.update_fact(table, star_models.fact_from(_SomeFiles(spark, data_dir, files)))
     return table
 
 

@@ -1,30 +1,24 @@
-"""Building and maintaining the stored star schema."""
+"""Building the stored star schema."""
 
-from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
-from flagfall.functions import Sql, named
 from flagfall.functions.amounts import MONEY_SUM, sum_money
-from flagfall.functions.times import Interval, month_of, time_literal
-from flagfall.operators.shapes import small_frame, union_all
+from flagfall.functions.times import Interval
+from flagfall.operators.shapes import union_all
 from flagfall.plans import star_models as models
+from flagfall.plans.fact_updates import fact_table, update_fact
 from flagfall.plans.staging import STG_FHV, STG_GREEN, STG_YELLOW
 from flagfall.quality.checks import report_checks
-from flagfall.quality.contract import ContractError, enforce
 from flagfall.quality.suites import STAR_SCHEMA_CHECKS
 from flagfall.runtime.threads import side_by_side
 from flagfall.sources.csv_files import read_lookup
-from flagfall.tables.layout import Layout
-from flagfall.tables.merges import delete_insert, upsert
 from flagfall.tables.namespace import Namespace
 from flagfall.tables.table import Table
 
-FACT_LAYOUT = Layout("pickup_datetime", fixed_by="trip_id")
-REVENUE_LAYOUT = Layout("revenue_month")
 LOOKUP_TABLES = ("taxi_zone_lookup", "payment_type_lookup")
 
 
@@ -51,16 +45,14 @@ def build_star_schema(
 
     The development target writes to ``<namespace>_dev``, so production is never touched by it. Failing
     checks are logged and returned, but do not stop the build. After a stop, running again completes it.
+    ``warehouse`` is the folder in which a new namespace is made, if not the session's own.
     """
     if target not in TARGETS:
         raise ValueError(f"unknown target {target!r}: choose {' or '.join(TARGETS)}")
     spark, name = raw.spark, namespace + TARGETS[target].suffix
-    star = Namespace(spark, name, warehouse and f"{warehouse}/{name}")
-
-    def load(lookup: str) -> Callable[[], None]:
-        return lambda: Table(star, lookup).replace(read_lookup(spark, lookup_folder, lookup))
-
-    side_by_side(spark, map(load, LOOKUP_TABLES))
+    star = Namespace(spark, name, f"{warehouse}/{name}" if warehouse else None)
+    loads = [partial(Table(star, table).replace, read_lookup(spark, lookup_folder, table)) for table in LOOKUP_TABLES]
+    side_by_side(spark, loads)
     publish_models(star, raw, TARGETS[target].pickups, full_refresh)
     return star, report_checks(star, STAR_SCHEMA_CHECKS)
 
@@ -77,20 +69,20 @@ def publish_models(
     for model in (STG_GREEN.restricted_to(pickups), STG_YELLOW.restricted_to(pickups), STG_FHV):
         model.publish(star, raw)
 
-    def store(model: Callable[..., DataFrame], *inputs: str) -> None:
-        Table(star, model.__name__).replace(model(*map(star.read, inputs)))
-
     def store_trips() -> None:
-        store(models.trips_unioned, "stg_green", "stg_yellow")
-        store(models.trips_enriched, "trips_unioned", "payment_type_lookup")
-
-    side_by_side(star.spark, [store_trips, lambda: store(models.dim_zones, "taxi_zone_lookup")])
-    fact = models.fct_trips(star.read("trips_enriched"), star.read("dim_zones"))
-    update_fact(fact_table(star), fact, full_refresh)
-    side_by_side(
-        star.spark,
-        [lambda: store(models.dim_vendors, "fct_trips"), lambda: store(models.monthly_zone_revenue, "fct_trips")],
-    )
+        Table(star, "trips_unioned").replace(models.trips_unioned(star.read("stg_green"), star.read("stg_yellow")))
+        enriched = models.trips_enriched(star.read("trips_unioned"), star.read("payment_type_lookup"))
+        Table(star, "trips_enriched").replace(enriched)
+
+    store_zones = partial(Table(star, "dim_zones").replace, models.dim_zones(star.read("taxi_zone_lookup")))
+    side_by_side(star.spark, [store_trips, store_zones])
+
+    update_fact(fact_table(star), models.fct_trips(star.read("trips_enriched"), star.read("dim_zones")), full_refresh)
+    fact = star.read("fct_trips")
+
+    store_vendors = partial(Table(star, "dim_vendors").replace, models.dim_vendors(fact))
+    store_revenue = partial(Table(star, "monthly_zone_revenue").replace, models.monthly_zone_revenue(fact))
+    side_by_side(star.spark, [store_vendors, store_revenue])
 
 
 def describe_models(star: Namespace) -> DataFrame:
@@ -117,83 +109,3 @@ def describe_models(star: Namespace) -> DataFrame:
         )
         for model, revenue in revenues.items()
     )
-
-
-def fact_table(namespace: Namespace) -> Table:
-    return Table(namespace, "fct_trips", FACT_LAYOUT)
-
-
-def update_fact(table: Table, fact: DataFrame, full_refresh: bool = False) -> None:
-    """Merge the trips picked up after the latest stored one; a first run or full refresh stores them all.
-
-    The mark is strict and shared by both services. Late rows stay out, and one future-dated trip holds back
-    every later load, until a full refresh. Older rows are filtered out at the scan, before any shuffle.
-    """
-    fact = enforce(fact, models.FACT_COLUMNS)
-    with table.exclusive():
-        mark = None if full_refresh else table.latest_time()
-        if mark is None:
-            table.replace(fact)
-        else:
-            upsert(table, fact.where(f"pickup_datetime > {time_literal(mark)}"), ["trip_id"], new_columns=True)
-
-
-def try_replacements(table: Table, candidates: Mapping[str, DataFrame]) -> DataFrame:
-    """Offer versions of the fact to its table in turn, and report each verdict beside what is then stored."""
-    table.create_if_absent(models.FACT_COLUMNS)
-    attempts = []
-    for name, candidate in candidates.items():
-        try:
-            update_fact(table, candidate, full_refresh=True)
-            verdict = (True, None, None)
-        except ContractError as refusal:
-            verdict = (False, *refusal.breaches[0])
-        stored = table.read().selectExpr("count(*)", f"string({sum_money('total_amount')})").first()
-        attempts.append((name, *verdict, *stored))
-    verdict_columns = {"candidate": "string", "accepted": "boolean", "problem": "string", "column_name": "string"}
-    return small_frame(table.spark, attempts, verdict_columns | {"stored_rows": "bigint", "stored_revenue": MONEY_SUM})
-
-
-def fact_totals_by_month(fact: DataFrame) -> DataFrame:
-    groups = fact.groupBy("service_type", *named(pickup_month=month_of("pickup_datetime")))
-    return groups.agg(*named(trips="count(*)", revenue=sum_money("total_amount")))
-
-
-def compare_totals(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Two results of ``fact_totals_by_month`` side by side."""
-    both = before.withColumn("later", F.lit(False)).unionByName(after.withColumn("later", F.lit(True)))
-    return both.groupBy("service_type", "pickup_month").agg(
-        *named(
-            trips_before="sum(if(later, 0, trips))",
-            trips_after="sum(if(later, trips, 0))",
-            revenue_before="max(revenue) FILTER (WHERE NOT later)",
-            revenue_after="max(revenue) FILTER (WHERE later)",
-        )
-    )
-
-
-def store_monthly_revenue(table: Table, fact: DataFrame) -> None:
-    """Build a monthly revenue table that ``refresh_monthly_revenue`` can maintain."""
-    table.replace(models.monthly_zone_revenue(fact).withColumn("refreshed", F.lit(False)))
-
-
-def refresh_monthly_revenue(table: Table, fact: DataFrame, arrivals: DataFrame) -> None:
-    """Recompute, and mark as refreshed, each service's months in which newly arrived trips were picked up.
-
-    ``fact`` covers all input, the arrivals included. Copies of a trip share their pickup time, so a month can
-    be recomputed from its own rows, and only those are deduplicated.
-    """
-    touched = arrivals.selectExpr("service_type", month_of("pickup_datetime")).distinct().collect()
-    if not touched:
-        return
-    rows = fact.where(" OR ".join(_picked_up_in(service, month) for service, month in touched))
-    months = models.monthly_zone_revenue(rows).withColumn("refreshed", F.lit(True))
-    delete_insert(table, months, ["service_type", "revenue_month"], nulls_match=True)
-
-
-def _picked_up_in(service: str, month: date | None) -> Sql:
-    in_month = "pickup_datetime IS NULL"
-    if month is not None:
-        start = time_literal(month)
-        in_month = f"pickup_datetime >= {start} AND pickup_datetime < {start} + INTERVAL 1 MONTH"
-    return f"(service_type = '{service}' AND {in_month})"

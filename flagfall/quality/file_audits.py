@@ -9,16 +9,18 @@ from flagfall.functions.amounts import sum_raw
 from flagfall.functions.csv_fields import DECIMAL, INTEGER, is_real_time, spelled_as, split_fields
 from flagfall.operators.shapes import union_all
 from flagfall.services import TAXI_SERVICES
-from flagfall.sources.csv_files import file_columns, judge_lines, read_lines, with_position
+from flagfall.sources.csv_files import file_columns, read_lines, validate_lines, with_position
+from flagfall.sources.deliveries import delivery_name
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """Every numbered line of a yellow or green file that would make a load refuse the file, and why."""
-    judged = union_all(
-        judge_lines(lines.where(f"line_no != 1 AND startswith(file_name, '{service.name}_')"), file_columns(service))
+    data = lines.where("line_no != 1")
+    validated = union_all(
+        validate_lines(data.where(f"startswith(file_name, '{service.name}_')"), file_columns(service))
         for service in TAXI_SERVICES
     )
-    return judged.where("fault IS NOT NULL").selectExpr("file_name", "line_no", "fault AS reason", "line_text")
+    return validated.where("fault IS NOT NULL").selectExpr("file_name", "line_no", "fault AS reason", "line_text")
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
@@ -68,10 +70,10 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 def audit_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Data rows and uncompressed bytes per CSV delivery. A header that every part repeats counts once."""
     lines = with_position(read_lines(spark, paths)).selectExpr("*", "octet_length(line_text) + 1L AS bytes")
-    parts = lines.groupBy("file_name", "part").agg(
+    parts = lines.groupBy("path").agg(
         *named(lines="count(*)", bytes="sum(bytes)", header="min_by(bytes, position) FILTER (WHERE block = 0)")
     )
-    return parts.groupBy("file_name").agg(
+    return parts.groupBy(*named(file_name=delivery_name("path"))).agg(
         *named(data_rows="sum(lines - 1)", uncompressed_bytes="sum(bytes - header) + max(header)")
     )
 

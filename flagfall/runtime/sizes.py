@@ -8,3 +8,9 @@ MEBIBYTE = 1024 * 1024
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's size estimate: file sizes for a scan, and no credit for filters or grouping."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of everything that the rows are computed from. Unlike the estimate, joins do not inflate it."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))

@@ -8,7 +8,6 @@ from flagfall.functions.csv_fields import line_fault, split_fields
 from flagfall.operators.shapes import empty_frame
 from flagfall.schemas import LOOKUPS, Columns, ddl
 from flagfall.services import Service
-from flagfall.sources.deliveries import delivery_name
 
 CSV_OPTIONS = {
     "header": True,
@@ -50,21 +49,16 @@ def read_lines(spark: SparkSession, paths: Sequence[str], line_end: str = "\n")
 
 
 def with_provenance(text: DataFrame) -> DataFrame:
-    """A text source's lines as ``line_text``, beside their delivery, physical file and block in that file."""
-    return text.selectExpr(
-        f"{delivery_name()} AS file_name",
-        "_metadata.file_name AS part",
-        "_metadata.file_block_start AS block",
-        "value AS line_text",
-    )
+    """A text source's lines as ``line_text``, beside their file's ``path`` and their ``block`` in that file."""
+    return text.selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS block", "value AS line_text")
 
 
 def with_position(lines: DataFrame) -> DataFrame:
-    """Number freshly read lines, so that a part's header is its line of least ``block`` and ``position``."""
+    """Number freshly read lines, so that a file's header is the line of least ``position`` in its block 0."""
     return lines.selectExpr("*", "monotonically_increasing_id() AS position")
 
 
-def judge_lines(lines: DataFrame, columns: Columns) -> DataFrame:
+def validate_lines(lines: DataFrame, columns: Columns) -> DataFrame:
     """Add each line's ``fields`` and its ``fault``, which is null for a line that fits the columns."""
     # Exploding a one-element array stops the optimizer from splitting the line anew at every use.
     split = lines.selectExpr("*", f"explode(array({split_fields('line_text')})) AS fields")
@@ -77,4 +71,4 @@ def parse_lines(lines: DataFrame, columns: Columns) -> DataFrame:
         f"try_cast(get(fields, {position}) AS {data_type}) AS {name}"
         for position, (name, data_type) in enumerate(columns.items())
     )
-    return judge_lines(lines, columns).selectExpr("*", *values).drop("line_text", "fields")
+    return validate_lines(lines, columns).selectExpr("*", *values).drop("line_text", "fields")

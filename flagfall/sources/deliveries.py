@@ -40,12 +40,16 @@ def list_deliveries(
     return list(found.values())
 
 
-def delivery_name(path: Sql = "_metadata.file_path") -> Sql:
-    """The name of the delivery that a row was read from, given its file's URI."""
+def delivery_entry(path: Sql) -> Sql:
+    """The name of the delivered file or folder, given the URI of a file that was read."""
     file = f"substring_index({path}, '/', -1)"
     folder = f"substring_index(substring_index({path}, '/', -2), '/', 1)"
-    name = f"replace(if(startswith({file}, 'part-'), {folder}, {file}) || '/', '.gz/', '/')"
-    return f"url_decode(replace(replace({name}, '/'), '+', '%2B'))"
+    return f"url_decode(replace(if(startswith({file}, 'part-'), {folder}, {file}), '+', '%2B'))"
+
+
+def delivery_name(path: Sql) -> Sql:
+    """``delivery_entry`` without ``.gz``."""
+    return rf"regexp_replace({delivery_entry(path)}, r'\.gz$', '')"
 
 
 def delivery_month(name: Sql) -> Sql:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flagfall.operators.shapes import conform, empty_frame, union_all
 from flagfall.runtime.threads import side_by_side
 from flagfall.schemas import Columns, ddl
-from flagfall.sources.deliveries import Delivery, delivery_month, delivery_name
+from flagfall.sources.deliveries import Delivery, delivery_entry, delivery_month
 
 
 def read_conformed(spark: SparkSession, deliveries: Sequence[Delivery], columns: Columns) -> DataFrame:
@@ -30,7 +30,7 @@ def read_conformed(spark: SparkSession, deliveries: Sequence[Delivery], columns:
         paths_by_schema[schema].append(delivery.path)
     if not paths_by_schema:
         return empty_frame(spark, columns)
-    file_month = F.expr(delivery_month(delivery_name()))
+    file_month = F.expr(delivery_month(delivery_entry("_metadata.file_path")))
     return union_all(
         conform(spark.read.schema(schema).parquet(*paths).withColumn("file_month", file_month), columns)
         for schema, paths in paths_by_schema.items()
@@ -43,5 +43,5 @@ def count_rows(spark: SparkSession, deliveries: Sequence[Delivery]) -> dict[str,
     if deliveries:
         files = spark.read.schema("_absent int").parquet(*(delivery.path for delivery in deliveries))
         per_file = files.groupBy("_metadata.file_path").count()
-        counts.update(per_file.groupBy(F.expr(delivery_name("file_path"))).sum("count").collect())
+        counts.update(per_file.groupBy(F.expr(delivery_entry("file_path"))).sum("count").collect())
     return counts

@@ -4,17 +4,20 @@ They keep no streaming state. It would have to remember every trip for ever, and
 each batch is compared with the stored partitions of its own pickup months.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from flagfall.functions.times import Interval, day_of
 from flagfall.operators.dedup import SurvivorRule
+from flagfall.operators.shapes import empty_frame
 from flagfall.plans import star_models, window_models
 from flagfall.plans.monthly_load import MonthlyLoad
 from flagfall.plans.staging import STG_GREEN, STG_YELLOW
 from flagfall.plans.window_job import BY_PICKUP_MONTH
-from flagfall.quality.contract import enforce
 from flagfall.runtime.scratch import temporary_snapshot
+from flagfall.schemas import LANDING
 from flagfall.sources.csv_files import with_provenance
 from flagfall.streaming.runner import start
 from flagfall.tables.layout import Layout
@@ -32,15 +35,17 @@ _SAME_STREAMED_TRIP = SurvivorRule(
 )
 
 
-def load_monthly_files(namespace: Namespace, service: str, folder: str, every: str | None = None) -> StreamingQuery:
+def load_monthly_files(
+    namespace: Namespace, service: str, folder: str, every: str | None = None, line_end: str = "\n"
+) -> StreamingQuery:
     """Run the monthly load on each CSV delivery that appears in a folder.
 
     Lines are parsed under the service's declared schema. A malformed file is refused and logged, and does not
     hold up later ones. A delivery must appear at once, by being renamed into the folder.
     """
-    load = MonthlyLoad(namespace, service)
+    load = MonthlyLoad(namespace, service, line_end)
     pattern = f"{folder}/{load.service.raw_table}_????-??.{{csv,csv.gz}}"
-    lines = with_provenance(namespace.spark.readStream.text(pattern, lineSep=load.line_end))
+    lines = with_provenance(namespace.spark.readStream.text(pattern, lineSep=line_end))
     return start(lines, namespace, f"{service}_trips", load.load_lines, every)
 
 
@@ -51,13 +56,13 @@ def maintain_fact(
     table = Table(namespace, "fct_trips_live", BY_PICKUP_MONTH)
     table.create_if_absent(_STREAMED_FACT_COLUMNS)
 
-    def merge(unioned: DataFrame) -> None:
-        reported = unioned.selectExpr("*", "payment_type AS reported_payment_type")
-        candidates = star_models.derive_fact_columns(reported, lookups, _STREAMED_FACT_COLUMNS)
-        with temporary_snapshot(enforce(candidates, _STREAMED_FACT_COLUMNS), namespace.spark) as batch:
-            upsert_best(table, batch, _SAME_STREAMED_TRIP)
+    def merge(batch: DataFrame) -> None:
+        complete = partial(star_models.derive_fact_columns, lookups=lookups, columns=_STREAMED_FACT_COLUMNS)
+        with temporary_snapshot(batch, namespace.spark) as arrivals:
+            upsert_best(table, arrivals, _SAME_STREAMED_TRIP, complete)
 
-    trips = star_models.trips_unioned(STG_GREEN.apply(green), STG_YELLOW.apply(yellow))
+    unioned = star_models.trips_unioned(STG_GREEN.apply(green), STG_YELLOW.apply(yellow))
+    trips = unioned.selectExpr("*", "payment_type AS reported_payment_type")
     return start(trips, namespace, "fct_trips_live", merge, every)
 
 
@@ -70,15 +75,13 @@ def maintain_clean_trips(
     namespace: Namespace, landing: DataFrame, payments: DataFrame, window: Interval, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``clean_trips`` at the latest extraction of each trip, in whatever order extractions arrive."""
-    candidates = window_models.name_payments(window_models.usable_trips(landing, window), payments)
-    clean = Table(namespace, "clean_trips", BY_PICKUP_MONTH)
-    clean.create_if_absent(dict(candidates.dtypes))
+    clean = _CleanTrips(namespace, payments)
 
     def merge(batch: DataFrame) -> None:
-        with temporary_snapshot(batch, namespace.spark) as trips:
-            upsert_best(clean, trips, window_models.LATEST_COPY)
+        with temporary_snapshot(batch, namespace.spark) as arrivals:
+            clean.merge(arrivals)
 
-    return start(candidates, namespace, "clean_trips", merge, every)
+    return start(clean.candidates(landing, window), namespace, "clean_trips", merge, every)
 
 
 def maintain_daily_report(
@@ -89,16 +92,30 @@ def maintain_daily_report(
     The days that a batch touches are recomputed from the clean table. A corrected trip thus leaves its old
     group, and a replayed batch counts nothing twice.
     """
-    candidates = window_models.name_payments(window_models.usable_trips(landing, window), payments)
-    clean = Table(namespace, "clean_trips", BY_PICKUP_MONTH)
-    clean.create_if_absent(dict(candidates.dtypes))
+    clean = _CleanTrips(namespace, payments)
     report = Table(namespace, "daily_trips_report", Layout("pickup_date"))
-    report.create_if_absent(dict(window_models.daily_trips_report(clean.read()).dtypes))
+    report.create_if_absent(dict(window_models.daily_trips_report(clean.table.read()).dtypes))
 
     def merge(batch: DataFrame) -> None:
-        with temporary_snapshot(batch, namespace.spark) as trips, clean.exclusive():
-            upsert_best(clean, trips, window_models.LATEST_COPY)
-            if days := sorted(day for (day,) in trips.selectExpr(day_of("pickup_datetime")).distinct().collect()):
-                delete_insert(report, window_models.daily_trips_report(clean.read_days(days)), ["pickup_date"])
+        with temporary_snapshot(batch, namespace.spark) as arrivals, clean.table.exclusive():
+            clean.merge(arrivals)
+            if days := [day for (day,) in arrivals.selectExpr(day_of("pickup_datetime")).distinct().collect()]:
+                delete_insert(report, window_models.daily_trips_report(clean.table.read_days(days)), ["pickup_date"])
+
+    return start(clean.candidates(landing, window), namespace, "daily_trips_report", merge, every)
+
+
+class _CleanTrips:
+    """The clean table as the two streams over the landing table maintain it."""
+
+    def __init__(self, namespace: Namespace, payments: DataFrame) -> None:
+        self._name_payments = partial(window_models.name_payments, payments=payments)
+        self.table = Table(namespace, "clean_trips", BY_PICKUP_MONTH)
+        self.table.create_if_absent(dict(self._name_payments(empty_frame(namespace.spark, LANDING)).dtypes))
+
+    def candidates(self, landing: DataFrame, window: Interval) -> DataFrame:
+        rule = window_models.LATEST_COPY
+        return window_models.usable_trips(landing, window).selectExpr(*rule.key, *rule.order)
 
-    return start(candidates, namespace, "daily_trips_report", merge, every)
+    def merge(self, arrivals: DataFrame) -> None:
+        upsert_best(self.table, arrivals, window_models.LATEST_COPY, self._name_payments)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flagfall.functions import Sql
 from flagfall.functions.times import Interval, as_time, day_of, first_of_month, month_of
-from flagfall.runtime.sizes import MEBIBYTE, estimated_bytes
+from flagfall.runtime.sizes import MEBIBYTE, input_bytes
 
 PARTITION_COLUMN = "partition_date"
 
@@ -86,7 +86,7 @@ def regrouped(rows: DataFrame, column: str) -> DataFrame:
     bytes and so underrates a mass of identical rows, which the salt spreads out. In a small write, opening the
     files is the only cost, and the values are simply dealt out to all cores.
     """
-    if estimated_bytes(rows) <= SMALL_WRITE:
+    if input_bytes(rows) <= SMALL_WRITE:
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
     salted = rows.withColumn("_salt", F.expr(f"pmod(spark_partition_id(), {SALTS})"))
     return salted.hint("rebalance", column, "_salt").drop("_salt")

@@ -4,7 +4,8 @@ They work on partitioned tables and rewrite only partitions that lose a row. A p
 rows gets new files, and all others are neither read nor written.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,23 +80,25 @@ def upsert(
             )
 
 
-def upsert_best(table: Table, batch: DataFrame, rule: SurvivorRule) -> None:
+def upsert_best(
+    table: Table, batch: DataFrame, rule: SurvivorRule, complete: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> None:
     """Keep the best row of each key among the stored rows and the batch. Null keys are equal.
 
-    The outcome does not depend on the order of batches, nor on a batch being merged twice.
+    The outcome does not depend on the order of batches, nor on a batch being merged twice. The batch needs only
+    the rule's columns if ``complete`` derives the others, which then happens after the shuffle.
     """
     with table.change() as change:
-        batch = table.admit(batch)
-        reach = _reach(table, batch, rule.key)
-        if not reach:
-            change.add(keep_best(batch, rule))
-            return
-        rivals = with_keys(table.read_partitions(reach), batch, rule.key, nulls_match=True)
-        field = batch.withColumn("_new", F.lit(True)).unionByName(rivals.withColumn("_new", F.lit(False)))
-        # The stored row wins a tie, so a trip that is merely sent again rewrites nothing.
-        stored_first = SurvivorRule(rule.key, [*rule.order, "_new"], rule.greatest)
-        change.add(keep_best(field, stored_first).where("_new").drop("_new"))
-        _displace(table, change, change.read_back(batch.select(*rule.key)), nulls_match=True)
+        if not table.exists():
+            table.create_if_absent(dict(complete(batch).dtypes))
+        stored = table.read_partitions(_reach(table, batch, rule.key)).selectExpr(*rule.key, *rule.order)
+        rivals = with_keys(stored, batch, rule.key, nulls_match=True).withColumn("_new", F.lit(False))
+        contest = batch.withColumn("_new", F.lit(True)).unionByName(rivals, allowMissingColumns=True)
+        # The stored row wins a tie, so a row that is merely sent again rewrites nothing.
+        winners = keep_best(contest, replace(rule, order=[*rule.order, "_new"])).where("_new").drop("_new")
+        admitted = table.admit(complete(winners))
+        change.add(admitted)
+        _displace(table, change, change.read_back(admitted.selectExpr(*rule.key)), nulls_match=True)
 
 
 def replace_interval(table: Table, batch: DataFrame, interval: Interval) -> None:

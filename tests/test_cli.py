@@ -63,7 +63,8 @@ def test_from_parquet_files_to_reports(spark, run, place, namespace, tmp_path):
     assert run(f"build-warehouse {place} --year 2019")[0] == 0
     assert "partitioned" in run(f"compare-scans --namespace {namespace.name} --year 2019 {january}")[1]
     files = f"--trips {tmp_path}/green_tripdata_2019-01.parquet --zones {tmp_path}/taxi_zone_lookup.csv"
-    assert "Harbour" in run(f"load-database --url {Database.in_process().url} {files} --service green")[1]
+    url = Database.in_process("commands").url
+    assert "Harbour" in run(f"load-database --url {url} {files} --service green")[1]
 
 
 @pytest.mark.parametrize(

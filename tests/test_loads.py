@@ -129,7 +129,7 @@ def test_database_load_replaces_its_tables_and_shifts_no_time(spark, tmp_path):
     blank = {"pulocationid": None, "pickup_datetime": None, "total_amount": None, "store_and_fwd_flag": None}
     deliver_parquet(spark, tmp_path, GREEN, "2019-01", *changes, blank)
     write_lookups(tmp_path)
-    database = Database.in_process()
+    database = Database.in_process("loads")
     files = [str(tmp_path / name) for name in ("green_tripdata_2019-01.parquet", "taxi_zone_lookup.csv")]
     for _ in range(2):
         database_load.load_to_database(spark, database, *files)

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from flagfall.plans import star_build
+from flagfall.plans import fact_updates, revenue_refresh, star_build
 from flagfall.plans.star_models import FACT_COLUMNS, fact_from, monthly_zone_revenue, unioned_from
 from flagfall.services import ALL_SERVICES
 from flagfall.tables.table import Table
@@ -46,26 +46,26 @@ def test_missing_booking_fees_sum_to_null_for_green_and_zero_for_yellow(spark):
 
 
 def test_incremental_runs_take_only_later_pickups_until_a_full_refresh(spark, namespace):
-    table, mark = star_build.fact_table(namespace), "2019-02-01 00:00:00"
-    star_build.update_fact(table, yellow_fact(spark, {"pickup_datetime": None, "vendorid": 4}))
-    star_build.update_fact(table, yellow_fact(spark, {"pickup_datetime": mark, "vendorid": 2}))
+    table, mark = fact_updates.fact_table(namespace), "2019-02-01 00:00:00"
+    fact_updates.update_fact(table, yellow_fact(spark, {"pickup_datetime": None, "vendorid": 4}))
+    fact_updates.update_fact(table, yellow_fact(spark, {"pickup_datetime": mark, "vendorid": 2}))
     arrivals = yellow_fact(spark, *picked_up(None, "2019-01-31 23:59:59", mark, "2019-02-01 00:00:01"))
     for _ in range(2):
-        star_build.update_fact(table, arrivals)
+        fact_updates.update_fact(table, arrivals)
         assert values(table.read(), "vendor_id", "second(pickup_datetime)") == bag((2, 0), (1, 1))
-    star_build.update_fact(table, arrivals, full_refresh=True)
+    fact_updates.update_fact(table, arrivals, full_refresh=True)
     assert values(table.read()) == values(arrivals)
 
 
 def test_a_breach_of_the_declared_columns_leaves_the_fact_untouched(spark, namespace):
-    fact, table = yellow_fact(spark, {}), star_build.fact_table(namespace)
+    fact, table = yellow_fact(spark, {}), fact_updates.fact_table(namespace)
     candidates = {
         "reversed": fact.select(*reversed(fact.columns)),
         "short": fact.drop("extra"),
         "mistyped": fact.withColumn("vendor_id", F.lit("one")),
         "wide": fact.withColumn("note", F.lit("x")),
     }
-    assert values(star_build.try_replacements(table, candidates)) == bag(
+    assert values(fact_updates.try_replacements(table, candidates)) == bag(
         ("reversed", True, None, None, 1, 12),
         ("short", False, "missing", "extra", 1, 12),
         ("mistyped", False, "wrong_type", "vendor_id", 1, 12),
@@ -77,10 +77,11 @@ def test_a_breach_of_the_declared_columns_leaves_the_fact_untouched(spark, names
 def test_a_refresh_replaces_just_the_touched_months(spark, namespace):
     old = picked_up("2019-01-10 10:00:00", "2019-02-10 10:00:00", None)
     new = [{"total_amount": 20}, {"pickup_datetime": None, "vendorid": 2}, old[1] | {"vendorid": None}]
-    table = Table(namespace, "monthly_zone_revenue", star_build.REVENUE_LAYOUT)
-    star_build.store_monthly_revenue(table, fact_from(SmallTables(spark, yellow_tripdata=old, green_tripdata=[{}])))
+    table = revenue_refresh.revenue_table(namespace)
+    old_fact = fact_from(SmallTables(spark, yellow_tripdata=old, green_tripdata=[{}]))
+    revenue_refresh.store_monthly_revenue(table, old_fact)
     fact = fact_from(SmallTables(spark, yellow_tripdata=old + new, green_tripdata=[{}]))
-    star_build.refresh_monthly_revenue(table, fact, unioned_from(SmallTables(spark, yellow_tripdata=new)))
+    revenue_refresh.refresh_monthly_revenue(table, fact, unioned_from(SmallTables(spark, yellow_tripdata=new)))
     stored = values(table.read(), "service_type", "month(revenue_month)", "revenue_monthly_total_amount", "refreshed")
     assert stored == bag(
         ("Yellow", 1, 20, True), ("Yellow", None, 24, True), ("Yellow", 2, 12, False), ("Green", 1, 12, False)

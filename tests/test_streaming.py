@@ -46,6 +46,7 @@ def test_each_monthly_file_is_loaded_once_and_a_bad_one_blocks_nothing(namespace
         trip_tables.load_monthly_files(namespace, "yellow", str(tmp_path)).awaitTermination()
 
     deliver_csv(tmp_path, YELLOW, "2019-01", csv_line(YELLOW), csv_line(YELLOW))
+    write_csv(tmp_path / "yellow_tripdata_2019-01.csv", YELLOW.columns, csv_line(YELLOW), csv_line(YELLOW))
     deliver_csv(tmp_path, GREEN, "2019-01", csv_line(GREEN))
     catch_up()
     deliver_csv(tmp_path, YELLOW, "2019-02", "cut short")
