@@ -54,7 +54,7 @@ def audit_files(spark: SparkSession, options: Options) -> None:
 
 def load_months(spark: SparkSession, options: Options) -> bool:
     """Merge one month's CSV file, or a range of months, into a service's table. Fails if a file is refused."""
-    load = MonthlyLoad(Namespace(spark, options.namespace), options.service, options.line_end)
+    load = MonthlyLoad(Namespace(spark, options.namespace), options.service, line_end=options.line_end)
     if options.through:
         reports = load.load_months(options.files, options.month, options.through)
     else:
@@ -125,9 +125,8 @@ def freshness(spark: SparkSession, options: Options) -> bool:
 
 def watch_files(spark: SparkSession, options: Options) -> None:
     """Load each monthly CSV file that has newly arrived, once."""
-    namespace = Namespace(spark, options.namespace)
-    stream = trip_tables.load_monthly_files(namespace, options.service, options.files, options.every, options.line_end)
-    stream.awaitTermination()
+    load = MonthlyLoad(Namespace(spark, options.namespace), options.service)
+    trip_tables.load_monthly_files(load, options.files, options.every).awaitTermination()
 
 
 def maintain(spark: SparkSession, options: Options) -> None:
@@ -194,7 +193,7 @@ COMMANDS: dict[Command, str] = {
     run_months: "--namespace --files --month --through --services",
     check: "suite --namespace",
     freshness: "--namespace --now",
-    watch_files: "--namespace --files --service --every --crlf",
+    watch_files: "--namespace --files --service --every",
     maintain: "table --namespace --data --service --since --every",
 }
 

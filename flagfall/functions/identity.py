@@ -45,13 +45,15 @@ def row_fingerprint(service: Service) -> Sql:
     return f"md5({fingerprint_text(service)})"
 
 
-def fingerprint_time(service: Service) -> Sql:
+def fingerprint_time(service: Service, ids_are_text: bool) -> Sql:
     """The first time that a fingerprint spells, which all rows with that fingerprint have in common.
 
-    That is the pickup, or the dropoff where the pickup is missing, unless a time has slipped into one of
-    the id fields, which files deliver as free text.
+    That is the pickup, or the dropoff where the pickup is missing, unless a time has slipped into an id
+    that is kept as free text.
     """
+    usual = f"coalesce({service.pickup}, {service.dropoff})"
+    if not ids_are_text:
+        return usual
     ids_hold_a_time = "contains(concat_ws('', vendorid, pulocationid, dolocationid), ':')"
     spelled = rf"regexp_extract({fingerprint_text(service)}, r'\d{{4}}-\d\d-\d\d \d\d:\d\d', 0)"
-    usual = f"coalesce({service.pickup}, {service.dropoff})"
     return f"if({ids_hold_a_time}, try_cast({spelled} AS timestamp_ntz), {usual})"

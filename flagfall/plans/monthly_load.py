@@ -12,12 +12,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from flagfall.functions import literal, named
-from flagfall.functions.identity import fingerprint_time, row_fingerprint
+from flagfall.functions.identity import fingerprint_fields, fingerprint_time, row_fingerprint
 from flagfall.functions.times import first_of_month
 from flagfall.operators.joins import look_up
 from flagfall.runtime.scratch import temporary_snapshot
+from flagfall.schemas import Columns
 from flagfall.services import Service, taxi_service
-from flagfall.sources.csv_files import file_columns, parse_lines, read_lines, with_position
+from flagfall.sources.csv_files import file_columns, parse_lines, read_lines
 from flagfall.sources.deliveries import csv_name, delivery_entry, delivery_month, delivery_name, list_deliveries
 from flagfall.tables.layout import Layout
 from flagfall.tables.merges import insert_missing
@@ -41,15 +42,23 @@ class FileReport:
 
 
 class MonthlyLoad:
-    """Loads one service's files into its table ``<service>_trips``, which is created if absent."""
+    """Loads one service's files into its table ``<service>_trips``, which is created if absent.
 
-    def __init__(self, namespace: Namespace, service: str, line_end: str = "\n") -> None:
+    ``columns`` declares the types of the trip fields, by default the service's ``file_columns``.
+    """
+
+    def __init__(
+        self, namespace: Namespace, service: str, columns: Columns | None = None, line_end: str = "\n"
+    ) -> None:
         self.spark = namespace.spark
+        self.namespace = namespace
         self.service = taxi_service(service)
+        self.columns = columns or file_columns(self.service)
         self.line_end = line_end
-        layout = Layout(fingerprint_time(self.service), fixed_by="unique_row_id")
+        ids_are_text = any(self.columns[name] == "string" for name in fingerprint_fields(self.service))
+        layout = Layout(fingerprint_time(self.service, ids_are_text), fixed_by="unique_row_id")
         self.table = Table(namespace, f"{self.service.name}_trips", layout)
-        self.table.create_if_absent({"unique_row_id": "string", "filename": "string", **file_columns(self.service)})
+        self.table.create_if_absent({"unique_row_id": "string", "filename": "string", **self.columns})
 
     def load_month(self, folder: str, month: date) -> FileReport:
         """Load the file of one month, which must have been delivered."""
@@ -65,23 +74,24 @@ class MonthlyLoad:
 
     def load_files(self, paths: Sequence[str]) -> list[FileReport]:
         """Load several files in one job, with the result of loading them one by one in name order."""
-        return self.load_lines(read_lines(self.spark, paths, self.line_end)) if paths else []
-
-    def load_lines(self, lines: DataFrame) -> list[FileReport]:
-        """Load whole files, given as lines. A file with a malformed line is refused; the others still load."""
+        if not paths:
+            return []
         # One task unpacks each gzip file. Parsing costs far more, so the lines are spread out first.
-        spread = with_position(lines).hint("rebalance", "position")
-        stamped = self._with_fingerprint(parse_lines(spread, file_columns(self.service)))
+        lines = read_lines(self.spark, paths, self.line_end).hint("rebalance", "position")
+        return self.load_records(parse_lines(lines, self.columns), with_headers=True)
+
+    def load_records(self, records: DataFrame, with_headers: bool = False) -> list[FileReport]:
+        """Load the parsed records of whole files. A file with a ``fault`` is refused; the others still load."""
         with (
-            temporary_snapshot(stamped, self.spark) as parsed,
-            temporary_snapshot(_inspect_parts(parsed), self.spark) as parts,
+            temporary_snapshot(self._with_fingerprint(records), self.spark) as parsed,
+            temporary_snapshot(_inspect_parts(parsed, with_headers), self.spark) as parts,
         ):
             files = sorted(parts.groupBy("entry", "filename").sum("data_lines", "malformed_lines").collect())
-            reports = [FileReport(*file[1:]) for file in files]
             if accepted := [literal(entry) for entry, *_, malformed_lines in files if not malformed_lines]:
                 numbered = parts.selectExpr("*", f"array_position(array({', '.join(accepted)}), entry) AS file_no")
-                rows = look_up(parsed, numbered.where("file_no > 0"), "path", "inner").where("position != header")
-                self._merge(rows, several_files=len(accepted) > 1)
+                rows = look_up(parsed, numbered.where("file_no > 0"), "path", "inner")
+                self._merge(rows.where("position != header") if with_headers else rows, len(accepted) > 1)
+        reports = [FileReport(*file[1:]) for file in files]
         for report in reports:
             if report.refused:
                 log.warning("refused %s: %d malformed lines", report.filename, report.malformed_lines)
@@ -108,7 +118,7 @@ class MonthlyLoad:
         return rows.selectExpr("*", f"{row_fingerprint(self.service)} AS unique_row_id")
 
     def _merge(self, stamped: DataFrame, several_files: bool) -> None:
-        batch = stamped.selectExpr("unique_row_id", "filename", *self.service.columns, "file_no")
+        batch = stamped.selectExpr("unique_row_id", "filename", *self.columns, "file_no")
         if several_files:
             insert_missing(self.table, batch, ["unique_row_id"], arrival="file_no")
         else:
@@ -131,16 +141,12 @@ def account_for_rows(history: DataFrame, stored: DataFrame, service: Service) ->
     )
 
 
-def _inspect_parts(parsed: DataFrame) -> DataFrame:
-    """Per physical file: its delivery, the position of its header, and counts of the other lines."""
-    header = "min(position) FILTER (WHERE block = 0)"
-    header_has_fault = f"{header} <=> min(position) FILTER (WHERE block = 0 AND fault IS NOT NULL)"
-    return parsed.groupBy("path").agg(
-        *named(
-            entry=delivery_entry("path"),
-            filename=delivery_name("path"),
-            header=header,
-            data_lines="count(*) - 1",
-            malformed_lines=f"count(fault) - int({header_has_fault})",
-        )
-    )
+def _inspect_parts(parsed: DataFrame, with_headers: bool) -> DataFrame:
+    """Per physical file: its delivery, its numbers of data and malformed lines, and where its header is."""
+    counts = {"data_lines": "count(*)", "malformed_lines": "count(fault)"}
+    if with_headers:
+        header = "min(position) FILTER (WHERE block = 0)"
+        header_has_fault = f"int({header} <=> min(position) FILTER (WHERE block = 0 AND fault IS NOT NULL))"
+        counts = {"data_lines": "count(*) - 1", "malformed_lines": f"count(fault) - {header_has_fault}"}
+        counts["header"] = header
+    return parsed.groupBy("path").agg(*named(entry=delivery_entry("path"), filename=delivery_name("path"), **counts))

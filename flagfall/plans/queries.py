@@ -117,7 +117,7 @@ def monthly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     data, namespace = Dataset(spark, data_dir), Namespace.scratch(spark, "loads")
 
     def backfill(service: Service) -> DataFrame:
-        load, history = MonthlyLoad(namespace, service.name), data.read(service.raw_table)
+        load, history = MonthlyLoad(namespace, service.name, service.columns), data.read(service.raw_table)
         load.backfill(history, last=date(2019, 12, 1))
         load.backfill(history, resume=True)
         return load.table.read().selectExpr(

@@ -9,7 +9,7 @@ from flagfall.functions.amounts import sum_raw
 from flagfall.functions.csv_fields import DECIMAL, INTEGER, is_real_time, spelled_as, split_fields
 from flagfall.operators.shapes import union_all
 from flagfall.services import TAXI_SERVICES
-from flagfall.sources.csv_files import file_columns, read_lines, validate_lines, with_position
+from flagfall.sources.csv_files import file_columns, read_lines, validate_lines
 from flagfall.sources.deliveries import delivery_name
 
 
@@ -69,7 +69,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
 def audit_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Data rows and uncompressed bytes per CSV delivery. A header that every part repeats counts once."""
-    lines = with_position(read_lines(spark, paths)).selectExpr("*", "octet_length(line_text) + 1L AS bytes")
+    lines = read_lines(spark, paths).selectExpr("*", "octet_length(line_text) + 1L AS bytes")
     parts = lines.groupBy("path").agg(
         *named(lines="count(*)", bytes="sum(bytes)", header="min_by(bytes, position) FILTER (WHERE block = 0)")
     )

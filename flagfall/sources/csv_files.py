@@ -27,6 +27,13 @@ def read_csv(spark: SparkSession, paths: Sequence[str], columns: Columns) -> Dat
     return spark.read.options(**CSV_OPTIONS).schema(ddl(columns)).csv(list(paths))
 
 
+def watch_csv(spark: SparkSession, pattern: str, columns: Columns) -> DataFrame:
+    """The records of headed files as a stream, each with its file's ``path`` and, if malformed, a ``fault``."""
+    options = CSV_OPTIONS | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "fault"}
+    records = spark.readStream.options(**options).schema(ddl({**columns, "fault": "string"})).csv(pattern)
+    return records.selectExpr("*", "_metadata.file_path AS path")
+
+
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """A headed file with the types that fit all its values, which takes one more pass over it."""
     return spark.read.options(**CSV_OPTIONS).csv(path, inferSchema=True)
@@ -44,18 +51,16 @@ def file_columns(service: Service) -> Columns:
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str], line_end: str = "\n") -> DataFrame:
-    """Every line of the deliveries, headers and empty lines included; see ``with_provenance``."""
-    return with_provenance(spark.read.text(list(paths), lineSep=line_end))
-
-
-def with_provenance(text: DataFrame) -> DataFrame:
-    """A text source's lines as ``line_text``, beside their file's ``path`` and their ``block`` in that file."""
-    return text.selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS block", "value AS line_text")
-
-
-def with_position(lines: DataFrame) -> DataFrame:
-    """Number freshly read lines, so that a file's header is the line of least ``position`` in its block 0."""
-    return lines.selectExpr("*", "monotonically_increasing_id() AS position")
+    """Every line of the files as ``line_text``, headers and empty lines included, beside its file's ``path``.
+
+    A file's header is the line of least ``position`` in its ``block`` 0.
+    """
+    return spark.read.text(list(paths), lineSep=line_end).selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS position",
+        "value AS line_text",
+    )
 
 
 def validate_lines(lines: DataFrame, columns: Columns) -> DataFrame:

@@ -18,7 +18,7 @@ from flagfall.plans.staging import STG_GREEN, STG_YELLOW
 from flagfall.plans.window_job import BY_PICKUP_MONTH
 from flagfall.runtime.scratch import temporary_snapshot
 from flagfall.schemas import LANDING
-from flagfall.sources.csv_files import with_provenance
+from flagfall.sources.csv_files import watch_csv
 from flagfall.streaming.runner import start
 from flagfall.tables.layout import Layout
 from flagfall.tables.merges import delete_insert, upsert_best
@@ -35,18 +35,14 @@ _SAME_STREAMED_TRIP = SurvivorRule(
 )
 
 
-def load_monthly_files(
-    namespace: Namespace, service: str, folder: str, every: str | None = None, line_end: str = "\n"
-) -> StreamingQuery:
-    """Run the monthly load on each CSV delivery that appears in a folder.
+def load_monthly_files(load: MonthlyLoad, folder: str, every: str | None = None) -> StreamingQuery:
+    """Run a monthly load on each CSV delivery that appears in a folder.
 
-    Lines are parsed under the service's declared schema. A malformed file is refused and logged, and does not
-    hold up later ones. A delivery must appear at once, by being renamed into the folder.
+    Files go through Spark's CSV reader with the load's declared schema. One that does not fit is refused and
+    logged, and does not hold up later ones. A delivery must appear at once, by being renamed into the folder.
     """
-    load = MonthlyLoad(namespace, service, line_end)
-    pattern = f"{folder}/{load.service.raw_table}_????-??.{{csv,csv.gz}}"
-    lines = with_provenance(namespace.spark.readStream.text(pattern, lineSep=line_end))
-    return start(lines, namespace, f"{service}_trips", load.load_lines, every)
+    records = watch_csv(load.spark, f"{folder}/{load.service.raw_table}_????-??.{{csv,csv.gz}}", load.columns)
+    return start(records, load.namespace, f"{load.service.name}_trips", load.load_records, every)
 
 
 def maintain_fact(

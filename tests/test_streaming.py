@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from flagfall.plans.monthly_load import MonthlyLoad
 from flagfall.plans.star_models import fact_from
 from flagfall.plans.window_job import FULL_HISTORY
 from flagfall.services import GREEN, YELLOW
@@ -43,7 +44,7 @@ def lose_last_commit(namespace):
 
 def test_each_monthly_file_is_loaded_once_and_a_bad_one_blocks_nothing(namespace, tmp_path):
     def catch_up():
-        trip_tables.load_monthly_files(namespace, "yellow", str(tmp_path)).awaitTermination()
+        trip_tables.load_monthly_files(MonthlyLoad(namespace, "yellow"), str(tmp_path)).awaitTermination()
 
     deliver_csv(tmp_path, YELLOW, "2019-01", csv_line(YELLOW), csv_line(YELLOW))
     write_csv(tmp_path / "yellow_tripdata_2019-01.csv", YELLOW.columns, csv_line(YELLOW), csv_line(YELLOW))
