@@ -154,7 +154,7 @@ def month(text: str) -> date:
 
 
 ARGUMENTS = {
-    "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},
+    "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of the queries below"},
     "suite": {"choices": SUITES},
     "table": {"choices": ["fact", "clean-trips", "daily-report", "hourly-demand", "file-checks"]},
     "--data": {"required": True, "help": "folder with the source tables as <table>.parquet"},
@@ -205,6 +205,9 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> Options:
         about = command.__doc__
         subcommand = subcommands.add_parser(command.__name__.replace("_", "-"), help=about, description=about)
         subcommand.set_defaults(command=command)
+        if command is query:
+            subcommand.formatter_class = argparse.RawDescriptionHelpFormatter
+            subcommand.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in QUERIES.items())
         for name in names.split():
             subcommand.add_argument(name, **ARGUMENTS[name])
     return parser.parse_args(arguments)

@@ -1,9 +1,14 @@
 """Folder operations on any file system that Spark can read."""
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+MANY_ENTRIES = 500
+CONCURRENT_MOVES = 16
+
 
 class Folder:
     """A folder, reached through Hadoop so that local, HDFS and object-store paths behave alike."""
@@ -19,6 +24,10 @@ class Folder:
         """The path of an entry in this folder."""
         return f"{self.path}/{name}"
 
+    def absolute(self) -> str:
+        """The path with its file system and all parent folders."""
+        return self._system.makeQualified(self._root).toString()
+
     def subfolder(self, name: str) -> "Folder":
         return Folder(self.spark, self / name)
 
@@ -47,6 +56,13 @@ class Folder:
         if not self._system.rename(self._new_path(self / name), self._new_path(destination)):
             raise OSError(f"could not move {self / name} to {destination}")
 
+    def move_all(self, names: Sequence[str], target: "Folder") -> None:
+        """Move entries into another folder, several at a time if there are many."""
+        destinations = [target / name for name in names]
+        with ThreadPoolExecutor(CONCURRENT_MOVES) as pool:
+            apply = pool.map if len(names) > MANY_ENTRIES else map
+            list(apply(self.move, names, destinations))
+
 
 class OwnEntry:
     """A new, uniquely named entry of a folder: the only kind of path that the library ever removes."""

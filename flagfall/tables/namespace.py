@@ -38,7 +38,8 @@ class Namespace:
         if location is None:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
         else:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION :path", {"path": str(location)})
+            path = Folder(spark, location).absolute()
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION :path", {"path": path})
         self.folder = Folder(spark, spark.catalog.getDatabase(name).locationUri)
 
     @classmethod
@@ -66,7 +67,7 @@ class Namespace:
     def publish_external(self, name: str, columns: Columns, path: str, **options: str) -> None:
         """Name Parquet files as a table, replacing any table of that name. ``path`` may be a pattern."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualify(name)}")
-        options["path"] = path
+        options["path"] = Folder(self.spark, path).absolute()
         markers = ", ".join(f"{option} :{option}" for option in options)
         definition = f"({ddl(columns)}) USING parquet OPTIONS ({markers})"
         self.spark.sql(f"CREATE TABLE {self.qualify(name)} {definition}", options)

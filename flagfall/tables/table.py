@@ -38,7 +38,10 @@ PENDING_PROPERTY = "flagfall.pending"
 
 @dataclass(frozen=True)
 class _Pending:
-    """What is left to do to publish a change whose files are complete."""
+    """What is left to do to publish a change whose files are complete.
+
+    ``folder`` is a bare name. Spark masks a property whose text looks like a URL or a secret, as a path might.
+    """
 
     folder: str
     added: list[Partition]
@@ -163,15 +166,15 @@ class Table:
             except BaseException:
                 files.remove()
                 raise
-            self._publish(change)
+            self._publish(change, files.name)
             files.remove()
 
-    def _publish(self, change: Change) -> None:
+    def _publish(self, change: Change, folder: str) -> None:
         if self.layout is None:
-            pending = _Pending(change.folder.path, added=[], truncate=change.drops_everything)
+            pending = _Pending(folder, added=[], truncate=change.drops_everything)
         else:
             dropped = self.partitions() if change.drops_everything else sorted(change.dropped)
-            pending = _Pending(change.folder.path, change.partitions(), dropped)
+            pending = _Pending(folder, change.partitions(), dropped)
             if not pending.added and not pending.dropped:
                 return
         self._note(pending)
@@ -196,19 +199,17 @@ class Table:
         if pending.truncate or pending.dropped:
             # New files arrive from here on, so a second attempt must not drop anything.
             self._note(_Pending(pending.folder, pending.added))
-        self._move_in(Folder(self.spark, pending.folder), Folder(self.spark, self._describe()["location"]))
+        self._move_in(self._workspace.subfolder(pending.folder), Folder(self.spark, self._describe()["location"]))
         if pending.added:
             self._alter(f"ADD IF NOT EXISTS {' '.join(map(partition_clause, pending.added))}")
         self._alter(f"UNSET TBLPROPERTIES ('{PENDING_PROPERTY}')")
         self.spark.catalog.refreshTable(self.name)
 
     def _move_in(self, source: Folder, target: Folder) -> None:
-        present = set(target.names())
-        for name in source.names():
-            if name in present:
-                self._move_in(source.subfolder(name), target.subfolder(name))
-            else:
-                source.move(name, target / name)
+        arriving, present = set(source.names()), set(target.names())
+        source.move_all(sorted(arriving - present), target)
+        for partition in sorted(arriving & present):
+            self._move_in(source.subfolder(partition), target.subfolder(partition))
 
     def _note(self, pending: _Pending) -> None:
         self._alter(f"SET TBLPROPERTIES ('{PENDING_PROPERTY}' = :note)", note=json.dumps(asdict(pending)))

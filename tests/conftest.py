@@ -12,11 +12,14 @@ from tests.support import write_odd_copy
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, so that any dependence on the time zone shows."""
+    """A session in a zone with daylight saving, so that any dependence on the time zone shows.
+
+    Failed tasks are retried, as on a cluster.
+    """
     folder = tmp_path_factory.mktemp("spark")
     session = start_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),

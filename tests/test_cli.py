@@ -1,8 +1,11 @@
 """The commands, their output and their exit statuses."""
 
+import os
+
 import pytest
 
 from flagfall import cli
+from flagfall.catalogue import QUERIES
 from flagfall.schemas import LOOKUPS
 from flagfall.services import GREEN, YELLOW
 from flagfall.sources.database import Database
@@ -30,6 +33,17 @@ def test_a_query_is_shown_or_saved(spark, run, sample, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/bands").count() == 5
 
 
+def test_a_view_finds_source_tables_at_a_relative_path(run, sample):
+    assert "only showing top" in run(f"query stg_fhv --data {os.path.relpath(sample)}")[1]
+
+
+def test_help_says_what_each_query_answers(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--help"])
+    output = capsys.readouterr().out
+    assert all(query.__doc__ in output for query in QUERIES.values())
+
+
 def test_a_refused_file_fails_the_load(run, place, namespace, tmp_path):
     deliver_csv(tmp_path, YELLOW, "2019-01", csv_line(YELLOW))
     deliver_csv(tmp_path, YELLOW, "2019-02", "cut short")

@@ -1,6 +1,7 @@
 """Table writes: what they store, what they leave alone, and how they recover from a stop."""
 
 import os
+import random
 import time
 from datetime import datetime
 from itertools import count
@@ -8,10 +9,12 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from flagfall.functions.times import Interval
 from flagfall.operators.dedup import SurvivorRule
+from flagfall.runtime import folders
 from flagfall.runtime.folders import Folder
 from flagfall.runtime.threads import side_by_side
 from flagfall.tables import merges
@@ -193,6 +196,56 @@ def test_a_merge_stopped_at_any_step_of_publishing_can_be_repeated(namespace, ro
     assert number >= 7
 
 
+def test_recovery_does_not_depend_on_how_the_path_is_spelled(spark, namespace, rows, tmp_path, monkeypatch):
+    def stop(*_arguments):
+        raise Stopped
+
+    elsewhere = Namespace(spark, f"{namespace.name}_other", str(tmp_path / "secret token folder"))
+    Table(elsewhere, "hourly").append(rows((1, JANUARY, "old")))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Folder, "move", stop)
+        Table(elsewhere, "hourly").reload(rows((2, JANUARY, "reloaded")))
+    monkeypatch.setattr(folders, "MANY_ENTRIES", 0)
+    Table(elsewhere, "hourly").append(rows((3, JANUARY, "appended")))
+    assert values(elsewhere.read("hourly"), "note") == bag("reloaded", "appended")
+
+
+def test_tasks_that_die_halfway_through_a_write_leave_no_repeats(spark, namespace):
+    @F.udf("bigint")
+    def dying_once(number):
+        if number % 5000 == 4000 and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+        return number
+
+    Table(namespace, "numbers").append(spark.range(0, 10_000, 1, 2).select(dying_once("id").alias("id")))
+    assert values(namespace.read("numbers")) == bag(*range(10_000))
+
+
+def test_adjacent_intervals_equal_one_wide_one(namespace, rows):
+    stored, batch = rows((1, JANUARY, "old"), (2, MARCH, "old")), rows((3, JANUARY, "new"), (4, FEBRUARY, "new"))
+    wide, narrow = (Table(namespace, name, Layout("at")) for name in ("wide", "narrow"))
+    for table in (wide, narrow):
+        table.replace(stored)
+    merges.replace_interval(wide, batch, interval(JANUARY, MARCH))
+    for part in (interval(JANUARY, FEBRUARY), interval(FEBRUARY, MARCH), interval(JANUARY, FEBRUARY)):
+        merges.replace_interval(narrow, batch.where(part.holds("at")), part)
+    assert values(narrow.read(), "id") == values(wide.read(), "id") == bag(2, 3, 4)
+
+
+def test_random_keyed_writes_match_a_list(table, rows):
+    chance, stored = random.Random(0), []
+    for step in range(8):
+        batch = [(chance.choice([None, *range(9)]), chance.choice([None, JANUARY, MARCH]), str(step)) for _ in range(5)]
+        stored_ids, batch_ids = ({row[0] for row in side} - {None} for side in (stored, batch))
+        if chance.random() < 0.5:
+            merges.insert_missing(table, rows(*batch), ["id"])
+            stored += [row for row in batch if row[0] not in stored_ids]
+        else:
+            merges.delete_insert(table, rows(*batch), ["id"])
+            stored = [row for row in stored if row[0] not in batch_ids] + batch
+        assert values(table.read(), "id", "string(at)", "note") == bag(*stored)
+
+
 def test_concurrent_loads_take_turns(spark, namespace, rows):
     namespace.lease_terms = LeaseTerms(lifetime=20)
     batch = rows((1, JANUARY, "a"))
