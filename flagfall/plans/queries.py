@@ -19,7 +19,7 @@ from flagfall.operators.shapes import conform, empty_frame, union_all
 from flagfall.plans import fact_updates, revenue_refresh, star_models, window_models
 from flagfall.plans.monthly_load import MonthlyLoad
 from flagfall.plans.staging import STG_FHV, STG_GREEN, STG_YELLOW, StagingModel
-from flagfall.plans.window_job import BY_PICKUP_MONTH, FULL_HISTORY
+from flagfall.plans.window_job import BY_PICKUP, FULL_HISTORY
 from flagfall.runtime.scratch import snapshot
 from flagfall.runtime.threads import side_by_side
 from flagfall.services import GREEN, TAXI_SERVICES, YELLOW, Service
@@ -134,14 +134,14 @@ def monthly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_trips(spark: SparkSession, data_dir: str, window: Interval = FULL_HISTORY) -> DataFrame:
     """Store the latest extraction of every usable landed trip in a window."""
-    table = Table(Namespace.scratch(spark, "window"), "clean_trips", BY_PICKUP_MONTH)
+    table = Table(Namespace.scratch(spark, "window"), "clean_trips", BY_PICKUP)
     merges.replace_interval(table, window_models.clean_from(Dataset(spark, data_dir), window), window)
     return table.read()
 
 
 def trips_report(spark: SparkSession, data_dir: str, window: Interval = FULL_HISTORY) -> DataFrame:
     """Store a window's trips, passengers and money by exact pickup time, taxi type and payment."""
-    table = Table(Namespace.scratch(spark, "window"), "trips_report", BY_PICKUP_MONTH)
+    table = Table(Namespace.scratch(spark, "window"), "trips_report", BY_PICKUP)
     report = window_models.trips_report(window_models.clean_from(Dataset(spark, data_dir), window))
     merges.replace_interval(table, report, window)
     return table.read()
@@ -157,7 +157,7 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     key, values = window_models.TRIP_KEY, ("payment_type", "tip_amount", "total_amount", "extracted_at")
     rule = SurvivorRule(key, order=("total_amount", "payment_type", "tip_amount"), greatest=("total_amount",))
     extracts = Dataset(spark, data_dir).read("trip_extracts").selectExpr(*key, *values)
-    table = Table(Namespace.scratch(spark, "extracts"), "current_trips", BY_PICKUP_MONTH)
+    table = Table(Namespace.scratch(spark, "extracts"), "current_trips", BY_PICKUP)
     table.create_if_absent(dict(extracts.dtypes))
     for extraction in _extractions(extracts):
         merges.upsert(table, keep_best(extraction.dropna(subset=key), rule), key)
@@ -169,7 +169,7 @@ def delete_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     key = ("taxi_type", "vendor_id", "pickup_datetime", "pu_location_id")
     values = ("dropoff_datetime", "fare_amount", "tip_amount", "total_amount", "extracted_at")
     extracts = Dataset(spark, data_dir).read("trip_extracts").selectExpr(*key, *values)
-    table = Table(Namespace.scratch(spark, "extracts"), "trip_charges", BY_PICKUP_MONTH)
+    table = Table(Namespace.scratch(spark, "extracts"), "trip_charges", BY_PICKUP)
     table.create_if_absent(dict(extracts.dtypes))
     for extraction in _extractions(extracts):
         merges.delete_insert(table, extraction, key)
@@ -184,7 +184,7 @@ def replace_interval(
 ) -> DataFrame:
     """Store all landed trips, then replace one time range by its clean trips and empty another."""
     data, columns = Dataset(spark, data_dir), (*window_models.TRIP_KEY, "total_amount", "extracted_at")
-    table = Table(Namespace.scratch(spark, "extracts"), "landed_trips", BY_PICKUP_MONTH)
+    table = Table(Namespace.scratch(spark, "extracts"), "landed_trips", BY_PICKUP)
     table.replace(data.read("trip_extracts").selectExpr(*columns))
     merges.replace_interval(table, window_models.clean_from(data, cleaned).selectExpr(*columns), cleaned)
     merges.replace_interval(table, empty_frame(spark, table.columns()), withdrawn)

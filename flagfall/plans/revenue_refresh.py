@@ -15,7 +15,7 @@ from flagfall.tables.table import Table
 
 
 def revenue_table(namespace: Namespace) -> Table:
-    return Table(namespace, "monthly_zone_revenue_current", Layout("revenue_month"))
+    return Table(namespace, "monthly_zone_revenue_current", Layout("revenue_month", "month"))
 
 
 def store_monthly_revenue(table: Table, fact: DataFrame) -> None:

@@ -27,7 +27,7 @@ from flagfall.tables.table import Table
 
 log = logging.getLogger(__name__)
 
-BY_PICKUP_MONTH = Layout("pickup_datetime")
+BY_PICKUP = Layout("pickup_datetime")
 FEED_COLUMNS = {YELLOW: YELLOW_FEED, GREEN: GREEN_FEED}
 
 DEFAULT_WINDOW = Interval(date(2022, 1, 1), date(2022, 2, 1))
@@ -59,9 +59,9 @@ class WindowJob:
         self.folder = folder
         self.clock = clock
         self.payments = Table(namespace, "payment_lookup")
-        self.landing = Table(namespace, "trip_extracts", BY_PICKUP_MONTH)
-        self.clean = Table(namespace, "clean_trips", BY_PICKUP_MONTH)
-        self.report = Table(namespace, "trips_report", BY_PICKUP_MONTH)
+        self.landing = Table(namespace, "trip_extracts", BY_PICKUP)
+        self.clean = Table(namespace, "clean_trips", BY_PICKUP)
+        self.report = Table(namespace, "trips_report", BY_PICKUP)
 
     def run(
         self,

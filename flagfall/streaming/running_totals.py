@@ -40,7 +40,7 @@ def _maintain(
     namespace: Namespace, name: str, totals: DataFrame, key: Sequence[str], every: str | None
 ) -> StreamingQuery:
     """``key`` begins with the time by which the table is partitioned."""
-    table = Table(namespace, name, Layout(key[0]))
+    table = Table(namespace, name, Layout(key[0], "month"))
     table.create_if_absent(dict(totals.dtypes))
 
     def store(batch: DataFrame) -> None:

@@ -1,7 +1,7 @@
 """Streams that maintain tables of trips.
 
 They keep no streaming state. It would have to remember every trip for ever, and the table already does:
-each batch is compared with the stored partitions of its own pickup months.
+each batch is compared with the stored partitions of its own pickups.
 """
 
 from functools import partial
@@ -15,7 +15,7 @@ from flagfall.operators.shapes import empty_frame
 from flagfall.plans import star_models, window_models
 from flagfall.plans.monthly_load import MonthlyLoad
 from flagfall.plans.staging import STG_GREEN, STG_YELLOW
-from flagfall.plans.window_job import BY_PICKUP_MONTH
+from flagfall.plans.window_job import BY_PICKUP
 from flagfall.runtime.scratch import temporary_snapshot
 from flagfall.schemas import LANDING
 from flagfall.sources.csv_files import watch_csv
@@ -49,7 +49,7 @@ def maintain_fact(
     namespace: Namespace, green: DataFrame, yellow: DataFrame, lookups: Tables, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``fct_trips_live`` equal to the fact built from all raw trips so far, however late they come."""
-    table = Table(namespace, "fct_trips_live", BY_PICKUP_MONTH)
+    table = Table(namespace, "fct_trips_live", BY_PICKUP)
     table.create_if_absent(_STREAMED_FACT_COLUMNS)
 
     def merge(batch: DataFrame) -> None:
@@ -89,7 +89,7 @@ def maintain_daily_report(
     group, and a replayed batch counts nothing twice.
     """
     clean = _CleanTrips(namespace, payments)
-    report = Table(namespace, "daily_trips_report", Layout("pickup_date"))
+    report = Table(namespace, "daily_trips_report", Layout("pickup_date", "month"))
     report.create_if_absent(dict(window_models.daily_trips_report(clean.table.read()).dtypes))
 
     def merge(batch: DataFrame) -> None:
@@ -106,7 +106,7 @@ class _CleanTrips:
 
     def __init__(self, namespace: Namespace, payments: DataFrame) -> None:
         self._name_payments = partial(window_models.name_payments, payments=payments)
-        self.table = Table(namespace, "clean_trips", BY_PICKUP_MONTH)
+        self.table = Table(namespace, "clean_trips", BY_PICKUP)
         self.table.create_if_absent(dict(self._name_payments(empty_frame(namespace.spark, LANDING)).dtypes))
 
     def candidates(self, landing: DataFrame, window: Interval) -> DataFrame:

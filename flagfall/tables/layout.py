@@ -28,16 +28,23 @@ _TICK = timedelta(microseconds=1)
 class Layout:
     """Partitioning by the month or day of ``time``, in a column that readers do not see.
 
+    A partition is the unit that a merge rewrites, so large tables want days and small ones months. Without a
+    ``grain``, a new table takes it from ``spark.flagfall.partitionGrain``, and by default has months.
+
     ``fixed_by`` names a column, such as a hash over the time, whose value settles the partition; a merge
     on it then has to look only at the partitions of its batch. ``cluster_by`` sorts the rows of each file,
     so that Parquet's statistics can skip row groups.
     """
 
     time: Sql
-    grain: Literal["month", "day"] = "month"
+    grain: Literal["month", "day"] | None = None
     fixed_by: str | None = None
     cluster_by: Sequence[str] = ()
 
+    def __post_init__(self) -> None:
+        if self.grain not in ("month", "day", None):
+            raise ValueError(f"unknown partition grain {self.grain!r}: choose month or day")
+
     def partition_of(self, value: Sql) -> Sql:
         return month_of(value) if self.grain == "month" else day_of(value)
 

@@ -9,7 +9,7 @@ finishes the move. Readers can see a partly published change, as with any plain
 import json
 from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime
 from threading import RLock
 
@@ -33,6 +33,8 @@ from flagfall.tables.layout import (
 from flagfall.tables.lease import Lease
 from flagfall.tables.namespace import Namespace
 
+GRAIN_SETTING = "spark.flagfall.partitionGrain"
+GRAIN_PROPERTY = "flagfall.grain"
 PENDING_PROPERTY = "flagfall.pending"
 
 
@@ -55,7 +57,7 @@ class Table:
     def __init__(self, namespace: Namespace, name: str, layout: Layout | None = None) -> None:
         self.spark = namespace.spark
         self.name = namespace.qualify(name)
-        self.layout = layout
+        self.layout = self._with_grain(layout) if layout else None
         self._workspace = namespace.folder.subfolder(f"_writes/{name.lower()}")
         self._lease_terms = namespace.lease_terms
         self._lease: Lease | None = None
@@ -97,9 +99,13 @@ class Table:
         return self.read_partitions([max(dated)]).selectExpr(f"max({self.layout.time})").first()[0]
 
     def create_if_absent(self, columns: Columns) -> None:
-        partitioning = f"PARTITIONED BY ({PARTITION_COLUMN} date)" if self.layout else ""
-        if not self.exists():
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(columns)}) USING parquet {partitioning}")
+        if self.exists():
+            return
+        definition = f"({ddl(columns)}) USING parquet"
+        if self.layout:
+            definition += f" PARTITIONED BY ({PARTITION_COLUMN} date)"
+            definition += f" TBLPROPERTIES ('{GRAIN_PROPERTY}' = '{self.layout.grain}')"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} {definition}")
 
     def admit(self, rows: DataFrame, new_columns: bool = False) -> DataFrame:
         """The rows in the table's column order and types, null in any column that they lack.
@@ -220,6 +226,11 @@ class Table:
     def _describe(self) -> dict:
         return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
 
+    def _with_grain(self, layout: Layout) -> Layout:
+        """A table keeps the grain that it was created with, whatever later sessions ask for."""
+        stored = self._describe().get("table_properties", {}).get(GRAIN_PROPERTY) if self.exists() else None
+        return replace(layout, grain=stored or layout.grain or self.spark.conf.get(GRAIN_SETTING, "month"))
+
     def _has_shape_of(self, rows: DataFrame) -> bool:
         hidden = [(PARTITION_COLUMN, "date")] if self.layout else []
         return self.spark.table(self.name).dtypes == rows.dtypes + hidden

@@ -21,7 +21,7 @@ from flagfall.tables import merges
 from flagfall.tables.layout import Layout
 from flagfall.tables.lease import Lease, LeaseTerms, TableBusy
 from flagfall.tables.namespace import Namespace
-from flagfall.tables.table import Table
+from flagfall.tables.table import GRAIN_SETTING, Table
 from tests.support import bag, frame, values
 
 JANUARY, FEBRUARY, MARCH = "2022-01-10 00:00:00", "2022-02-10 00:00:00", "2022-03-10 00:00:00"
@@ -57,6 +57,15 @@ def test_replace_changes_rows_and_schema_and_may_read_its_own_table(table, rows)
     assert values(table.read()) == bag((2, None))
 
 
+def test_a_table_keeps_the_grain_that_it_was_created_with(namespace, settings, rows):
+    for grain, row in (("day", (1, JANUARY, "old")), ("month", (1, JANUARY, "new"))):
+        settings({GRAIN_SETTING: grain})
+        table = Table(namespace, "events", Layout("at"))
+        merges.upsert(table, rows(row), ["id", "at"])
+    assert table.partitions() == ["2022-01-10"]
+    assert values(table.read(), "note") == bag("new")
+
+
 def test_a_failing_replacement_leaves_the_old_table(table, rows):
     table.replace(rows((1, JANUARY, "a")))
     with pytest.raises(Exception, match="broken"):
