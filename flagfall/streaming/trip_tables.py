@@ -90,7 +90,8 @@ def maintain_daily_report(
     """
     clean = _CleanTrips(namespace, payments)
     report = Table(namespace, "daily_trips_report", Layout("pickup_date", "month"))
-    report.create_if_absent(dict(window_models.daily_trips_report(clean.table.read()).dtypes))
+    no_trips = empty_frame(namespace.spark, clean.table.columns())
+    report.create_if_absent(dict(window_models.daily_trips_report(no_trips).dtypes))
 
     def merge(batch: DataFrame) -> None:
         with temporary_snapshot(batch, namespace.spark) as arrivals, clean.table.exclusive():

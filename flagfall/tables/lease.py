@@ -15,7 +15,7 @@ log = logging.getLogger(__name__)
 
 
 class TableBusy(RuntimeError):
-    """Another writer holds the table, or may have taken it over."""
+    """Another writer holds the table, may have taken it over, or has not finished with it."""
 
 
 @dataclass(frozen=True)

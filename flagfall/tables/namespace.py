@@ -1,8 +1,9 @@
 """A database in Spark's catalog."""
 
 import atexit
+import json
 import re
-from typing import Protocol, Self
+from typing import NamedTuple, Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,17 @@ from flagfall.runtime.folders import Folder
 from flagfall.runtime.scratch import scratch_folder
 from flagfall.schemas import Columns, ddl
 from flagfall.tables.layout import PARTITION_COLUMN
-from flagfall.tables.lease import LeaseTerms
+from flagfall.tables.lease import LeaseTerms, TableBusy
+
+PENDING_PROPERTY = "flagfall.pending"
+
+
+class Description(NamedTuple):
+    """What the catalog knows about a table."""
+
+    managed: bool
+    location: str | None
+    properties: dict[str, str]
 
 
 class Tables(Protocol):
@@ -53,8 +64,15 @@ class Namespace:
     def qualify(self, name: str) -> str:
         return f"{self.name}.{_identifier(name)}"
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.table(self.qualify(name)).drop(PARTITION_COLUMN)
+    def read(self, name: str, partitions: Sql = "true") -> DataFrame:
+        """A table's or view's rows. A table with a half-published change is refused, as rows would be missing."""
+        if PENDING_PROPERTY in self.describe(name).properties:
+            raise TableBusy(f"{self.qualify(name)} is being changed; if its writer has stopped, run that job again")
+        return self.spark.table(self.qualify(name)).where(partitions).drop(PARTITION_COLUMN)
+
+    def describe(self, name: str) -> Description:
+        entry = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.qualify(name)} AS JSON").collect()[0][0])
+        return Description(entry["type"] == "MANAGED", entry.get("location"), entry.get("table_properties", {}))
 
     def views(self) -> set[str]:
         listed = self.spark.sql(f"SHOW VIEWS IN {self.name}").collect()

@@ -3,7 +3,7 @@
 Spark's own overwrite deletes a partition before it moves the new files in, and forgets those files if it
 is stopped in between. Here the new files are written beside the table first, and a table property notes
 them until they are in place. A stop before the note leaves the table as it was; after it, the next writer
-finishes the move. Readers can see a partly published change, as with any plain Parquet table.
+finishes the move. Until then the library refuses to read the table, but other readers are not isolated.
 """
 
 import json
@@ -31,11 +31,10 @@ from flagfall.tables.layout import (
     partition_named,
 )
 from flagfall.tables.lease import Lease
-from flagfall.tables.namespace import Namespace
+from flagfall.tables.namespace import PENDING_PROPERTY, Description, Namespace
 
 GRAIN_SETTING = "spark.flagfall.partitionGrain"
 GRAIN_PROPERTY = "flagfall.grain"
-PENDING_PROPERTY = "flagfall.pending"
 
 
 @dataclass(frozen=True)
@@ -57,9 +56,10 @@ class Table:
     def __init__(self, namespace: Namespace, name: str, layout: Layout | None = None) -> None:
         self.spark = namespace.spark
         self.name = namespace.qualify(name)
+        self._namespace = namespace
+        self._short_name = name
         self.layout = self._with_grain(layout) if layout else None
         self._workspace = namespace.folder.subfolder(f"_writes/{name.lower()}")
-        self._lease_terms = namespace.lease_terms
         self._lease: Lease | None = None
         self._threads = RLock()
 
@@ -67,7 +67,7 @@ class Table:
         return self.spark.catalog.tableExists(self.name)
 
     def columns(self) -> Columns:
-        return dict(self.read().dtypes)
+        return dict(self.spark.table(self.name).drop(PARTITION_COLUMN).dtypes)
 
     def partitions(self) -> list[Partition]:
         if self.layout is None:
@@ -76,7 +76,7 @@ class Table:
         return [partition_named(name) for (name,) in listed]
 
     def read(self) -> DataFrame:
-        return self.spark.table(self.name).drop(PARTITION_COLUMN)
+        return self._read_pruned("true")
 
     def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
         return self._read_pruned(among(partitions))
@@ -153,7 +153,7 @@ class Table:
             if self._lease is not None:
                 yield
                 return
-            with Lease(self._workspace.subfolder("leases"), self._lease_terms) as self._lease:
+            with Lease(self._workspace.subfolder("leases"), self._namespace.lease_terms) as self._lease:
                 try:
                     self._recover()
                     yield
@@ -190,10 +190,10 @@ class Table:
         if not self.exists():
             return
         description = self._describe()
-        if description["type"] != "MANAGED":
+        if not description.managed:
             raise ValueError(f"{self.name} is not a managed table, so its files are not ours to change")
         self.spark.catalog.refreshTable(self.name)
-        if noted := description.get("table_properties", {}).get(PENDING_PROPERTY):
+        if noted := description.properties.get(PENDING_PROPERTY):
             self._finish(_Pending(**json.loads(noted)))
 
     def _finish(self, pending: _Pending) -> None:
@@ -205,7 +205,8 @@ class Table:
         if pending.truncate or pending.dropped:
             # New files arrive from here on, so a second attempt must not drop anything.
             self._note(_Pending(pending.folder, pending.added))
-        self._move_in(self._workspace.subfolder(pending.folder), Folder(self.spark, self._describe()["location"]))
+        home = Folder(self.spark, self._describe().location)
+        self._move_in(self._workspace.subfolder(pending.folder), home)
         if pending.added:
             self._alter(f"ADD IF NOT EXISTS {' '.join(map(partition_clause, pending.added))}")
         self._alter(f"UNSET TBLPROPERTIES ('{PENDING_PROPERTY}')")
@@ -223,12 +224,12 @@ class Table:
     def _alter(self, action: Sql, **values: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} {action}", values)
 
-    def _describe(self) -> dict:
-        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
+    def _describe(self) -> Description:
+        return self._namespace.describe(self._short_name)
 
     def _with_grain(self, layout: Layout) -> Layout:
         """A table keeps the grain that it was created with, whatever later sessions ask for."""
-        stored = self._describe().get("table_properties", {}).get(GRAIN_PROPERTY) if self.exists() else None
+        stored = self._describe().properties.get(GRAIN_PROPERTY) if self.exists() else None
         return replace(layout, grain=stored or layout.grain or self.spark.conf.get(GRAIN_SETTING, "month"))
 
     def _has_shape_of(self, rows: DataFrame) -> bool:
@@ -236,4 +237,6 @@ class Table:
         return self.spark.table(self.name).dtypes == rows.dtypes + hidden
 
     def _read_pruned(self, partition_filter: Sql) -> DataFrame:
+        if self._lease is None:
+            return self._namespace.read(self._short_name, partition_filter)
         return self.spark.table(self.name).where(partition_filter).drop(PARTITION_COLUMN)

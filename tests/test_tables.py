@@ -205,7 +205,9 @@ def test_a_merge_stopped_at_any_step_of_publishing_can_be_repeated(namespace, ro
     assert number >= 7
 
 
-def test_recovery_does_not_depend_on_how_the_path_is_spelled(spark, namespace, rows, tmp_path, monkeypatch):
+def test_a_half_published_table_is_not_read_until_it_is_recovered(spark, namespace, rows, tmp_path, monkeypatch):
+    """The path has words that Spark would mask in a table property."""
+
     def stop(*_arguments):
         raise Stopped
 
@@ -214,6 +216,8 @@ def test_recovery_does_not_depend_on_how_the_path_is_spelled(spark, namespace, r
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Folder, "move", stop)
         Table(elsewhere, "hourly").reload(rows((2, JANUARY, "reloaded")))
+    with pytest.raises(TableBusy, match="run that job again"):
+        elsewhere.read("hourly")
     monkeypatch.setattr(folders, "MANY_ENTRIES", 0)
     Table(elsewhere, "hourly").append(rows((3, JANUARY, "appended")))
     assert values(elsewhere.read("hourly"), "note") == bag("reloaded", "appended")
