@@ -4,9 +4,10 @@ Their state has one entry per hour and zone, or per file, so it grows with the c
 trips. Each batch emits the new totals of the groups that it touched, and these replace the stored rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from flagfall.quality.value_audits import failures_by_file
@@ -19,6 +20,9 @@ from flagfall.tables.merges import delete_insert
 from flagfall.tables.namespace import Namespace
 from flagfall.tables.table import Table
 
+# Every batch commits every state store. A few million groups need few stores, however large the cluster.
+STATE_PARTITIONS = 16
+
 
 def maintain_hourly_demand(
     namespace: Namespace, trips: DataFrame, zones: DataFrame, service: Service, every: str | None = None
@@ -47,4 +51,17 @@ def _maintain(
         with temporary_snapshot(batch, namespace.spark) as changed:
             delete_insert(table, changed, key, nulls_match=True)
 
-    return start(totals, namespace, name, store, every)
+    with _few_state_partitions(namespace.spark):
+        return start(totals, namespace, name, store, every)
+
+
+@contextmanager
+def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """A stream keeps one state store per shuffle partition of the session that starts it."""
+    setting = "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(configured), STATE_PARTITIONS))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, configured)

@@ -107,6 +107,16 @@ def test_hourly_demand_counts_late_rows_and_nothing_twice(spark, namespace, look
     )
 
 
+def test_state_is_not_spread_over_all_of_a_large_clusters_partitions(spark, settings, namespace, lookups, tmp_path):
+    green, zones = Inbox(spark, "green_tripdata", tmp_path), lookups.read("taxi_zone_lookup")
+    green.receive({})
+    settings({"spark.sql.shuffle.partitions": "1000"})
+    stream = running_totals.maintain_file_checks(namespace, green.stream, zones, GREEN)
+    stream.awaitTermination()
+    assert stream.lastProgress.stateOperators[0].numShufflePartitions == running_totals.STATE_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "1000"
+
+
 def test_a_running_stream_adds_up_a_files_failures_over_batches(spark, namespace, lookups, tmp_path):
     green, zones = Inbox(spark, "green_tripdata", tmp_path), lookups.read("taxi_zone_lookup")
     stream = running_totals.maintain_file_checks(namespace, green.stream, zones, GREEN, every="100 milliseconds")
