@@ -14,6 +14,11 @@ def surrogate_key(*values: Sql) -> Sql:
     return f"md5(concat_ws('-', {texts}))"
 
 
+def quick_hash(*columns: str) -> Sql:
+    """A 64-bit hash of the values. Spark's own skips nulls, and so takes (1, null) for (null, 1)."""
+    return f"xxhash64({', '.join(f'{column}, {column} IS NULL' for column in columns)})"
+
+
 def plain_decimal(value: Sql) -> Sql:
     """A double in its shortest form without an exponent: ``7``, ``0.5``, ``0.0005``, ``10000000``."""
     text = f"string({value})"

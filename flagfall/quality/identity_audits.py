@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions import named
-from flagfall.functions.identity import fingerprint_fields, fingerprint_text
+from flagfall.functions.identity import fingerprint_fields, fingerprint_text, quick_hash, row_fingerprint
 from flagfall.functions.times import month_of
 from flagfall.operators.graphs import merged_nodes
 from flagfall.operators.joins import look_up, splittable
@@ -47,20 +47,19 @@ def repeated_trip_keys(raw: DataFrame, service: Service) -> DataFrame:
 def fingerprint_collisions(raw: DataFrame, service: Service) -> DataFrame:
     """Fingerprints that different trips share, so that a monthly load would take one for the other."""
     fields = fingerprint_fields(service)
-    # Copies are merged first. What remains of a fingerprint is one row per file and way to cut its text.
-    deliveries = raw.groupBy(*fields, "file_month").count()
-    spelled = deliveries.selectExpr(
-        f"{fingerprint_text(service)} AS text", f"struct({', '.join(fields)}) AS variant", "file_month", "count"
+    # Collisions are rare, so only three hashes per row are shuffled to find the rows that need a closer look.
+    hashed = raw.selectExpr("*", f"xxhash64({fingerprint_text(service)}) AS text", f"{quick_hash(*fields)} AS variant")
+    suspects = hashed.groupBy("text").agg(*named(differs="min(variant) < max(variant)")).where("differs")
+    groups = look_up(hashed, snapshot(suspects), "text", "left_semi").groupBy(
+        *named(unique_row_id=row_fingerprint(service))
     )
-    differs = "min(variant) OVER (PARTITION BY text) != max(variant) OVER (PARTITION BY text)"
-    collisions = spelled.withColumn("differs", F.expr(differs)).where("differs")
-    return collisions.groupBy(*named(unique_row_id="md5(text)")).agg(
+    return groups.agg(
         *named(
-            variant_count="count(DISTINCT variant)",
-            row_count="sum(count)",
+            variant_count=f"count(DISTINCT struct({', '.join(fields)}))",
+            row_count="count(*)",
             file_count="count(DISTINCT file_month)",
         )
-    )
+    ).where("variant_count > 1")
 
 
 def compare_identities(raw: DataFrame, service: Service) -> DataFrame:
@@ -122,13 +121,13 @@ def extract_changes(landing: DataFrame) -> DataFrame:
         .agg(*named(size="count(*)", all_seen="if(count(last_seen) = count(*), min(last_seen), NULL)"))
     )
     history = f"OVER (PARTITION BY {trip} ORDER BY extracted_at)"
-    judged = sightings.selectExpr(
+    classified = sightings.selectExpr(
         "extracted_at",
         "taxi_type",
         f"lag(size) {history} IS NULL AS is_new",
         f"(lag(size) {history} = size AND lag(extracted_at) {history} = all_seen) IS TRUE AS is_unchanged",
     )
-    return judged.groupBy("extracted_at", "taxi_type").agg(
+    return classified.groupBy("extracted_at", "taxi_type").agg(
         *named(
             trip_count="count(*)",
             new_trips="count_if(is_new)",

@@ -1,14 +1,18 @@
 -- The fact trips whose least total among the raw rows with the same key and dropoff is their own total negated.
 -- uses: trips_unioned, fct_trips
-WITH judged AS (
-    SELECT *, total_amount > 0 AND -total_amount = (
-        SELECT min(u.total_amount)
-        FROM trips_unioned u
-        WHERE (u.service_type, u.vendor_id, u.pickup_datetime, u.pickup_location_id, u.dropoff_datetime)
-            IS NOT DISTINCT FROM
-            (f.service_type, f.vendor_id, f.pickup_datetime, f.pickup_location_id, f.dropoff_datetime)
-    ) AS reversed
+WITH least_totals AS (
+    SELECT service_type, vendor_id, pickup_datetime, pickup_location_id, dropoff_datetime, min(total_amount) AS amount
+    FROM trips_unioned
+    GROUP BY ALL
+),
+trips AS (
+    SELECT f.*, total_amount > 0 AND amount = -total_amount AS reversed
     FROM fct_trips f
+    JOIN least_totals t
+        ON t.service_type = f.service_type AND t.vendor_id = f.vendor_id
+        AND t.pickup_datetime IS NOT DISTINCT FROM f.pickup_datetime
+        AND t.pickup_location_id IS NOT DISTINCT FROM f.pickup_location_id
+        AND t.dropoff_datetime IS NOT DISTINCT FROM f.dropoff_datetime
 )
 SELECT
     service_type,
@@ -17,5 +21,5 @@ SELECT
     count(*) FILTER (reversed) AS reversed_trips,
     sum(total_amount)::DECIMAL(28, 3) AS fact_revenue,
     ifnull(sum(total_amount) FILTER (reversed), 0)::DECIMAL(28, 3) AS reversed_revenue
-FROM judged
+FROM trips
 GROUP BY ALL

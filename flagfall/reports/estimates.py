@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from flagfall.functions import Sql, named
+from flagfall.functions.identity import quick_hash
 
 # 2^15 registers give a standard error of about 0.6%.
 SKETCH_BITS = 15
@@ -41,6 +42,4 @@ def fare_percentiles(trips: DataFrame) -> DataFrame:
 
 
 def _sketch(*columns: str) -> Sql:
-    # The hash skips nulls, which would make (1, null) and (null, 1) one value without these flags.
-    flagged = ", ".join(f"{column}, {column} IS NULL" for column in columns)
-    return f"hll_sketch_agg(xxhash64({flagged}), {SKETCH_BITS})"
+    return f"hll_sketch_agg({quick_hash(*columns)}, {SKETCH_BITS})"

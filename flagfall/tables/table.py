@@ -115,7 +115,9 @@ class Table:
         """
         with self.exclusive():
             self.create_if_absent(dict(rows.dtypes))
-            columns = self.columns()
+            columns = dict(self.spark.table(self.name).dtypes)
+            if bool(columns.pop(PARTITION_COLUMN, None)) != bool(self.layout):
+                raise ValueError(f"{self.name} was created {'without' if self.layout else 'with'} a layout")
             known = {name.lower() for name in columns}
             unknown = {name: data_type for name, data_type in rows.dtypes if name.lower() not in known}
             if unknown and not new_columns:

@@ -66,6 +66,12 @@ def test_a_table_keeps_the_grain_that_it_was_created_with(namespace, settings, r
     assert values(table.read(), "note") == bag("new")
 
 
+def test_a_writer_that_does_not_know_the_layout_is_refused(namespace, table, rows):
+    table.append(rows((1, JANUARY, "a")))
+    with pytest.raises(ValueError, match="created with a layout"):
+        Table(namespace, "events").append(rows((2, JANUARY, "b")))
+
+
 def test_a_failing_replacement_leaves_the_old_table(table, rows):
     table.replace(rows((1, JANUARY, "a")))
     with pytest.raises(Exception, match="broken"):
