@@ -24,9 +24,9 @@ def splittable(grouped: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join on its own grouping key, where the other side may have a hot key.
 
     Spark would run the join in the aggregate's stage, and adaptive execution cannot split a hot partition
-    there. A stage boundary lets it. Small inputs do not need one.
+    there. A stage boundary lets it. An aggregate of a small input is broadcast instead.
     """
-    return grouped if estimated_bytes(grouped) <= BROADCAST_LIMIT else grouped.hint("rebalance")
+    return F.broadcast(grouped) if estimated_bytes(grouped) <= BROADCAST_LIMIT else grouped.hint("rebalance")
 
 
 def with_keys(rows: DataFrame, others: DataFrame, key: Sequence[str], nulls_match: bool = False) -> DataFrame:

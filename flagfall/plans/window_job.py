@@ -126,7 +126,7 @@ class WindowJob:
         for name, rows in counts.items():
             log.info("landed %d rows from %s", rows, name)
         if missing:
-            log.warning("skipped %d missing files, from %s to %s", len(missing), missing[0], missing[-1])
+            log.warning("skipped %d missing files: %s", len(missing), ", ".join(missing))
         return IngestReport(counts, missing)
 
     def clean_window(self, window: Interval, full_refresh: bool = False) -> None:
