@@ -1,18 +1,32 @@
-"""Joins to lookups, and joins that filter one large table by the keys of another."""
+"""Joins to lookups, and joins that filter one large table by the keys of another.
+
+Adaptive execution splits a hot key by its compressed bytes, and so overlooks a mass of identical rows. The joins
+here count rows instead: when a lookup is too large to broadcast, they first find the keys that are hot.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.runtime.sizes import MEBIBYTE, estimated_bytes
+from flagfall.functions import Sql
+from flagfall.operators.shapes import spare_name
+from flagfall.runtime.sizes import MEBIBYTE, estimated_bytes, shuffle_partitions
 
 BROADCAST_LIMIT = 8 * MEBIBYTE
 
+# Any key beyond the hottest thousand has at most a thousandth of the rows, and is shuffled as usual.
+MOST_HOT_KEYS = 1000
+LEAST_HOT_ROWS = 200
+
+
+def can_broadcast(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= BROADCAST_LIMIT
+
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark rows for broadcast if their size allows; larger ones get an ordinary shuffle join."""
-    return F.broadcast(rows) if estimated_bytes(rows) <= BROADCAST_LIMIT else rows
+    return F.broadcast(rows) if can_broadcast(rows) else rows
 
 
 def look_up(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
@@ -26,25 +40,84 @@ def splittable(grouped: DataFrame) -> DataFrame:
     Spark would run the join in the aggregate's stage, and adaptive execution cannot split a hot partition
     there. A stage boundary lets it. An aggregate of a small input is broadcast instead.
     """
-    return F.broadcast(grouped) if estimated_bytes(grouped) <= BROADCAST_LIMIT else grouped.hint("rebalance")
+    return F.broadcast(grouped) if can_broadcast(grouped) else grouped.hint("rebalance")
+
+
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
+    """The number of rows of each hot key, by the key's ``xxhash64``."""
+    counts = rows.groupBy(F.xxhash64(*key).alias("hash")).count().where(f"count >= {LEAST_HOT_ROWS}")
+    return dict(counts.orderBy(F.desc("count"), "hash").limit(MOST_HOT_KEYS).collect())
 
 
 def with_keys(rows: DataFrame, others: DataFrame, key: Sequence[str], nulls_match: bool = False) -> DataFrame:
     """The rows whose key occurs in ``others``."""
-    return _filter_by_keys(rows, others, key, nulls_match, "left_semi")
+    return join_facts(rows, others.select(*key).distinct(), key, "left_semi", nulls_match)
 
 
 def without_keys(
     rows: DataFrame, others: DataFrame, key: Sequence[str], nulls_match: bool = False
 ) -> DataFrame:
     """The rows whose key does not occur in ``others``."""
-    return _filter_by_keys(rows, others, key, nulls_match, "left_anti")
+    return join_facts(rows, others.select(*key).distinct(), key, "left_anti", nulls_match)
 
 
-def _filter_by_keys(
-    rows: DataFrame, others: DataFrame, key: Sequence[str], nulls_match: bool, how: str
+def join_facts(
+    rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str, nulls_match: bool = False, also: Sql = "true"
 ) -> DataFrame:
-    keys = others.selectExpr(*(f"{name} AS _other_{name}" for name in key)).distinct()
+    """Join a table with one narrow row per key, where the key matches and ``also`` holds.
+
+    The rows of hot keys meet their few facts by broadcast and are then dealt out evenly. Only the other rows are
+    shuffled by key.
+    """
+    facts, other_key, matches = _matching(rows, facts, key, nulls_match)
+    matches &= F.expr(also)
+    if can_broadcast(facts):
+        return rows.join(F.broadcast(facts), matches, how).drop(*other_key)
+    hot = ", ".join(f"{key_hash}L" for key_hash in hot_keys(rows, key))
+    if not hot:
+        return rows.join(facts, matches, how).drop(*other_key)
+    row_is_hot, fact_is_hot = (F.expr(f"xxhash64({', '.join(names)}) IN ({hot})") for names in (key, other_key))
+    ordinary = rows.where(~row_is_hot).join(facts, matches, how)
+    dealt_out = rows.where(row_is_hot).join(F.broadcast(facts.where(fact_is_hot)), matches, how)
+    return ordinary.union(dealt_out.repartition(shuffle_partitions(rows))).drop(*other_key)
+
+
+def look_up_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    nulls_match: bool = False,
+) -> DataFrame:
+    """Join a lookup whose rows may be wide.
+
+    The rows of a hot key are spread over tasks by their ``spread_by`` column, and its lookup row goes to each.
+    """
+    if not can_broadcast(lookup) and (hot := hot_keys(rows, key)):
+        most = shuffle_partitions(rows)
+        entries = ", ".join(f"{key_hash}L, {min(most, count // LEAST_HOT_ROWS + 1)}" for key_hash, count in hot.items())
+        key_hash = f"xxhash64({', '.join(key)})"
+        salts = f"if({key_hash} IN ({', '.join(map(str, hot))}), map({entries})[{key_hash}], 1)"
+        salt = spare_name(rows, "salt")
+        lookup = _typed_like(rows, lookup, key).withColumn(salt, F.expr(f"explode(sequence(0L, {salts} - 1))"))
+        rows = rows.withColumn(salt, F.expr(f"pmod(xxhash64({spread_by}, spark_partition_id()), {salts})"))
+        key = [*key, salt]
+    lookup, other_key, matches = _matching(rows, lookup, key, nulls_match)
+    return rows.join(broadcast_if_small(lookup), matches, how).drop(*other_key)
+
+
+def _matching(
+    rows: DataFrame, others: DataFrame, key: Sequence[str], nulls_match: bool
+) -> tuple[DataFrame, list[str], Column]:
+    """``others`` with its key under names that ``rows`` does not use, those names, and the join condition."""
+    names = {name: spare_name(rows, f"other_{name}") for name in key}
     equals = "<=>" if nulls_match else "="
-    matches = " AND ".join(f"{name} {equals} _other_{name}" for name in key)
-    return rows.join(splittable(keys), F.expr(matches), how)
+    matches = " AND ".join(f"{name} {equals} {other}" for name, other in names.items())
+    return _typed_like(rows, others, key).withColumnsRenamed(names), list(names.values()), F.expr(matches)
+
+
+def _typed_like(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Equal keys hash alike only if their types are equal."""
+    fields = rows.select(*key).schema
+    return others.withColumns({field.name: F.col(field.name).cast(field.dataType) for field in fields})

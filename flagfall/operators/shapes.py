@@ -26,6 +26,14 @@ def conform(rows: DataFrame, columns: Columns) -> DataFrame:
     return rows.selectExpr(*(f"{value(name, data_type)} AS `{name}`" for name, data_type in columns.items()))
 
 
+def spare_name(rows: DataFrame, label: str) -> str:
+    """A name for a working column that clashes with none of the caller's columns."""
+    taken, name = {column.lower() for column in rows.columns}, f"_{label}"
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames that have the same column names, repeats included."""
     return reduce(lambda left, right: left.unionByName(right), frames)

@@ -6,7 +6,6 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-MANY_ENTRIES = 500
 CONCURRENT_MOVES = 16
 
 
@@ -51,17 +50,24 @@ class Folder:
         """Write an empty file."""
         self._system.create(self._new_path(self / name), True).close()
 
+    def write(self, name: str, content: bytes) -> None:
+        """Write a small file that does not exist yet."""
+        stream = self._system.create(self._new_path(self / name), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def move(self, name: str, destination: str) -> None:
         """Rename an entry to a path that does not exist yet."""
         if not self._system.rename(self._new_path(self / name), self._new_path(destination)):
             raise OSError(f"could not move {self / name} to {destination}")
 
     def move_all(self, names: Sequence[str], target: "Folder") -> None:
-        """Move entries into another folder, several at a time if there are many."""
+        """Move entries into another folder, several at a time."""
         destinations = [target / name for name in names]
         with ThreadPoolExecutor(CONCURRENT_MOVES) as pool:
-            apply = pool.map if len(names) > MANY_ENTRIES else map
-            list(apply(self.move, names, destinations))
+            list(pool.map(self.move, names, destinations))
 
 
 class OwnEntry:

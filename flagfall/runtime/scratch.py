@@ -15,7 +15,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by ``spark.checkpoint.dir``. Only a one-machine session may leave it unset."""
     path = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        if not spark.sparkContext.master.startswith("local"):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="flagfall-"))
         path = spark.sparkContext.getCheckpointDir()
@@ -48,6 +48,15 @@ def temporary_snapshot(rows: DataFrame, spark: SparkSession) -> Iterator[DataFra
         folder.remove()
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the executors' disks of shuffles that no DataFrame needs any more.
+
+    Spark removes a shuffle's files when the JVM collects the object that stands for it, which otherwise can take
+    half an hour.
+    """
+    spark._jvm.System.gc()
+
+
 def _write_and_read(rows: DataFrame, folder: OwnEntry, spark: SparkSession) -> DataFrame:
     rows.write.parquet(folder.path, mode="append")
     return spark.read.schema(rows.schema).parquet(folder.path)
