@@ -36,9 +36,13 @@ def find_boilerplate(
 
 
 def remove_boilerplate(
-    docs: DataFrame, host: Column | str, ratio: float = BOILERPLATE_RATIO, least_pages: int = LEAST_PAGES
+    docs: DataFrame,
+    host: Column | str,
+    ratio: float = BOILERPLATE_RATIO,
+    least_pages: int = LEAST_PAGES,
+    count_as: str = "removed_lines",
 ) -> DataFrame:
-    """All rows, with ``text`` freed of its site's boilerplate and the number of ``removed_lines`` added or replaced.
+    """All rows, with ``text`` freed of its site's boilerplate. The column ``count_as`` is added or replaced.
 
     Lines end at a line feed and are compared without the white space around them; the others keep their order and
     their spelling. Blank lines stay, and so does a line exactly at the ratio. A null text stays null and is no page;
@@ -50,7 +54,7 @@ def remove_boilerplate(
     per_site = lines.groupBy(F.col("site").alias(site)).agg(F.sort_array(F.collect_list("line")).alias(listed))
     marked = look_up_salted(docs.withColumn(site, F.xxhash64(host)), snapshot(per_site), [site], "doc_id")
     cleaned = marked.withColumn(outcome, F.explode_outer(F.array(_without_lines(F.col("text"), F.col(listed)))))
-    rewritten = cleaned.withColumns({name: F.col(outcome)[name] for name in ("text", "removed_lines")})
+    rewritten = cleaned.withColumns({"text": F.col(outcome)["text"], count_as: F.col(outcome)["removed"]})
     return rewritten.drop(site, listed, outcome)
 
 
@@ -59,7 +63,7 @@ def _without_lines(text: Column, listed: Column) -> Column:
         return let(_line_hash(line), lambda line_hash: line_hash.isNull() | ~contains_sorted(listed, line_hash))
 
     def outcome(new_text: Column, removed: Column) -> Column:
-        return F.struct(new_text.alias("text"), removed.cast("long").alias("removed_lines"))
+        return F.struct(new_text.alias("text"), removed.cast("long").alias("removed"))
 
     def rewrite(lines: Column) -> Column:
         return let(F.filter(lines, stays), lambda kept: outcome(F.array_join(kept, "\n"), F.size(lines) - F.size(kept)))

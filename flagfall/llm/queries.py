@@ -4,13 +4,38 @@ The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
 text) and ``pages`` (page_id, url, html), each as ``<table>.parquet``.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flagfall.functions import Sql
 from flagfall.llm.decontamination import find_contamination
 from flagfall.llm.documents import read_table
 from flagfall.llm.jaccard_join import JaccardJoin
+from flagfall.llm.language_id import LanguageModel, identify_languages
 from flagfall.llm.line_dedup import remove_boilerplate
+from flagfall.llm.pieces.tokenizer import Tokenizer
+from flagfall.llm.pii.identifiers import IDENTIFIERS
+from flagfall.llm.pii.sanitisation import TERM_KIND, sanitise
 from flagfall.llm.quality_rules import QualityFilter
+from flagfall.llm.sharding import assign_shards, write_shards
+from flagfall.llm.url_filter import judge_urls, suspect_hosts
+from flagfall.llm.warc.reader import read_archives
+from flagfall.llm.warc.writer import PAGE_ID, REFERS_TO_PAGE_ID, write_archives
+from flagfall.operators.shapes import small_frame
+from flagfall.runtime.scratch import scratch_folder
+
+SHARDS = 40
+
+# Verdict, host and path of the standing rules for URLs.
+URL_RULES = (
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+)
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,13 +50,81 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return JaccardJoin(read_table(spark, folder, "documents")).groups().drop("text_hash")
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's languages, by a model that has not seen the third of the documents marked ``held_out``."""
+    held_out = F.expr("crc32(binary(string(doc_id))) % 3 <=> 1")
+    docs = read_table(spark, folder, "documents").select("doc_id", held_out.alias("held_out"), "text", "lang")
+    model = LanguageModel.train(docs.where("NOT held_out"))
+    return identify_languages(docs.drop("lang"), model).drop("text")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page is allowed by the standing rules or, where none fits, by the list of suspect hosts."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    rules = small_frame(spark, URL_RULES, {"verdict": "string", "host": "string", "path": "string"})
+    return judge_urls(pages, rules, suspect_hosts(pages)).drop("url")
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that contain a benchmark item, with the item and how much of it they contain."""
     leaks = find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
     return leaks.drop("text_hash")
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's record, as read back from the archives to which all pages were just written."""
+    archives = scratch_folder(spark, "archives").path
+    write_archives(read_table(spark, folder, "pages"), archives, datetime.now(UTC))
+    stated_length = "bigint(regexp_extract(http_head, 'Content-Length: ([0-9]+)'))"
+    intact = "assert_true(fault IS NULL, concat('a new archive is damaged: ', path, ': ', fault)) IS NULL"
+    entries = read_archives(spark, archives).where(intact)
+    return entries.selectExpr(
+        f"bigint(fields['{PAGE_ID.lower()}']) AS page_id",
+        f"if(fields['warc-type'] = 'revisit', {stated_length}, length(payload)) AS payload_bytes",
+        "substring_index(fields['warc-payload-digest'], ':', -1) AS payload_digest",
+        "fields['warc-type'] AS record_type",
+        f"bigint(fields['{REFERS_TO_PAGE_ID.lower()}']) AS refers_to",
+    )
+
+
 def texts_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without the lines that recur across its source."""
     cleaned = remove_boilerplate(read_table(spark, folder, "documents"), host="source")
     return cleaned.select("doc_id", "source", "text", "removed_lines")
+
+
+def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's shard and slot, with its size and checksum as read back from the written shards."""
+    assigned = assign_shards(read_table(spark, folder, "documents"), SHARDS)
+    return write_shards(assigned, f"{scratch_folder(spark, 'corpus').path}/shards").selectExpr(
+        "doc_id",
+        "coalesce(octet_length(text), 0) + 16L AS size",
+        "crc32(binary(text)) AS text_crc32",
+        "'rows' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
+        "row_number",
+    )
+
+
+def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    return Tokenizer(spark).encode(read_table(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's identifiers and revealing terms as ``kind:start:end``, and its text without them."""
+
+    def listing(spans: Sql) -> Sql:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    counts = (f"bigint(size(filter(spans, span -> span.kind = '{each.kind}'))) AS n_{each.kind}" for each in IDENTIFIERS)
+    identifiers = f"filter(spans, span -> span.kind != '{TERM_KIND}')"
+    return sanitise(read_table(spark, folder, "documents")).selectExpr(
+        "doc_id",
+        *counts,
+        f"sha2({listing(identifiers)}, 256) AS base_sha256",
+        f"{listing('spans')} AS spans",
+        "text AS sanitised_text",
+    )

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import xxhash
 
 from flagfall.llm.hashing import mix
-from flagfall.llm.workers import pieces
+from flagfall.llm.workers import portions
 
 Normaliser = Callable[[pa.StringArray], pa.StringArray]
 
@@ -38,8 +38,8 @@ def shingle_sets(texts: pa.StringArray, width: int, normalise: Normaliser = fold
     Words are separated by ASCII white space. A text with fewer words has its whole sequence as its one shingle,
     and a null text or one without words has none.
     """
-    for piece in pieces(texts):
-        words, bounds = _hash_words(normalise(texts[piece].fill_null("")))
+    for portion in portions(texts):
+        words, bounds = _hash_words(normalise(texts[portion].fill_null("")))
         windows = _hash_windows(words, width)
         for start, end in pairwise(bounds):
             if end - start >= width:

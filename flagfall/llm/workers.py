@@ -1,4 +1,4 @@
-"""What Python tasks need: this package on the executors, and Arrow batches in pieces of bounded size."""
+"""What Python tasks need: this package on the executors, and Arrow batches in portions of bounded size."""
 
 import io
 import zipfile
@@ -17,7 +17,7 @@ from flagfall.runtime.folders import Folder
 from flagfall.runtime.scratch import scratch_folder
 from flagfall.runtime.sizes import MEBIBYTE
 
-PIECE_BYTES = 2 * MEBIBYTE
+PORTION_BYTES = 2 * MEBIBYTE
 
 _PACKAGE = Path(__file__).parent.parent
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -38,11 +38,11 @@ def ship_package(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
-def pieces(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive slices with about ``PIECE_BYTES`` of text each. No text is cut."""
+def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
+    """Consecutive slices with about ``size`` bytes of text each. No text is cut."""
     lengths = pc.binary_length(texts).fill_null(0).to_numpy()
-    piece_numbers = (np.cumsum(lengths) - lengths) // PIECE_BYTES
-    starts = np.flatnonzero(np.diff(piece_numbers, prepend=-1))
+    numbers = (np.cumsum(lengths) - lengths) // size
+    starts = np.flatnonzero(np.diff(numbers, prepend=-1))
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)]))
 
 
