@@ -4,7 +4,7 @@ Adaptive execution splits a hot key by its compressed bytes, and so overlooks a
 here count rows instead: when a lookup is too large to broadcast, they first find the keys that are hot.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,10 +73,9 @@ def join_facts(
     matches &= F.expr(also)
     if can_broadcast(facts):
         return rows.join(F.broadcast(facts), matches, how).drop(*other_key)
-    hot = ", ".join(f"{key_hash}L" for key_hash in hot_keys(rows, key))
-    if not hot:
+    if not (hot := hot_keys(rows, key)):
         return rows.join(facts, matches, how).drop(*other_key)
-    row_is_hot, fact_is_hot = (F.expr(f"xxhash64({', '.join(names)}) IN ({hot})") for names in (key, other_key))
+    row_is_hot, fact_is_hot = F.expr(_is_hot(key, hot)), F.expr(_is_hot(other_key, hot))
     ordinary = rows.where(~row_is_hot).join(facts, matches, how)
     dealt_out = rows.where(row_is_hot).join(F.broadcast(facts.where(fact_is_hot)), matches, how)
     return ordinary.union(dealt_out.repartition(shuffle_partitions(rows))).drop(*other_key)
@@ -94,17 +93,24 @@ def look_up_salted(
 
     The rows of a hot key are spread over tasks by their ``spread_by`` column, and its lookup row goes to each.
     """
+    salt = spare_name(rows, "salt")
     if not can_broadcast(lookup) and (hot := hot_keys(rows, key)):
-        most = shuffle_partitions(rows)
-        entries = ", ".join(f"{key_hash}L, {min(most, count // LEAST_HOT_ROWS + 1)}" for key_hash, count in hot.items())
-        key_hash = f"xxhash64({', '.join(key)})"
-        salts = f"if({key_hash} IN ({', '.join(map(str, hot))}), map({entries})[{key_hash}], 1)"
-        salt = spare_name(rows, "salt")
+        salts = _salt_count(key, hot, most=shuffle_partitions(rows))
         lookup = _typed_like(rows, lookup, key).withColumn(salt, F.expr(f"explode(sequence(0L, {salts} - 1))"))
         rows = rows.withColumn(salt, F.expr(f"pmod(xxhash64({spread_by}, spark_partition_id()), {salts})"))
         key = [*key, salt]
     lookup, other_key, matches = _matching(rows, lookup, key, nulls_match)
-    return rows.join(broadcast_if_small(lookup), matches, how).drop(*other_key)
+    return rows.join(broadcast_if_small(lookup), matches, how).drop(*other_key, salt)
+
+
+def _is_hot(key: Sequence[str], hot: Mapping[int, int]) -> Sql:
+    return f"xxhash64({', '.join(key)}) IN ({', '.join(f'{key_hash}L' for key_hash in hot)})"
+
+
+def _salt_count(key: Sequence[str], hot: Mapping[int, int], most: int) -> Sql:
+    """Over how many tasks a key is spread."""
+    counts = ", ".join(f"{key_hash}L, {min(most, rows // LEAST_HOT_ROWS + 1)}" for key_hash, rows in hot.items())
+    return f"if({_is_hot(key, hot)}, map({counts})[xxhash64({', '.join(key)})], 1)"
 
 
 def _matching(
