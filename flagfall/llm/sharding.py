@@ -5,11 +5,12 @@ to the shards in turn, so their sizes differ by one row at most. Shard and slot
 arithmetic, and the number from them, which lets a training run resume anywhere without an index.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.llm.feistel import FeistelPermutation
@@ -51,17 +52,17 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     ``doc_id`` is null or repeated are numbered after the others, by their content, and each gets a slot of its own.
     Texts play no part otherwise, so they may be null, empty or of any length. An empty table stays empty.
     """
-    number, place = spare_name(docs, "row_number"), spare_name(docs, "place")
+    number, place, content = (spare_name(docs, label) for label in ("row_number", "place", "content"))
     ids = snapshot(docs.groupBy("doc_id").count())
     plan = ShardPlan(ids.selectExpr("coalesce(sum(count), 0)").first()[0], shards, seed)
     identifying = F.expr("count = 1 AND doc_id IS NOT NULL")
     # Where an id is unique, only the id is sorted and the wide row looks its number up.
-    numbers = snapshot(number_rows(ids.where(identifying).drop("count"), [F.col("doc_id")], number))
+    numbers = snapshot(number_rows(ids.where(identifying).drop("count"), ["doc_id"], number))
     numbered = look_up_salted(docs, numbers, ["doc_id"], "doc_id", "inner")
     if (identified := numbers.count()) < plan.row_count:
         others = with_keys(docs, ids.where(~identifying), ["doc_id"], nulls_match=True)
-        content = F.sha2(F.to_json(F.struct("*")), 256)
-        numbered = numbered.union(number_rows(others, [F.col("doc_id"), content], number, first=identified))
+        others = others.withColumn(content, F.sha2(F.to_json(F.struct("*")), 256))
+        numbered = numbered.union(number_rows(others, ["doc_id", content], number, first=identified).drop(content))
     ship_package(docs.sparkSession)
 
     @F.arrow_udf("struct<shard: int, slot: long>")
@@ -80,14 +81,14 @@ def write_shards(assigned: DataFrame, folder: str) -> DataFrame:
     return assigned.sparkSession.read.schema(assigned.schema).parquet(folder)
 
 
-def number_rows(rows: DataFrame, order: list[Column], name: str, first: int = 0) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 0) -> DataFrame:
     """Number rows without gaps, in a sort that no single task has to do.
 
     Each task numbers one range of the order, and the counts of the ranges before it are added. Rows that tie are
     spread over ranges by where they came from.
     """
     origin = spare_name(rows, "origin")
-    keys = [*order, F.col(origin)]
+    keys = [*order, origin]
     ranges = rows.withColumn(origin, F.spark_partition_id()).repartitionByRange(*keys).sortWithinPartitions(*keys)
     counted = snapshot(ranges.withColumn(name, F.monotonically_increasing_id()).drop(origin))
     task = F.shiftright(name, _TASK_BITS).cast("int")
