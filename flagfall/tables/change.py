@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from flagfall.runtime.folders import Folder
+from flagfall.schemas import Columns
 from flagfall.tables.layout import PARTITION_COLUMN, Layout, Partition, partition_named
 
 # Readers share out files by size, so a mass of identical rows must not be compressed into one small file.
@@ -18,6 +19,7 @@ class Change:
         self.folder = folder
         self.dropped: set[Partition] = set()
         self.drops_everything = False
+        self.definition: Columns | None = None
         self._layout = layout
 
     def add(self, rows: DataFrame) -> None:
@@ -34,6 +36,10 @@ class Change:
     def drop_everything(self) -> None:
         self.drops_everything = True
 
+    def redefine(self, columns: Columns) -> None:
+        """Let the added rows make a new table with these columns, in place of any old one."""
+        self.definition = columns
+
     def partitions(self) -> list[Partition]:
         """The partitions that have been given rows so far."""
         return [partition_named(name) for name in self.folder.names()] if self._layout else []

@@ -4,6 +4,8 @@ Spark's own overwrite deletes a partition before it moves the new files in, and
 is stopped in between. Here the new files are written beside the table first, and a table property notes
 them until they are in place. A stop before the note leaves the table as it was; after it, the next writer
 finishes the move. Until then the library refuses to read the table, but other readers are not isolated.
+
+A change of schema is noted on a successor table, which then takes the old table's name.
 """
 
 import json
@@ -11,14 +13,16 @@ from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime
+from functools import partial
 from threading import RLock
 
 from pyspark.sql import DataFrame
 
-from flagfall.functions import Sql
+from flagfall.functions import Sql, literal
 from flagfall.functions.times import Interval, day_of
 from flagfall.operators.shapes import conform
 from flagfall.runtime.folders import Folder, OwnEntry
+from flagfall.runtime.threads import side_by_side
 from flagfall.schemas import Columns, ddl
 from flagfall.tables.change import Change
 from flagfall.tables.layout import (
@@ -58,6 +62,7 @@ class Table:
         self.name = namespace.qualify(name)
         self._namespace = namespace
         self._short_name = name
+        self._successor = f"{self.name}__successor"
         self.layout = self._with_grain(layout) if layout else None
         self._workspace = namespace.folder.subfolder(f"_writes/{name.lower()}")
         self._lease: Lease | None = None
@@ -101,11 +106,10 @@ class Table:
     def create_if_absent(self, columns: Columns) -> None:
         if self.exists():
             return
-        definition = f"({ddl(columns)}) USING parquet"
-        if self.layout:
-            definition += f" PARTITIONED BY ({PARTITION_COLUMN} date)"
-            definition += f" TBLPROPERTIES ('{GRAIN_PROPERTY}' = '{self.layout.grain}')"
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} {definition}")
+        if self.spark.catalog.tableExists(self._successor):
+            with self.exclusive():
+                return
+        self._create(self.name, columns)
 
     def admit(self, rows: DataFrame, new_columns: bool = False) -> DataFrame:
         """The rows in the table's column order and types, null in any column that they lack.
@@ -143,10 +147,18 @@ class Table:
             change.add(rows)
             if self.exists() and self._has_shape_of(rows):
                 change.drop_everything()
-                return
-            if self.exists():
-                self.spark.sql(f"DROP TABLE {self.name}")
-            self.create_if_absent(dict(rows.dtypes))
+            else:
+                change.redefine(dict(rows.dtypes))
+
+    def recall(self, topic: str) -> object:
+        """What a job last remembered with this table, or none."""
+        stored = self._describe().properties.get(f"flagfall.{topic}") if self.exists() else None
+        return json.loads(stored or "null")
+
+    def remember(self, topic: str, value: object) -> None:
+        """Keep a small JSON value with the table until its schema is replaced. An absent table keeps nothing."""
+        if self.exists():
+            self._alter(f"SET TBLPROPERTIES ('flagfall.{topic}' = :value)", value=json.dumps(value))
 
     @contextmanager
     def exclusive(self) -> Iterator[None]:
@@ -178,6 +190,13 @@ class Table:
             files.remove()
 
     def _publish(self, change: Change, folder: str) -> None:
+        if change.definition:
+            pending, replaces = _Pending(folder, change.partitions()), self.exists()
+            self._create(self._successor if replaces else self.name, change.definition, pending)
+            if replaces:
+                self._install_successor()
+            self._finish(pending)
+            return
         if self.layout is None:
             pending = _Pending(folder, added=[], truncate=change.drops_everything)
         else:
@@ -188,7 +207,24 @@ class Table:
         self._note(pending)
         self._finish(pending)
 
+    def _create(self, name: str, columns: Columns, pending: _Pending | None = None) -> None:
+        definition, properties = f"({ddl(columns)}) USING parquet", []
+        if self.layout:
+            definition += f" PARTITIONED BY ({PARTITION_COLUMN} date)"
+            properties.append(f"'{GRAIN_PROPERTY}' = '{self.layout.grain}'")
+        if pending:
+            properties.append(f"'{PENDING_PROPERTY}' = {literal(json.dumps(asdict(pending)))}")
+        if properties:
+            definition += f" TBLPROPERTIES ({', '.join(properties)})"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")
+
+    def _install_successor(self) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        self.spark.sql(f"ALTER TABLE {self._successor} RENAME TO {self.name}")
+
     def _recover(self) -> None:
+        if self.spark.catalog.tableExists(self._successor):
+            self._install_successor()
         if not self.exists():
             return
         description = self._describe()
@@ -217,8 +253,8 @@ class Table:
     def _move_in(self, source: Folder, target: Folder) -> None:
         arriving, present = set(source.names()), set(target.names())
         source.move_all(sorted(arriving - present), target)
-        for partition in sorted(arriving & present):
-            self._move_in(source.subfolder(partition), target.subfolder(partition))
+        growing = [(source.subfolder(partition), target.subfolder(partition)) for partition in arriving & present]
+        side_by_side(self.spark, [partial(self._move_in, *folders) for folders in growing])
 
     def _note(self, pending: _Pending) -> None:
         self._alter(f"SET TBLPROPERTIES ('{PENDING_PROPERTY}' = :note)", note=json.dumps(asdict(pending)))

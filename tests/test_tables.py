@@ -3,6 +3,7 @@
 import os
 import random
 import time
+from contextlib import suppress
 from datetime import datetime
 from itertools import count
 from pathlib import Path
@@ -10,11 +11,11 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from flagfall.functions.times import Interval
 from flagfall.operators.dedup import SurvivorRule
-from flagfall.runtime import folders
 from flagfall.runtime.folders import Folder
 from flagfall.runtime.threads import side_by_side
 from flagfall.tables import merges
@@ -211,6 +212,39 @@ def test_a_merge_stopped_at_any_step_of_publishing_can_be_repeated(namespace, ro
     assert number >= 7
 
 
+@pytest.mark.parametrize("layout", [None, Layout("at")], ids=["plain", "partitioned"])
+def test_a_change_of_schema_stopped_at_any_step_loses_no_table(spark, namespace, rows, monkeypatch, layout):
+    old = rows((1, JANUARY, "old"))
+    new = rows((2, JANUARY, "new"), (3, MARCH, "new")).withColumn("extra", F.lit(1))
+
+    def stop_before_step(number, patch):
+        steps, run = count(), spark.sql
+
+        def statement(text, *arguments):
+            if text.startswith(("CREATE", "DROP", "ALTER")) and next(steps) == number:
+                raise Stopped
+            return run(text, *arguments)
+
+        patch.setattr(spark, "sql", statement)
+
+    for number in count():
+        Table(namespace, "events", layout).replace(old)
+        try:
+            with monkeypatch.context() as patch:
+                stop_before_step(number, patch)
+                Table(namespace, "events", layout).replace(new)
+            break
+        except Stopped:
+            expected = bag("new", "new") if number else bag("old")
+        with suppress(TableBusy, AnalysisException):
+            assert values(namespace.read("events"), "note") == bag("old")
+        restarted = Table(namespace, "events", layout)
+        restarted.create_if_absent(dict(old.dtypes))
+        with restarted.exclusive():
+            assert values(restarted.read(), "note") == expected
+    assert number >= 4
+
+
 def test_a_half_published_table_is_not_read_until_it_is_recovered(spark, namespace, rows, tmp_path, monkeypatch):
     """The path has words that Spark would mask in a table property."""
 
@@ -224,7 +258,6 @@ def test_a_half_published_table_is_not_read_until_it_is_recovered(spark, namespa
         Table(elsewhere, "hourly").reload(rows((2, JANUARY, "reloaded")))
     with pytest.raises(TableBusy, match="run that job again"):
         elsewhere.read("hourly")
-    monkeypatch.setattr(folders, "MANY_ENTRIES", 0)
     Table(elsewhere, "hourly").append(rows((3, JANUARY, "appended")))
     assert values(elsewhere.read("hourly"), "note") == bag("reloaded", "appended")
 
