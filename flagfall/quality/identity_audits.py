@@ -11,7 +11,7 @@ from flagfall.functions import named
 from flagfall.functions.identity import fingerprint_fields, fingerprint_text, quick_hash, row_fingerprint
 from flagfall.functions.times import month_of
 from flagfall.operators.graphs import merged_nodes
-from flagfall.operators.joins import look_up, splittable
+from flagfall.operators.joins import join_facts, look_up, splittable
 from flagfall.plans.window_models import TRIP_KEY
 from flagfall.runtime.scratch import snapshot
 from flagfall.services import Service
@@ -31,11 +31,11 @@ CLUSTER_INPUT = (
 def repeated_trip_keys(raw: DataFrame, service: Service) -> DataFrame:
     """Each fact key that several raw rows share, with its numbers of rows, different versions and files."""
     key = ["vendorid", service.pickup, "pulocationid"]
-    repeats = _rows_of_repeated_keys(raw.where("vendorid IS NOT NULL"), key)
+    repeats = _versions_of_repeated_keys(raw.where("vendorid IS NOT NULL").select(*service.columns, "file_month"), key)
     renamed = named(vendor_id="vendorid", pickup_datetime=service.pickup, pickup_location_id="pulocationid")
     return repeats.groupBy(*renamed).agg(
         *named(
-            row_count="count(*)",
+            row_count="sum(count)",
             version_count=f"count(DISTINCT struct({', '.join(service.columns)}))",
             file_count="count(DISTINCT file_month)",
             first_dropoff=f"min({service.dropoff})",
@@ -50,13 +50,11 @@ def fingerprint_collisions(raw: DataFrame, service: Service) -> DataFrame:
     # Collisions are rare, so only three hashes per row are shuffled to find the rows that need a closer look.
     hashed = raw.selectExpr("*", f"xxhash64({fingerprint_text(service)}) AS text", f"{quick_hash(*fields)} AS variant")
     suspects = hashed.groupBy("text").agg(*named(differs="min(variant) < max(variant)")).where("differs")
-    groups = look_up(hashed, snapshot(suspects), "text", "left_semi").groupBy(
-        *named(unique_row_id=row_fingerprint(service))
-    )
-    return groups.agg(
+    versions = _count_versions(hashed.select("text", *fields, "file_month"), suspects, ["text"])
+    return versions.groupBy(*named(unique_row_id=row_fingerprint(service))).agg(
         *named(
             variant_count=f"count(DISTINCT struct({', '.join(fields)}))",
-            row_count="count(*)",
+            row_count="sum(count)",
             file_count="count(DISTINCT file_month)",
         )
     ).where("variant_count > 1")
@@ -84,8 +82,8 @@ def duplicate_clusters(trips: DataFrame) -> DataFrame:
     """
     start = ["taxi_type", "pickup_datetime", "pulocationid"]
     ending = ["dropoff_datetime", "dolocationid", "fare_amount"]
-    crowded = _rows_of_repeated_keys(trips.dropna(subset=[*start, "vendorid"]), start)
-    versions = snapshot(crowded.groupBy(*CLUSTER_INPUT).count())
+    identified = trips.select(*CLUSTER_INPUT).dropna(subset=[*start, "vendorid"])
+    versions = snapshot(_versions_of_repeated_keys(identified, start))
     endings = versions.selectExpr(*start, f"struct({', '.join(ending)}) AS ending", "vendorid AS node")
     least = endings.groupBy(*start, "ending").agg(*named(root="min(node)"))
     links = endings.join(splittable(least), [*start, "ending"]).where("root < node").drop("ending")
@@ -109,11 +107,13 @@ def extract_changes(landing: DataFrame) -> DataFrame:
     """Per extraction and taxi type, how many trips were new, unchanged or revised since they were last seen.
 
     A trip's content is its set of payment triples. It is unchanged if every triple was also in the trip's
-    previous extraction and their number is the same, so no set has to be gathered. The windows hold one row
-    per extraction, however often a trip is repeated.
+    previous extraction and their number is the same, so no set has to be gathered. Repeats go before the
+    shuffle by trip, which both windows and the grouping between them share.
     """
     trip, content = ", ".join(TRIP_KEY), "payment_type, tip_amount, total_amount"
     triples = landing.selectExpr(*TRIP_KEY, *content.split(", "), "extracted_at").distinct()
+    # Spark normalises a floating-point key for each step anew, and then no longer recognises a shuffle by it.
+    triples = triples.repartition(*(name for name in TRIP_KEY if name != "fare_amount"))
     last_seen = f"lag(extracted_at) OVER (PARTITION BY {trip}, {content} ORDER BY extracted_at)"
     sightings = (
         triples.withColumn("last_seen", F.expr(last_seen))
@@ -137,8 +137,12 @@ def extract_changes(landing: DataFrame) -> DataFrame:
     )
 
 
-def _rows_of_repeated_keys(rows: DataFrame, key: list[str]) -> DataFrame:
+def _versions_of_repeated_keys(rows: DataFrame, key: list[str]) -> DataFrame:
     """Few keys repeat, so finding them from the key columns alone spares most rows the costlier steps."""
-    keyed = rows.withColumn("_key", F.struct(*key))
-    repeated = snapshot(rows.groupBy(*key).count().where("count > 1").select(F.struct(*key).alias("_key")))
-    return look_up(keyed, repeated, "_key", "left_semi").drop("_key")
+    return _count_versions(rows, rows.groupBy(*key).count().where("count > 1"), key)
+
+
+def _count_versions(rows: DataFrame, wanted: DataFrame, key: list[str]) -> DataFrame:
+    """The different rows with a wanted key, each with its ``count``. No copy is ever shuffled by that key."""
+    chosen = join_facts(rows, snapshot(wanted.select(*key)), key, "left_semi", nulls_match=True)
+    return chosen.groupBy(*rows.columns).count()

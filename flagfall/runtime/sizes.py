@@ -10,12 +10,6 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of everything that the rows are computed from. Unlike the estimate, joins do not inflate it."""
-    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
-
-
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many tasks the session gives a shuffle, before adaptive execution merges them."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

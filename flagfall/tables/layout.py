@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from flagfall.functions import Sql
 from flagfall.functions.times import Interval, as_time, day_of, first_of_month, month_of
-from flagfall.runtime.sizes import MEBIBYTE, input_bytes
 
 PARTITION_COLUMN = "partition_date"
 
@@ -18,8 +17,7 @@ PARTITION_COLUMN = "partition_date"
 Partition = str
 UNDATED: Partition = "__HIVE_DEFAULT_PARTITION__"
 
-SMALL_WRITE = 8 * MEBIBYTE
-SALTS = 16
+SALTS = 64
 
 _TICK = timedelta(microseconds=1)
 
@@ -90,11 +88,8 @@ def regrouped(rows: DataFrame, column: str) -> DataFrame:
     """Shuffle rows so that a write partitioned by the column gives few, evenly sized files.
 
     Adaptive execution splits a hot value over many tasks and lets rare ones share a task. It goes by compressed
-    bytes and so underrates a mass of identical rows, which the salt spreads out. In a small write, opening the
-    files is the only cost, and the values are simply dealt out to all cores.
+    bytes and so underrates a mass of identical rows, which the salt spreads out.
     """
-    if input_bytes(rows) <= SMALL_WRITE:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
     salted = rows.withColumn("_salt", F.expr(f"pmod(spark_partition_id(), {SALTS})"))
     return salted.hint("rebalance", column, "_salt").drop("_salt")
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from flagfall.functions import named
 from flagfall.functions.times import Interval
 from flagfall.operators.dedup import SurvivorRule, keep_best
-from flagfall.operators.joins import broadcast_if_small, with_keys, without_keys
+from flagfall.operators.joins import join_facts, with_keys, without_keys
 from flagfall.runtime.scratch import temporary_snapshot
 from flagfall.runtime.threads import side_by_side
 from flagfall.tables.change import Change
@@ -44,10 +44,8 @@ def insert_missing(table: Table, batch: DataFrame, key: Sequence[str], arrival:
         stored = table.read_partitions(reach).selectExpr(*key, f"{_BEFORE_ALL}L AS _turn")
         claims = numbered.select(*key, "_turn").unionByName(stored)
         spans = claims.groupBy(*key).agg(*named(_first="min(_turn)", _last="max(_turn)"))
-        contested = spans.where("_first < _last").selectExpr(*(f"{name} AS _taken_{name}" for name in key), "_first")
-        too_late = " AND ".join([*(f"{name} = _taken_{name}" for name in key), "_turn > _first"])
-        with temporary_snapshot(contested, table.spark) as taken:
-            first_comers = numbered.join(broadcast_if_small(taken), F.expr(too_late), "left_anti")
+        with temporary_snapshot(spans.where("_first < _last").drop("_last"), table.spark) as taken:
+            first_comers = join_facts(numbered, taken, key, "left_anti", also="_turn > _first")
             change.add(table.admit(first_comers.drop("_turn")))
 
 

@@ -4,10 +4,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from flagfall.operators import joins
 from flagfall.runtime.session import start_session
 from flagfall.tables.namespace import Namespace
-from tests.support import write_odd_copy
+from tests.support import physical_plan, write_odd_copy
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +41,8 @@ def namespace(spark):
 @pytest.fixture(scope="session")
 def samples():
     """The folder that holds the source tables in three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -70,3 +74,24 @@ def settings(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def no_broadcasts(settings, monkeypatch):
+    """Join as at a size where no lookup can be broadcast."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT", -1)
+
+
+@pytest.fixture
+def written_plans(settings, monkeypatch):
+    """The plan of everything that is written during a test, since a stored result shows only its final scan."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording_write(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    return plans

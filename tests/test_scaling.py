@@ -7,14 +7,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from flagfall.operators import joins
+from flagfall.plans.monthly_load import MonthlyLoad
 from flagfall.plans.staging import STG_GREEN
 from flagfall.plans.star_models import fact_from, monthly_zone_revenue
+from flagfall.quality import identity_audits
 from flagfall.reports.queries import best_revenue_zone
+from flagfall.runtime.jobs import tracked_jobs
 from flagfall.runtime.scratch import shared_folder, snapshot, temporary_snapshot
+from flagfall.schemas import SOURCE_TABLES
+from flagfall.services import YELLOW
 from flagfall.sources.dataset import Dataset
+from flagfall.tables import merges
 from flagfall.tables.layout import Layout
 from flagfall.tables.table import Table
-from tests.support import physical_plan
+from tests.support import physical_plan, trips
 
 ROWS = 1_200_000
 # HotSpot does not compile a method with more bytecode than this.
@@ -69,13 +75,77 @@ def test_a_large_lookup_is_not_broadcast(spark, skewed):
     assert "Broadcast" not in physical_plan(joins.look_up(skewed, large, "key"))
 
 
-def test_a_key_that_is_hot_on_both_sides_of_a_join_is_split(skewed):
-    per_task = joins.with_keys(skewed, skewed, ["key"]).groupBy(F.spark_partition_id())
+@pytest.mark.parametrize("payload", ["payload", "xxhash64(key) AS payload"], ids=["different rows", "copies"])
+def test_a_key_that_is_hot_on_both_sides_of_a_join_is_split(skewed, payload):
+    per_task = joins.with_keys(skewed.selectExpr("key", payload), skewed, ["key"]).groupBy(F.spark_partition_id())
     sizes = [task.size for task in per_task.agg(F.count("*").alias("size"), F.max("payload")).collect()]
     assert sum(sizes) == ROWS
     assert max(sizes) < ROWS / 5
 
 
+@pytest.fixture
+def many_tasks(settings, no_broadcasts):
+    """Shuffles of 32 tasks that adaptive execution neither merges nor splits."""
+    settings({"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m"})
+    settings({f"spark.sql.adaptive.{feature}.enabled": "false" for feature in ("coalescePartitions", "skewJoin")})
+
+
+@pytest.fixture
+def trips_with_copies(spark):
+    """60,000 different trips in two years, and 30,000 copies of one more, all of those in one task."""
+    numbers = spark.range(1, 60_001, 1, 4).union(spark.range(0, 30_000, 1, 1).selectExpr("0L"))
+    trip = trips(spark, "yellow_tripdata", {}).first().asDict()
+    pickup = F.expr("TIMESTAMP_NTZ '2019-01-01' + make_dt_interval(0, 0, int(id) * 17)")
+    plain = {name: F.lit(value).cast(SOURCE_TABLES["yellow_tripdata"][name]) for name, value in trip.items()}
+    return snapshot(numbers.withColumns(plain | {YELLOW.pickup: pickup}).drop("id"))
+
+
+def worst_imbalance(spark, jobs):
+    """Over all large shuffles, the most rows that a task read as a multiple of the median task's."""
+    store, gateway = spark.sparkContext._jsc.sc().statusStore(), spark.sparkContext._gateway
+    quantiles = gateway.new_array(gateway.jvm.double, 2)
+    quantiles[0], quantiles[1] = 0.5, 1.0
+    large = [stage for stage in jobs.stages() if stage.shuffleReadRecords() >= 20_000]
+    reads = [store.taskSummary(stage.stageId(), stage.attemptId(), quantiles).get().shuffleReadMetrics() for stage in large]
+    return max(read.readRecords().apply(1) / max(read.readRecords().apply(0), 1) for read in reads)
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_copies_are_spread_over_the_tasks_of_a_merge_and_its_write(spark, namespace, trips_with_copies):
+    load = MonthlyLoad(namespace, "yellow", YELLOW.columns)
+    with tracked_jobs(spark) as jobs:
+        load.backfill(trips_with_copies)
+        assert load.table.read().count() == 90_000
+        load.backfill(trips_with_copies)
+        merges.delete_insert(load.table, load.table.read().where(f"day({YELLOW.pickup}) = 2"), ["unique_row_id"])
+    assert load.table.read().count() == 90_000
+    assert worst_imbalance(spark, jobs) <= 3
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_copies_are_spread_over_the_tasks_of_the_identity_audits(spark, trips_with_copies):
+    with tracked_jobs(spark) as jobs:
+        assert identity_audits.repeated_trip_keys(trips_with_copies, YELLOW).collect()[0].row_count == 30_000
+        assert identity_audits.fingerprint_collisions(trips_with_copies, YELLOW).collect() == []
+    assert worst_imbalance(spark, jobs) <= 3
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_a_salted_lookup_spreads_a_hot_key_that_a_plain_one_does_not(spark, skewed):
+    lookup, imbalances = spark.range(ROWS).selectExpr("int(id) AS key", "id AS found"), []
+    for looked_up in (joins.look_up(skewed, lookup, "key"), joins.look_up_salted(skewed, lookup, ["key"], "payload")):
+        with tracked_jobs(spark) as jobs:
+            assert looked_up.selectExpr("count(*)", "count_if(key = found)").first() == (ROWS, ROWS)
+        assert looked_up.columns == ["key", "payload", "found"]
+        imbalances.append(worst_imbalance(spark, jobs))
+    assert imbalances[0] > 7 and imbalances[1] <= 3
+
+
+def test_comparing_extractions_takes_three_shuffles(spark, sample):
+    changes = identity_audits.extract_changes(Dataset(spark, sample).read("trip_extracts"))
+    assert physical_plan(changes).count("Exchange") == 3
+
+
 @pytest.mark.parametrize("payload", ["payload", "xxhash64(key) AS payload"], ids=["different rows", "copies"])
 def test_a_hot_month_is_written_by_many_tasks(namespace, skewed, payload):
     table = Table(namespace, "events", Layout("day"))
