@@ -1,5 +1,6 @@
 """Graph algorithms as repeated joins. Each pass is written to shared storage, which keeps plans short."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from flagfall.operators.joins import broadcast_if_small, look_up, splittable
 from flagfall.operators.shapes import union_all
 from flagfall.runtime.scratch import snapshot
 
-STEPS_PER_PASS = 10
+STEPS_PER_PLAN = 6
 
 # A path's length and its number of edges share one integer, so that a plain minimum orders by both.
 _EDGE_SLOTS = 2**16
@@ -48,7 +49,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     """The ``rank`` of each ``node``, given edges with a ``source``, a ``target`` and a positive ``weight``.
 
     Random jumps pass through one extra node (null), so a step is one join and one sum with no global total
-    in between. Passes go on until no rank changes by more than ``tolerance`` times itself.
+    in between. Each step shrinks the error by ``damping``, which settles how many bring every rank within
+    ``tolerance`` times itself. Squaring the table of transitions halves their number, so the passes grow with its
+    logarithm. The squares are dense: this suits graphs of some thousand nodes, however many trips made the edges.
     """
     node_count = nodes.count()
     if node_count == 0:
@@ -65,17 +68,24 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
             ) AS (source, target, share)"""
         ),
     ]
-    walk = broadcast_if_small(snapshot(union_all(moves)))
-    arrives, inflow = F.expr("node <=> source"), named(rank="sum(rank * share)")
-    ranks, change = nodes.selectExpr("node", f"1D / {node_count} AS rank"), 1.0
-    while change > tolerance:
-        previous = ranks
-        for _ in range(STEPS_PER_PASS):
-            ranks = ranks.join(walk, arrives).groupBy("target").agg(*inflow).toDF("node", "rank")
-        ranks = snapshot(ranks)
-        compared = ranks.join(previous.toDF("node", "previous"), "node")
-        change, total = compared.selectExpr("max(abs(previous / rank - 1))", "sum(rank)").first()
-    return ranks.where("node IS NOT NULL").selectExpr("node", f"rank / {total}D AS rank")
+    steps = math.log(tolerance * (1 - damping) * damping / (4 * node_count), damping)
+    tasks, walk = nodes.sparkSession.sparkContext.defaultParallelism, snapshot(union_all(moves))
+    while steps > STEPS_PER_PLAN:
+        walk, steps = snapshot(_followed_by(walk.repartition(tasks, "source"), walk)), steps / 2
+    spread = walk.where("source IS NULL")
+    for _ in range(math.ceil(steps) - 1):
+        spread = _followed_by(spread, walk)
+    # The extra node's share is that of all jumps; the others are scaled to add up to 1.
+    ranks = snapshot(spread.where("target IS NOT NULL"))
+    (total,) = ranks.selectExpr("sum(share)").first()
+    return ranks.selectExpr("target AS node", f"share / {total}D AS rank")
+
+
+def _followed_by(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The product of two tables of transitions."""
+    onward = broadcast_if_small(second.toDF("via", "end", "onward_share"))
+    both = first.join(onward, F.expr("target <=> via")).groupBy("source", F.col("end").alias("target"))
+    return both.agg(*named(share="sum(share * onward_share)"))
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from flagfall.functions.times import Interval
 from flagfall.reports import queries
 from flagfall.reports import trips as reports
 from flagfall.services import GREEN
+from flagfall.runtime.jobs import tracked_jobs
 from tests.support import SmallTables, bag, duckdb_over, trips, values
 
 JANUARY = Interval.of_month(date(2019, 1, 1))
@@ -84,7 +85,9 @@ def test_flow_ranks_solve_the_balance_equations(spark, folder, plain_sql):
     follow = weights / weights.sum(axis=1, keepdims=True)
     exact = np.linalg.solve(np.eye(size) - 0.85 * follow.T, np.full(size, 0.15 / size))
 
-    ranked = queries.zone_flow_rank(spark, folder).collect()
+    with tracked_jobs(spark) as jobs:
+        ranked = queries.zone_flow_rank(spark, folder).collect()
+    assert len(jobs.ids()) < 40
     assert len(ranked) == size
     for zone in ranked:
         place = places[zone.locationid]
