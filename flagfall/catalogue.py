@@ -25,3 +25,6 @@ def queries_in(*modules: ModuleType) -> dict[str, Query]:
 
 
 QUERIES = queries_in(plans, quality, reports, learning)
+
+# These also run on stored tables.
+REPORTS = queries_in(reports)

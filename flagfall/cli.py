@@ -6,10 +6,11 @@ import sys
 from argparse import Namespace as Options
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from flagfall.catalogue import QUERIES
+from flagfall.catalogue import QUERIES, REPORTS
 from flagfall.functions.times import Interval
 from flagfall.plans import database_load, raw_load, star_build, window_job
 from flagfall.plans.monthly_load import MonthlyLoad
@@ -27,7 +28,7 @@ from flagfall.sources.deliveries import list_deliveries
 from flagfall.streaming import running_totals, trip_tables
 from flagfall.streaming.runner import watch_table
 from flagfall.tables.lease import TableBusy
-from flagfall.tables.namespace import Namespace
+from flagfall.tables.namespace import Namespace, SearchPath
 
 SUITES = {"star": STAR_SCHEMA_CHECKS, "window": WINDOW_CHECKS}
 TAXI_NAMES = [service.name for service in TAXI_SERVICES]
@@ -38,18 +39,18 @@ Command = Callable[[SparkSession, Options], bool | None]
 
 
 def query(spark: SparkSession, options: Options) -> None:
-    """Run a named query on a folder of source tables, and show or save its result."""
-    result = QUERIES[options.name](spark, options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        _show(result)
+    """Run a named query on a folder of source tables, or a report on stored ones, and show or save its result."""
+    if bool(options.data) == bool(options.stored):
+        raise ValueError("give either --data or --stored")
+    if options.stored and options.name not in REPORTS:
+        raise ValueError(f"{options.name} is no report, and needs --data")
+    _show(QUERIES[options.name](spark, options.data or SearchPath(spark, options.stored)), options.output)
 
 
 def audit_files(spark: SparkSession, options: Options) -> None:
     """Show the rows and uncompressed size of every delivered CSV file."""
     files = [file for service in ALL_SERVICES for file in list_deliveries(spark, options.files, service, "csv")]
-    _show(file_audits.audit_files(spark, [file.path for file in files]).orderBy("file_name"))
+    _show(file_audits.audit_files(spark, [file.path for file in files]).orderBy("file_name"), options.output)
 
 
 def load_months(spark: SparkSession, options: Options) -> bool:
@@ -68,15 +69,16 @@ def load_months(spark: SparkSession, options: Options) -> bool:
 def bulk_load(spark: SparkSession, options: Options) -> None:
     """Refill the three raw tables from all delivered CSV files."""
     raw = Namespace(spark, options.namespace)
-    raw_load.bulk_load(raw, options.files)
-    _show(raw_load.summarize_raw_tables(raw).orderBy("service", "pickup_month"))
+    raw_load.bulk_load(raw, options.files, allow_empty=options.allow_empty)
+    _show(raw_load.summarize_raw_tables(raw).orderBy("service", "pickup_month"), options.output)
 
 
 def load_database(spark: SparkSession, options: Options) -> None:
     """Replace the trip and zone tables of a relational database."""
     database = Database(options.url)
     database_load.load_to_database(spark, database, options.trips, options.zones)
-    _show(database_load.pickups_by_zone(spark, database, taxi_service(options.service)).orderBy("pulocationid"))
+    pickups = database_load.pickups_by_zone(spark, database, taxi_service(options.service))
+    _show(pickups.orderBy("pulocationid"), options.output)
 
 
 def build_warehouse(spark: SparkSession, options: Options) -> None:
@@ -101,11 +103,11 @@ def build_star(spark: SparkSession, options: Options) -> None:
 def run_window(spark: SparkSession, options: Options) -> None:
     """Ingest, clean and report one window of time. Failing checks are only reported."""
     job = window_job.WindowJob(Namespace(spark, options.namespace), options.files)
-    _print_failures(job.run(_window(options), options.services, options.full_refresh))
+    _print_failures(job.run(_window(options), options.services, options.full_refresh, options.from_stage))
 
 
 def run_months(spark: SparkSession, options: Options) -> None:
-    """Run one window per month, skipping the months that an earlier call finished."""
+    """Run one window per month. After a stop, the same call goes on where it was."""
     job = window_job.WindowJob(Namespace(spark, options.namespace), options.files)
     _print_failures(job.run_months(options.month, options.through or options.month, options.services))
 
@@ -123,10 +125,14 @@ def freshness(spark: SparkSession, options: Options) -> bool:
     return any(age.status == "error" for age in ages)
 
 
-def watch_files(spark: SparkSession, options: Options) -> None:
-    """Load each monthly CSV file that has newly arrived, once."""
-    load = MonthlyLoad(Namespace(spark, options.namespace), options.service)
+def watch_files(spark: SparkSession, options: Options) -> bool:
+    """Load each monthly CSV file that has newly arrived or been corrected. Fails while a file stands refused."""
+    load = MonthlyLoad(Namespace(spark, options.namespace), options.service, line_end=options.line_end)
     trip_tables.load_monthly_files(load, options.files, options.every).awaitTermination()
+    refused = load.refused_files()
+    for name in refused:
+        print(f"{name}: refused")
+    return bool(refused)
 
 
 def maintain(spark: SparkSession, options: Options) -> None:
@@ -135,7 +141,7 @@ def maintain(spark: SparkSession, options: Options) -> None:
     service = taxi_service(options.service)
 
     def watch(name: str) -> DataFrame:
-        return watch_table(spark, name, data.path(name))
+        return watch_table(spark, name, data.path(name), options.files_per_batch)
 
     if options.table == "fact":
         job, inputs = trip_tables.maintain_fact, (watch("green_tripdata"), watch("yellow_tripdata"), data)
@@ -144,7 +150,8 @@ def maintain(spark: SparkSession, options: Options) -> None:
         inputs = (watch("trip_extracts"), data.read("payment_lookup"), Interval(options.since, date.max))
     else:
         hourly = options.table == "hourly-demand"
-        job = running_totals.maintain_hourly_demand if hourly else running_totals.maintain_file_checks
+        totals = running_totals.maintain_hourly_demand if hourly else running_totals.maintain_file_checks
+        job = partial(totals, state_partitions=options.state_partitions)
         inputs = (watch(service.raw_table), data.read("taxi_zone_lookup"), service)
     job(namespace, *inputs, options.every).awaitTermination()
 
@@ -158,6 +165,7 @@ ARGUMENTS = {
     "suite": {"choices": SUITES},
     "table": {"choices": ["fact", "clean-trips", "daily-report", "hourly-demand", "file-checks"]},
     "--data": {"required": True, "help": "folder with the source tables as <table>.parquet"},
+    "--stored": {"nargs": "+", "metavar": "NAMESPACE", "help": "catalog databases that a report reads instead"},
     "--files": {"required": True, "help": "folder with the delivered monthly and lookup files"},
     "--namespace": {"required": True, "help": "catalog database that holds the job's tables"},
     "--raw": {"required": True, "help": "catalog database that holds the raw tables"},
@@ -173,6 +181,10 @@ ARGUMENTS = {
     "--now": {"type": datetime.fromisoformat, "help": "time of the check; by default this machine's clock"},
     "--target": {"choices": star_build.TARGETS, "default": "prod"},
     "--full-refresh": {"action": "store_true", "help": "rebuild instead of updating"},
+    "--from-stage": {"choices": window_job.STAGES, "default": window_job.STAGES[0], "help": "first stage to run"},
+    "--allow-empty": {"action": "store_true", "help": "empty the table of a service that has no files"},
+    "--files-per-batch": {"type": int, "help": "most new files in one batch; by default all"},
+    "--state-partitions": {"type": int, "help": "state stores of a new stream; by default the shuffle partitions"},
     "--crlf": {"dest": "line_end", "action": "store_const", "const": "\r\n", "default": "\n", "help": "CR LF lines"},
     "--every": {"metavar": "INTERVAL", "help": "keep watching, such as '5 minutes'; by default stop when caught up"},
     "--url": {"required": True, "help": "JDBC URL"},
@@ -180,21 +192,22 @@ ARGUMENTS = {
     "--zones": {"required": True, "help": "headed CSV file"},
 }
 
+# Brackets make optional what other commands require.
 COMMANDS: dict[Command, str] = {
-    query: "name --data --output",
-    audit_files: "--files",
+    query: "name [--data] --stored --output",
+    audit_files: "--files --output",
     load_months: "--namespace --files --service --month --through --crlf",
-    bulk_load: "--namespace --files",
-    load_database: "--url --trips --zones --service",
+    bulk_load: "--namespace --files --allow-empty --output",
+    load_database: "--url --trips --zones --service --output",
     build_warehouse: "--namespace --files --year",
     compare_scans: "--namespace --year --start --end",
     build_star: "--namespace --raw --files --target --full-refresh",
-    run_window: "--namespace --files --start --end --services --full-refresh",
+    run_window: "--namespace --files --start --end --services --full-refresh --from-stage",
     run_months: "--namespace --files --month --through --services",
     check: "suite --namespace",
     freshness: "--namespace --now",
-    watch_files: "--namespace --files --service --every",
-    maintain: "table --namespace --data --service --since --every",
+    watch_files: "--namespace --files --service --crlf --every",
+    maintain: "table --namespace --data --service --since --every --files-per-batch --state-partitions",
 }
 
 
@@ -208,8 +221,9 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> Options:
         if command is query:
             subcommand.formatter_class = argparse.RawDescriptionHelpFormatter
             subcommand.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in QUERIES.items())
-        for name in names.split():
-            subcommand.add_argument(name, **ARGUMENTS[name])
+        for listed in names.split():
+            name = listed.strip("[]")
+            subcommand.add_argument(name, **ARGUMENTS[name] | ({} if name == listed else {"required": False}))
     return parser.parse_args(arguments)
 
 
@@ -219,7 +233,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("flagfall").setLevel(logging.INFO)
     # Tables have to outlive the process, so commands with a namespace use a metastore.
-    settings = {"spark.sql.catalogImplementation": "hive"} if "namespace" in options else {}
+    uses_catalog = "namespace" in options or getattr(options, "stored", None)
+    settings = {"spark.sql.catalogImplementation": "hive"} if uses_catalog else {}
     spark = SparkSession.getActiveSession() or start_session(settings)
     try:
         return 1 if options.command(spark, options) else 0
@@ -232,8 +247,12 @@ def _window(options: Options) -> Interval:
     return Interval(options.start, options.end)
 
 
-def _show(result: DataFrame) -> None:
-    result.show(SHOWN_ROWS, truncate=60)
+def _show(result: DataFrame, output: str | None = None) -> None:
+    """Print the first rows, or save all of them."""
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(SHOWN_ROWS, truncate=60)
 
 
 def _print_failures(results: list[Row]) -> bool:

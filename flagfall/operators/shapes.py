@@ -15,15 +15,18 @@ def conform(rows: DataFrame, columns: Columns) -> DataFrame:
 
     Names match whatever their case. Missing columns are null, and undeclared ones are dropped.
     """
-    if rows.dtypes == list(columns.items()):
-        return rows
-    present = {name.lower(): (f"`{name}`", data_type) for name, data_type in rows.dtypes}
+    return rows if rows.dtypes == list(columns.items()) else rows.selectExpr(*conforming(dict(rows.dtypes), columns))
+
+
+def conforming(found: Columns, columns: Columns) -> list[Sql]:
+    """The select list with which ``conform`` turns the found columns into the declared ones."""
+    present = {name.lower(): (f"`{name}`", data_type) for name, data_type in found.items()}
 
     def value(name: str, data_type: str) -> Sql:
         column, found_type = present.get(name.lower(), (f"CAST(NULL AS {data_type})", data_type))
         return column if found_type == data_type else strict_cast(column, data_type)
 
-    return rows.selectExpr(*(f"{value(name, data_type)} AS `{name}`" for name, data_type in columns.items()))
+    return [f"{value(name, data_type)} AS `{name}`" for name, data_type in columns.items()]
 
 
 def spare_name(rows: DataFrame, label: str) -> str:

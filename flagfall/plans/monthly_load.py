@@ -19,7 +19,7 @@ from flagfall.runtime.scratch import temporary_snapshot
 from flagfall.schemas import Columns
 from flagfall.services import Service, taxi_service
 from flagfall.sources.csv_files import file_columns, parse_lines, read_lines
-from flagfall.sources.deliveries import csv_name, delivery_entry, delivery_month, delivery_name, list_deliveries
+from flagfall.sources.deliveries import csv_name, delivery_entry, delivery_name, list_deliveries, name_of
 from flagfall.tables.layout import Layout
 from flagfall.tables.merges import insert_missing
 from flagfall.tables.namespace import Namespace
@@ -27,6 +27,8 @@ from flagfall.tables.table import Table
 
 log = logging.getLogger(__name__)
 
+_REFUSED = "refused_files"
+
 
 @dataclass(frozen=True)
 class FileReport:
@@ -76,43 +78,57 @@ class MonthlyLoad:
         """Load several files in one job, with the result of loading them one by one in name order."""
         if not paths:
             return []
+        reports = self.load_lines(read_lines(self.spark, paths, self.line_end))
+        without_lines = set(map(name_of, paths)) - {report.filename for report in reports}
+        empty = [FileReport(name, data_lines=0, malformed_lines=0) for name in without_lines]
+        self._record(empty)
+        return sorted(reports + empty, key=lambda report: report.filename)
+
+    def load_lines(self, lines: DataFrame) -> list[FileReport]:
+        """Load the numbered lines of whole files. A file with a malformed line is refused; the others still load."""
         # One task unpacks each gzip file. Parsing costs far more, so the lines are spread out first.
-        lines = read_lines(self.spark, paths, self.line_end).hint("rebalance", "position")
-        return self.load_records(parse_lines(lines, self.columns), with_headers=True)
-
-    def load_records(self, records: DataFrame, with_headers: bool = False) -> list[FileReport]:
-        """Load the parsed records of whole files. A file with a ``fault`` is refused; the others still load."""
+        records = parse_lines(lines.hint("rebalance", "position"), self.columns)
         with (
             temporary_snapshot(self._with_fingerprint(records), self.spark) as parsed,
-            temporary_snapshot(_inspect_parts(parsed, with_headers), self.spark) as parts,
+            temporary_snapshot(_inspect_parts(parsed), self.spark) as parts,
         ):
             files = sorted(parts.groupBy("entry", "filename").sum("data_lines", "malformed_lines").collect())
             if accepted := [literal(entry) for entry, *_, malformed_lines in files if not malformed_lines]:
                 numbered = parts.selectExpr("*", f"array_position(array({', '.join(accepted)}), entry) AS file_no")
                 rows = look_up(parsed, numbered.where("file_no > 0"), "path", "inner")
-                self._merge(rows.where("position != header") if with_headers else rows, len(accepted) > 1)
+                self._merge(rows.where("position != header"), len(accepted) > 1)
         reports = [FileReport(*file[1:]) for file in files]
+        self._record(reports)
+        return reports
+
+    def refused_files(self) -> list[str]:
+        """The names of the files that were refused when they were last tried."""
+        return self.table.recall(_REFUSED) or []
+
+    def retry_refused(self, folder: str) -> list[FileReport]:
+        """Try the refused files again, in case they were corrected. Those that were withdrawn are forgotten."""
+        if not (refused := self.refused_files()):
+            return []
+        waiting = [file for file in list_deliveries(self.spark, folder, self.service, "csv") if file.name in refused]
+        self.table.remember(_REFUSED, [file.name for file in waiting])
+        return self.load_files([file.path for file in waiting])
+
+    def backfill(self, history: DataFrame, first: date = date.min, last: date = date.max) -> None:
+        """Load a range of months from a raw table that keeps each row's ``file_month``. Ranges may overlap."""
+        months = f"file_month BETWEEN DATE '{first_of_month(first)}' AND DATE '{last}'"
+        file = (f"{csv_name(self.service, 'file_month')} AS filename", "unix_date(file_month) AS file_no")
+        self._merge(self._with_fingerprint(history.where(months).selectExpr("*", *file)), several_files=first != last)
+
+    def _record(self, reports: Sequence[FileReport]) -> None:
         for report in reports:
             if report.refused:
                 log.warning("refused %s: %d malformed lines", report.filename, report.malformed_lines)
             else:
                 log.info("merged %d rows of %s", report.data_lines, report.filename)
-        return reports
-
-    def backfill(
-        self, history: DataFrame, first: date = date.min, last: date = date.max, resume: bool = False
-    ) -> None:
-        """Load a range of months from a raw table that keeps each row's ``file_month``.
-
-        With ``resume``, files up to the newest one that has rows in the table are not read again.
-        """
-        months = f"file_month BETWEEN DATE '{first_of_month(first)}' AND DATE '{last}'"
-        with self.table.exclusive():
-            if resume and (newest := self._newest_stored_month()):
-                months += f" AND file_month > DATE '{newest}'"
-            file = (f"{csv_name(self.service, 'file_month')} AS filename", "unix_date(file_month) AS file_no")
-            rows = history.where(months).selectExpr("*", *file)
-            self._merge(self._with_fingerprint(rows), several_files=first != last)
+        before = set(self.refused_files())
+        untried = before - {report.filename for report in reports}
+        if (refused := untried | {report.filename for report in reports if report.refused}) != before:
+            self.table.remember(_REFUSED, sorted(refused))
 
     def _with_fingerprint(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", f"{row_fingerprint(self.service)} AS unique_row_id")
@@ -124,9 +140,6 @@ class MonthlyLoad:
         else:
             insert_missing(self.table, batch.drop("file_no"), ["unique_row_id"])
 
-    def _newest_stored_month(self) -> date | None:
-        return self.table.read().selectExpr(delivery_month("max(filename)")).first()[0]
-
 
 def account_for_rows(history: DataFrame, stored: DataFrame, service: Service) -> DataFrame:
     """Per file: the rows that it holds, how many were stored and skipped, and its different fingerprints."""
@@ -141,12 +154,9 @@ def account_for_rows(history: DataFrame, stored: DataFrame, service: Service) ->
     )
 
 
-def _inspect_parts(parsed: DataFrame, with_headers: bool) -> DataFrame:
+def _inspect_parts(parsed: DataFrame) -> DataFrame:
     """Per physical file: its delivery, its numbers of data and malformed lines, and where its header is."""
-    counts = {"data_lines": "count(*)", "malformed_lines": "count(fault)"}
-    if with_headers:
-        header = "min(position) FILTER (WHERE block = 0)"
-        header_has_fault = f"int({header} <=> min(position) FILTER (WHERE block = 0 AND fault IS NOT NULL))"
-        counts = {"data_lines": "count(*) - 1", "malformed_lines": f"count(fault) - {header_has_fault}"}
-        counts["header"] = header
+    header = "min(position) FILTER (WHERE block = 0)"
+    header_has_fault = f"int({header} <=> min(position) FILTER (WHERE block = 0 AND fault IS NOT NULL))"
+    counts = {"data_lines": "count(*) - 1", "malformed_lines": f"count(fault) - {header_has_fault}", "header": header}
     return parsed.groupBy("path").agg(*named(entry=delivery_entry("path"), filename=delivery_name("path"), **counts))

@@ -11,20 +11,33 @@ from flagfall.functions.times import month_of
 from flagfall.operators.shapes import union_all
 from flagfall.runtime.threads import side_by_side
 from flagfall.services import ALL_SERVICES, Service
-from flagfall.sources.csv_files import read_csv
+from flagfall.sources.csv_files import read_deliveries
 from flagfall.sources.deliveries import list_deliveries
+from flagfall.tables.layout import Layout
 from flagfall.tables.namespace import Namespace, Tables
 from flagfall.tables.table import Table
 
 
-def bulk_load(raw: Namespace, folder: str, services: Iterable[Service] = ALL_SERVICES) -> None:
-    """Refill each service's raw table from all its files. A malformed file leaves that table as it was."""
+def raw_table(raw: Namespace, service: Service) -> Table:
+    return Table(raw, service.raw_table, Layout(service.pickup))
 
-    def load(service: Service) -> None:
-        paths = [delivery.path for delivery in list_deliveries(raw.spark, folder, service, "csv")]
-        Table(raw, service.raw_table).reload(read_csv(raw.spark, paths, service.columns))
 
-    side_by_side(raw.spark, [partial(load, service) for service in services])
+def bulk_load(
+    raw: Namespace, folder: str, services: Iterable[Service] = ALL_SERVICES, allow_empty: bool = False
+) -> None:
+    """Refill each service's raw table, partitioned by pickup, from all its files.
+
+    A malformed file leaves its table as it was. If a table with rows has no files at all, nothing is loaded, unless
+    ``allow_empty`` says that this is meant.
+    """
+    loads = []
+    for service in services:
+        table = raw_table(raw, service)
+        paths = [delivery.path for delivery in list_deliveries(raw.spark, folder, service, "csv")]
+        if not (paths or allow_empty) and table.exists() and table.partitions():
+            raise FileNotFoundError(f"{folder} has no {service.name} files, so {table.name} would be emptied")
+        loads.append(partial(table.reload, read_deliveries(raw.spark, paths, service.columns)))
+    side_by_side(raw.spark, loads)
 
 
 def summarize_raw_tables(raw: Tables) -> DataFrame:

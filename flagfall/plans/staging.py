@@ -14,7 +14,9 @@ from flagfall.functions import Sql
 from flagfall.functions.amounts import money
 from flagfall.functions.casts import lenient_int, strict_cast
 from flagfall.functions.times import Interval
+from flagfall.plans.raw_load import raw_table
 from flagfall.services import FHV, GREEN, YELLOW, Service
+from flagfall.tables.layout import PARTITION_COLUMN
 from flagfall.tables.namespace import Namespace, Tables
 
 AMOUNTS = (
@@ -51,8 +53,11 @@ class StagingModel:
         return raw_rows.where(self._condition()).selectExpr(*self._select_list())
 
     def publish(self, namespace: Namespace, raw: Namespace) -> None:
+        """A restricted view of a bulk-loaded table opens only the partitions of its pickups."""
         source = raw.qualify(self.service.raw_table)
         query = f"SELECT {', '.join(self._select_list())} FROM {source} WHERE {self._condition()}"
+        if self.pickups and PARTITION_COLUMN in raw.spark.table(source).columns:
+            query += f" AND {raw_table(raw, self.service).layout.overlapping(self.pickups)}"
         namespace.publish_view(self.name, query)
 
     def _select_list(self) -> list[Sql]:
@@ -63,7 +68,7 @@ class StagingModel:
         return f"{identified} AND {self.pickups.holds(self.service.pickup)}" if self.pickups else identified
 
 
-def _taxi_model(service: Service, rate_code: Sql) -> StagingModel:
+def _taxi_model(service: Service, rate_code: Sql, payment_type: Sql) -> StagingModel:
     columns = {
         "vendor_id": "bigint(vendorid)",
         "rate_code_id": rate_code,
@@ -76,14 +81,14 @@ def _taxi_model(service: Service, rate_code: Sql) -> StagingModel:
         "trip_distance": money("trip_distance"),
         **({"trip_type": "try_cast(trip_type AS int)"} if "trip_type" in service.columns else {}),
         **{amount: money(amount) for amount in AMOUNTS if amount in service.columns},
-        "payment_type": "bigint(payment_type)",
+        "payment_type": payment_type,
     }
     return StagingModel(service, columns)
 
 
-# Green files are known to carry junk in the rate code; in a yellow file it is an error.
-STG_GREEN = _taxi_model(GREEN, rate_code=lenient_int("ratecodeid"))
-STG_YELLOW = _taxi_model(YELLOW, rate_code=strict_cast("ratecodeid", "int"))
+# Green files are known to carry junk in their codes; in a yellow file it is an error.
+STG_GREEN = _taxi_model(GREEN, rate_code=lenient_int("ratecodeid"), payment_type="try_cast(payment_type AS bigint)")
+STG_YELLOW = _taxi_model(YELLOW, rate_code=strict_cast("ratecodeid", "int"), payment_type="bigint(payment_type)")
 STG_FHV = StagingModel(
     FHV,
     {

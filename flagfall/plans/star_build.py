@@ -1,13 +1,13 @@
 """Building the stored star schema."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
 
 from flagfall.functions.amounts import MONEY_SUM, sum_money
-from flagfall.functions.times import Interval
+from flagfall.functions.times import Interval, first_of_month
 from flagfall.operators.shapes import union_all
 from flagfall.plans import star_models as models
 from flagfall.plans.fact_updates import fact_table, update_fact
@@ -16,11 +16,14 @@ from flagfall.quality.checks import report_checks
 from flagfall.quality.suites import STAR_SCHEMA_CHECKS
 from flagfall.runtime.threads import side_by_side
 from flagfall.sources.csv_files import read_lookup
+from flagfall.tables.layout import Layout
 from flagfall.tables.namespace import Namespace
 from flagfall.tables.table import Table
 
 LOOKUP_TABLES = ("taxi_zone_lookup", "payment_type_lookup")
 
+_SUMMARISED = "summarised"
+
 
 @dataclass(frozen=True)
 class Target:
@@ -69,20 +72,38 @@ def publish_models(
     for model in (STG_GREEN.restricted_to(pickups), STG_YELLOW.restricted_to(pickups), STG_FHV):
         model.publish(star, raw)
 
+    enriched = Table(star, "trips_enriched", Layout("pickup_datetime"))
+
     def store_trips() -> None:
         Table(star, "trips_unioned").replace(models.trips_unioned(star.read("stg_green"), star.read("stg_yellow")))
-        enriched = models.trips_enriched(star.read("trips_unioned"), star.read("payment_type_lookup"))
-        Table(star, "trips_enriched").replace(enriched)
+        enriched.replace(models.trips_enriched(star.read("trips_unioned"), star.read("payment_type_lookup")))
 
     store_zones = partial(Table(star, "dim_zones").replace, models.dim_zones(star.read("taxi_zone_lookup")))
     side_by_side(star.spark, [store_trips, store_zones])
+    _update_marts(star, enriched, full_refresh)
 
-    update_fact(fact_table(star), models.fct_trips(star.read("trips_enriched"), star.read("dim_zones")), full_refresh)
-    fact = star.read("fct_trips")
 
-    store_vendors = partial(Table(star, "dim_vendors").replace, models.dim_vendors(fact))
-    store_revenue = partial(Table(star, "monthly_zone_revenue").replace, models.monthly_zone_revenue(fact))
-    side_by_side(star.spark, [store_vendors, store_revenue])
+def _update_marts(star: Namespace, enriched: Table, full_refresh: bool) -> None:
+    """Bring the fact and its two summaries up to date, reading only the months from the fact's mark on.
+
+    The fact remembers whether its summaries were completed. After a stop they are therefore made anew.
+    """
+    fact, vendors, revenue = fact_table(star), Table(star, "dim_vendors"), Table(star, "monthly_zone_revenue")
+    with fact.exclusive():
+        mark = None if full_refresh else fact.latest_time()
+        recent = Interval(first_of_month(mark), datetime.max) if mark else None
+        can_extend = recent and fact.recall(_SUMMARISED) and vendors.exists() and revenue.exists()
+        fact.remember(_SUMMARISED, False)
+        trips = enriched.read_interval(recent) if recent else enriched.read()
+        update_fact(fact, models.fct_trips(trips, star.read("dim_zones")), full_refresh)
+
+        touched = fact.read_interval(recent) if can_extend else fact.read()
+        vendor_rows, revenue_rows = models.dim_vendors(touched), models.monthly_zone_revenue(touched)
+        if can_extend:
+            untouched = revenue.read().where(f"(revenue_month >= DATE '{recent.start}') IS NOT TRUE")
+            vendor_rows, revenue_rows = vendors.read().union(vendor_rows).distinct(), untouched.union(revenue_rows)
+        side_by_side(star.spark, [partial(vendors.replace, vendor_rows), partial(revenue.replace, revenue_rows)])
+        fact.remember(_SUMMARISED, True)
 
 
 def describe_models(star: Namespace) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from flagfall.functions import named
 from flagfall.functions.amounts import sum_raw
 from flagfall.functions.times import Interval, day_of
-from flagfall.operators.shapes import union_labelled
+from flagfall.operators.shapes import conforming, union_labelled
 from flagfall.runtime.threads import side_by_side
 from flagfall.schemas import YELLOW_FEED
 from flagfall.services import YELLOW
 from flagfall.sources.deliveries import list_deliveries
+from flagfall.sources.parquet_files import group_by_schema
 from flagfall.tables.layout import Layout
 from flagfall.tables.namespace import Namespace
 from flagfall.tables.table import Table
@@ -41,14 +42,9 @@ class YearTables:
 
     def build(self, folder: str, copies: Iterable[str] = ("native", "partitioned")) -> None:
         """Create or replace the external table over the year's files, and then the chosen copies."""
-        spark, pattern = self.namespace.spark, f"{YELLOW.raw_table}_{self.year}-*.parquet"
-        if any(file.month.year == self.year for file in list_deliveries(spark, folder, YELLOW, "parquet")):
-            self.namespace.publish_external(self.name("external"), YELLOW_FEED, f"{folder}/{pattern}")
-        else:
-            # A path pattern must match something, while a filter on file names may leave the table empty.
-            self.namespace.publish_external(self.name("external"), YELLOW_FEED, folder, pathGlobFilter=pattern)
+        self._publish_files(folder)
         rows = self.read("external")
-        side_by_side(spark, [partial(self._copies[kind].replace, rows) for kind in copies])
+        side_by_side(self.namespace.spark, [partial(self._copies[kind].replace, rows) for kind in copies])
 
     def read(self, kind: str, dropoffs: Interval | None = None) -> DataFrame:
         """A table's rows, or those with a dropoff in the interval; ``partitioned`` then opens only its days."""
@@ -63,6 +59,17 @@ class YearTables:
         """The answers of several tables to one question, told apart by a leading ``table_kind``."""
         return union_labelled("table_kind", {kind: question(self.read(kind, dropoffs)) for kind in kinds})
 
+    def _publish_files(self, folder: str) -> None:
+        """One external table for each schema that the files have, under a view that casts them to the feed's types."""
+        spark, name = self.namespace.spark, self.name("external")
+        files = [file for file in list_deliveries(spark, folder, YELLOW, "parquet") if file.month.year == self.year]
+        selects = [f"SELECT {', '.join(conforming({}, YELLOW_FEED))} WHERE false"]
+        for number, (schema, group) in enumerate(group_by_schema(spark, files), 1):
+            part, pattern = f"{name}_{number}", ",".join(file.name for file in group)
+            self.namespace.publish_external(part, schema, f"{folder}/{{{pattern}}}")
+            selects.append(f"SELECT {', '.join(conforming(schema, YELLOW_FEED))} FROM {self.namespace.qualify(part)}")
+        self.namespace.publish_view(name, " UNION ALL ".join(selects))
+
 
 def trips_by_day_and_vendor(trips: DataFrame) -> DataFrame:
     groups = trips.groupBy(*named(dropoff_date=day_of(YELLOW.dropoff)), "vendorid")

@@ -16,9 +16,9 @@ from flagfall.quality.checks import report_checks
 from flagfall.quality.suites import WINDOW_CHECKS
 from flagfall.runtime.threads import side_by_side
 from flagfall.schemas import GREEN_FEED, YELLOW_FEED
-from flagfall.services import GREEN, YELLOW, taxi_service
+from flagfall.services import GREEN, YELLOW, Service, taxi_service
 from flagfall.sources.csv_files import read_lookup
-from flagfall.sources.deliveries import list_deliveries
+from flagfall.sources.deliveries import Delivery, list_deliveries
 from flagfall.sources.parquet_files import count_rows, read_conformed
 from flagfall.tables.layout import Layout
 from flagfall.tables.merges import replace_interval
@@ -35,6 +35,10 @@ DEFAULT_SERVICES = ("yellow",)
 # The span of a complete backfill.
 FULL_HISTORY = Interval(date(2019, 1, 1), date(2025, 11, 30))
 
+STAGES = ("ingest", "clean", "report")
+
+_OPEN_CALL = "open_call"
+
 
 def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
@@ -68,32 +72,44 @@ class WindowJob:
         window: Interval = DEFAULT_WINDOW,
         services: Sequence[str] = DEFAULT_SERVICES,
         full_refresh: bool = False,
+        first_stage: str = STAGES[0],
     ) -> list[Row]:
-        """Run every stage and return the check results; failing checks do not stop the run.
+        """Run the stages from ``first_stage`` on and return the check results; failing checks do not stop the run.
 
-        A full refresh replaces all three tables, so that they hold this window's work alone.
+        A full refresh replaces the tables of these stages, so that they hold this window's work alone.
         """
-        side_by_side(self.spark, [lambda: self.ingest(window, services, full_refresh), self.load_payments])
-        self.clean_window(window, full_refresh)
+        if first_stage not in STAGES:
+            raise ValueError(f"unknown stage {first_stage!r}: choose {', '.join(STAGES)}")
+        stages = STAGES[STAGES.index(first_stage) :]
+        if full_refresh:
+            self.report.remember(_OPEN_CALL, None)
+        if "ingest" in stages:
+            side_by_side(self.spark, [lambda: self.ingest(window, services, full_refresh), self.load_payments])
+        if "clean" in stages:
+            self.clean_window(window, full_refresh)
         self.report_window(window, full_refresh)
         return self.check()
 
     def run_months(self, first: date, last: date, services: Sequence[str] = DEFAULT_SERVICES) -> list[Row]:
-        """Run one window per month, oldest first, then check. Months that are finished are skipped.
+        """Run one window per month, oldest first, then check.
 
-        A month counts as finished once its report is stored, so after a stop between stages the same call
-        repeats the open month and goes on with the rest.
+        After a stop, the same call skips the months whose report it had stored, unless one of their files has
+        arrived since. A call that ran to its end, or was followed by a full refresh, skips nothing the next time.
         """
-        progress = self.namespace.folder.subfolder(f"_finished_months/{'-'.join(sorted(set(services)))}")
-        finished = set(progress.names())
+        call = f"{first:%Y-%m} to {last:%Y-%m} for {', '.join(sorted(set(services)))}"
+        finished = (self.report.recall(_OPEN_CALL) or {}).get(call, {})
+        delivered = [self._deliveries(taxi_service(name)) for name in set(services)]
         self.load_payments()
         for month in months_through(first, last):
-            if f"{month:%Y-%m}" not in finished:
-                window = Interval.of_month(month)
+            window = Interval.of_month(month)
+            file_count = sum(day in files for files in delivered for day in (window.start, window.end))
+            if finished.get(f"{month:%Y-%m}") != file_count:
                 self.ingest(window, services)
                 self.clean_window(window)
                 self.report_window(window)
-                progress.touch(f"{month:%Y-%m}")
+                finished[f"{month:%Y-%m}"] = file_count
+                self.report.remember(_OPEN_CALL, {call: finished})
+        self.report.remember(_OPEN_CALL, None)
         return self.check()
 
     def load_payments(self) -> None:
@@ -115,12 +131,14 @@ class WindowJob:
         months, extracted_at = months_through(window.start, window.end), self.clock()
         frames, files, missing = [], [], []
         for service in chosen:
-            delivered = {file.month: file for file in list_deliveries(self.spark, self.folder, service, "parquet")}
+            delivered = self._deliveries(service)
             found = [delivered[month] for month in months if month in delivered]
             missing += [f"{service.raw_table}_{month:%Y-%m}.parquet" for month in months if month not in delivered]
             files += found
             feed = read_conformed(self.spark, found, FEED_COLUMNS[service])
             frames.append(models.landing_rows(feed, service, extracted_at))
+        if full_refresh and not files and self.landing.exists() and self.landing.partitions():
+            raise FileNotFoundError(f"{self.folder} has no file for the window, so {self.landing.name} would be emptied")
         land = self.landing.replace if full_refresh else self.landing.append
         _, counts = side_by_side(self.spark, [lambda: land(union_all(frames)), lambda: count_rows(self.spark, files)])
         for name, rows in counts.items():
@@ -139,6 +157,9 @@ class WindowJob:
     def check(self) -> list[Row]:
         return report_checks(self.namespace, WINDOW_CHECKS)
 
+    def _deliveries(self, service: Service) -> dict[date, Delivery]:
+        return {file.month: file for file in list_deliveries(self.spark, self.folder, service, "parquet")}
+
 
 def store_window(table: Table, rows: DataFrame, window: Interval, full_refresh: bool = False) -> None:
     if full_refresh:

@@ -1,9 +1,10 @@
-"""Reports that run on a folder of source tables. Their periods and places are arguments with defaults.
+"""Reports by name. Their periods and places are arguments with defaults.
 
-Reports on the star schema derive just the fact columns that they need from the raw tables. Where the star
-schema is stored, pass its tables to the functions in ``revenue`` and ``routes`` instead.
+Their ``source`` is a folder of source tables, or the tables that the jobs have stored. Reports on the star schema
+read it where it is stored, and else derive just the fact columns that they need from the raw tables.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,148 +15,162 @@ from flagfall.plans.star_models import REVENUE_KEY_COLUMNS, fact_from, monthly_z
 from flagfall.reports import demand, estimates, revenue, routes, trips
 from flagfall.services import ALL_SERVICES, GREEN, TAXI_SERVICES
 from flagfall.sources.dataset import Dataset, raw_trips
+from flagfall.tables.namespace import SearchPath
 
+Source = str | SearchPath
 
-def short_trip_count(spark: SparkSession, data_dir: str, month: date = date(2025, 11, 1)) -> DataFrame:
+
+def short_trip_count(spark: SparkSession, source: Source, month: date = date(2025, 11, 1)) -> DataFrame:
     """The number of green trips of at most one mile in a month."""
-    return trips.short_trip_count(Dataset(spark, data_dir).read("green_feed"), GREEN, Interval.of_month(month))
+    return trips.short_trip_count(_open(spark, source).read("green_feed"), GREEN, Interval.of_month(month))
 
 
-def distance_bands(spark: SparkSession, data_dir: str, month: date = date(2019, 10, 1)) -> DataFrame:
+def distance_bands(spark: SparkSession, source: Source, month: date = date(2019, 10, 1)) -> DataFrame:
     """A month's green trips in five bands of distance."""
-    return trips.distance_bands(Dataset(spark, data_dir).read("green_tripdata"), GREEN, Interval.of_month(month))
+    return trips.distance_bands(_open(spark, source).read("green_tripdata"), GREEN, Interval.of_month(month))
 
 
-def longest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def longest_trips(spark: SparkSession, source: Source) -> DataFrame:
     """The three longest green trips under 100 miles."""
-    return trips.longest_trips(Dataset(spark, data_dir).read("green_feed"), GREEN)
+    return trips.longest_trips(_open(spark, source).read("green_feed"), GREEN)
 
 
-def longest_trip_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def longest_trip_per_day(spark: SparkSession, source: Source) -> DataFrame:
     """Each day's longest green trip under 100 miles."""
-    return trips.longest_trip_per_day(Dataset(spark, data_dir).read("green_feed"), GREEN)
+    return trips.longest_trip_per_day(_open(spark, source).read("green_feed"), GREEN)
 
 
-def top_pickup_zone(spark: SparkSession, data_dir: str, day: date = date(2025, 11, 18)) -> DataFrame:
+def top_pickup_zone(spark: SparkSession, source: Source, day: date = date(2025, 11, 18)) -> DataFrame:
     """The pickup zone with the most green revenue on a day."""
-    data = Dataset(spark, data_dir)
+    data = _open(spark, source)
     green, zones = data.read("green_feed"), data.read("taxi_zone_lookup")
     return trips.top_pickup_zones(green, zones, GREEN, day, places=1).drop("zone_rank")
 
 
 def zones_over_revenue(
-    spark: SparkSession, data_dir: str, day: date = date(2019, 11, 18), over: float = 13_000
+    spark: SparkSession, source: Source, day: date = date(2019, 11, 18), over: float = 13_000
 ) -> DataFrame:
     """The three biggest green pickup zones among those whose revenue on a day is over a floor."""
-    data = Dataset(spark, data_dir)
+    data = _open(spark, source)
     green, zones = data.read("green_tripdata"), data.read("taxi_zone_lookup")
     return trips.top_pickup_zones(green, zones, GREEN, day, places=3, over=over)
 
 
 def largest_tip_zone(
-    spark: SparkSession, data_dir: str, pickup_zone: str = "East Harlem North", month: int = 11
+    spark: SparkSession, source: Source, pickup_zone: str = "East Harlem North", month: int = 11
 ) -> DataFrame:
     """The dropoff zone of the best-tipped green trip from one zone, in a month of any year."""
-    data = Dataset(spark, data_dir)
+    data = _open(spark, source)
     green, zones = data.read("green_feed"), data.read("taxi_zone_lookup")
     return trips.largest_tip_zone(green, zones, GREEN, pickup_zone, month)
 
 
-def zero_fare_count(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+def zero_fare_count(spark: SparkSession, source: Source, year: int = 2024) -> DataFrame:
     """The number of trips with a fare of zero in a year's yellow files."""
     files = f"file_month BETWEEN DATE '{year}-01-01' AND DATE '{year}-12-31'"
-    return trips.zero_fare_count(Dataset(spark, data_dir).read("yellow_feed").where(files))
+    return trips.zero_fare_count(_open(spark, source).read("yellow_feed").where(files))
 
 
-def fhv_trip_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def fhv_trip_count(spark: SparkSession, source: Source) -> DataFrame:
     """The number of staged for-hire trips."""
-    return trips.trip_count(STG_FHV.rows(Dataset(spark, data_dir)))
+    return trips.trip_count(STG_FHV.rows(_open(spark, source)))
 
 
-def best_revenue_zone(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
+def best_revenue_zone(spark: SparkSession, source: Source, year: int = 2020) -> DataFrame:
     """The pickup zone with the most green revenue in a year."""
     pickups = Interval(date(year, 1, 1), date(year + 1, 1, 1))
-    return revenue.best_revenue_zone(_monthly_totals(spark, data_dir, pickups), GREEN, year)
+    return revenue.best_revenue_zone(_monthly_totals(spark, source, pickups), GREEN, year)
 
 
-def monthly_trip_total(spark: SparkSession, data_dir: str, month: date = date(2019, 10, 1)) -> DataFrame:
+def monthly_trip_total(spark: SparkSession, source: Source, month: date = date(2019, 10, 1)) -> DataFrame:
     """The number of green trips in a month, after deduplication."""
-    return revenue.monthly_trip_total(_monthly_totals(spark, data_dir, Interval.of_month(month)), GREEN, month)
+    return revenue.monthly_trip_total(_monthly_totals(spark, source, Interval.of_month(month)), GREEN, month)
 
 
-def top_zones_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_zones_per_month(spark: SparkSession, source: Source) -> DataFrame:
     """The three best-earning pickup zones of every service and month."""
-    return revenue.top_zones_per_month(_monthly_totals(spark, data_dir))
+    return revenue.top_zones_per_month(_monthly_totals(spark, source))
 
 
-def revenue_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_year_over_year(spark: SparkSession, source: Source) -> DataFrame:
     """Each zone's monthly revenue and trips beside those of a year earlier."""
-    return revenue.year_over_year(_monthly_totals(spark, data_dir))
+    return revenue.year_over_year(_monthly_totals(spark, source))
 
 
-def borough_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def borough_flows(spark: SparkSession, source: Source) -> DataFrame:
     """Trips, revenue and mean duration between each pair of boroughs, by service."""
     columns = ("service_type", "pickup_borough", "dropoff_borough", "total_amount", "trip_duration_minutes")
-    return revenue.borough_flows(fact_from(Dataset(spark, data_dir), columns))
+    return revenue.borough_flows(_fact(_open(spark, source), columns))
 
 
-def payment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_mix_by_month(spark: SparkSession, source: Source) -> DataFrame:
     """Each payment method's share of trips, revenue and tip rate, by service and month."""
     amounts = ("fare_amount", "tip_amount", "total_amount")
     columns = ("service_type", "pickup_datetime", "payment_type_description", *amounts)
-    return revenue.payment_mix_by_month(fact_from(Dataset(spark, data_dir), columns))
+    return revenue.payment_mix_by_month(_fact(_open(spark, source), columns))
 
 
-def service_share_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+def service_share_by_zone(spark: SparkSession, source: Source) -> DataFrame:
     """Yellow, green and for-hire pickups in each zone and month."""
-    data = Dataset(spark, data_dir)
+    data = _open(spark, source)
     pickups = raw_trips(data, ALL_SERVICES, "taxi_type", "pulocationid", "pickup_datetime", "identified")
     return demand.service_share_by_zone(pickups.where("identified"), data.read("taxi_zone_lookup"))
 
 
-def fhv_base_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def fhv_base_activity(spark: SparkSession, source: Source) -> DataFrame:
     """Each for-hire base's monthly trips, shared rides, active days and pickup zones."""
-    return demand.base_activity(Dataset(spark, data_dir).read("fhv_tripdata"))
+    return demand.base_activity(_open(spark, source).read("fhv_tripdata"))
 
 
-def route_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_duration_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """The median and 90th-percentile duration of every route, by service."""
     columns = ("service_type", "pickup_location_id", "dropoff_location_id", "trip_duration_minutes")
-    return routes.duration_percentiles(fact_from(Dataset(spark, data_dir), columns))
+    return routes.duration_percentiles(_fact(_open(spark, source), columns))
 
 
-def approx_busy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_busy_routes(spark: SparkSession, source: Source) -> DataFrame:
     """The routes that carry a large share of all taxi and for-hire trips."""
-    return routes.busy_routes(raw_trips(Dataset(spark, data_dir), ALL_SERVICES, "pulocationid", "dolocationid"))
+    return routes.busy_routes(raw_trips(_open(spark, source), ALL_SERVICES, "pulocationid", "dolocationid"))
 
 
-def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_flow_rank(spark: SparkSession, source: Source) -> DataFrame:
     """Zones ranked by where cars end up in the long run when they follow the observed trips."""
-    data = Dataset(spark, data_dir)
+    data = _open(spark, source)
     moves = raw_trips(data, ALL_SERVICES, "pulocationid", "dolocationid")
     return routes.zone_flow_rank(moves, data.read("taxi_zone_lookup"))
 
 
-def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_travel_times(spark: SparkSession, source: Source) -> DataFrame:
     """Zone-to-zone travel times, with unobserved pairs filled by the fastest chain of routes."""
-    data = Dataset(spark, data_dir)
+    data = _open(spark, source)
     rides = raw_trips(data, TAXI_SERVICES, "pulocationid", "dolocationid", "pickup_datetime", "dropoff_datetime")
     return routes.zone_travel_times(rides, data.read("taxi_zone_lookup"))
 
 
-def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_trips(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated different trips and routes per file and overall, to watch duplication cheaply."""
     columns = ("taxi_type", "file_month", "vendorid", "pickup_datetime", "pulocationid", "dolocationid")
-    return estimates.distinct_trips(raw_trips(Dataset(spark, data_dir), TAXI_SERVICES, *columns))
+    return estimates.distinct_trips(raw_trips(_open(spark, source), TAXI_SERVICES, *columns))
 
 
-def approx_fare_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_fare_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated median and high percentiles of the fare, per service and pickup zone."""
     columns = ("taxi_type", "pulocationid", "fare_amount")
-    return estimates.fare_percentiles(raw_trips(Dataset(spark, data_dir), TAXI_SERVICES, *columns))
+    return estimates.fare_percentiles(raw_trips(_open(spark, source), TAXI_SERVICES, *columns))
 
 
-def _monthly_totals(spark: SparkSession, data_dir: str, pickups: Interval | None = None) -> DataFrame:
-    """The monthly revenue table's trip counts and totals; ``pickups`` is pushed down to the raw scans."""
-    fact = fact_from(Dataset(spark, data_dir), (*REVENUE_KEY_COLUMNS, "total_amount"))
+def _monthly_totals(spark: SparkSession, source: Source, pickups: Interval | None = None) -> DataFrame:
+    """The monthly revenue table's trip counts and totals. If it is derived, ``pickups`` narrows the raw scans."""
+    tables = _open(spark, source)
+    if tables.has("monthly_zone_revenue"):
+        return tables.read("monthly_zone_revenue")
+    fact = _fact(tables, (*REVENUE_KEY_COLUMNS, "total_amount"))
     return monthly_zone_revenue(fact.where(pickups.holds("pickup_datetime")) if pickups else fact)
+
+
+def _fact(tables: Dataset | SearchPath, columns: Sequence[str]) -> DataFrame:
+    return tables.read("fct_trips").select(*columns) if tables.has("fct_trips") else fact_from(tables, columns)
+
+
+def _open(spark: SparkSession, source: Source) -> Dataset | SearchPath:
+    return source if isinstance(source, SearchPath) else Dataset(spark, source)

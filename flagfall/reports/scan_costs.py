@@ -12,16 +12,18 @@ from flagfall.functions.times import Interval
 from flagfall.operators.shapes import small_frame
 from flagfall.plans.warehouse import TABLE_KINDS, YearTables
 from flagfall.reports import trips
+from flagfall.runtime.jobs import tracked_jobs
 from flagfall.runtime.threads import side_by_side
 
 
 @dataclass(frozen=True)
 class ScanCost:
-    """``file_bytes`` is the size of the files left after partition pruning, and ``rows_scanned`` what they
-    yield after row groups are skipped. ``column_bytes`` is those rows times the width of the columns read:
-    the measure by which columnar warehouses bill.
+    """``bytes_read`` is what the tasks took from storage. ``file_bytes`` is the size of the files left after
+    partition pruning, and ``rows_scanned`` what they yield after row groups are skipped. ``column_bytes`` is those
+    rows times the width of the columns read: the measure by which columnar warehouses bill.
     """
 
+    bytes_read: int
     files_read: int
     file_bytes: int
     rows_scanned: int
@@ -31,11 +33,14 @@ class ScanCost:
 
 def measure(query: DataFrame) -> ScanCost:
     """Run a query over one table, whose answer must be small, and report what its scan read."""
-    query.collect()
-    scan = next(_file_scans(query._jdf.queryExecution().executedPlan()))
+    with tracked_jobs(query.sparkSession) as jobs:
+        query.collect()
+    scan = next(_file_scans(query._jdf.queryExecution().executedPlan()), None)
+    if scan is None:
+        return ScanCost(0, 0, 0, 0, 0, 0)
     files, size, rows = (scan.metrics().apply(name).value() for name in ("numFiles", "filesSize", "numOutputRows"))
     columns = scan.requiredSchema()
-    return ScanCost(files, size, rows, columns.size(), rows * columns.defaultSize())
+    return ScanCost(jobs.input_bytes(), files, size, rows, columns.size(), rows * columns.defaultSize())
 
 
 def compare_layouts(tables: YearTables, dropoffs: Interval) -> DataFrame:
@@ -44,7 +49,7 @@ def compare_layouts(tables: YearTables, dropoffs: Interval) -> DataFrame:
         "total_trip_count": (trips.trip_count, None),
         "distinct_pickup_locations": (trips.distinct_pickup_locations, None),
         "zero_fare_count": (trips.zero_fare_count, None),
-        "vendors_between": (lambda rows: rows.selectExpr("collect_set(vendorid)"), dropoffs),
+        "vendors_between": (trips.vendors, dropoffs),
     }
 
     def cost(name: str, kind: str) -> tuple:
@@ -63,6 +68,10 @@ def _file_scans(node: JavaObject) -> Iterator[JavaObject]:
         yield node
     elif kind == "AdaptiveSparkPlanExec":
         yield from _file_scans(node.executedPlan())
+        # A stage that turned out empty has run, but is no longer in the plan.
+        stages = node.context().stageCache().valuesIterator()
+        while stages.hasNext():
+            yield from _file_scans(stages.next())
     elif kind.endswith("QueryStageExec"):
         yield from _file_scans(node.plan())
     else:

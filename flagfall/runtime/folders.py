@@ -30,12 +30,15 @@ class Folder:
     def subfolder(self, name: str) -> "Folder":
         return Folder(self.spark, self / name)
 
+    def exists(self) -> bool:
+        return self._system.exists(self._root)
+
     def create(self) -> None:
         self._system.mkdirs(self._root)
 
     def names(self) -> list[str]:
         """Sorted names of the entries that Spark would read; none if the folder is absent."""
-        if not self._system.exists(self._root):
+        if not self.exists():
             return []
         listing = self._system.listStatus(self._root)
         names = (listing[index].getPath().getName() for index in range(len(listing)))
@@ -46,6 +49,18 @@ class Folder:
         listing = self._system.listStatus(self._root)
         return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in listing}
 
+    def first_bytes(self, name: str, count: int) -> bytes:
+        """The beginning of a file, unpacked if its name calls for that. A folder stands for its first file."""
+        if self._system.getFileStatus(path := self._new_path(self / name)).isDirectory():
+            parts = self.subfolder(name)
+            return next(filter(None, (parts.first_bytes(part, count) for part in parts.names())), b"")
+        codecs = getattr(self.spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec, stream = codecs(self._system.getConf()).getCodec(path), self._system.open(path)
+        try:
+            return bytes((codec.createInputStream(stream) if codec and stream.available() else stream).readNBytes(count))
+        finally:
+            stream.close()
+
     def touch(self, name: str) -> None:
         """Write an empty file."""
         self._system.create(self._new_path(self / name), True).close()

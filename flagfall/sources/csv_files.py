@@ -8,6 +8,7 @@ from flagfall.functions.csv_fields import line_fault, split_fields
 from flagfall.operators.shapes import empty_frame
 from flagfall.schemas import LOOKUPS, Columns, ddl
 from flagfall.services import Service
+from flagfall.sources.deliveries import delivery_name, name_of
 
 CSV_OPTIONS = {
     "header": True,
@@ -20,18 +21,20 @@ CSV_OPTIONS = {
 }
 
 
-def read_csv(spark: SparkSession, paths: Sequence[str], columns: Columns) -> DataFrame:
+def read_csv(spark: SparkSession, paths: Sequence[str], columns: Columns, multi_line: bool = True) -> DataFrame:
     """Headed, possibly gzipped files, mapped to the columns by position. A malformed record fails the job."""
     if not paths:
         return empty_frame(spark, columns)
-    return spark.read.options(**CSV_OPTIONS).schema(ddl(columns)).csv(list(paths))
+    return spark.read.options(**CSV_OPTIONS).schema(ddl(columns)).csv(list(paths), multiLine=multi_line)
 
 
-def watch_csv(spark: SparkSession, pattern: str, columns: Columns) -> DataFrame:
-    """The records of headed files as a stream, each with its file's ``path`` and, if malformed, a ``fault``."""
-    options = CSV_OPTIONS | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "fault"}
-    records = spark.readStream.options(**options).schema(ddl({**columns, "fault": "string"})).csv(pattern)
-    return records.selectExpr("*", "_metadata.file_path AS path")
+def read_deliveries(spark: SparkSession, paths: Sequence[str], columns: Columns) -> DataFrame:
+    """``read_csv`` for large deliveries. A plain one is split among tasks unless a quoted field spans lines."""
+    plain = [path for path in paths if not path.endswith(".gz")]
+    spanning = _with_open_quotes(spark, plain) if plain else set()
+    splittable = [path for path in plain if name_of(path) not in spanning]
+    whole = read_csv(spark, [path for path in paths if path not in splittable], columns)
+    return whole.union(read_csv(spark, splittable, columns, multi_line=False))
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -55,12 +58,16 @@ def read_lines(spark: SparkSession, paths: Sequence[str], line_end: str = "\n")
 
     A file's header is the line of least ``position`` in its ``block`` 0.
     """
-    return spark.read.text(list(paths), lineSep=line_end).selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS position",
-        "value AS line_text",
-    )
+    return number_lines(_locate_lines(spark.read.text(list(paths), lineSep=line_end)))
+
+
+def watch_lines(spark: SparkSession, pattern: str, line_end: str = "\n") -> DataFrame:
+    """The lines of the files that appear under a pattern, as a stream. Each batch still needs ``number_lines``."""
+    return _locate_lines(spark.readStream.text(pattern, lineSep=line_end))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr("*", "monotonically_increasing_id() AS position")
 
 
 def validate_lines(lines: DataFrame, columns: Columns) -> DataFrame:
@@ -77,3 +84,13 @@ def parse_lines(lines: DataFrame, columns: Columns) -> DataFrame:
         for position, (name, data_type) in enumerate(columns.items())
     )
     return validate_lines(lines, columns).selectExpr("*", *values).drop("line_text", "fields")
+
+
+def _locate_lines(text: DataFrame) -> DataFrame:
+    return text.selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS block", "value AS line_text")
+
+
+def _with_open_quotes(spark: SparkSession, paths: Sequence[str]) -> set[str]:
+    """The names of the deliveries in which some line ends inside quotes."""
+    unclosed = spark.read.text(list(paths)).where("""contains(value, '"') AND regexp_count(value, '"') % 2 = 1""")
+    return {name for (name,) in unclosed.selectExpr(delivery_name("_metadata.file_path")).distinct().collect()}

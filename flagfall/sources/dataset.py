@@ -22,6 +22,9 @@ class Dataset:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def has(self, name: str) -> bool:
+        return name in SOURCE_TABLES
+
     def read(self, name: str) -> DataFrame:
         """The table under its declared schema, which saves the job that would infer one."""
         return self.spark.read.schema(ddl(SOURCE_TABLES[name])).parquet(self.path(name))

@@ -29,8 +29,13 @@ class Delivery:
 def list_deliveries(
     spark: SparkSession, folder: str, service: Service, file_format: Literal["csv", "parquet"]
 ) -> list[Delivery]:
-    """A service's deliveries, oldest first. A month that is there both plain and gzipped counts once."""
+    """A service's deliveries, oldest first. A month that is there both plain and gzipped counts once.
+
+    An absent folder is an error, since a mistyped path must not pass for a month without deliveries.
+    """
     inbox = Folder(spark, folder)
+    if not inbox.exists():
+        raise FileNotFoundError(f"there is no folder {folder}")
     pattern = re.compile(rf"({service.raw_table}_(\d{{4}})-(0[1-9]|1[0-2])\.{file_format})(?:\.gz)?")
     found = {
         match[1]: Delivery(match[1], date(int(match[2]), int(match[3]), 1), inbox / match[0])
@@ -40,6 +45,11 @@ def list_deliveries(
     return list(found.values())
 
 
+def name_of(path: str) -> str:
+    """The ``name`` of the delivery at a path."""
+    return path.rstrip("/").rpartition("/")[2].removesuffix(".gz")
+
+
 def delivery_entry(path: Sql) -> Sql:
     """The name of the delivered file or folder, given the URI of a file that was read."""
     file = f"substring_index({path}, '/', -1)"

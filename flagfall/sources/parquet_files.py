@@ -13,28 +13,35 @@ from flagfall.schemas import Columns, ddl
 from flagfall.sources.deliveries import Delivery, delivery_entry, delivery_month
 
 
-def read_conformed(spark: SparkSession, deliveries: Sequence[Delivery], columns: Columns) -> DataFrame:
-    """All rows of the deliveries in the declared columns, however each file types, spells or orders its own.
+def group_by_schema(spark: SparkSession, deliveries: Sequence[Delivery]) -> list[tuple[Columns, list[Delivery]]]:
+    """Each schema in the files' footers, with its deliveries.
 
-    Spark cannot read a column as integers from one file and as doubles from the next, so deliveries are
-    grouped by the schema in their footers and each group is one scan. A declared ``file_month`` is taken
-    from the delivery's name.
+    Spark cannot read a column as integers from one file and as doubles from the next, so each group needs a scan.
     """
 
-    def schema_of(delivery: Delivery) -> str:
-        return ddl(dict(spark.read.parquet(delivery.path).dtypes))
+    def schema_of(delivery: Delivery) -> tuple:
+        return tuple(spark.read.parquet(delivery.path).dtypes)
 
     schemas = side_by_side(spark, [partial(schema_of, delivery) for delivery in deliveries])
-    paths_by_schema = defaultdict(list)
+    groups = defaultdict(list)
     for delivery, schema in zip(deliveries, schemas, strict=True):
-        paths_by_schema[schema].append(delivery.path)
-    if not paths_by_schema:
+        groups[schema].append(delivery)
+    return [(dict(schema), files) for schema, files in groups.items()]
+
+
+def read_conformed(spark: SparkSession, deliveries: Sequence[Delivery], columns: Columns) -> DataFrame:
+    """All rows of the deliveries in the declared columns, however each file types, spells or orders its own.
+
+    A declared ``file_month`` is taken from the delivery's name.
+    """
+    if not deliveries:
         return empty_frame(spark, columns)
     file_month = F.expr(delivery_month(delivery_entry("_metadata.file_path")))
-    return union_all(
-        conform(spark.read.schema(schema).parquet(*paths).withColumn("file_month", file_month), columns)
-        for schema, paths in paths_by_schema.items()
+    scans = (
+        spark.read.schema(ddl(schema)).parquet(*(file.path for file in files))
+        for schema, files in group_by_schema(spark, deliveries)
     )
+    return union_all(conform(scan.withColumn("file_month", file_month), columns) for scan in scans)
 
 
 def count_rows(spark: SparkSession, deliveries: Sequence[Delivery]) -> dict[str, int]:

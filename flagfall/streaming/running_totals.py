@@ -2,6 +2,9 @@
 
 Their state has one entry per hour and zone, or per file, so it grows with the calendar and not with the
 trips. Each batch emits the new totals of the groups that it touched, and these replace the stored rows.
+
+Every batch commits every state store, of which there is one per shuffle partition. On a large cluster, pass a small
+number of ``state_partitions``; a stream keeps the number with which it first started.
 """
 
 from collections.abc import Iterator, Sequence
@@ -20,24 +23,33 @@ from flagfall.tables.merges import delete_insert
 from flagfall.tables.namespace import Namespace
 from flagfall.tables.table import Table
 
-# Every batch commits every state store. A few million groups need few stores, however large the cluster.
-STATE_PARTITIONS = 16
-
 
 def maintain_hourly_demand(
-    namespace: Namespace, trips: DataFrame, zones: DataFrame, service: Service, every: str | None = None
+    namespace: Namespace,
+    trips: DataFrame,
+    zones: DataFrame,
+    service: Service,
+    every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep ``<service>_hourly_demand``: pickups and revenue per wall-clock hour and zone."""
     totals = hourly_zone_demand(trips, zones, service)
-    return _maintain(namespace, f"{service.name}_hourly_demand", totals, ["hour_start", "pulocationid"], every)
+    with _starting_with(namespace.spark, state_partitions):
+        return _maintain(namespace, f"{service.name}_hourly_demand", totals, ["hour_start", "pulocationid"], every)
 
 
 def maintain_file_checks(
-    namespace: Namespace, trips: DataFrame, zones: DataFrame, service: Service, every: str | None = None
+    namespace: Namespace,
+    trips: DataFrame,
+    zones: DataFrame,
+    service: Service,
+    every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep ``<service>_file_checks``: each monthly file's failure counts so far."""
     totals = failures_by_file(trips, zones, service)
-    return _maintain(namespace, f"{service.name}_file_checks", totals, ["file_month"], every)
+    with _starting_with(namespace.spark, state_partitions):
+        return _maintain(namespace, f"{service.name}_file_checks", totals, ["file_month"], every)
 
 
 def _maintain(
@@ -51,16 +63,15 @@ def _maintain(
         with temporary_snapshot(batch, namespace.spark) as changed:
             delete_insert(table, changed, key, nulls_match=True)
 
-    with _few_state_partitions(namespace.spark):
-        return start(totals, namespace, name, store, every)
+    return start(totals, namespace, name, store, every)
 
 
 @contextmanager
-def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
-    """A stream keeps one state store per shuffle partition of the session that starts it."""
+def _starting_with(spark: SparkSession, state_partitions: int | None) -> Iterator[None]:
+    """A stream copies the settings of the session that starts it."""
     setting = "spark.sql.shuffle.partitions"
     configured = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(configured), STATE_PARTITIONS))
+    spark.conf.set(setting, state_partitions or configured)
     try:
         yield
     finally:

@@ -18,7 +18,7 @@ from flagfall.plans.staging import STG_GREEN, STG_YELLOW
 from flagfall.plans.window_job import BY_PICKUP
 from flagfall.runtime.scratch import temporary_snapshot
 from flagfall.schemas import LANDING
-from flagfall.sources.csv_files import watch_csv
+from flagfall.sources.csv_files import number_lines, watch_lines
 from flagfall.streaming.runner import start
 from flagfall.tables.layout import Layout
 from flagfall.tables.merges import delete_insert, upsert_best
@@ -38,11 +38,18 @@ _SAME_STREAMED_TRIP = SurvivorRule(
 def load_monthly_files(load: MonthlyLoad, folder: str, every: str | None = None) -> StreamingQuery:
     """Run a monthly load on each CSV delivery that appears in a folder.
 
-    Files go through Spark's CSV reader with the load's declared schema. One that does not fit is refused and
-    logged, and does not hold up later ones. A delivery must appear at once, by being renamed into the folder.
+    A malformed file is refused as in any monthly load, and does not hold up later ones. It is tried again at each
+    start and with each batch, so it loads once it is corrected. A delivery must appear at once, by being renamed
+    into the folder.
     """
-    records = watch_csv(load.spark, f"{folder}/{load.service.raw_table}_????-??.{{csv,csv.gz}}", load.columns)
-    return start(records, load.namespace, f"{load.service.name}_trips", load.load_records, every)
+
+    def merge(batch: DataFrame) -> None:
+        load.retry_refused(folder)
+        load.load_lines(number_lines(batch))
+
+    load.retry_refused(folder)
+    lines = watch_lines(load.spark, f"{folder}/{load.service.raw_table}_????-??.{{csv,csv.gz}}", load.line_end)
+    return start(lines, load.namespace, f"{load.service.name}_trips", merge, every)
 
 
 def maintain_fact(

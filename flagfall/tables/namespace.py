@@ -3,6 +3,7 @@
 import atexit
 import json
 import re
+from collections.abc import Sequence
 from typing import NamedTuple, Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,6 +92,27 @@ class Namespace:
         self.spark.sql(f"CREATE TABLE {self.qualify(name)} {definition}", options)
 
 
+class SearchPath:
+    """Existing namespaces, in which a table is looked for in turn."""
+
+    def __init__(self, spark: SparkSession, names: Sequence[str]) -> None:
+        if unknown := [name for name in names if not spark.catalog.databaseExists(_identifier(name))]:
+            raise ValueError(f"there is no namespace {unknown[0]}")
+        self.spark = spark
+        self._namespaces = [Namespace(spark, name) for name in names]
+
+    def has(self, name: str) -> bool:
+        return self._holder_of(name) is not None
+
+    def read(self, name: str) -> DataFrame:
+        if (holder := self._holder_of(name)) is None:
+            raise ValueError(f"there is no table {name} in {', '.join(each.name for each in self._namespaces)}")
+        return holder.read(name)
+
+    def _holder_of(self, name: str) -> Namespace | None:
+        return next((each for each in self._namespaces if self.spark.catalog.tableExists(each.qualify(name))), None)
+
+
 def _drop_scratch_database(spark: SparkSession, name: str) -> None:
     """Take a scratch namespace out of a lasting metastore, unless the session has already been stopped."""
     if SparkSession.getActiveSession() is not None:

@@ -1,6 +1,7 @@
 """The commands, their output and their exit statuses."""
 
 import os
+import re
 
 import pytest
 
@@ -52,8 +53,32 @@ def test_a_refused_file_fails_the_load(run, place, namespace, tmp_path):
     assert status == 1
     assert "2019-02.csv: 1 lines, refused" in output
     assert run(f"load-months {place} --month 2019-07")[0] == 2
-    assert run(f"watch-files {place}")[0] == 0
+    assert run(f"watch-files {place}") == (1, "yellow_tripdata_2019-02.csv: refused\n")
     assert namespace.read("yellow_trips").count() == 1
+    deliver_csv(tmp_path, YELLOW, "2019-02", csv_line(YELLOW, fare_amount=7))
+    assert run(f"watch-files {place}") == (0, "")
+    assert namespace.read("yellow_trips").count() == 2
+
+
+def test_a_long_result_can_be_saved_whole(spark, run, tmp_path):
+    for month in range(cli.SHOWN_ROWS + 8):
+        deliver_csv(tmp_path, YELLOW, f"{2010 + month // 12}-{month % 12 + 1:02}")
+    assert run(f"audit-files --files {tmp_path} --output {tmp_path}/audit") == (0, "")
+    assert spark.read.parquet(f"{tmp_path}/audit").count() == cli.SHOWN_ROWS + 8
+
+
+def test_reports_read_the_stored_star_schema(spark, run, place, namespace, tmp_path, written_plans):
+    deliver_csv(tmp_path, GREEN, "2020-05", csv_line(GREEN, pickup_datetime="2020-05-01 10:00:00"))
+    run(f"bulk-load {place}")
+    run(f"build-star --namespace {namespace.name}_star --files {tmp_path} --raw {namespace.name}")
+    stored = f"--stored {namespace.name}_star {namespace.name}"
+    assert run(f"query best_revenue_zone {stored} --output {tmp_path}/best") == (0, "")
+    assert spark.read.parquet(f"{tmp_path}/best").collect() == [("Harbour", 12)]
+    assert re.findall(r"FileScan parquet \S+\.(\w+)\[", written_plans[-1]) == ["monthly_zone_revenue"]
+    assert "North" in run(f"query borough_flows {stored}")[1]
+    assert "Harbour" in run(f"query service_share_by_zone {stored}")[1]
+    for refused in (f"longest_trips {stored}", f"fct_trips {stored}", "borough_flows", "borough_flows --stored typo"):
+        assert run(f"query {refused}")[0] == 2
 
 
 def test_from_csv_files_to_a_checked_star_schema(run, place, namespace, tmp_path):
@@ -89,5 +114,5 @@ def test_maintain_catches_up_and_stops(spark, run, namespace, tmp_path, choice,
     sources = SmallTables(spark, yellow_tripdata=[{}], trip_extracts=[{}])
     for name in ("yellow_tripdata", "green_tripdata", "trip_extracts", *LOOKUPS):
         sources.read(name).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
-    assert run(f"maintain {choice} --namespace {namespace.name} --data {tmp_path}")[0] == 0
+    assert run(f"maintain {choice} --namespace {namespace.name} --data {tmp_path} --files-per-batch 1")[0] == 0
     assert namespace.read(table).count() == 1

@@ -16,6 +16,7 @@ from flagfall.reports.scan_costs import compare_layouts
 from flagfall.reports.trips import vendors
 from flagfall.schemas import SOURCE_TABLES
 from flagfall.services import FHV, GREEN, YELLOW
+from flagfall.sources.csv_files import read_deliveries
 from flagfall.sources.database import Database
 from flagfall.sources.deliveries import list_deliveries
 from flagfall.sources.parquet_files import read_conformed
@@ -91,6 +92,40 @@ def test_overlapping_backfills_add_nothing_twice_and_every_row_is_accounted_for(
     )
 
 
+def test_months_may_be_backfilled_in_any_order(spark, namespace):
+    months = [{"file_month": month, "fare_amount": month.month} for month in (JANUARY, FEBRUARY, MARCH)]
+    history, load = trips(spark, "green_tripdata", *months), MonthlyLoad(namespace, "green")
+    load.backfill(history, MARCH, MARCH)
+    load.backfill(history, JANUARY, MARCH)
+    assert values(load.table.read(), "fare_amount") == bag(1, 2, 3)
+
+
+def test_an_empty_file_is_reported(namespace, tmp_path):
+    (tmp_path / "yellow_tripdata_2019-01.csv").touch()
+    report = MonthlyLoad(namespace, "yellow").load_month(str(tmp_path), JANUARY)
+    assert report == FileReport("yellow_tripdata_2019-01.csv", data_lines=0, malformed_lines=0)
+
+
+def test_a_raw_table_is_emptied_only_on_request(namespace, tmp_path):
+    deliver_csv(tmp_path / "files", GREEN, "2019-01", csv_line(GREEN))
+    raw_load.bulk_load(namespace, f"{tmp_path}/files")
+    for wrong_folder in (tmp_path / "typo", tmp_path):
+        with pytest.raises(FileNotFoundError):
+            raw_load.bulk_load(namespace, str(wrong_folder))
+    assert namespace.read("green_tripdata").count() == 1
+    raw_load.bulk_load(namespace, str(tmp_path), allow_empty=True)
+    assert namespace.read("green_tripdata").isEmpty()
+
+
+def test_a_plain_file_is_split_among_tasks_unless_a_field_spans_lines(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "500"})
+    for base, least_tasks in (("one line", 5), ("two\nlines", 1)):
+        write_csv(tmp_path / "trips.csv", FHV.columns, *[csv_line(FHV, dispatching_base_num=f'"{base}"')] * 50)
+        rows = read_deliveries(spark, [f"{tmp_path}/trips.csv"], FHV.columns)
+        assert values(rows, "dispatching_base_num") == bag(*[base] * 50)
+        assert len(values(rows, "spark_partition_id()")) >= least_tasks
+
+
 def test_bulk_load_keeps_odd_text_and_loading_twice_equals_loading_once(namespace, tmp_path):
     bases = {"": None, '""': "", " b1 ": " b1 ", '"a,""b""\\"': 'a,"b"\\', '"two\nlines"': "two\nlines", "#車": "#車"}
     lines = [csv_line(FHV, dispatching_base_num=base, pickup_datetime="2019-03-10 02:30:00") for base in bases]
@@ -170,6 +205,16 @@ def test_warehouse_tables_hold_the_same_rows_and_partitions_save_reading(spark,
     assert costs["total_trip_count", "partitioned"].files_read == 3
     assert costs["vendors_between", "partitioned"].files_read == 1
     assert costs["vendors_between", "partitioned"].column_bytes < costs["vendors_between", "native"].column_bytes
+    assert 0 < costs["vendors_between", "partitioned"].bytes_read < costs["zero_fare_count", "partitioned"].bytes_read
+
+
+def test_the_external_table_takes_files_of_any_schema(namespace, tmp_path):
+    pq.write_table(pa.table({"passenger_count": [2], "Airport_fee": [1.25]}), tmp_path / "yellow_tripdata_2024-01.parquet")
+    pq.write_table(pa.table({"passenger_count": [1.5]}), tmp_path / "yellow_tripdata_2024-02.parquet")
+    tables = YearTables(namespace, 2024)
+    tables.build(str(tmp_path))
+    for kind in TABLE_KINDS:
+        assert values(tables.read(kind), "passenger_count", "airport_fee") == bag((2, 1.25), (1.5, None))
 
 
 def test_a_year_without_files_gives_empty_tables(spark, namespace, tmp_path):

@@ -1,15 +1,17 @@
 """The star schema's rules on a handful of trips."""
 
+import re
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from flagfall.plans import fact_updates, revenue_refresh, star_build
+from flagfall.plans import fact_updates, raw_load, revenue_refresh, star_build
+from flagfall.plans.staging import STG_GREEN
 from flagfall.plans.star_models import FACT_COLUMNS, fact_from, monthly_zone_revenue, unioned_from
-from flagfall.services import ALL_SERVICES
+from flagfall.services import ALL_SERVICES, YELLOW
 from flagfall.tables.table import Table
-from tests.support import SmallTables, bag, values, write_csv, write_lookups
+from tests.support import SmallTables, bag, csv_line, deliver_csv, trips, values, write_csv, write_lookups
 
 
 def yellow_fact(spark, *changes):
@@ -129,3 +131,33 @@ def test_a_stopped_build_is_completed_and_development_leaves_production_alone(sp
     )
     assert values(development.read("monthly_zone_revenue"), "revenue_month") == bag(*[date(2019, 1, 1)] * 2)
     assert development.read("stg_fhv").count() == 1
+
+
+def test_junk_in_a_green_payment_code_becomes_null(spark):
+    raw = trips(spark, "green_tripdata", {}).withColumn("payment_type", F.explode(F.lit(["x", "2"])))
+    assert values(STG_GREEN.apply(raw), "payment_type") == bag(None, 2)
+
+
+def test_later_builds_and_the_development_target_read_only_their_months(namespace, tmp_path, written_plans):
+    def build(target, month, **trip):
+        deliver_csv(tmp_path, YELLOW, month, csv_line(YELLOW, pickup_datetime=f"{month}-10 10:00:00", **trip))
+        raw_load.bulk_load(namespace, str(tmp_path))
+        written_plans.clear()
+        return star_build.build_star_schema(namespace, str(tmp_path), f"star_{namespace.name}", target, str(tmp_path))[0]
+
+    def first_months_read(table):
+        scans = re.findall(rf"FileScan parquet \S+\.{table}\[.*PartitionFilters: \[(.*?)\]", "".join(written_plans))
+        return {"".join(re.findall(r">= ([\d-]+)", filters)) for filters in scans}
+
+    write_lookups(tmp_path)
+    deliver_csv(tmp_path, YELLOW, "2018-12", csv_line(YELLOW, pickup_datetime=None), csv_line(YELLOW, vendorid=4))
+    build("prod", "2019-02")
+    star = build("prod", "2019-03", vendorid=2)
+    assert first_months_read("trips_enriched") == first_months_read("fct_trips") == {"2019-02-01"}
+    assert star.read("fct_trips").dtypes == list(FACT_COLUMNS.items())
+    assert namespace.read("yellow_tripdata").dtypes == list(YELLOW.columns.items())
+    assert values(star.read("monthly_zone_revenue")) == values(monthly_zone_revenue(star.read("fct_trips")))
+    assert values(star.read("monthly_zone_revenue"), "month(revenue_month)") == bag(None, 1, 2, 3)
+    assert values(star.read("dim_vendors"), "vendor_id") == bag(1, 2, 4)
+    build("dev", "2019-04")
+    assert first_months_read("yellow_tripdata") == {"2019-01-01"}

@@ -60,6 +60,21 @@ def test_each_monthly_file_is_loaded_once_and_a_bad_one_blocks_nothing(namespace
     assert stored == bag(*[("yellow_tripdata_2019-01.csv", 2019)] * 2, ("yellow_tripdata_2019-03.csv", 2009))
 
 
+def test_the_stream_refuses_what_a_batch_load_refuses_until_it_is_corrected(namespace, tmp_path):
+    def catch_up():
+        load = MonthlyLoad(namespace, "yellow")
+        trip_tables.load_monthly_files(load, str(tmp_path)).awaitTermination()
+        return load.refused_files(), values(load.table.read(), "fare_amount")
+
+    for month, fare in (("2019-01", "NaN"), ("2019-02", "1e3"), ("2019-03", "3")):
+        deliver_csv(tmp_path, YELLOW, month, csv_line(YELLOW, fare_amount=fare))
+    refused, fares = catch_up()
+    reports = MonthlyLoad(namespace, "yellow").load_months(str(tmp_path), date.min, date.max)
+    assert refused == [report.filename for report in reports if report.refused] and fares == bag(3)
+    deliver_csv(tmp_path, YELLOW, "2019-02", csv_line(YELLOW, fare_amount="1000"))
+    assert catch_up() == (["yellow_tripdata_2019-01.csv"], bag(3, 1000))
+
+
 def test_the_live_fact_equals_the_batch_fact(spark, namespace, lookups, tmp_path):
     """A missing payment code loses to a later duplicate, though it is stored as 0, and a true 0 does not."""
     first = [FUTURE, {"payment_type": None}, {"vendorid": 2, "payment_type": 0}, {"pickup_datetime": None}]
@@ -111,9 +126,9 @@ def test_state_is_not_spread_over_all_of_a_large_clusters_partitions(spark, sett
     green, zones = Inbox(spark, "green_tripdata", tmp_path), lookups.read("taxi_zone_lookup")
     green.receive({})
     settings({"spark.sql.shuffle.partitions": "1000"})
-    stream = running_totals.maintain_file_checks(namespace, green.stream, zones, GREEN)
+    stream = running_totals.maintain_file_checks(namespace, green.stream, zones, GREEN, state_partitions=3)
     stream.awaitTermination()
-    assert stream.lastProgress.stateOperators[0].numShufflePartitions == running_totals.STATE_PARTITIONS
+    assert stream.lastProgress.stateOperators[0].numShufflePartitions == 3
     assert spark.conf.get("spark.sql.shuffle.partitions") == "1000"
 
 

@@ -10,6 +10,7 @@ from flagfall.schemas import LANDING
 from flagfall.services import GREEN, YELLOW
 from tests.support import bag, deliver_parquet, values, write_lookups
 
+DECEMBER = date(2021, 12, 1)
 JANUARY, FEBRUARY = Interval.of_month(date(2022, 1, 1)), Interval.of_month(date(2022, 2, 1))
 IN_JANUARY, IN_FEBRUARY = {"pickup_datetime": "2022-01-31 23:59:59"}, {"pickup_datetime": "2022-02-01 00:00:00"}
 
@@ -76,3 +77,48 @@ def test_monthly_runs_resume_at_the_month_that_was_stopped(job, monkeypatch):
     assert values(daily_totals(restarted.report.read())) == bag(
         (date(2022, 1, 31), "yellow", 2, 4, 24), (date(2022, 2, 1), "yellow", 1, 2, 12)
     )
+
+
+def stop_in_february(job, monkeypatch):
+    def report_or_stop(window, report=job.report_window):
+        if window == FEBRUARY:
+            raise InterruptedError
+        report(window)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(job, "report_window", report_or_stop)
+        job.run_months(DECEMBER, FEBRUARY.start)
+
+
+@pytest.mark.parametrize("stopped", [False, True])
+def test_a_month_is_run_again_when_its_file_arrives_late(spark, job, tmp_path, monkeypatch, stopped):
+    if stopped:
+        stop_in_february(job, monkeypatch)
+    else:
+        job.run_months(DECEMBER, FEBRUARY.start)
+    deliver_parquet(spark, tmp_path, YELLOW, "2021-12", {"pickup_datetime": "2021-12-24 18:00:00"})
+    job.run_months(DECEMBER, FEBRUARY.start)
+    assert set(values(job.report.read(), "month(pickup_datetime)")) == {12, 1, 2}
+
+
+def test_monthly_runs_bring_back_what_a_full_refresh_wiped(job, monkeypatch):
+    stop_in_february(job, monkeypatch)
+    job.run(FEBRUARY, full_refresh=True)
+    job.run_months(DECEMBER, FEBRUARY.start)
+    assert set(values(job.report.read(), "month(pickup_datetime)")) == {1, 2}
+
+
+def test_later_stages_can_be_rerun_without_landing_again(job):
+    job.run(JANUARY)
+    job.run(FEBRUARY, first_stage="clean")
+    assert job.landing.read().count() == 5
+    assert set(values(job.report.read(), "month(pickup_datetime)")) == {1, 2}
+
+
+def test_a_full_refresh_without_files_changes_nothing(job, tmp_path):
+    job.ingest(JANUARY)
+    with pytest.raises(FileNotFoundError, match="would be emptied"):
+        job.ingest(Interval.of_month(date(2010, 1, 1)), full_refresh=True)
+    with pytest.raises(FileNotFoundError, match="no folder"):
+        WindowJob(job.namespace, f"{tmp_path}/typo").ingest(JANUARY, full_refresh=True)
+    assert job.landing.read().count() == 5
