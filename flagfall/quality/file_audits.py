@@ -1,16 +1,22 @@
 """Audits of delivered files: their lines, types, sizes and completeness."""
 
+from codecs import BOM_UTF8
 from collections.abc import Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.functions import named
 from flagfall.functions.amounts import sum_raw
 from flagfall.functions.csv_fields import DECIMAL, INTEGER, is_real_time, spelled_as, split_fields
-from flagfall.operators.shapes import union_all
+from flagfall.functions.times import first_of_month
+from flagfall.operators.shapes import small_frame, union_all
+from flagfall.runtime.folders import Folder
+from flagfall.runtime.threads import side_by_side
 from flagfall.services import TAXI_SERVICES
 from flagfall.sources.csv_files import file_columns, read_lines, validate_lines
-from flagfall.sources.deliveries import delivery_name
+from flagfall.sources.deliveries import delivery_name, name_of
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
@@ -68,14 +74,24 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
 
 def audit_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Data rows and uncompressed bytes per CSV delivery. A header that every part repeats counts once."""
+    """Data rows and uncompressed bytes per CSV delivery, empty ones too. A header that parts repeat counts once."""
+
+    def mark_length(path: str) -> tuple[str, int]:
+        """Spark's line reader hides a byte-order mark."""
+        folder, _, name = path.rstrip("/").rpartition("/")
+        return name_of(path), len(BOM_UTF8) * (Folder(spark, folder or ".").first_bytes(name, len(BOM_UTF8)) == BOM_UTF8)
+
+    marks = side_by_side(spark, [partial(mark_length, path) for path in paths])
     lines = read_lines(spark, paths).selectExpr("*", "octet_length(line_text) + 1L AS bytes")
     parts = lines.groupBy("path").agg(
         *named(lines="count(*)", bytes="sum(bytes)", header="min_by(bytes, position) FILTER (WHERE block = 0)")
     )
-    return parts.groupBy(*named(file_name=delivery_name("path"))).agg(
-        *named(data_rows="sum(lines - 1)", uncompressed_bytes="sum(bytes - header) + max(header)")
+    files = parts.groupBy(*named(file_name=delivery_name("path"))).agg(
+        *named(data_rows="sum(lines - 1)", bytes="sum(bytes - header) + max(header)")
     )
+    listed = small_frame(spark, dict(marks).items(), {"file_name": "string", "mark": "bigint"})
+    counted = listed.join(files, "file_name", "left").fillna(0)
+    return counted.selectExpr("file_name", "data_rows", "mark + bytes AS uncompressed_bytes")
 
 
 def control_totals(feed: DataFrame) -> DataFrame:
@@ -91,15 +107,22 @@ def control_totals(feed: DataFrame) -> DataFrame:
     )
 
 
-def delivery_gaps(rows: DataFrame, thin_share: float = 0.5) -> DataFrame:
+def delivery_gaps(rows: DataFrame, thin_share: float = 0.5, due: date | None = None) -> DataFrame:
     """Per source table and file month: its rows, the months missing before it, and whether it is suspiciously thin.
 
-    Ingestion skips a missing file and accepts a truncated one, so neither shows up as a failure elsewhere.
+    Ingestion skips a missing file and accepts a truncated one, so neither shows up as a failure elsewhere. A file is
+    thin if it has less than a share of the median of its neighbours, three on either side. A source whose newest
+    file is older than the month that is ``due`` gets a thin entry without rows for that month.
     """
-    previous = "OVER (PARTITION BY source_table ORDER BY file_month)"
-    files = rows.groupBy("source_table", "file_month").agg(*named(row_count="count(*)"))
-    return files.selectExpr(
-        "*",
-        f"coalesce(int(months_between(file_month, lag(file_month) {previous})) - 1, 0) AS months_missing",
-        f"(row_count < {thin_share} * lag(row_count) {previous}) IS TRUE AS is_thin",
-    )
+    in_order = "OVER (PARTITION BY source_table ORDER BY file_month)"
+    sizes = ", ".join(f"{side}(row_count, {distance}) {in_order}" for side in ("lag", "lead") for distance in (1, 2, 3))
+    median = "(get(neighbours, int((size(neighbours) - 1) / 2)) + get(neighbours, int(size(neighbours) / 2))) / 2"
+    counted = rows.groupBy("source_table", "file_month").agg(*named(row_count="count(*)"))
+    files = counted.selectExpr("*", f"sort_array(array_compact(array({sizes}))) AS neighbours")
+    files = files.selectExpr(*counted.columns, f"(row_count < {thin_share} * {median}) IS TRUE AS is_thin")
+    if due:
+        month = f"DATE '{first_of_month(due)}'"
+        overdue = counted.groupBy("source_table").agg(*named(newest="max(file_month)")).where(f"newest < {month}")
+        files = files.union(overdue.selectExpr("source_table", month, "0L", "true"))
+    missing = f"coalesce(int(months_between(file_month, lag(file_month) {in_order})) - 1, 0)"
+    return files.selectExpr(*counted.columns, f"{missing} AS months_missing", "is_thin")

@@ -1,6 +1,6 @@
 """Checks and audits that run on a folder of source tables."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -137,8 +137,8 @@ def reversed_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_audits.reversed_revenue(star_models.unioned_from(Dataset(spark, data_dir)))
 
 
-def delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_gaps(spark: SparkSession, data_dir: str, due: date | None = None) -> DataFrame:
     """The monthly files of every source, with the months missing between them and sudden drops in size."""
     data, monthly = Dataset(spark, data_dir), [name for name in SOURCE_TABLES if "file_month" in SOURCE_TABLES[name]]
     months = {name: data.read(name).select("file_month") for name in monthly}
-    return file_audits.delivery_gaps(union_labelled("source_table", months))
+    return file_audits.delivery_gaps(union_labelled("source_table", months), due=due)

@@ -67,3 +67,13 @@ def test_audit_counts_bytes_and_empty_lines_and_a_repeated_header_once(spark, tm
     assert values(file_audits.audit_files(spark, [str(path) for path in tmp_path.iterdir()])) == bag(
         ("odd name+1%.csv", 3, odd_size), ("header_only.csv", 0, 5), ("parted.csv", 3, 23)
     )
+
+
+def test_audit_counts_a_byte_order_mark_and_lists_empty_files(spark, tmp_path):
+    for name in ("marked.csv", "zipped.csv.gz", "parted.csv/part-0"):
+        write_csv(tmp_path / name, ["\N{ZERO WIDTH NO-BREAK SPACE}a,b"], "1,2")
+    (tmp_path / "empty.csv").touch()
+    (tmp_path / "hollow.csv.gz").write_bytes(gzip.compress(b""))
+    assert values(file_audits.audit_files(spark, [str(path) for path in tmp_path.iterdir()])) == bag(
+        ("marked.csv", 1, 11), ("zipped.csv", 1, 11), ("parted.csv", 1, 11), ("empty.csv", 0, 0), ("hollow.csv", 0, 0)
+    )
