@@ -6,8 +6,6 @@ from flagfall.operators import joins
 
 
 @pytest.fixture
-def no_broadcasts(settings, monkeypatch):
-    """Join as at a size where no lookup can be broadcast, and where a few rows make a key hot."""
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT", -1)
+def no_broadcasts(no_broadcasts, monkeypatch):
+    """Also let a few rows make a key hot."""
     monkeypatch.setattr(joins, "LEAST_HOT_ROWS", 4)

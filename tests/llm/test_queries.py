@@ -9,7 +9,6 @@ import pytest
 
 from flagfall.definitions import load_definitions
 from flagfall.llm import queries
-from flagfall.runtime import scratch
 from tests.llm.corpus import Writer
 from tests.support import assert_same_rows, physical_plan
 
@@ -37,9 +36,7 @@ def test_query_matches_its_definition(spark, corpus_with_nulls, name):
 
 
 @pytest.mark.parametrize("name", ["quality_verdicts", "texts_without_boilerplate", "personal_data"])
-def test_no_step_runs_python_on_executors(spark, corpus_with_nulls, monkeypatch, name):
-    steps, write = [], scratch._write_and_read
-    monkeypatch.setattr(scratch, "_write_and_read", lambda rows, *place: steps.append(rows) or write(rows, *place))
-    result = getattr(queries, name)(spark, corpus_with_nulls)
-    assert steps
-    assert not any(re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", physical_plan(rows)) for rows in (*steps, result))
+def test_no_step_runs_python_on_executors(spark, corpus_with_nulls, written_plans, name):
+    last_plan = physical_plan(getattr(queries, name)(spark, corpus_with_nulls))
+    assert written_plans
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join([*written_plans, last_plan]))
