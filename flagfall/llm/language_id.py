@@ -21,18 +21,18 @@ from pyspark.sql import functions as F
 
 from flagfall.llm.workers import portions, ship_package
 from flagfall.operators.shapes import spare_name
-from flagfall.runtime.scratch import snapshot
 
 UNDETERMINED = "und"
 NGRAM_BYTES = 4
 
 # N-grams are hashed, so that a language takes one mebibyte of the broadcast model however large the corpus is.
 BUCKET_BITS = 18
-MOST_LANGUAGES = 512
+MOST_LANGUAGES = 256
 
 _BUCKETS = 2**BUCKET_BITS
 _BACKGROUND_SHARE = 0.01
 _TOLERANCE = 0.05
+_MOST_ITERATIONS = 1000
 _SEPARATORS = (string.punctuation + string.digits + string.whitespace).encode()
 _SEPARATORS_TO_SPACE = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
 _MIXTURE = pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())]))
@@ -48,15 +48,14 @@ class LanguageModel:
     @classmethod
     def train(cls, docs: DataFrame) -> Self:
         """Learn from the whole ``text`` of every row that has a letter in it and a ``lang``."""
+        if (found := docs.select("lang").dropna().distinct().count()) > MOST_LANGUAGES:
+            raise ValueError(f"{found} different labels are too many to be languages")
         ship_package(docs.sparkSession)
         labelled = docs.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text")).dropna()
         counted = labelled.mapInArrow(_count_ngrams, "lang string, bucket long, count long")
         totals = counted.groupBy("lang", "bucket").agg(F.sum("count").alias("count"))
         lists = (F.sum("count").alias("total"), F.collect_list(F.array("bucket", "count")).alias("counts"))
-        profiles = snapshot(totals.groupBy("lang").agg(*lists))
-        if (found := profiles.count()) > MOST_LANGUAGES:
-            raise ValueError(f"{found} different labels are too many to be languages")
-        table = profiles.toArrow().sort_by([("total", "descending"), ("lang", "ascending")])
+        table = totals.groupBy("lang").agg(*lists).toArrow().sort_by([("total", "descending"), ("lang", "ascending")])
         frequencies = np.zeros((_BUCKETS, len(table)), np.float32)
         for language, profile in enumerate(table["counts"]):
             buckets, counts = profile.values.flatten().to_numpy().reshape(-1, 2).T
@@ -132,15 +131,17 @@ def fit_shares(likelihoods: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray
     """The most likely mixture of the rows by expectation-maximisation, and its log-likelihood.
 
     The log-likelihood is concave, so its steepest slope bounds what is left to gain; that decides when to stop.
+    Only rows too alike to be told apart use up all iterations.
     """
     total = weights.sum()
     shares, frequencies = np.full(len(likelihoods), 1 / len(likelihoods)), weights / total
-    while True:
+    for _ in range(_MOST_ITERATIONS):
         mixed = shares @ likelihoods
         slopes = likelihoods @ (frequencies / mixed)
         if total * math.log(slopes.max()) <= _TOLERANCE:
-            return shares / shares.sum(), float(weights @ np.log(mixed))
+            break
         shares *= slopes
+    return shares / shares.sum(), float(weights @ np.log(mixed))
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

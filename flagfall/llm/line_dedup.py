@@ -27,8 +27,8 @@ def find_boilerplate(
     count as one, so that a much-copied article is left for document deduplication instead of being erased.
     """
     line_hashes = F.array_distinct(F.array_compact(F.transform(F.split("text", "\n"), _line_hash)))
-    pages = docs.where("text IS NOT NULL").select(F.xxhash64(host).alias("site"), text_hash(), line_hashes.alias("lines"))
-    pages = snapshot(pages.distinct())
+    hashes = (F.xxhash64(host).alias("site"), text_hash(), line_hashes.alias("lines"))
+    pages = snapshot(docs.where("text IS NOT NULL").select(*hashes).distinct())
     totals = snapshot(pages.groupBy("site").agg(*named(site_pages="count(*)")))
     lines = pages.selectExpr("site", "explode(lines) AS line").groupBy("site", "line").agg(*named(pages="count(*)"))
     repeated = snapshot(lines.where(F.col("pages") >= least_pages))

@@ -15,6 +15,7 @@ from flagfall.llm.pieces.decoder import Decoder
 from flagfall.llm.pieces.model import PieceModel
 from flagfall.llm.pieces.transducer import Encoder
 from flagfall.llm.workers import from_lists, portions, ship_package
+from flagfall.operators.shapes import spare_name
 from flagfall.runtime.sizes import MEBIBYTE
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -44,19 +45,20 @@ class Tokenizer:
 
         A null text has null results and an empty one no ids. Texts of any length are encoded whole, and the names of
         control pieces in them are ordinary text. Of equally good paths, the one with the longer last piece wins.
-        Repeated rows stay repeated, other columns are ignored, and an empty table stays empty.
+        Repeated rows stay repeated, the results replace kept columns of their names, and an empty table stays empty.
         """
-        content = self._content
+        content, source = self._content, spare_name(docs, "text")
+        keep = [name for name in keep if name not in ("token_ids", "n_tokens", "lossless")]
 
         def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             encoder, decoder = _compile(content.value)
-            for rows in (batch[portion] for batch in batches for portion in portions(batch["text"], ENCODED_AT_ONCE)):
-                texts = rows["text"].fill_null("").to_pylist()
+            for rows in (batch[portion] for batch in batches for portion in portions(batch[source], ENCODED_AT_ONCE)):
+                texts = rows[source].fill_null("").to_pylist()
                 ids = encoder.encode(texts)
                 lossless = map(operator.eq, map(decoder.decode, from_lists(ids)), texts)
-                yield _with_results(rows, "text", {"token_ids": ids, "lossless": pa.array(lossless, pa.bool_())})
+                yield _with_results(rows, source, {"token_ids": ids, "lossless": pa.array(lossless, pa.bool_())})
 
-        texts = docs.select(*keep, F.make_valid_utf8("text").alias("text"))
+        texts = docs.select(*keep, F.make_valid_utf8("text").alias(source))
         encoded = texts.mapInArrow(encode_batches, _schema(docs, keep, "token_ids array<int>, lossless boolean"))
         return encoded.select(*keep, "token_ids", F.array_size("token_ids").cast("long").alias("n_tokens"), "lossless")
 
@@ -65,7 +67,7 @@ class Tokenizer:
 
         A null array gives a null text, null ids are skipped, and an id that the model lacks is an error.
         """
-        content = self._content
+        content, keep = self._content, [name for name in keep if name not in ("text", "token_ids")]
 
         def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             _, decoder = _compile(content.value)

@@ -102,7 +102,8 @@ def shortest_path(lattice: Lattice, grammar: UnigramGrammar | MergeGrammar) -> t
     depths = (states - np.maximum.accumulate(states * unavoidable))[lattice.sources]
     order = depths.astype(np.min_scalar_type(depths.max())).argsort(stable=True)
 
-    distances, arrivals, origins = np.full(len(states), math.inf), np.full(len(states), NO_PIECE, np.int32), states.copy()
+    distances, origins = np.full(len(states), math.inf), states.copy()
+    arrivals = np.full(len(states), NO_PIECE, np.int32)
     for first, last in pairwise([0, *np.bincount(depths).cumsum().tolist()]):
         sources, targets, pieces = (column[order[first:last]] for column in lattice[1:])
         lengths = grammar.weights(arrivals[sources], pieces) + (distances[sources] if first else 0)
@@ -133,8 +134,8 @@ class Encoder:
         numbers, firsts = coded.indices.to_numpy().copy(), bounds[:-1][np.diff(bounds) > 0]
         numbers[firsts] = len(strings) + np.arange(len(firsts))
         strings += [self._spacing.apply(word, START) for word in words.take(firsts).to_pylist()] or [""]
-        starts = range(0, len(strings), STRINGS_PER_LATTICE)
-        ids = pa.concat_arrays(self._search(strings[start : start + STRINGS_PER_LATTICE]) for start in starts).take(numbers)
+        groups = (strings[start : start + STRINGS_PER_LATTICE] for start in range(0, len(strings), STRINGS_PER_LATTICE))
+        ids = pa.concat_arrays(map(self._search, groups)).take(numbers)
         return pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
 
     def _cut(self, texts: Sequence[str]) -> tuple[pa.StringArray, np.ndarray]:

@@ -75,7 +75,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     terms = _with_blanked_text(exposed).select("row", F.inline(find_matches(F.col("blanked"), _TERM)))
     terms = terms.selectExpr("row", "start", "end", "lower(value) AS form")
     revealing = look_up_salted(terms, replacements, ["form"], "row", "inner").withColumn("kind", F.lit(TERM_KIND))
-    per_row = revealing.groupBy("row").agg(*named(terms="sort_array(collect_list(struct(start, end, kind, replacement)))"))
+    in_order = named(terms="sort_array(collect_list(struct(start, end, kind, replacement)))")
+    per_row = revealing.groupBy("row").agg(*in_order)
 
     masks = F.transform("mentions", _mask)
     spans = F.concat(masks, F.coalesce("terms", F.array())).alias("spans")

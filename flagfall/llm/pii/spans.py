@@ -2,6 +2,7 @@
 
 import operator
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ _UTF32_ORDER_MARK = b"\x00\x00\xfe\xff"
 
 
 def find_matches(text: Column, pattern: str) -> Column:
-    """The ``start``, ``end`` and ``value`` of the leftmost, non-overlapping matches of a pattern that is never empty."""
+    """The ``start``, ``end`` and ``value`` of the leftmost, non-overlapping matches. None may be empty."""
 
     def locate(values: Column) -> Column:
         gaps = F.slice(F.split(F.when(F.size(values) > 0, text).otherwise(""), pattern), 1, F.size(values))
@@ -57,6 +58,6 @@ def rewrite(text: Column, spans: Column, replacement: Callable[[Column, Column],
 
     def replace_in_order(ordered: Column) -> Column:
         ends = F.array_prepend(F.transform(ordered, lambda span: span["end"]), 0)
-        return let(running(ends, F.greatest), lambda reached: with_cuts(text, lambda cut: assemble(ordered, reached, cut)))
+        return let(running(ends, F.greatest), lambda reached: with_cuts(text, partial(assemble, ordered, reached)))
 
     return let(F.sort_array(spans), replace_in_order)

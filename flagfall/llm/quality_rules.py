@@ -114,8 +114,8 @@ class QualityFilter:
 
     def kept(self) -> DataFrame:
         """The documents that pass, all columns unchanged."""
-        rejected = self.verdicts().where("NOT kept").select("doc_id", "text_hash", F.col("stratum").alias(self._stratum))
-        return without_rows(self._docs, rejected, also=[self._stratum])
+        rejected = self.verdicts().where("NOT kept").select("doc_id", "text_hash", "stratum")
+        return without_rows(self._docs, rejected.withColumnRenamed("stratum", self._stratum), also=[self._stratum])
 
     def cutoffs(self) -> DataFrame:
         """Per stratum and rule: the ``cutoff`` in use, and the holdout's evidence for the stratum's rule set."""

@@ -119,7 +119,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     def listing(spans: Sql) -> Sql:
         return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
 
-    counts = (f"bigint(size(filter(spans, span -> span.kind = '{each.kind}'))) AS n_{each.kind}" for each in IDENTIFIERS)
+    kinds = [identifier.kind for identifier in IDENTIFIERS]
+    counts = (f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in kinds)
     identifiers = f"filter(spans, span -> span.kind != '{TERM_KIND}')"
     return sanitise(read_table(spark, folder, "documents")).selectExpr(
         "doc_id",

@@ -52,8 +52,8 @@ def _repeated_words(words: Column) -> Column:
         return F.sort_array(F.transform(F.filter(ordered, has_twin), lambda entry: entry["start"]))
 
     def covered_words(ascending: Column) -> Column:
-        fresh = F.transform(ascending, lambda start, at: F.least(start - F.get(ascending, at - 1), F.lit(REPEAT_WINDOW)))
-        return F.aggregate(fresh, F.lit(0), lambda total, more: total + more)
+        strides = F.transform(ascending, lambda start, at: start - F.get(ascending, at - 1))
+        return F.aggregate(strides, F.lit(0), lambda total, stride: total + F.least(stride, F.lit(REPEAT_WINDOW)))
 
     def entry_at(start: Column) -> Column:
         return F.struct(F.array_join(window(start), " ").alias("window"), start.alias("start"))

@@ -19,7 +19,8 @@ def sets_of(texts, *options):
 def test_running_totals_of_every_length(spark):
     arrays = [[Writer(length * 100 + place).randrange(50) for place in range(length)] for length in range(20)]
     rows = table(spark, "numbers array<int>", zip(arrays))
-    for numbers, sums, peaks in rows.select("*", *(running(rows[0], how) for how in (operator.add, F.greatest))).collect():
+    scanned = rows.select("*", running(rows[0], operator.add), running(rows[0], F.greatest))
+    for numbers, sums, peaks in scanned.collect():
         assert sums == list(accumulate(numbers))
         assert peaks == list(accumulate(numbers, max))
 

@@ -55,7 +55,8 @@ def small_tasks(monkeypatch):
 @given(st.lists(SETS, min_size=1, max_size=25), SETS, st.integers(1, 30), st.randoms())
 def test_divide_skip_finds_the_wanted_sets_with_enough_overlap(sets, query, threshold, chance):
     wanted = np.array([chance.random() < 0.8 for _ in sets])
-    found = InvertedLists([np.array(list(members)) for members in sets]).search(np.array(list(query)), threshold, wanted)
+    lists = InvertedLists([np.array(list(members)) for members in sets])
+    found = lists.search(np.array(list(query)), threshold, wanted)
     overlaps = [(number, len(members & query)) for number, members in enumerate(sets) if wanted[number]]
     assert list(found) == [(number, overlap) for number, overlap in overlaps if overlap >= threshold]
 

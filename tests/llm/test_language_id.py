@@ -8,7 +8,11 @@ from flagfall.llm.language_id import LanguageModel, fit_shares, identify_languag
 from tests.llm.corpus import Writer, documents, keeps_clashing_columns, sample_rows, table, with_clashing_columns
 
 # Three made-up languages, two of which share some syllables.
-SYLLABLES = {"ka": ["ka", "ki", "to", "ru", "ne"], "lo": ["lo", "mi", "to", "ru", "sha"], "жу": ["жу", "да", "ми", "ро"]}
+SYLLABLES = {
+    "ka": ["ka", "ki", "to", "ru", "ne"],
+    "lo": ["lo", "mi", "to", "ru", "sha"],
+    "жу": ["жу", "да", "ми", "ро"],
+}
 
 
 def speak(writer, lang, letters):
@@ -19,7 +23,7 @@ def speak(writer, lang, letters):
 @pytest.fixture(scope="module")
 def model(spark):
     writer = Writer(1)
-    rows = [(speak(writer, lang, 2000), lang) for lang, count in (("ka", 20), ("lo", 40), ("жу", 5)) for _ in range(count)]
+    rows = [(speak(writer, lang, 2000), lang) for lang in ["ka"] * 20 + ["lo"] * 40 + ["жу"] * 5]
     odd_rows = [(None, "ka"), ("123", "digits"), ("zzz", None)]
     return LanguageModel.train(table(spark, "text string, lang string", rows + odd_rows))
 

@@ -31,7 +31,8 @@ CASES = [
 def test_lines_go_only_where_they_are_boilerplate(spark, request, joined_by):
     if joined_by == "shuffle":
         request.getfixturevalue("no_broadcasts")
-    docs = with_clashing_columns(table(spark, DOCS, [(number % 9 or None, *case[:2]) for number, case in enumerate(CASES)]))
+    with_odd_ids = [(number % 9 or None, *case[:2]) for number, case in enumerate(CASES)]
+    docs = with_clashing_columns(table(spark, DOCS, with_odd_ids))
     cleaned = remove_boilerplate(docs, "source", ratio=0.5, least_pages=2)
     rows = cleaned.collect()
     assert cleaned.columns == [*docs.columns, "removed_lines"]

@@ -18,7 +18,7 @@ from flagfall.llm.pieces.tokenizer import DEFAULT_MODEL, Tokenizer
 from flagfall.llm.pieces.transducer import Encoder
 from tests.llm.corpus import Writer, documents, sample_rows, table, with_clashing_columns
 
-FRAGMENTS = st.sampled_from([" ", "  ", "\n", "\r", "▁", "<s>", "the", "ing", "aaa", "é", "語", "😀", "123", "==", "Ё", "с"])
+FRAGMENTS = st.sampled_from([*" \n\r▁é語😀Ёс", "  ", "<s>", "the", "ing", "aaa", "123", "=="])
 TEXTS = st.lists(FRAGMENTS | st.text(max_size=3), max_size=25).map("".join)
 
 
@@ -57,8 +57,9 @@ def invented_model(seed, algorithm, fallback=False, prefix=True, tidy=True, norm
     pieces = [("<unk>", 0.0, Kind.UNKNOWN), ("<s>", 0.0, Kind.CONTROL), *more]
     pieces += [(f"<0x{byte:02X}>", 0.0, Kind.BYTE) for byte in range(256 * fallback)]
     pieces += [(text, -float(writer.randint(1, 12)), Kind.NORMAL) for text in texts]
-    listed = b"".join(field(1, field(1, text.encode()) + field(2, score) + field(3, kind)) for text, score, kind in pieces)
-    return listed + field(2, field(3, algorithm) + field(35, fallback)) + field(3, normaliser + field(3, prefix) + field(4, tidy))
+    listed = [field(1, field(1, text.encode()) + field(2, score) + field(3, kind)) for text, score, kind in pieces]
+    trainer, spacing = field(3, algorithm) + field(35, fallback), field(3, prefix) + field(4, tidy)
+    return b"".join([*listed, field(2, trainer), field(3, normaliser + spacing)])
 
 
 @pytest.fixture(scope="module")
@@ -93,7 +94,7 @@ def test_invented_models_give_the_library_s_ids(algorithm):
 def test_a_character_map_is_applied_first():
     rules = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc_cf", escape_whitespaces=True)
     compiled = Compiled(invented_model(0, Algorithm.UNIGRAM, True, normaliser=rules.serialized_normalizer_spec()))
-    compiled.assert_agree_on(["ＡＢｃ\tﬁ  e\N{COMBINING ACUTE ACCENT}\x01 ½\N{IDEOGRAPHIC SPACE}ｶﾞ😀\n", "\x01"])
+    compiled.assert_agree_on(["ＡＢｃ\tﬁ  e\u0301\x01 ½\u3000ｶﾞ😀\n", "\x01"])
 
 
 def test_models_that_would_be_encoded_differently_are_refused():
@@ -104,7 +105,7 @@ def test_models_that_would_be_encoded_differently_are_refused():
 
 
 def test_odd_rows_make_the_round_trip(spark, public):
-    texts = [None, "", " ", "<s> twice", "<s> twice", "\x00\N{ZERO WIDTH NO-BREAK SPACE}😀", Writer(3).prose(100_000), "▁"]
+    texts = [None, "", " ", "<s> twice", "<s> twice", "\x00\ufeff😀", Writer(3).prose(100_000), "▁"]
     tokenizer = Tokenizer(spark)
     encoded = tokenizer.encode(with_clashing_columns(documents(spark, texts)))
     rows = sorted(encoded.collect())

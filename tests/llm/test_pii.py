@@ -31,8 +31,12 @@ KINDS = {
 
 
 def mentions_in(text):
-    found = ((kind, match, valid) for kind, (pattern, valid) in KINDS.items() for match in re.finditer(pattern, text or ""))
-    return [(*match.span(), match[0], kind) for kind, match, valid in found if valid(match[0])]
+    return [
+        (*match.span(), match[0], kind)
+        for kind, (pattern, valid) in KINDS.items()
+        for match in re.finditer(pattern, text or "")
+        if valid(match[0])
+    ]
 
 
 def revealing_spans(texts, disclosure=0.9, context=80):
@@ -86,7 +90,8 @@ def test_a_thesaurus_can_supply_the_generalisations(spark, no_broadcasts):
         return F.when(term.isin("kuru", "flu"), F.array(F.lit("illness"))).otherwise(F.array())
 
     texts = ["10.0.0.1 has kuru, unlike faraway", *["it has flu"] * 30]
-    assert sanitised_texts(spark, texts, Policy(context=12, generalise=broader))[0] == "[IP] has illness, unlike faraway"
+    first, *_ = sanitised_texts(spark, texts, Policy(context=12, generalise=broader))
+    assert first == "[IP] has illness, unlike faraway"
 
 
 def test_odd_rows_have_defined_results(spark):

@@ -1,10 +1,9 @@
 """The pipeline on a corpus with one planted case for each stage."""
 
-from collections import Counter
-
 import corpus_pipeline
 from flagfall.llm.pieces.tokenizer import Tokenizer
 from tests.llm.corpus import Writer, table, with_clashing_columns
+from tests.support import values
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 FOOTER = "Subscribe to our letter"
@@ -31,8 +30,7 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
         stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{name}")
         before, docs = docs, spark.read.parquet(f"{tmp_path}/{name}")
         assert docs.dtypes == before.dtypes
-        ids_before, ids_after = (Counter(row.doc_id for row in rows.select("doc_id").collect()) for rows in (before, docs))
-        removed[name] = sorted(ids_before - ids_after)
+        removed[name] = sorted(values(before, "doc_id") - values(docs, "doc_id"))
     assert list(removed.values()) == [[*junk, 500, 501], [], [2, 502], [503]]
     assert docs.where("n_chars != length(text)").isEmpty()
     encoded = corpus_pipeline.tokenize(spark, docs, str(tmp_path))

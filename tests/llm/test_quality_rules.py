@@ -65,7 +65,8 @@ def test_cutoffs_give_way_in_each_stratum_until_the_limit_is_proven(spark):
     for lang, count in (("overlapping", 4000), (None, 1200), ("scarce", 60)):
         for number in range(count):
             good = number % 4 < 2
-            rows.append((len(rows), with_symbols(writer, writer.gauss(good_means[lang] if good else 40, 6)), lang, good))
+            text = with_symbols(writer, writer.gauss(good_means[lang] if good else 40, 6))
+            rows.append((len(rows), text, lang, good))
             if number % 2:
                 labels.append((rows[-1][0], int(good)))
     docs = table(spark, f"{DOCS}, good boolean", rows)

@@ -9,10 +9,12 @@ import pytest
 
 from flagfall.definitions import load_definitions
 from flagfall.llm import queries
+from flagfall.llm.__main__ import main
 from tests.llm.corpus import Writer
 from tests.support import assert_same_rows, physical_plan
 
 TABLES = ("documents", "pages", "labels", "benchmark")
+DEFINED = ["near_duplicate_groups", "url_verdicts", "benchmark_leaks", "texts_without_boilerplate"]
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +29,7 @@ def corpus_with_nulls(samples, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("name", ["near_duplicate_groups", "url_verdicts", "benchmark_leaks", "texts_without_boilerplate"])
+@pytest.mark.parametrize("name", DEFINED)
 def test_query_matches_its_definition(spark, corpus_with_nulls, name):
     connection = duckdb.connect()
     for source in TABLES:
@@ -40,3 +42,8 @@ def test_no_step_runs_python_on_executors(spark, corpus_with_nulls, written_plan
     last_plan = physical_plan(getattr(queries, name)(spark, corpus_with_nulls))
     assert written_plans
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join([*written_plans, last_plan]))
+
+
+def test_the_command_saves_a_whole_result(spark, corpus_with_nulls, tmp_path):
+    main(["archived_pages", "--data", corpus_with_nulls, "--output", f"{tmp_path}/records"])
+    assert len(pq.read_table(f"{tmp_path}/records")) == len(pq.read_table(f"{corpus_with_nulls}/pages.parquet"))

@@ -61,7 +61,8 @@ def test_the_longest_rule_decides_and_then_the_blocklist(spark, monkeypatch, key
 
 def test_empty_tables(spark):
     assert judge_urls(table(spark, "url string", []), table(spark, RULES, URL_RULES)).isEmpty()
-    assert judge_urls(table(spark, "url string", [("http://a.net/es/",)]), table(spark, RULES, [])).first().verdict == "allow"
+    unruled = judge_urls(table(spark, "url string", [("http://a.net/es/",)]), table(spark, RULES, []))
+    assert unruled.first().verdict == "allow"
 
 
 def test_only_whole_words_make_a_host_suspect(spark):

@@ -34,7 +34,8 @@ def record_of(block):
 def read(content):
     """The recovered blocks and the gaps."""
     entries = list(salvage(io.BytesIO(content)))
-    return [each.block for each in entries if isinstance(each, Record)], [each for each in entries if isinstance(each, Gap)]
+    blocks = [entry.block for entry in entries if isinstance(entry, Record)]
+    return blocks, [entry for entry in entries if isinstance(entry, Gap)]
 
 
 @settings(deadline=None, database=None, max_examples=300)
@@ -120,7 +121,7 @@ def test_retried_tasks_leave_no_extra_records(spark, tmp_path, settings):
             raise RuntimeError("executor lost")
         return f"page {number}"
 
-    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "10", "spark.sql.execution.python.udf.maxRecordsPerBatch": "1"})
+    settings({f"spark.sql.execution.{path}.maxRecordsPerBatch": "5" for path in ("arrow", "python.udf")})
     pages = spark.range(200, numPartitions=2).select(F.col("id").alias("page_id"), F.lit("u").alias("url"))
     names = write_archives(pages.withColumn("html", dying_once("page_id")), str(tmp_path), CAPTURED, archive_bytes=5000)
     assert len(names) > 10 and names == sorted(path.name for path in tmp_path.iterdir())
