@@ -138,7 +138,7 @@ class WindowJob:
             feed = read_conformed(self.spark, found, FEED_COLUMNS[service])
             frames.append(models.landing_rows(feed, service, extracted_at))
         if full_refresh and not files and self.landing.exists() and self.landing.partitions():
-            raise FileNotFoundError(f"{self.folder} has no file for the window, so {self.landing.name} would be emptied")
+            raise FileNotFoundError(f"the window has no file in {self.folder}: {self.landing.name} would be emptied")
         land = self.landing.replace if full_refresh else self.landing.append
         _, counts = side_by_side(self.spark, [lambda: land(union_all(frames)), lambda: count_rows(self.spark, files)])
         for name, rows in counts.items():

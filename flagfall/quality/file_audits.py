@@ -79,7 +79,8 @@ def audit_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     def mark_length(path: str) -> tuple[str, int]:
         """Spark's line reader hides a byte-order mark."""
         folder, _, name = path.rstrip("/").rpartition("/")
-        return name_of(path), len(BOM_UTF8) * (Folder(spark, folder or ".").first_bytes(name, len(BOM_UTF8)) == BOM_UTF8)
+        is_marked = Folder(spark, folder or ".").first_bytes(name, len(BOM_UTF8)) == BOM_UTF8
+        return name_of(path), len(BOM_UTF8) if is_marked else 0
 
     marks = side_by_side(spark, [partial(mark_length, path) for path in paths])
     lines = read_lines(spark, paths).selectExpr("*", "octet_length(line_text) + 1L AS bytes")

@@ -57,7 +57,9 @@ class Folder:
         codecs = getattr(self.spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
         codec, stream = codecs(self._system.getConf()).getCodec(path), self._system.open(path)
         try:
-            return bytes((codec.createInputStream(stream) if codec and stream.available() else stream).readNBytes(count))
+            if codec and stream.available():
+                stream = codec.createInputStream(stream)
+            return bytes(stream.readNBytes(count))
         finally:
             stream.close()
 

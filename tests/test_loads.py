@@ -209,7 +209,8 @@ def test_warehouse_tables_hold_the_same_rows_and_partitions_save_reading(spark,
 
 
 def test_the_external_table_takes_files_of_any_schema(namespace, tmp_path):
-    pq.write_table(pa.table({"passenger_count": [2], "Airport_fee": [1.25]}), tmp_path / "yellow_tripdata_2024-01.parquet")
+    with_integers = pa.table({"passenger_count": [2], "Airport_fee": [1.25]})
+    pq.write_table(with_integers, tmp_path / "yellow_tripdata_2024-01.parquet")
     pq.write_table(pa.table({"passenger_count": [1.5]}), tmp_path / "yellow_tripdata_2024-02.parquet")
     tables = YearTables(namespace, 2024)
     tables.build(str(tmp_path))

@@ -106,8 +106,9 @@ def worst_imbalance(spark, jobs):
     quantiles = gateway.new_array(gateway.jvm.double, 2)
     quantiles[0], quantiles[1] = 0.5, 1.0
     large = [stage for stage in jobs.stages() if stage.shuffleReadRecords() >= 20_000]
-    reads = [store.taskSummary(stage.stageId(), stage.attemptId(), quantiles).get().shuffleReadMetrics() for stage in large]
-    return max(read.readRecords().apply(1) / max(read.readRecords().apply(0), 1) for read in reads)
+    summaries = [store.taskSummary(stage.stageId(), stage.attemptId(), quantiles).get() for stage in large]
+    reads = [summary.shuffleReadMetrics().readRecords() for summary in summaries]
+    return max(rows.apply(1) / max(rows.apply(0), 1) for rows in reads)
 
 
 @pytest.mark.usefixtures("many_tasks")

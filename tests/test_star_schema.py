@@ -143,7 +143,8 @@ def test_later_builds_and_the_development_target_read_only_their_months(namespac
         deliver_csv(tmp_path, YELLOW, month, csv_line(YELLOW, pickup_datetime=f"{month}-10 10:00:00", **trip))
         raw_load.bulk_load(namespace, str(tmp_path))
         written_plans.clear()
-        return star_build.build_star_schema(namespace, str(tmp_path), f"star_{namespace.name}", target, str(tmp_path))[0]
+        star, _checks = star_build.build_star_schema(namespace, str(tmp_path), f"star_{namespace.name}", target)
+        return star
 
     def first_months_read(table):
         scans = re.findall(rf"FileScan parquet \S+\.{table}\[.*PartitionFilters: \[(.*?)\]", "".join(written_plans))

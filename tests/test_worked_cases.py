@@ -13,7 +13,7 @@ from flagfall.catalogue import QUERIES
 from flagfall.schemas import SOURCE_TABLES
 from tests.support import SmallTables, bag, values
 
-JANUARY, FEBRUARY = date(2019, 1, 1), date(2019, 2, 1)
+JANUARY, FEBRUARY, JUNE = date(2019, 1, 1), date(2019, 2, 1), date(2019, 6, 1)
 UNDATED, NEXT_FILE = {"pickup_datetime": None}, {"file_month": FEBRUARY}
 
 
@@ -52,7 +52,8 @@ def test_orphans_are_listed_once_per_failing_role(answer):
 def test_borough_flows_merge_unknown_boroughs_and_keep_negative_durations(answer):
     backwards, blank = {"dropoff_datetime": "2019-01-10 09:50:00"}, {"total_amount": None, "dropoff_datetime": None}
     rides = separate({}, backwards, blank | {"dolocationid": 3}, blank | {"dolocationid": 999})
-    assert answer("borough_flows", yellow_tripdata=rides, green_tripdata=[{"pulocationid": 2, "dolocationid": 1}]) == bag(
+    way_back = [{"pulocationid": 2, "dolocationid": 1}]
+    assert answer("borough_flows", yellow_tripdata=rides, green_tripdata=way_back) == bag(
         ("Yellow", "North", "South", 2, 24, 5, 0.5),
         ("Yellow", "North", "Unknown", 2, None, None, 0.5),
         ("Green", "South", "North", 1, 12, 20, 1),
@@ -104,7 +105,9 @@ def test_service_shares_count_repeats_but_no_anonymous_rows(answer):
 def test_bases_ignore_padding_and_the_case_of_plain_letters_only(answer):
     next_day = {"dispatching_base_num": " b1 ", "pickup_datetime": "2019-01-11 00:00:00", "pulocationid": None}
     rides = [{}, {"sr_flag": 1}, next_day, *({"dispatching_base_num": base} | UNDATED for base in ("bé", " ", None))]
-    assert answer("fhv_base_activity", fhv_tripdata=rides) == bag(("B1", JANUARY, 3, 1, 1, 2, 1), ("Bé", None, 1, 0, 0, 0, 1))
+    assert answer("fhv_base_activity", fhv_tripdata=rides) == bag(
+        ("B1", JANUARY, 3, 1, 1, 2, 1), ("Bé", None, 1, 0, 0, 0, 1)
+    )
 
 
 def test_the_mark_comes_from_earlier_files_of_either_service(answer):
@@ -136,7 +139,8 @@ def test_shifted_digits_collide_and_mere_repeats_do_not(answer):
     first, second = {"pulocationid": 1, "dolocationid": 23}, {"pulocationid": 12, "dolocationid": 3}
     rides = [first, first, second | NEXT_FILE, {"pulocationid": None, "dolocationid": 123}, {}, {"tip_amount": 9}]
     columns = ("taxi_type", "variant_count", "row_count", "file_count")
-    assert answer("fingerprint_collisions", *columns, yellow_tripdata=rides, green_tripdata=[first]) == bag(("yellow", 3, 4, 2))
+    collisions = answer("fingerprint_collisions", *columns, yellow_tripdata=rides, green_tripdata=[first])
+    assert collisions == bag(("yellow", 3, 4, 2))
 
 
 def test_the_three_keys_count_different_trips(answer):
@@ -147,8 +151,9 @@ def test_the_three_keys_count_different_trips(answer):
 
 
 def test_codes_compare_as_exact_text_and_nulls_pass(answer):
-    rides = [{"store_and_fwd_flag": "n"}, {"store_and_fwd_flag": "n"} | NEXT_FILE, {"ratecodeid": ""}, {"vendorid": None}]
-    assert answer("unaccepted_codes", green_tripdata=rides, yellow_tripdata=[{}], fhv_tripdata=[{}, {"sr_flag": 2}]) == bag(
+    lower_case, hired = {"store_and_fwd_flag": "n"}, [{}, {"sr_flag": 2}]
+    rides = [lower_case, lower_case | NEXT_FILE, {"ratecodeid": ""}, {"vendorid": None}]
+    assert answer("unaccepted_codes", green_tripdata=rides, yellow_tripdata=[{}], fhv_tripdata=hired) == bag(
         ("green_tripdata", "store_and_fwd_flag", "n", 2, JANUARY, FEBRUARY),
         ("green_tripdata", "ratecodeid", "", 1, JANUARY, JANUARY),
         ("fhv_tripdata", "sr_flag", "2", 1, JANUARY, JANUARY),
@@ -188,8 +193,9 @@ def test_files_are_thin_beside_their_neighbours_and_a_due_month_is_missed(answer
     def files(sizes):
         return [{"file_month": date(2019, month, 1)} for month, size in sizes.items() for _ in range(size)]
 
-    sources = {"yellow_tripdata": files({1: 6, 2: 6, 3: 1, 4: 1, 6: 6}), "fhv_tripdata": files({1: 8, 2: 2, 3: 2, 4: 2})}
+    truncated, outsized = files({1: 6, 2: 6, 3: 1, 4: 1, 6: 6}), files({1: 8, 2: 2, 3: 2, 4: 2})
     columns = ("left(source_table, 1)", "month(file_month)", "months_missing", "is_thin")
-    gaps = answer("delivery_gaps", *columns, options=[date(2019, 6, 15)], **sources)
+    gaps = answer("delivery_gaps", *columns, options=[JUNE], yellow_tripdata=truncated, fhv_tripdata=outsized)
     assert gaps.total() == 10
-    assert {row for row in gaps if any(row[2:])} == {("y", 3, 0, True), ("y", 4, 0, True), ("y", 6, 1, False), ("f", 6, 1, True)}
+    flagged = {row for row in gaps if any(row[2:])}
+    assert flagged == {("y", 3, 0, True), ("y", 4, 0, True), ("y", 6, 1, False), ("f", 6, 1, True)}
