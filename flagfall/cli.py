@@ -6,7 +6,6 @@ import sys
 from argparse import Namespace as Options
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -143,17 +142,17 @@ def maintain(spark: SparkSession, options: Options) -> None:
     def watch(name: str) -> DataFrame:
         return watch_table(spark, name, data.path(name), options.files_per_batch)
 
+    tuning = {"grain": options.grain}
     if options.table == "fact":
         job, inputs = trip_tables.maintain_fact, (watch("green_tripdata"), watch("yellow_tripdata"), data)
     elif options.table in ("clean-trips", "daily-report"):
         job = trip_tables.maintain_clean_trips if options.table == "clean-trips" else trip_tables.maintain_daily_report
         inputs = (watch("trip_extracts"), data.read("payment_lookup"), Interval(options.since, date.max))
     else:
-        hourly = options.table == "hourly-demand"
-        totals = running_totals.maintain_hourly_demand if hourly else running_totals.maintain_file_checks
-        job = partial(totals, state_partitions=options.state_partitions)
+        hourly, tuning = options.table == "hourly-demand", {"state_partitions": options.state_partitions}
+        job = running_totals.maintain_hourly_demand if hourly else running_totals.maintain_file_checks
         inputs = (watch(service.raw_table), data.read("taxi_zone_lookup"), service)
-    job(namespace, *inputs, options.every).awaitTermination()
+    job(namespace, *inputs, options.every, **tuning).awaitTermination()
 
 
 def month(text: str) -> date:
@@ -184,6 +183,7 @@ ARGUMENTS = {
     "--from-stage": {"choices": window_job.STAGES, "default": window_job.STAGES[0], "help": "first stage to run"},
     "--allow-empty": {"action": "store_true", "help": "empty the table of a service that has no files"},
     "--files-per-batch": {"type": int, "help": "most new files in one batch; by default all"},
+    "--grain": {"choices": ["day", "month"], "default": "day", "help": "partitions of a new table of trips"},
     "--state-partitions": {"type": int, "help": "state stores of a new stream; by default the shuffle partitions"},
     "--crlf": {"dest": "line_end", "action": "store_const", "const": "\r\n", "default": "\n", "help": "CR LF lines"},
     "--every": {"metavar": "INTERVAL", "help": "keep watching, such as '5 minutes'; by default stop when caught up"},
@@ -207,7 +207,7 @@ COMMANDS: dict[Command, str] = {
     check: "suite --namespace",
     freshness: "--namespace --now",
     watch_files: "--namespace --files --service --crlf --every",
-    maintain: "table --namespace --data --service --since --every --files-per-batch --state-partitions",
+    maintain: "table --namespace --data --service --since --every --files-per-batch --grain --state-partitions",
 }
 
 

@@ -2,6 +2,9 @@
 
 They keep no streaming state. It would have to remember every trip for ever, and the table already does:
 each batch is compared with the stored partitions of its own pickups.
+
+A corrected trip rewrites its partition. A stream of small batches should therefore create its table with the
+``grain`` of a day; without one, the table is partitioned like all others.
 """
 
 from functools import partial
@@ -15,12 +18,11 @@ from flagfall.operators.shapes import empty_frame
 from flagfall.plans import star_models, window_models
 from flagfall.plans.monthly_load import MonthlyLoad
 from flagfall.plans.staging import STG_GREEN, STG_YELLOW
-from flagfall.plans.window_job import BY_PICKUP
 from flagfall.runtime.scratch import temporary_snapshot
 from flagfall.schemas import LANDING
 from flagfall.sources.csv_files import number_lines, watch_lines
 from flagfall.streaming.runner import start
-from flagfall.tables.layout import Layout
+from flagfall.tables.layout import Grain, Layout
 from flagfall.tables.merges import delete_insert, upsert_best
 from flagfall.tables.namespace import Namespace, Tables
 from flagfall.tables.table import Table
@@ -53,10 +55,15 @@ def load_monthly_files(load: MonthlyLoad, folder: str, every: str | None = None)
 
 
 def maintain_fact(
-    namespace: Namespace, green: DataFrame, yellow: DataFrame, lookups: Tables, every: str | None = None
+    namespace: Namespace,
+    green: DataFrame,
+    yellow: DataFrame,
+    lookups: Tables,
+    every: str | None = None,
+    grain: Grain | None = None,
 ) -> StreamingQuery:
     """Keep ``fct_trips_live`` equal to the fact built from all raw trips so far, however late they come."""
-    table = Table(namespace, "fct_trips_live", BY_PICKUP)
+    table = Table(namespace, "fct_trips_live", Layout("pickup_datetime", grain))
     table.create_if_absent(_STREAMED_FACT_COLUMNS)
 
     def merge(batch: DataFrame) -> None:
@@ -75,10 +82,15 @@ def live_fact(namespace: Namespace) -> DataFrame:
 
 
 def maintain_clean_trips(
-    namespace: Namespace, landing: DataFrame, payments: DataFrame, window: Interval, every: str | None = None
+    namespace: Namespace,
+    landing: DataFrame,
+    payments: DataFrame,
+    window: Interval,
+    every: str | None = None,
+    grain: Grain | None = None,
 ) -> StreamingQuery:
     """Keep ``clean_trips`` at the latest extraction of each trip, in whatever order extractions arrive."""
-    clean = _CleanTrips(namespace, payments)
+    clean = _CleanTrips(namespace, payments, grain)
 
     def merge(batch: DataFrame) -> None:
         with temporary_snapshot(batch, namespace.spark) as arrivals:
@@ -88,14 +100,19 @@ def maintain_clean_trips(
 
 
 def maintain_daily_report(
-    namespace: Namespace, landing: DataFrame, payments: DataFrame, window: Interval, every: str | None = None
+    namespace: Namespace,
+    landing: DataFrame,
+    payments: DataFrame,
+    window: Interval,
+    every: str | None = None,
+    grain: Grain | None = None,
 ) -> StreamingQuery:
     """Keep ``clean_trips`` and, on top of it, ``daily_trips_report`` current.
 
     The days that a batch touches are recomputed from the clean table. A corrected trip thus leaves its old
     group, and a replayed batch counts nothing twice.
     """
-    clean = _CleanTrips(namespace, payments)
+    clean = _CleanTrips(namespace, payments, grain)
     report = Table(namespace, "daily_trips_report", Layout("pickup_date", "month"))
     no_trips = empty_frame(namespace.spark, clean.table.columns())
     report.create_if_absent(dict(window_models.daily_trips_report(no_trips).dtypes))
@@ -112,9 +129,9 @@ def maintain_daily_report(
 class _CleanTrips:
     """The clean table as the two streams over the landing table maintain it."""
 
-    def __init__(self, namespace: Namespace, payments: DataFrame) -> None:
+    def __init__(self, namespace: Namespace, payments: DataFrame, grain: Grain | None) -> None:
         self._name_payments = partial(window_models.name_payments, payments=payments)
-        self.table = Table(namespace, "clean_trips", BY_PICKUP)
+        self.table = Table(namespace, "clean_trips", Layout("pickup_datetime", grain))
         self.table.create_if_absent(dict(self._name_payments(empty_frame(namespace.spark, LANDING)).dtypes))
 
     def candidates(self, landing: DataFrame, window: Interval) -> DataFrame:

@@ -13,6 +13,8 @@ from flagfall.functions.times import Interval, as_time, day_of, first_of_month,
 
 PARTITION_COLUMN = "partition_date"
 
+Grain = Literal["month", "day"]
+
 # A partition is named by its first day in ISO form, or by Spark's name for the rows without a date.
 Partition = str
 UNDATED: Partition = "__HIVE_DEFAULT_PARTITION__"
@@ -35,7 +37,7 @@ class Layout:
     """
 
     time: Sql
-    grain: Literal["month", "day"] | None = None
+    grain: Grain | None = None
     fixed_by: str | None = None
     cluster_by: Sequence[str] = ()
 

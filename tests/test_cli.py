@@ -116,3 +116,4 @@ def test_maintain_catches_up_and_stops(spark, run, namespace, tmp_path, choice,
         sources.read(name).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
     assert run(f"maintain {choice} --namespace {namespace.name} --data {tmp_path} --files-per-batch 1")[0] == 0
     assert namespace.read(table).count() == 1
+    assert ("=2019-01-10/" in namespace.read(table).inputFiles()[0]) == (choice == "fact")
