@@ -99,7 +99,7 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     return write_shards(assigned, f"{scratch_folder(spark, 'corpus').path}/shards").selectExpr(
         "doc_id",
         "coalesce(octet_length(text), 0) + 16L AS size",
-        "crc32(binary(text)) AS text_crc32",
+        "crc32(binary(coalesce(text, ''))) AS text_crc32",
         "'rows' AS law",
         "shard",
         "slot",
