@@ -22,7 +22,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 LARGEST_MODEL = 64 * MEBIBYTE
 
 # A word that recurs within this much text is searched once.
-ENCODED_AT_ONCE = 6 * MEBIBYTE
+ENCODED_AT_ONCE = 3 * MEBIBYTE
 
 
 class Tokenizer:

@@ -16,14 +16,14 @@ from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from flagfall.llm.pieces.grammars import NO_PIECE, MergeGrammar, UnigramGrammar, compile_grammar
 from flagfall.llm.pieces.model import SPACE_MARK, Kind, PieceModel
 from flagfall.llm.pieces.normaliser import START, CharacterMap, Spacing
 
-STRINGS_PER_LATTICE = 20_000
+STRINGS_PER_LATTICE = 5_000
 
 _SYMBOL_BITS = 21
 _END_OF_STRING = 0x110000
@@ -53,7 +53,7 @@ class Lexicon:
                 state = targets.setdefault(state << _SYMBOL_BITS | ord(character), len(targets) + 1)
             closing[state] = number
         # An arc is its source and symbol in one number, and the n-th arc leads to the state n.
-        self._arcs = pa.array(list(targets), pa.int64())
+        self._arcs = pd.Index(list(targets))
         self._closing = np.array([closing.get(state, NO_PIECE) for state in range(len(targets) + 1)], np.int32)
         byte_ids = model.ids_of(Kind.BYTE)
         self._byte_ids = np.array([byte_ids[f"<0x{byte:02X}>"] for byte in range(256)]) if model.byte_fallback else None
@@ -63,8 +63,7 @@ class Lexicon:
         """The lattice of a string whose last symbol is in no piece. The trie is entered at all places at once."""
         sources, states, arcs = np.arange(len(symbols)), np.zeros(len(symbols), np.int64), []
         for length in count(1):
-            taken = pc.index_in(states << _SYMBOL_BITS | symbols[sources + (length - 1)], self._arcs)
-            states = taken.fill_null(-1).to_numpy() + np.int64(1)
+            states = self._arcs.get_indexer(states << _SYMBOL_BITS | symbols[sources + (length - 1)]) + 1
             pieces = self._closing[states]
             closed = np.flatnonzero((pieces != NO_PIECE) | (length == 1))
             arcs.append((sources[closed], sources[closed] + length, pieces[closed]))
