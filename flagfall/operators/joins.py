@@ -1,24 +1,20 @@
 """Joins to lookups, and joins that filter one large table by the keys of another.
 
-Adaptive execution splits a hot key by its compressed bytes, and so overlooks a mass of identical rows. The joins
-here count rows instead: when a lookup is too large to broadcast, they first find the keys that are hot.
+When a lookup is too large to broadcast, these joins first find the hot keys and keep each out of a single task.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions import Sql
+from flagfall.operators.hot_keys import HotKeys
 from flagfall.operators.shapes import spare_name
 from flagfall.runtime.sizes import MEBIBYTE, estimated_bytes, shuffle_partitions
 
 BROADCAST_LIMIT = 8 * MEBIBYTE
 
-# Any key beyond the hottest thousand has at most a thousandth of the rows, and is shuffled as usual.
-MOST_HOT_KEYS = 1000
-LEAST_HOT_ROWS = 200
-
 
 def can_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= BROADCAST_LIMIT
@@ -43,42 +39,37 @@ def splittable(grouped: DataFrame) -> DataFrame:
     return F.broadcast(grouped) if can_broadcast(grouped) else grouped.hint("rebalance")
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
-    """The number of rows of each hot key, by the key's ``xxhash64``."""
-    counts = rows.groupBy(F.xxhash64(*key).alias("hash")).count().where(f"count >= {LEAST_HOT_ROWS}")
-    return dict(counts.orderBy(F.desc("count"), "hash").limit(MOST_HOT_KEYS).collect())
-
-
 def with_keys(rows: DataFrame, others: DataFrame, key: Sequence[str], nulls_match: bool = False) -> DataFrame:
     """The rows whose key occurs in ``others``."""
-    return join_facts(rows, others.select(*key).distinct(), key, "left_semi", nulls_match)
+    return _filter_by_keys(rows, others, key, "left_semi", nulls_match)
 
 
 def without_keys(
     rows: DataFrame, others: DataFrame, key: Sequence[str], nulls_match: bool = False
 ) -> DataFrame:
     """The rows whose key does not occur in ``others``."""
-    return join_facts(rows, others.select(*key).distinct(), key, "left_anti", nulls_match)
+    return _filter_by_keys(rows, others, key, "left_anti", nulls_match)
 
 
-def join_facts(
-    rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str, nulls_match: bool = False, also: Sql = "true"
-) -> DataFrame:
+def join_apart(
+    rows: DataFrame,
+    facts: DataFrame,
+    key: Sequence[str],
+    how: str,
+    hot: HotKeys,
+    nulls_match: bool = False,
+    also: Sql = "true",
+) -> tuple[DataFrame, DataFrame]:
     """Join a table with one narrow row per key, where the key matches and ``also`` holds.
 
-    The rows of hot keys meet their few facts by broadcast and are then dealt out evenly. Only the other rows are
-    shuffled by key.
+    The first result has the ordinary keys. The rows of the hot ones are never shuffled by key: they meet their few
+    facts by broadcast, and are dealt out evenly as the second result.
     """
     facts, other_key, matches = _matching(rows, facts, key, nulls_match)
     matches &= F.expr(also)
-    if can_broadcast(facts):
-        return rows.join(F.broadcast(facts), matches, how).drop(*other_key)
-    if not (hot := hot_keys(rows, key)):
-        return rows.join(facts, matches, how).drop(*other_key)
-    row_is_hot, fact_is_hot = F.expr(_is_hot(key, hot)), F.expr(_is_hot(other_key, hot))
-    ordinary = rows.where(~row_is_hot).join(facts, matches, how)
-    dealt_out = rows.where(row_is_hot).join(F.broadcast(facts.where(fact_is_hot)), matches, how)
-    return ordinary.union(dealt_out.repartition(shuffle_partitions(rows))).drop(*other_key)
+    ordinary = rows.where(f"NOT {hot.include(key)}").join(broadcast_if_small(facts), matches, how)
+    crowded = rows.where(hot.include(key)).join(F.broadcast(facts.where(hot.include(other_key))), matches, how)
+    return ordinary.drop(*other_key), hot.deal_out(crowded.drop(*other_key))
 
 
 def look_up_salted(
@@ -94,8 +85,8 @@ def look_up_salted(
     The rows of a hot key are spread over tasks by their ``spread_by`` column, and its lookup row goes to each.
     """
     salt = spare_name(rows, "salt")
-    if not can_broadcast(lookup) and (hot := hot_keys(rows, key)):
-        salts = _salt_count(key, hot, most=shuffle_partitions(rows))
+    if not can_broadcast(lookup) and (hot := HotKeys.among(rows, key)):
+        salts = hot.salt_count(key, most=shuffle_partitions(rows))
         lookup = _typed_like(rows, lookup, key).withColumn(salt, F.expr(f"explode(sequence(0L, {salts} - 1))"))
         rows = rows.withColumn(salt, F.expr(f"pmod(xxhash64({spread_by}, spark_partition_id()), {salts})"))
         key = [*key, salt]
@@ -103,14 +94,11 @@ def look_up_salted(
     return rows.join(broadcast_if_small(lookup), matches, how).drop(*other_key, salt)
 
 
-def _is_hot(key: Sequence[str], hot: Mapping[int, int]) -> Sql:
-    return f"xxhash64({', '.join(key)}) IN ({', '.join(f'{key_hash}L' for key_hash in hot)})"
-
-
-def _salt_count(key: Sequence[str], hot: Mapping[int, int], most: int) -> Sql:
-    """Over how many tasks a key is spread."""
-    counts = ", ".join(f"{key_hash}L, {min(most, rows // LEAST_HOT_ROWS + 1)}" for key_hash, rows in hot.items())
-    return f"if({_is_hot(key, hot)}, map({counts})[xxhash64({', '.join(key)})], 1)"
+def _filter_by_keys(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
+    keys = others.select(*key).distinct()
+    hot = HotKeys({}) if can_broadcast(keys) else HotKeys.among(rows, key)
+    ordinary, dealt_out = join_apart(rows, keys, key, how, hot, nulls_match)
+    return ordinary.union(dealt_out) if hot else ordinary
 
 
 def _matching(

@@ -34,7 +34,7 @@ def refresh_monthly_revenue(table: Table, fact: DataFrame, arrivals: DataFrame)
         return
     rows = fact.where(" OR ".join(_picked_up_in(service, month) for service, month in touched))
     months = monthly_zone_revenue(rows).withColumn("refreshed", F.lit(True))
-    delete_insert(table, months, ["service_type", "revenue_month"], nulls_match=True)
+    delete_insert(table, months, ["service_type", "revenue_month"], nulls_match=True, may_repeat=False)
 
 
 def _picked_up_in(service: str, month: date | None) -> Sql:

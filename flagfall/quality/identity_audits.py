@@ -11,7 +11,7 @@ from flagfall.functions import named
 from flagfall.functions.identity import fingerprint_fields, fingerprint_text, quick_hash, row_fingerprint
 from flagfall.functions.times import month_of
 from flagfall.operators.graphs import merged_nodes
-from flagfall.operators.joins import join_facts, look_up, splittable
+from flagfall.operators.joins import look_up, splittable, with_keys
 from flagfall.plans.window_models import TRIP_KEY
 from flagfall.runtime.scratch import snapshot
 from flagfall.services import Service
@@ -144,5 +144,4 @@ def _versions_of_repeated_keys(rows: DataFrame, key: list[str]) -> DataFrame:
 
 def _count_versions(rows: DataFrame, wanted: DataFrame, key: list[str]) -> DataFrame:
     """The different rows with a wanted key, each with its ``count``. No copy is ever shuffled by that key."""
-    chosen = join_facts(rows, snapshot(wanted.select(*key)), key, "left_semi", nulls_match=True)
-    return chosen.groupBy(*rows.columns).count()
+    return with_keys(rows, snapshot(wanted.select(*key)), key, nulls_match=True).groupBy(*rows.columns).count()

@@ -61,7 +61,7 @@ def _maintain(
 
     def store(batch: DataFrame) -> None:
         with temporary_snapshot(batch, namespace.spark) as changed:
-            delete_insert(table, changed, key, nulls_match=True)
+            delete_insert(table, changed, key, nulls_match=True, may_repeat=False)
 
     return start(totals, namespace, name, store, every)
 

@@ -121,7 +121,8 @@ def maintain_daily_report(
         with temporary_snapshot(batch, namespace.spark) as arrivals, clean.table.exclusive():
             clean.merge(arrivals)
             if days := [day for (day,) in arrivals.selectExpr(day_of("pickup_datetime")).distinct().collect()]:
-                delete_insert(report, window_models.daily_trips_report(clean.table.read_days(days)), ["pickup_date"])
+                totals = window_models.daily_trips_report(clean.table.read_days(days))
+                delete_insert(report, totals, ["pickup_date"], may_repeat=False)
 
     return start(clean.candidates(landing, window), namespace, "daily_trips_report", merge, every)
 

@@ -26,8 +26,8 @@ class Change:
         """Write rows in their final form. They are computed once, and not copied again afterwards."""
         self._write(rows, regroup=True)
 
-    def keep(self, rows: DataFrame) -> None:
-        """Write the stored rows that outlive a dropped partition; they need no shuffle to be regrouped."""
+    def add_as_spread(self, rows: DataFrame) -> None:
+        """Write rows from the tasks that hold them: survivors of a dropped partition, or copies already dealt out."""
         self._write(rows, regroup=False)
 
     def drop(self, partitions: Iterable[Partition]) -> None:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from flagfall.functions import named
 from flagfall.functions.times import Interval
 from flagfall.operators.dedup import SurvivorRule, keep_best
-from flagfall.operators.joins import join_facts, with_keys, without_keys
+from flagfall.operators.hot_keys import LEAST_HOT_ROWS, HotKeys
+from flagfall.operators.joins import join_apart, with_keys, without_keys
 from flagfall.runtime.scratch import temporary_snapshot
 from flagfall.runtime.threads import side_by_side
 from flagfall.tables.change import Change
@@ -35,28 +36,33 @@ def insert_missing(table: Table, batch: DataFrame, key: Sequence[str], arrival:
     """
     numbered = batch.withColumnRenamed(arrival, "_turn") if arrival else batch.withColumn("_turn", F.lit(0))
     with table.change() as change:
-        admitted = table.admit(numbered.drop("_turn"))
-        reach = _reach(table, admitted, key)
-        if not reach and not arrival:
-            change.add(admitted)
-            return
-        # Only keys are shuffled, and copies are merged before that. What is left is the few contested keys.
+        reach = _reach(table, table.admit(numbered.drop("_turn")), key)
+        # Only keys are shuffled, and copies are merged before that. What is left is the few contested or hot keys.
         stored = table.read_partitions(reach).selectExpr(*key, f"{_BEFORE_ALL}L AS _turn")
-        claims = numbered.select(*key, "_turn").unionByName(stored)
-        spans = claims.groupBy(*key).agg(*named(_first="min(_turn)", _last="max(_turn)"))
-        with temporary_snapshot(spans.where("_first < _last").drop("_last"), table.spark) as taken:
-            first_comers = join_facts(numbered, taken, key, "left_anti", also="_turn > _first")
-            change.add(table.admit(first_comers.drop("_turn")))
-
-
-def delete_insert(table: Table, batch: DataFrame, key: Sequence[str], nulls_match: bool = False) -> None:
+        claims = numbered.select(*key, "_turn").unionByName(stored).groupBy(*key)
+        spans = claims.agg(*named(_first="min(_turn)", _last="max(_turn)", _rows=f"count_if(_turn > {_BEFORE_ALL}L)"))
+        with temporary_snapshot(spans.where(f"_first < _last OR _rows >= {LEAST_HOT_ROWS}"), table.spark) as notable:
+            hot = HotKeys.from_counts(notable, key, "_rows")
+            ordinary, dealt_out = join_apart(numbered, notable, key, "left_anti", hot, also="_turn > _first")
+            change.add(table.admit(ordinary.drop("_turn")))
+            if hot:
+                change.add_as_spread(table.admit(dealt_out.drop("_turn")))
+
+
+def delete_insert(
+    table: Table, batch: DataFrame, key: Sequence[str], nulls_match: bool = False, may_repeat: bool = True
+) -> None:
     """Delete every stored row whose key occurs in the batch, then insert the whole batch.
 
-    As in SQL, a key with a null in it matches nothing, unless ``nulls_match`` is set.
+    As in SQL, a key with a null in it matches nothing, unless ``nulls_match`` is set. A batch in which rows
+    ``may_repeat`` takes one more pass, to find masses of copies and share them out among the writing tasks.
     """
     with table.change() as change:
         batch = table.admit(batch)
-        change.add(batch)
+        copied = HotKeys.among(batch, batch.columns) if may_repeat else HotKeys({})
+        change.add(batch.where(f"NOT {copied.include(batch.columns)}"))
+        if copied:
+            change.add_as_spread(copied.deal_out(batch.where(copied.include(batch.columns))))
         _displace(table, change, change.read_back(batch.select(*key)), nulls_match)
 
 
@@ -114,7 +120,7 @@ def replace_interval(table: Table, batch: DataFrame, interval: Interval) -> None
         if not surely_inside and not change.read_back(batch).where(outside).isEmpty():
             raise BatchRefused(f"the batch has rows outside {interval.start} to {interval.end}")
         if edges := [partition for partition in reached if not layout.covers(interval, partition)]:
-            change.keep(table.read_partitions(edges).where(outside))
+            change.add_as_spread(table.read_partitions(edges).where(outside))
         change.drop(reached)
 
 
@@ -135,7 +141,7 @@ def _displace(table: Table, change: Change, keys: DataFrame, nulls_match: bool)
         return
     matched = with_keys(table.read_partitions(reach), keys, keys.columns, nulls_match)
     if affected := table.layout.partitions_in(matched):
-        change.keep(without_keys(table.read_partitions(affected), keys, keys.columns, nulls_match))
+        change.add_as_spread(without_keys(table.read_partitions(affected), keys, keys.columns, nulls_match))
         change.drop(affected)
 
 

@@ -118,7 +118,9 @@ def test_copies_are_spread_over_the_tasks_of_a_merge_and_its_write(spark, namesp
         load.backfill(trips_with_copies)
         assert load.table.read().count() == 90_000
         load.backfill(trips_with_copies)
-        merges.delete_insert(load.table, load.table.read().where(f"day({YELLOW.pickup}) = 2"), ["unique_row_id"])
+        for day in (1, 2):
+            redelivered = load.table.read().where(f"day({YELLOW.pickup}) = {day}")
+            merges.delete_insert(load.table, redelivered, ["unique_row_id"])
     assert load.table.read().count() == 90_000
     assert worst_imbalance(spark, jobs) <= 3
 
