@@ -2,10 +2,10 @@
 
 import pytest
 
-from flagfall.operators import joins
+from flagfall.operators import hot_keys
 
 
 @pytest.fixture
 def no_broadcasts(no_broadcasts, monkeypatch):
     """Also let a few rows make a key hot."""
-    monkeypatch.setattr(joins, "LEAST_HOT_ROWS", 4)
+    monkeypatch.setattr(hot_keys, "LEAST_HOT_ROWS", 4)
