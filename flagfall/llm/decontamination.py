@@ -2,9 +2,9 @@
 
 An item is contained in a document that has enough of its shingles. MinHash measures Jaccard similarity instead,
 which is tiny between a short item and a long document. So items and documents are partitioned by size, in powers of
-two. The bounds of two partitions turn the containment threshold into a least Jaccard similarity, and that settles
-how many MinHash values their signatures need. Each value is a band of its own: one equal value makes a candidate,
-and every candidate is verified on the whole sets.
+two. The bounds of two partitions turn the containment threshold into a least Jaccard similarity, the fewest shared
+shingles over the greatest union, and that settles how many MinHash values their signatures need. Each value is a band
+of its own: one equal value makes a candidate, and every candidate is verified on the whole sets.
 
 Signatures use one-permutation hashing: the range of the hash is cut into bins, and a signature is the least hash
 of each bin. Any length costs one pass over the set, and empty bins cost nothing.
@@ -15,6 +15,7 @@ The items' index is broadcast and each document is probed where it lies, so the
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -52,16 +53,6 @@ class Containment:
         if self.width < 1 or not (0 < self.threshold <= 1 and 0 < self.miss_chance < 1):
             raise ValueError("shingles need a word, the threshold must lie in (0, 1] and the chance in (0, 1)")
 
-    def signature_bits(self, item_partition: int, document_partition: int) -> int:
-        """The binary logarithm of the number of bins for two partitions. Partition p has sizes below 2 ** p.
-
-        A contained item is missed only if each shared shingle falls in a bin with one that is not shared.
-        """
-        least_shared = math.ceil(self.threshold * 2 ** (item_partition - 1))
-        least_jaccard = least_shared / (2**item_partition + 2**document_partition)
-        occupancy = self.miss_chance ** (1 / least_shared)
-        return min(64, math.ceil(math.log2(least_shared / least_jaccard / occupancy)))
-
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, containment: Containment = Containment()) -> DataFrame:
     """One row per document and benchmark item (``item_id``, ``text``) that it contains, with the exact ``containment``.
@@ -87,6 +78,23 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, containment: Contai
     return without_rows(docs, find_contamination(docs, benchmark, containment))
 
 
+@cache
+def signature_bits(containment: Containment, item_partition: int, document_partition: int) -> int:
+    """The binary logarithm of the fewest bins that serve two partitions. Partition p has sizes below 2 ** p.
+
+    The signatures agree in a bin if the least hash of both sets there is a shared one. So a contained item is missed
+    only if every shared shingle lies behind a lesser hash.
+    """
+    least_shared = math.ceil(containment.threshold * 2 ** (item_partition - 1))
+    greatest_union = 2**item_partition + 2**document_partition - least_shared
+    for bits in range(64):
+        hashes_per_bin = greatest_union / 2**bits
+        hidden_share = 1 + math.expm1(-hashes_per_bin) / hashes_per_bin
+        if hidden_share**least_shared <= containment.miss_chance:
+            return bits
+    return 64
+
+
 def signature_depths(shingles: np.ndarray) -> np.ndarray:
     """For each of a set's ascending hashes, the fewest bits at which it is the least of its bin.
 
@@ -119,7 +127,7 @@ class Ensemble:
     def _candidates(self, document: np.ndarray) -> list[int]:
         candidates, depths = set(), signature_depths(document)
         for partition, (hashes, owners, item_depths) in self._tables.items():
-            bits = self._containment.signature_bits(partition, len(document).bit_length())
+            bits = signature_bits(self._containment, partition, len(document).bit_length())
             _, starts = find_sorted(hashes, document[depths <= bits])
             for start in starts:
                 bucket = slice(start, hashes.searchsorted(hashes[start], side="right"))

@@ -1,12 +1,20 @@
 """The containment search against intersecting all sets."""
 
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
 
 from flagfall.llm import decontamination
-from flagfall.llm.decontamination import Containment, Ensemble, drop_contaminated, find_contamination, signature_depths
+from flagfall.llm.decontamination import (
+    Containment,
+    Ensemble,
+    drop_contaminated,
+    find_contamination,
+    signature_bits,
+    signature_depths,
+)
 from tests.llm.corpus import Writer, documents, table, with_clashing_columns
 
 ITEMS = "item_id long, text string"
@@ -29,8 +37,9 @@ def test_a_signature_is_the_least_hash_of_each_bin(bits):
 
 
 def test_signatures_grow_with_the_document_and_shrink_with_the_item():
-    bits = Containment().signature_bits
+    bits = partial(signature_bits, Containment())
     assert bits(4, 15) > bits(4, 9) > bits(8, 9)
+    assert 2 ** bits(12, 12) <= 256
 
 
 def test_misses_stay_within_the_stated_chance():
