@@ -14,6 +14,7 @@ from flagfall.plans.warehouse import TABLE_KINDS, YearTables
 from flagfall.reports import trips
 from flagfall.runtime.jobs import tracked_jobs
 from flagfall.runtime.threads import side_by_side
+from flagfall.tables.namespace import Namespace
 
 
 @dataclass(frozen=True)
@@ -51,10 +52,14 @@ def compare_layouts(tables: YearTables, dropoffs: Interval) -> DataFrame:
         "zero_fare_count": (trips.zero_fare_count, None),
         "vendors_between": (trips.vendors, dropoffs),
     }
+    # Tasks do not count the bytes that Parquet's background threads fetch, so a private session does without those.
+    session = tables.namespace.spark.newSession()
+    session.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    counted = YearTables(Namespace(session, tables.namespace.name), tables.year)
 
     def cost(name: str, kind: str) -> tuple:
         question, interval = questions[name]
-        return name, kind, *astuple(measure(question(tables.read(kind, interval))))
+        return name, kind, *astuple(measure(question(counted.read(kind, interval))))
 
     spark = tables.namespace.spark
     costs = side_by_side(spark, [partial(cost, name, kind) for name, kind in product(questions, TABLE_KINDS)])

@@ -206,6 +206,7 @@ def test_warehouse_tables_hold_the_same_rows_and_partitions_save_reading(spark,
     assert costs["vendors_between", "partitioned"].files_read == 1
     assert costs["vendors_between", "partitioned"].column_bytes < costs["vendors_between", "native"].column_bytes
     assert 0 < costs["vendors_between", "partitioned"].bytes_read < costs["zero_fare_count", "partitioned"].bytes_read
+    assert costs["total_trip_count", "native"].bytes_read < costs["distinct_pickup_locations", "native"].bytes_read
 
 
 def test_the_external_table_takes_files_of_any_schema(namespace, tmp_path):
