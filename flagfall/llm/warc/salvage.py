@@ -21,7 +21,7 @@ CHUNK_BYTES = MEBIBYTE
 GZIP_HEADER = b"\x1f\x8b\x08"
 
 _HEADER_LENGTHS = (2048, 64 * 1024, 16 * MEBIBYTE)
-_DEFLATED_CHUNK_BYTES = 8192
+_STEP_BYTES = 8192
 _MEMBER_OR_VERSION_LINE = re.compile(GZIP_HEADER + b"|" + VERSION_LINE.pattern)
 _LONGEST_MARK = len(b"WARC/1.1\r\n")
 
@@ -82,42 +82,37 @@ class _Window:
         """The offset of the next mark, or else of the stream's end."""
         while True:
             self.release(start)
-            stretch = self.read(start, _DEFLATED_CHUNK_BYTES + _LONGEST_MARK)
+            stretch = self.read(start, _STEP_BYTES + _LONGEST_MARK)
             if mark and (found := mark.search(stretch)):
                 return start + found.start()
-            if len(stretch) <= _DEFLATED_CHUNK_BYTES:
+            if len(stretch) <= _STEP_BYTES:
                 return start + len(stretch)
-            start += _DEFLATED_CHUNK_BYTES
+            start += _STEP_BYTES
 
 
 class _Member:
-    """A gzip member, inflated once to learn its ``end`` or its ``fault``. Its ``content`` stops at the fault."""
+    """A gzip member. Its ``end`` or its ``fault`` is known once it has been opened."""
 
     def __init__(self, archive: _Window, start: int) -> None:
         self._archive, self.start, self.end = archive, start, start
         self.fault: str | None = None
-        self.content = _Window(self._inflate_from)
-        self.content.find(None, 0)
-
-    def entries(self) -> Iterator[Record | Gap]:
-        """What an intact member holds."""
-        for entry in _scan(self.content, may_be_gzipped=False):
-            if isinstance(entry, Gap):
-                yield Gap(self.start, self.end, f"{entry.fault} in inflated bytes {entry.start} to {entry.end}")
-            else:
-                yield replace(entry, start=self.start, end=self.end)
 
-    def survivors(self) -> Iterator[Record]:
-        """The records of a damaged member that need not rely on its checksum: a verified one follows each."""
-        for pair in pairwise(_scan(self.content, may_be_gzipped=False)):
-            if not all(isinstance(entry, Record) and entry.digest_verified for entry in pair):
-                return
-            yield replace(pair[0], start=self.start, end=self.end)
+    def open(self) -> Iterator[Record | Gap]:
+        """Check the whole member, and return what can be trusted of its content."""
+        content = _Window(self._inflate_from)
+        content.find(None, 0)
+        entries = _scan(content, may_be_gzipped=False)
+        return map(self._locate, _before_damage(entries) if self.fault else entries)
+
+    def _locate(self, entry: Record | Gap) -> Record | Gap:
+        if isinstance(entry, Gap):
+            entry = replace(entry, fault=f"{entry.fault} in inflated bytes {entry.start} to {entry.end}")
+        return replace(entry, start=self.start, end=self.end)
 
     def _inflate_from(self, skipped: int) -> Iterator[bytes]:
         inflater, offset = zlib.decompressobj(16 + zlib.MAX_WBITS), self.start
         try:
-            while not inflater.eof and (deflated := self._archive.read(offset, _DEFLATED_CHUNK_BYTES)):
+            while not inflater.eof and (deflated := self._archive.read(offset, _STEP_BYTES)):
                 inflated = inflater.decompress(deflated)
                 offset += len(deflated) - len(inflater.unused_data)
                 self.end = max(self.end, offset)
@@ -129,6 +124,14 @@ class _Member:
             self.fault = "corrupt gzip member"
 
 
+def _before_damage(entries: Iterator[Record | Gap]) -> Iterator[Record]:
+    """The leading records of a failed member that their own digests vouch for. The last entry takes the blame."""
+    for entry, _ in pairwise(entries):
+        if isinstance(entry, Gap) or not entry.digest_verified:
+            return
+        yield entry
+
+
 def _scan(source: _Window, may_be_gzipped: bool) -> Iterator[Record | Gap]:
     offset, gap = 0, None
     while first_bytes := source.read(offset, len(GZIP_HEADER)):
@@ -136,10 +139,10 @@ def _scan(source: _Window, may_be_gzipped: bool) -> Iterator[Record | Gap]:
         try:
             if may_be_gzipped and first_bytes == GZIP_HEADER:
                 member = _Member(source, offset)
+                entries, end = member.open(), member.end
                 if member.fault:
-                    yield from member.survivors()
+                    yield from entries
                     raise Damage(member.fault)
-                entries, end = member.entries(), member.end
             else:
                 record = _read_record(source, offset)
                 entries, end = [record], record.end

@@ -103,7 +103,7 @@ def _record(date: str, page_id: int | None, url: str | None, payload: bytes, ori
     }
     if original is None or original["page_id"] == page_id:
         return format_record(fields, head.encode() + payload)
-    reference = {
+    revisit = {
         "WARC-Type": "revisit",
         "WARC-Profile": IDENTICAL_PAYLOAD,
         "WARC-Refers-To": _record_id(date, digest, **original),
@@ -111,7 +111,7 @@ def _record(date: str, page_id: int | None, url: str | None, payload: bytes, ori
         "WARC-Refers-To-Date": date,
         REFERS_TO_PAGE_ID: original["page_id"],
     }
-    return format_record(fields | reference, head.encode())
+    return format_record(fields | revisit, head.encode())
 
 
 def _record_id(date: str, digest: str, page_id: int | None, url: str | None) -> str:

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import io
+import tracemalloc
 from collections import Counter
 from datetime import UTC, datetime
 from itertools import accumulate
@@ -87,7 +88,17 @@ def test_one_member_of_many_records_is_salvaged_through_a_small_window(monkeypat
     assert recovered == blocks and "inflated bytes" in gap.fault
     whole = gzip.compress(b"".join(plain))
     recovered, (gap,) = read(whole[: len(whole) * 9 // 16])
-    assert recovered == blocks[:3] and gap.fault == "truncated gzip member"
+    assert recovered == blocks[:4] and gap.fault == "truncated gzip member"
+
+
+def test_memory_is_bounded_by_a_record_and_not_by_the_archive():
+    archive = io.BytesIO(gzip.compress(record_of(bytes(1_000_000))) * 100 + bytes(50_000_000))
+    tracemalloc.start()
+    try:
+        assert sum(1 for _ in salvage(archive)) == 101
+        assert tracemalloc.get_traced_memory()[1] < 15_000_000
+    finally:
+        tracemalloc.stop()
 
 
 def test_pages_come_back_and_equal_payloads_are_stored_once(spark, tmp_path, no_broadcasts):
