@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Adaptive execution sizes the output files and splits hot join keys and hot partitions.
     "spark.sql.adaptive.enabled": "true",
+    # Merging partitions up to the default of a mebibyte would leave all files of a small write to one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Recording the Python call site of every column operation dominates the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
