@@ -6,7 +6,8 @@ then with visitors from other shards. Two similar sets share one of their rarest
 shards that hold one of its own rarest.
 
 Groups need far fewer comparisons than pairs, because documents that are already connected are not compared again.
-That keeps the work linear in the size of a group of near copies.
+That keeps the work linear in the size of a group of near copies. Only a document that just misses a group has to
+visit all of its shards.
 """
 
 from collections.abc import Iterator
@@ -107,28 +108,33 @@ class JaccardJoin:
         return look_up_salted(holders, crossing, ["shingle"], "doc_id", "inner")
 
     def _route_leaders(self, holders: DataFrame) -> DataFrame:
-        """A cheap round that joins the parts of large groups: each part's least member visits one shard per shingle."""
+        """A cheap pass that joins the parts of large groups: each part's least member visits one shard per shingle."""
         leaders = holders.where("doc_id = component AND shard != first_shard")
         return leaders.selectExpr("doc_id", "size", "first_shard AS shard")
 
     def _route_outsiders(self, holders: DataFrame) -> DataFrame:
-        """The exact round. Of two unconnected holders of a shingle, one lies outside its largest component."""
-        sizes = holders.groupBy("shingle", "component").count()
+        """The exact pass. Of two unconnected holders of a shingle, one lies outside its largest component."""
+        sizes = holders.groupBy("shingle", "component").agg(*named(count="count(*)", size="min(size)"))
         largest = named(largest="max_by(component, (count, component))", components="count(*)")
-        disputed = snapshot(sizes.groupBy("shingle").agg(*largest).where("components > 1"))
-        rivals = look_up_salted(holders, disputed, ["shingle"], "doc_id", "inner")
-        return self._route(rivals.where("component != largest"), rivals, "shard != host")
+        disputed = sizes.groupBy("shingle").agg(*largest, *named(smallest_size="min(size)")).where("components > 1")
+        rivals = look_up_salted(holders, snapshot(disputed), ["shingle"], "doc_id", "inner")
+        outsiders = rivals.where(f"component != largest AND {self._suffices('reach', 'size + smallest_size')}")
+        return self._route(outsiders, rivals, "shard != host")
 
     def _route(self, visitors: DataFrame, holders: DataFrame, direction: Sql) -> DataFrame:
         """Send each visitor to the shards where a holder of another component could reach the similarity with it."""
         summary = named(low="min(component)", high="max(component)", least_size="min(size)", most_reach="max(reach)")
         hosts = snapshot(holders.groupBy("shingle", F.col("shard").alias("host")).agg(*summary))
-        numerator, denominator = self._similarity.as_integer_ratio()
-        can_reach = f"least(reach, most_reach) * {numerator + denominator} >= (size + least_size) * {numerator}"
+        can_reach = self._suffices("least(reach, most_reach)", "size + least_size")
         met = look_up_salted(visitors, hosts, ["shingle"], "doc_id", "inner")
         worthwhile = met.where(f"{direction} AND {can_reach} AND (low != component OR high != component)")
         return worthwhile.selectExpr("doc_id", "size", "host AS shard")
 
+    def _suffices(self, overlap: Sql, both_sizes: Sql) -> Sql:
+        """Whether two sets with this overlap reach the similarity."""
+        numerator, denominator = self._similarity.as_integer_ratio()
+        return f"{overlap} * {numerator + denominator} >= ({both_sizes}) * {numerator}"
+
     def _search_at_home(self, spanning: bool) -> DataFrame:
         search = _ShardSearch(self._similarity, spanning)
         members = self._index.selectExpr("shard", "doc_id", "size", "shingles", "doc_id AS component")
