@@ -2,7 +2,7 @@
 
 A shingle of one document alone adds to no overlap, and most shingles are of that kind. Documents are dealt into
 blocks. Each block counts its shingles and sends the counts, packed, to buckets; the buckets add them up and answer
-only for those seen more than once. A shingle of a billion documents costs its bucket one entry per block.
+with a one-byte grade of frequency. A shingle of a billion documents costs its bucket one entry per block.
 
 Counters are addressed by a bucket and 32 more bits of the hash. Shingles that share a counter merely seem more
 frequent than they are, which loses no overlap.
@@ -28,8 +28,9 @@ from flagfall.runtime.sizes import MEBIBYTE
 BLOCK_BYTES = 6 * MEBIBYTE
 
 _ROW_BYTES = 256
+_GRADES_PER_DOUBLING = 6
 _COUNTS = "bucket long, block long, counters binary, counts binary"
-_TOTALS = "block long, counters binary, totals binary"
+_ANSWERS = "bucket long, block long, grades binary"
 _SETS = "doc_id long, text_hash long, size long, digest binary, shingles array<long>"
 
 
@@ -37,7 +38,7 @@ def shared_shingles(docs: DataFrame, width: int, similarity: Fraction) -> DataFr
     """Per row: ``doc_id``, ``text_hash`` and the ``size`` of its shingle set.
 
     A document that shares enough of its set to reach the similarity with some other also has the set's ``digest``.
-    Among those, at least the least id of each digest has the shared ``shingles``, ordered by frequency, then hash.
+    Among those, at least the least id of each digest has the shared ``shingles``, ordered by grade, then hash.
     """
     ship_package(docs.sparkSession)
     (total_bytes,) = docs.selectExpr(f"sum(coalesce(octet_length(text), 0L) + {_ROW_BYTES})").first()
@@ -48,11 +49,11 @@ def shared_shingles(docs: DataFrame, width: int, similarity: Fraction) -> DataFr
     def count_block(texts: pa.Table) -> pa.Table:
         return _count_block(texts, width, blocks)
 
-    def rank_block(texts: pa.Table, totals: pa.Table) -> pa.Table:
-        return _rank_block(texts.sort_by("doc_id"), totals, width, blocks, similarity)
+    def rank_block(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        return _rank_block(texts.sort_by("doc_id"), answers, width, blocks, similarity)
 
-    totals = by_block.applyInArrow(count_block, _COUNTS).groupBy("bucket").applyInArrow(_add_up_bucket, _TOTALS)
-    return by_block.cogroup(totals.groupBy("block")).applyInArrow(rank_block, _SETS)
+    graded = by_block.applyInArrow(count_block, _COUNTS).groupBy("bucket").applyInArrow(_add_up_bucket, _ANSWERS)
+    return by_block.cogroup(graded.groupBy("block")).applyInArrow(rank_block, _SETS)
 
 
 def _count_block(texts: pa.Table, width: int, buckets: int) -> pa.Table:
@@ -74,29 +75,33 @@ def _add_up_bucket(messages: pa.Table) -> pa.Table:
     counters, bounds = _unpack(messages["counters"], np.uint32)
     counts, _ = _unpack(messages["counts"], np.uint32)
     numbers = pa.array(counters).dictionary_encode().indices.to_numpy()
-    totals = np.bincount(numbers, counts).astype(np.int64)[numbers]
-    shared = np.flatnonzero(totals > 1)
-    bounds = shared.searchsorted(bounds)
-    whole_counters = counters[shared] | np.uint64(messages["bucket"][0].as_py() << 32)
-    answers = {"counters": _pack(whole_counters, bounds), "totals": _pack(totals[shared], bounds)}
-    return pa.table({"block": messages["block"], **answers}).filter(np.diff(bounds) > 0)
+    grades = np.ceil(np.log2(np.bincount(numbers, counts)) * _GRADES_PER_DOUBLING).astype(np.uint8)[numbers]
+    answers = messages.select(["bucket", "block"]).append_column("grades", _pack(grades, bounds))
+    return answers.filter(np.maximum.reduceat(grades, bounds[:-1]) > 0)
+
+
+def _graded_sets(texts: pa.Table, answers: pa.Table, width: int, buckets: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Each text's shingles and their grades. An answer lists them in the order in which the block had asked."""
+    sets = list(_sets_of(texts, width))
+    counters, numbers = np.unique(_counters(np.concatenate(sets), buckets), return_inverse=True)
+    answered, _ = find_sorted(answers["bucket"].to_numpy().astype(np.uint64), counters >> 32)
+    grades = np.zeros(len(counters), np.uint8)
+    grades[answered], _ = _unpack(answers["grades"], np.uint8)
+    return zip(sets, np.split(grades[numbers], np.cumsum([len(shingles) for shingles in sets])[:-1]), strict=True)
 
 
 def _rank_block(texts: pa.Table, answers: pa.Table, width: int, buckets: int, similarity: Fraction) -> pa.Table:
-    counters, _ = _unpack(answers["counters"], np.uint64)
-    totals, _ = _unpack(answers["totals"], np.int64)
-    order = counters.argsort()
-    counters, totals = counters[order], totals[order]
+    graded = _graded_sets(texts, answers.sort_by("bucket"), width, buckets)
     sizes, digests, ranked, seen = [], [], [], {None}
-    for has_id, shingles in zip(texts["doc_id"].is_valid().to_pylist(), _sets_of(texts, width), strict=True):
-        is_shared, places = find_sorted(counters, _counters(shingles, buckets))
-        can_link = has_id and 0 < len(shingles) * similarity.numerator <= len(places) * similarity.denominator
+    for has_id, (shingles, grades) in zip(texts["doc_id"].is_valid().to_pylist(), graded, strict=True):
+        shared = np.flatnonzero(grades)
+        can_link = has_id and 0 < len(shingles) * similarity.numerator <= len(shared) * similarity.denominator
         digest = xxhash.xxh3_128_digest(shingles) if can_link else None
-        rarest_first = shingles[:0] if digest in seen else shingles[is_shared][totals[places].argsort(stable=True)]
+        rarest_first = shared[:0] if digest in seen else shared[grades[shared].argsort(stable=True)]
         seen.add(digest)
         sizes.append(len(shingles))
         digests.append(digest)
-        ranked.append(rarest_first.astype(np.int64))
+        ranked.append(shingles[rarest_first].astype(np.int64))
     return pa.table(
         {
             "doc_id": texts["doc_id"],
