@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flagfall.functions.times import Interval
 from flagfall.plans.staging import STG_FHV
 from flagfall.plans.star_models import REVENUE_KEY_COLUMNS, fact_from, monthly_zone_revenue
-from flagfall.reports import demand, estimates, revenue, routes, trips
+from flagfall.reports import demand, estimates, occupancy, revenue, routes, trips
 from flagfall.services import ALL_SERVICES, GREEN, TAXI_SERVICES
 from flagfall.sources.dataset import Dataset, raw_trips
 from flagfall.tables.namespace import SearchPath
@@ -73,7 +73,8 @@ def zero_fare_count(spark: SparkSession, source: Source, year: int = 2024) -> Da
 
 def fhv_trip_count(spark: SparkSession, source: Source) -> DataFrame:
     """The number of staged for-hire trips."""
-    return trips.trip_count(STG_FHV.rows(_open(spark, source)))
+    tables = _open(spark, source)
+    return trips.trip_count(tables.read(STG_FHV.name) if tables.has(STG_FHV.name) else STG_FHV.rows(tables))
 
 
 def best_revenue_zone(spark: SparkSession, source: Source, year: int = 2020) -> DataFrame:
@@ -110,6 +111,12 @@ def payment_mix_by_month(spark: SparkSession, source: Source) -> DataFrame:
     return revenue.payment_mix_by_month(_fact(_open(spark, source), columns))
 
 
+def trips_in_progress(spark: SparkSession, source: Source) -> DataFrame:
+    """Per service and hour, how many trips were under way at once and how long cars were occupied."""
+    columns = ("service_type", "pickup_datetime", "dropoff_datetime")
+    return occupancy.hourly_occupancy(_fact(_open(spark, source), columns))
+
+
 def service_share_by_zone(spark: SparkSession, source: Source) -> DataFrame:
     """Yellow, green and for-hire pickups in each zone and month."""
     data = _open(spark, source)
