@@ -139,6 +139,14 @@ def clean_trips(spark: SparkSession, data_dir: str, window: Interval = FULL_HIST
     return table.read()
 
 
+def clean_trip_history(spark: SparkSession, data_dir: str, window: Interval = FULL_HISTORY) -> DataFrame:
+    """Store every version of each clean trip with the time in which it held, so that past reports can be redone."""
+    data, table = Dataset(spark, data_dir), Table(Namespace.scratch(spark, "window"), "clean_trip_history", BY_PICKUP)
+    history = window_models.clean_trip_history(data.read("trip_extracts"), data.read("payment_lookup"), window)
+    merges.replace_interval(table, history, window)
+    return table.read()
+
+
 def trips_report(spark: SparkSession, data_dir: str, window: Interval = FULL_HISTORY) -> DataFrame:
     """Store a window's trips, passengers and money by exact pickup time, taxi type and payment."""
     table = Table(Namespace.scratch(spark, "window"), "trips_report", BY_PICKUP)

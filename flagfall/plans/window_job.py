@@ -35,7 +35,9 @@ DEFAULT_SERVICES = ("yellow",)
 # The span of a complete backfill.
 FULL_HISTORY = Interval(date(2019, 1, 1), date(2025, 11, 30))
 
-STAGES = ("ingest", "clean", "report")
+# The stages in order, each with the checked table that it writes.
+_CHECKED_TABLES = {"ingest": "payment_lookup", "clean": "clean_trips", "report": "trips_report"}
+STAGES = tuple(_CHECKED_TABLES)
 
 _OPEN_CALL = "open_call"
 
@@ -51,13 +53,15 @@ class IngestReport:
 
 
 class WindowJob:
-    """Runs windows over the files in ``folder``, which also holds ``payment_lookup.csv``.
+    """Runs windows over the files in ``folder``, which also holds ``payment_lookup.csv``. Only the ingest needs it.
 
     The landing table only grows, and a rerun lands its files again. The clean and report tables have their
     window replaced, so a rerun leaves them as they were. ``clock`` gives each ingest its extraction time.
     """
 
-    def __init__(self, namespace: Namespace, folder: str, clock: Callable[[], datetime] = utc_now) -> None:
+    def __init__(
+        self, namespace: Namespace, folder: str | None = None, clock: Callable[[], datetime] = utc_now
+    ) -> None:
         self.spark = namespace.spark
         self.namespace = namespace
         self.folder = folder
@@ -66,6 +70,7 @@ class WindowJob:
         self.landing = Table(namespace, "trip_extracts", BY_PICKUP)
         self.clean = Table(namespace, "clean_trips", BY_PICKUP)
         self.report = Table(namespace, "trips_report", BY_PICKUP)
+        self.history = Table(namespace, "clean_trip_history", BY_PICKUP)
 
     def run(
         self,
@@ -74,13 +79,15 @@ class WindowJob:
         full_refresh: bool = False,
         first_stage: str = STAGES[0],
     ) -> list[Row]:
-        """Run the stages from ``first_stage`` on and return the check results; failing checks do not stop the run.
+        """Run the stages from ``first_stage`` on and return the checks of their tables, which never stop the run.
 
         A full refresh replaces the tables of these stages, so that they hold this window's work alone.
         """
         if first_stage not in STAGES:
             raise ValueError(f"unknown stage {first_stage!r}: choose {', '.join(STAGES)}")
         stages = STAGES[STAGES.index(first_stage) :]
+        if "ingest" in stages and self.folder is None:
+            raise ValueError("the ingest stage needs a folder of files")
         if full_refresh:
             self.report.remember(_OPEN_CALL, None)
         if "ingest" in stages:
@@ -88,7 +95,7 @@ class WindowJob:
         if "clean" in stages:
             self.clean_window(window, full_refresh)
         self.report_window(window, full_refresh)
-        return self.check()
+        return self.check(stages)
 
     def run_months(self, first: date, last: date, services: Sequence[str] = DEFAULT_SERVICES) -> list[Row]:
         """Run one window per month, oldest first, then check.
@@ -154,8 +161,13 @@ class WindowJob:
     def report_window(self, window: Interval, full_refresh: bool = False) -> None:
         store_window(self.report, models.trips_report(self.clean.read_interval(window)), window, full_refresh)
 
-    def check(self) -> list[Row]:
-        return report_checks(self.namespace, WINDOW_CHECKS)
+    def record_history(self, window: Interval) -> None:
+        """Replace the window in the table of all versions of the clean trips."""
+        rows = models.clean_trip_history(self.landing.read_interval(window), self.payments.read(), window)
+        store_window(self.history, rows, window)
+
+    def check(self, stages: Sequence[str] = STAGES) -> list[Row]:
+        return report_checks(self.namespace, {name: WINDOW_CHECKS[name] for name in map(_CHECKED_TABLES.get, stages)})
 
     def _deliveries(self, service: Service) -> dict[date, Delivery]:
         return {file.month: file for file in list_deliveries(self.spark, self.folder, service, "parquet")}

@@ -1,5 +1,6 @@
 """The date-window job's models: landing rows, clean trips and the trip reports."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from flagfall.functions import Sql, named
 from flagfall.functions.amounts import ratio, sum_raw
 from flagfall.functions.times import Interval, day_of, time_literal
 from flagfall.operators.dedup import SurvivorRule, keep_best
+from flagfall.operators.history import versions
 from flagfall.operators.joins import look_up
 from flagfall.operators.shapes import conform
 from flagfall.schemas import LANDING
@@ -90,6 +92,17 @@ def clean_from(sources: Tables, window: Interval) -> DataFrame:
     return clean_trips(sources.read("trip_extracts"), sources.read("payment_lookup"), window)
 
 
+def clean_trip_history(landing: DataFrame, payments: DataFrame, window: Interval) -> DataFrame:
+    """Every version that ``clean_trips`` has had of each trip, from the extraction that brought it to the next change.
+
+    An unchanged redelivery opens no version, and absence from an extraction closes none. Each extraction's copies
+    are dropped before they are shuffled, so a trip's history is sorted out from one row per extraction.
+    """
+    per_extraction = replace(LATEST_COPY, key=(*TRIP_KEY, "extracted_at"))
+    sightings = name_payments(keep_best(usable_trips(landing, window), per_extraction), payments)
+    return versions(sightings, TRIP_KEY, "extracted_at")
+
+
 def usable_trips(landing: DataFrame, window: Interval) -> DataFrame:
     """The rows picked up in the window that have a dropoff time and both zones."""
     complete = (f"{name} IS NOT NULL" for name in ("dropoff_datetime", "pu_location_id", "do_location_id"))

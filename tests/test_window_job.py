@@ -115,6 +115,16 @@ def test_later_stages_can_be_rerun_without_landing_again(job):
     assert set(values(job.report.read(), "month(pickup_datetime)")) == {1, 2}
 
 
+def test_later_stages_need_no_files_and_check_only_what_they_rewrote(job):
+    job.run(JANUARY)
+    without_files, report = WindowJob(job.namespace), values(job.report.read())
+    for stage, tables in (("clean", {"clean_trips", "trips_report"}), ("report", {"trips_report"})):
+        assert {check.model for check in without_files.run(JANUARY, first_stage=stage)} == tables
+        assert values(job.report.read()) == report
+    with pytest.raises(ValueError, match="needs a folder"):
+        without_files.run(JANUARY)
+
+
 def test_a_full_refresh_without_files_changes_nothing(job, tmp_path):
     job.ingest(JANUARY)
     with pytest.raises(FileNotFoundError, match="would be emptied"):
