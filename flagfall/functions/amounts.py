@@ -6,9 +6,11 @@ byte array, and both cost many times more than integer arithmetic.
 """
 
 from flagfall.functions import Sql, literal
+from flagfall.functions.casts import strict_cast
 
 MONEY = "decimal(18,3)"
 MONEY_SUM = "decimal(28,3)"
+WIDE_SUM = "decimal(38,3)"
 
 
 def money(value: Sql) -> Sql:
@@ -42,6 +44,18 @@ def sum_money(value: Sql) -> Sql:
     return _sum_thousandths(f"bigint({value} * 1000)")
 
 
+def sum_wide(value: Sql) -> Sql:
+    """Aggregate: ``sum_raw`` for numbers that need not be amounts. Only the huge ones are added as decimals."""
+    huge = f"abs({value}) >= 1e11"
+    huge_sum = f"coalesce(sum(if({huge}, {strict_cast(value, WIDE_SUM)}, NULL)), 0)"
+    return f"CAST({sum_raw(f'if({huge}, 0, {value})')} + {huge_sum} AS {WIDE_SUM})"
+
+
+def sum_integers(value: Sql) -> Sql:
+    """Aggregate: the sum of integers, which may outgrow 64 bits; null when every one is null."""
+    return f"CAST(sum(CAST({value} AS decimal(20,0))) AS {WIDE_SUM})"
+
+
 def _sum_thousandths(count: Sql) -> Sql:
     # Whole thousands and the rest are added apart, so that 64 bits last for trillions of rows.
     thousands = f"sum({count} DIV 1000000)"

@@ -33,6 +33,10 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._root)
 
+    def matches_anything(self) -> bool:
+        """Like ``exists``, for a path that may hold wildcards."""
+        return bool(self._system.globStatus(self._root))
+
     def create(self) -> None:
         self._system.mkdirs(self._root)
 
