@@ -9,6 +9,10 @@ def strict_cast(value: Sql, data_type: str) -> Sql:
     return f"CASE WHEN {value} IS NOT NULL THEN coalesce(try_cast({value} AS {data_type}), {refusal}) END"
 
 
-def lenient_int(value: Sql) -> Sql:
-    """Optionally signed digits that fit 32 bits, outer white space ignored; anything else is null."""
-    return rf"try_cast(regexp_extract(string({value}), r'(?U)\A\s*+([+-]?[0-9]++)\s*+\z') AS int)"
+def lenient_int(value: Sql, data_type: str = "int") -> Sql:
+    """Optionally signed digits that fit the type, outer white space ignored; any other text is null.
+
+    A column of numbers is cast directly. The planner knows the column's type, and keeps only that branch.
+    """
+    digits = rf"regexp_extract(string({value}), r'(?U)\A\s*+([+-]?[0-9]++)\s*+\z')"
+    return f"if(typeof({value}) = 'string', try_cast({digits} AS {data_type}), try_cast({value} AS {data_type}))"

@@ -30,6 +30,9 @@ AMOUNTS = (
     "total_amount",
 )
 
+# The green codes that are cast leniently, each with its staged name.
+LENIENT_CODES = {"ratecodeid": "rate_code_id", "trip_type": "trip_type", "payment_type": "payment_type"}
+
 
 @dataclass(frozen=True)
 class StagingModel:
@@ -46,6 +49,9 @@ class StagingModel:
     def restricted_to(self, pickups: Interval | None) -> Self:
         return replace(self, pickups=pickups)
 
+    def with_columns(self, **columns: Sql) -> Self:
+        return replace(self, columns={**self.columns, **columns})
+
     def rows(self, raw: Tables) -> DataFrame:
         return self.apply(raw.read(self.service.raw_table))
 
@@ -79,7 +85,7 @@ def _taxi_model(service: Service, rate_code: Sql, payment_type: Sql) -> StagingM
         "store_and_fwd_flag": "store_and_fwd_flag",
         "passenger_count": "int(passenger_count)",
         "trip_distance": money("trip_distance"),
-        **({"trip_type": "try_cast(trip_type AS int)"} if "trip_type" in service.columns else {}),
+        **({"trip_type": lenient_int("trip_type")} if "trip_type" in service.columns else {}),
         **{amount: money(amount) for amount in AMOUNTS if amount in service.columns},
         "payment_type": payment_type,
     }
@@ -87,7 +93,7 @@ def _taxi_model(service: Service, rate_code: Sql, payment_type: Sql) -> StagingM
 
 
 # Green files are known to carry junk in their codes; in a yellow file it is an error.
-STG_GREEN = _taxi_model(GREEN, rate_code=lenient_int("ratecodeid"), payment_type="try_cast(payment_type AS bigint)")
+STG_GREEN = _taxi_model(GREEN, rate_code=lenient_int("ratecodeid"), payment_type=lenient_int("payment_type", "bigint"))
 STG_YELLOW = _taxi_model(YELLOW, rate_code=strict_cast("ratecodeid", "int"), payment_type="bigint(payment_type)")
 STG_FHV = StagingModel(
     FHV,

@@ -8,6 +8,7 @@ from flagfall.functions import Sql, literal, named
 from flagfall.functions.amounts import thousandths
 from flagfall.operators.joins import look_up
 from flagfall.operators.shapes import small_frame
+from flagfall.plans.staging import LENIENT_CODES, STG_GREEN
 from flagfall.quality.checks import accepted_values, non_negative, positive, with_status
 from flagfall.services import Service
 
@@ -53,6 +54,17 @@ def unaccepted_codes(raw: DataFrame, accepted: Mapping[str, Sequence[str]] = ACC
     )
 
 
+def code_losses(green: DataFrame) -> DataFrame:
+    """Each raw value of the lenient codes: what staging makes of it, whether that loses it, and its staged rows."""
+    staged = STG_GREEN.with_columns(**{f"raw_{name}": f"string({name})" for name in LENIENT_CODES}).apply(green)
+    codes = ", ".join(f"'{name}', raw_{name}, bigint({staged_name})" for name, staged_name in LENIENT_CODES.items())
+    return (
+        staged.selectExpr(f"stack({len(LENIENT_CODES)}, {codes}) AS (column_name, raw_value, staged_value)")
+        .groupBy("column_name", "raw_value", "staged_value")
+        .agg(*named(lost="staged_value IS NULL AND raw_value IS NOT NULL", row_count="count(*)"))
+    )
+
+
 def amount_checks(raw: DataFrame) -> DataFrame:
     """Per monthly file, the failures of three sign checks and of the check that charges add up to the total."""
     charged = " + ".join(f"coalesce({thousandths(name)}, 0)" for name in CHARGES if name in raw.columns)
