@@ -9,25 +9,26 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from flagfall.catalogue import QUERIES, REPORTS
+from flagfall.catalogue import QUERIES
 from flagfall.functions.times import Interval
-from flagfall.plans import database_load, raw_load, star_build, window_job
+from flagfall.plans import database_load, external_tables, raw_load, star_build, window_job
 from flagfall.plans.monthly_load import MonthlyLoad
 from flagfall.plans.warehouse import YearTables
-from flagfall.quality import file_audits
+from flagfall.quality import file_audits, value_audits
 from flagfall.quality.checks import report_checks
 from flagfall.quality.freshness import raw_freshness
 from flagfall.quality.suites import STAR_SCHEMA_CHECKS, WINDOW_CHECKS
 from flagfall.reports.scan_costs import compare_layouts
+from flagfall.reports.stored import run_report
 from flagfall.runtime.session import start_session
-from flagfall.services import ALL_SERVICES, TAXI_SERVICES, taxi_service
+from flagfall.services import ALL_SERVICES, GREEN, TAXI_SERVICES, taxi_service
 from flagfall.sources.database import Database
 from flagfall.sources.dataset import Dataset
 from flagfall.sources.deliveries import list_deliveries
 from flagfall.streaming import running_totals, trip_tables
 from flagfall.streaming.runner import watch_table
 from flagfall.tables.lease import TableBusy
-from flagfall.tables.namespace import Namespace, SearchPath
+from flagfall.tables.namespace import Namespace
 
 SUITES = {"star": STAR_SCHEMA_CHECKS, "window": WINDOW_CHECKS}
 TAXI_NAMES = [service.name for service in TAXI_SERVICES]
@@ -41,9 +42,10 @@ def query(spark: SparkSession, options: Options) -> None:
     """Run a named query on a folder of source tables, or a report on stored ones, and show or save its result."""
     if bool(options.data) == bool(options.stored):
         raise ValueError("give either --data or --stored")
-    if options.stored and options.name not in REPORTS:
-        raise ValueError(f"{options.name} is no report, and needs --data")
-    _show(QUERIES[options.name](spark, options.data or SearchPath(spark, options.stored)), options.output)
+    if options.stored:
+        _show(run_report(spark, options.name, *options.stored), options.output)
+    else:
+        _show(QUERIES[options.name](spark, options.data), options.output)
 
 
 def audit_files(spark: SparkSession, options: Options) -> None:
@@ -52,6 +54,12 @@ def audit_files(spark: SparkSession, options: Options) -> None:
     _show(file_audits.audit_files(spark, [file.path for file in files]).orderBy("file_name"), options.output)
 
 
+def audit_codes(spark: SparkSession, options: Options) -> None:
+    """Show what staging makes of each code in the raw green table, the lost values first."""
+    losses = value_audits.code_losses(Namespace(spark, options.namespace).read(GREEN.raw_table))
+    _show(losses.orderBy(["lost", "row_count"], ascending=False), options.output)
+
+
 def load_months(spark: SparkSession, options: Options) -> bool:
     """Merge one month's CSV file, or a range of months, into a service's table. Fails if a file is refused."""
     load = MonthlyLoad(Namespace(spark, options.namespace), options.service, line_end=options.line_end)
@@ -80,6 +88,13 @@ def load_database(spark: SparkSession, options: Options) -> None:
     _show(pickups.orderBy("pulocationid"), options.output)
 
 
+def expose_files(spark: SparkSession, options: Options) -> None:
+    """Name the Parquet files that match a pattern as a table with their own columns, and show what it holds."""
+    namespace = Namespace(spark, options.namespace)
+    external_tables.expose_files(namespace, options.table, options.pattern)
+    _show(external_tables.take_inventory(namespace, options.table), options.output)
+
+
 def build_warehouse(spark: SparkSession, options: Options) -> None:
     """Publish a year of yellow Parquet files as an external, a native and a partitioned table."""
     YearTables(Namespace(spark, options.namespace), options.year).build(options.files)
@@ -111,6 +126,11 @@ def run_months(spark: SparkSession, options: Options) -> None:
     _print_failures(job.run_months(options.month, options.through or options.month, options.services))
 
 
+def record_history(spark: SparkSession, options: Options) -> None:
+    """Store every version that the landed extractions have given of a window's clean trips."""
+    window_job.WindowJob(Namespace(spark, options.namespace)).record_history(_window(options))
+
+
 def check(spark: SparkSession, options: Options) -> bool:
     """Run a job's declared checks on its existing tables. Fails if a check does."""
     return _print_failures(report_checks(Namespace(spark, options.namespace), SUITES[options.suite]))
@@ -168,6 +188,8 @@ ARGUMENTS = {
     "--files": {"required": True, "help": "folder with the delivered monthly and lookup files"},
     "--namespace": {"required": True, "help": "catalog database that holds the job's tables"},
     "--raw": {"required": True, "help": "catalog database that holds the raw tables"},
+    "--table": {"required": True, "help": "name of the table"},
+    "--pattern": {"required": True, "help": "path with wildcards, such as 'files/green_tripdata_2022-*.parquet'"},
     "--output": {"help": "new folder for the whole result as Parquet"},
     "--service": {"choices": TAXI_NAMES, "default": "yellow"},
     "--services": {"choices": TAXI_NAMES, "nargs": "+", "default": window_job.DEFAULT_SERVICES},
@@ -196,14 +218,17 @@ ARGUMENTS = {
 COMMANDS: dict[Command, str] = {
     query: "name [--data] --stored --output",
     audit_files: "--files --output",
+    audit_codes: "--namespace --output",
     load_months: "--namespace --files --service --month --through --crlf",
     bulk_load: "--namespace --files --allow-empty --output",
     load_database: "--url --trips --zones --service --output",
+    expose_files: "--namespace --table --pattern --output",
     build_warehouse: "--namespace --files --year",
     compare_scans: "--namespace --year --start --end",
     build_star: "--namespace --raw --files --target --full-refresh",
-    run_window: "--namespace --files --start --end --services --full-refresh --from-stage",
+    run_window: "--namespace [--files] --start --end --services --full-refresh --from-stage",
     run_months: "--namespace --files --month --through --services",
+    record_history: "--namespace --start --end",
     check: "suite --namespace",
     freshness: "--namespace --now",
     watch_files: "--namespace --files --service --crlf --every",

@@ -7,6 +7,7 @@ import pytest
 
 from flagfall import cli
 from flagfall.catalogue import QUERIES
+from flagfall.reports.stored import headline_figures
 from flagfall.schemas import LOOKUPS
 from flagfall.services import GREEN, YELLOW
 from flagfall.sources.database import Database
@@ -75,6 +76,11 @@ def test_reports_read_the_stored_star_schema(spark, run, place, namespace, tmp_p
     assert run(f"query best_revenue_zone {stored} --output {tmp_path}/best") == (0, "")
     assert spark.read.parquet(f"{tmp_path}/best").collect() == [("Harbour", 12)]
     assert re.findall(r"FileScan parquet \S+\.(\w+)\[", written_plans[-1]) == ["monthly_zone_revenue"]
+    assert sorted(headline_figures(spark, f"{namespace.name}_star").collect()) == [
+        ("best_revenue_zone", "Harbour", 12, None),
+        ("fhv_trip_count", None, None, 0),
+        ("monthly_trip_total", None, None, None),
+    ]
     assert "North" in run(f"query borough_flows {stored}")[1]
     assert "Harbour" in run(f"query service_share_by_zone {stored}")[1]
     for refused in (f"longest_trips {stored}", f"fct_trips {stored}", "borough_flows", "borough_flows --stored typo"):
