@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from flagfall.llm.pieces.model import SPACE_MARK, Kind, PieceModel
+from flagfall.llm.pieces.model import SPACE_MARK, TEXT_KINDS, Kind, PieceModel
 
 _INVALID_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 
@@ -13,7 +13,7 @@ class Decoder:
     def __init__(self, model: PieceModel) -> None:
         self._model = model
         surfaces = {
-            Kind.NORMAL: lambda text: text.replace(SPACE_MARK, " ").encode(),
+            **dict.fromkeys(TEXT_KINDS, lambda text: text.replace(SPACE_MARK, " ").encode()),
             Kind.BYTE: lambda text: bytes([int(text[1:-1], 16)]),
             Kind.UNKNOWN: lambda text: model.unknown_surface.encode(),
             Kind.CONTROL: lambda text: b"",
@@ -36,7 +36,7 @@ class Decoder:
             return 0
         spaces = 0
         for piece in map(self._model.pieces.__getitem__, ids):
-            spaces += piece.kind == Kind.NORMAL and piece.text.startswith(SPACE_MARK)
+            spaces += piece.kind in TEXT_KINDS and piece.text.startswith(SPACE_MARK)
             if piece.kind != Kind.CONTROL and not (self._model.remove_extra_spaces and piece.text == SPACE_MARK):
                 break
         return spaces

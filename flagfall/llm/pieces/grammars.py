@@ -22,13 +22,19 @@ REMEMBERED_PAIRS = 4_000_037
 
 
 class UnigramGrammar:
-    """Has one state. An unknown character costs a fixed penalty more than the rarest piece."""
+    """Has one state. An unknown character costs a fixed penalty more than the rarest piece.
+
+    A user-defined piece ignores its score, and earns a bonus for each byte after its first.
+    """
 
     UNKNOWN_PENALTY = 10.0
+    USER_DEFINED_BONUS = 0.1
 
     def __init__(self, model: PieceModel) -> None:
         rarest = min(piece.score for piece in model.pieces if piece.kind == Kind.NORMAL)
         self._costs = -np.array([*(piece.score for piece in model.pieces), rarest - self.UNKNOWN_PENALTY])
+        for text, number in model.ids_of(Kind.USER_DEFINED).items():
+            self._costs[number] = -self.USER_DEFINED_BONUS * (len(text.encode()) - 1)
 
     def weights(self, previous: np.ndarray, following: np.ndarray) -> np.ndarray:
         return self._costs[following]
@@ -37,11 +43,12 @@ class UnigramGrammar:
 class MergeGrammar:
     """Admits a piece after another only if merging their characters, best score first, gives just those two.
 
-    Of its billion arcs, only those that texts reach are ever worked out.
+    Of its billion arcs, only those that texts reach are ever worked out. A user-defined piece merges with nothing, so
+    it may have any neighbour.
     """
 
     def __init__(self, model: PieceModel) -> None:
-        self._texts = [*(piece.text for piece in model.pieces), ""]
+        self._texts = [*(piece.text if piece.kind == Kind.NORMAL else "" for piece in model.pieces), ""]
         self._scores = {piece.text: piece.score for piece in model.pieces if piece.kind == Kind.NORMAL}
         self._history = cache(self._merge_history)
         self._known = np.full(REMEMBERED_PAIRS, -1)

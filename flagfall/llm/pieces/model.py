@@ -1,5 +1,6 @@
 """Reading a SentencePiece model file, which is one protocol buffer message."""
 
+import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -34,6 +35,10 @@ class Kind(IntEnum):
     BYTE = 6
 
 
+# The kinds of piece that stand for their own text.
+TEXT_KINDS = (Kind.NORMAL, Kind.USER_DEFINED)
+
+
 class Piece(NamedTuple):
     text: str
     score: float
@@ -70,7 +75,8 @@ class PieceModel:
         unsupported = {
             "no unknown piece": Kind.UNKNOWN not in kinds,
             "neither unigram nor BPE pieces": model.algorithm not in (Algorithm.UNIGRAM, Algorithm.BPE),
-            "user-defined or unused pieces": kinds & {Kind.USER_DEFINED, Kind.UNUSED},
+            "unused pieces": Kind.UNUSED in kinds,
+            "a bare space in a user-defined piece": " " in "".join(model.ids_of(Kind.USER_DEFINED)),
             "characters in its pieces that are no pieces themselves": {SPACE_MARK, *"".join(texts)} - texts,
             "spaces as suffixes": trainer.get(_SPACE_AS_SUFFIX),
             "unescaped spaces": not normaliser.get(_ESCAPE_SPACES, True),
@@ -80,8 +86,13 @@ class PieceModel:
             raise ValueError(f"cannot compile a model with {found[0]}")
         return model
 
-    def ids_of(self, kind: Kind) -> dict[str, int]:
-        return {piece.text: number for number, piece in enumerate(self.pieces) if piece.kind == kind}
+    def ids_of(self, *kinds: Kind) -> dict[str, int]:
+        return {piece.text: number for number, piece in enumerate(self.pieces) if piece.kind in kinds}
+
+    def user_defined_pattern(self) -> re.Pattern[bytes]:
+        """Matches the longest user-defined piece at a place, and nothing in a model without any."""
+        longest_first = sorted(self.ids_of(Kind.USER_DEFINED), key=len, reverse=True)
+        return re.compile("|".join([*map(re.escape, longest_first), "(?!)"]).encode())
 
 
 def _piece(fields: dict[int, int | bytes]) -> Piece:

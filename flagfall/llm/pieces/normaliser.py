@@ -12,9 +12,13 @@ START, WORD, GAP = range(3)
 
 
 class CharacterMap:
-    """Replaces the longest matching sequence at each place. The file holds the machine as a double-array trie."""
+    """Replaces the longest matching sequence at each place, but copies user-defined pieces as they are.
 
-    def __init__(self, compiled: bytes) -> None:
+    The file holds the machine as a double-array trie.
+    """
+
+    def __init__(self, model: PieceModel) -> None:
+        compiled, self._user_defined = model.character_map, model.user_defined_pattern()
         trie_bytes = int.from_bytes(compiled[:4], "little")
         self._units = np.frombuffer(compiled, "<u4", trie_bytes // 4, offset=4).tolist()
         self._replacements = compiled[4 + trie_bytes :]
@@ -32,6 +36,9 @@ class CharacterMap:
 
     def _matches(self, source: bytes, start: int) -> Iterator[tuple[int, bytes]]:
         """Where each rule that matches from ``start`` ends, and what it writes."""
+        if copied := self._user_defined.match(source, start):
+            yield copied.end(), copied[0]
+            return
         state = self._children(self._units[0])
         for place in range(start, len(source)):
             state ^= source[place]

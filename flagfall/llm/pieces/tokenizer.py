@@ -28,6 +28,8 @@ ENCODED_AT_ONCE = 3 * MEBIBYTE
 class Tokenizer:
     """A SentencePiece model for use on DataFrames. Its ids are those of the ``sentencepiece`` library.
 
+    They can differ only between equally good paths of a unigram model, where the library's rounding decides.
+
     ``model_path`` is a file on the submitting machine, by default ``DEFAULT_MODEL`` in the folder ``TOKENIZER_DIR``.
     """
 

@@ -20,7 +20,7 @@ import pandas as pd
 import pyarrow as pa
 
 from flagfall.llm.pieces.grammars import NO_PIECE, MergeGrammar, UnigramGrammar, compile_grammar
-from flagfall.llm.pieces.model import SPACE_MARK, Kind, PieceModel
+from flagfall.llm.pieces.model import SPACE_MARK, TEXT_KINDS, Algorithm, Kind, PieceModel
 from flagfall.llm.pieces.normaliser import START, CharacterMap, Spacing
 
 STRINGS_PER_LATTICE = 5_000
@@ -38,6 +38,19 @@ class Lattice(NamedTuple):
     targets: np.ndarray
     pieces: np.ndarray
 
+    def through(self, forced: Sequence[int]) -> "Lattice":
+        """Only the paths that take the leftmost, longest arcs of some pieces. Arcs that overlap these are cut."""
+        candidates = np.flatnonzero(np.isin(self.pieces, forced))
+        if not len(candidates):
+            return self
+        taken, covered = np.zeros(len(self.pieces), bool), np.zeros(self.size, bool)
+        for arc in candidates[np.lexsort((-self.targets[candidates], self.sources[candidates]))]:
+            if not covered[self.sources[arc]]:
+                taken[arc] = covered[self.sources[arc] : self.targets[arc]] = True
+        covered_before = np.append(0, covered.cumsum())
+        kept = taken | (covered_before[self.sources] == covered_before[self.targets])
+        return Lattice(self.size, self.sources[kept], self.targets[kept], self.pieces[kept])
+
 
 class Lexicon:
     """The closure of a trie: it reads a piece's characters, writes its id and returns to its start.
@@ -47,7 +60,7 @@ class Lexicon:
 
     def __init__(self, model: PieceModel) -> None:
         targets, closing = {}, {}
-        for piece, number in model.ids_of(Kind.NORMAL).items():
+        for piece, number in model.ids_of(*TEXT_KINDS).items():
             state = 0
             for character in piece:
                 state = targets.setdefault(state << _SYMBOL_BITS | ord(character), len(targets) + 1)
@@ -120,9 +133,10 @@ class Encoder:
     """A model compiled for encoding."""
 
     def __init__(self, model: PieceModel) -> None:
-        self._character_map = CharacterMap(model.character_map) if model.character_map else None
+        self._character_map = CharacterMap(model) if model.character_map else None
         self._spacing, self._lexicon, self._grammar = Spacing(model), Lexicon(model), compile_grammar(model)
-        self._words_stand_alone = not any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in model.ids_of(Kind.NORMAL))
+        self._words_stand_alone = not any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in model.ids_of(*TEXT_KINDS))
+        self._forced = list(model.ids_of(Kind.USER_DEFINED).values()) if model.algorithm == Algorithm.BPE else []
 
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
         """The ids of one or more texts. Each different word is composed and searched once."""
@@ -153,5 +167,5 @@ class Encoder:
     def _search(self, strings: list[str]) -> pa.ListArray:
         joined = np.frombuffer("".join(strings).encode("utf-32-le"), "<u4")
         symbols = np.insert(joined, np.cumsum(list(map(len, strings))), _END_OF_STRING)
-        pieces, states = shortest_path(self._lexicon.compose(symbols), self._grammar)
+        pieces, states = shortest_path(self._lexicon.compose(symbols).through(self._forced), self._grammar)
         return self._lexicon.output(pieces, symbols[states - 1])

@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 
 from flagfall.llm import queries
 from flagfall.llm.pieces.decoder import Decoder
+from flagfall.llm.pieces.grammars import UnigramGrammar
 from flagfall.llm.pieces.model import Algorithm, Kind, PieceModel
 from flagfall.llm.pieces.tokenizer import DEFAULT_MODEL, Tokenizer
 from flagfall.llm.pieces.transducer import Encoder
@@ -27,9 +28,15 @@ class Compiled:
 
     def __init__(self, content):
         model = PieceModel.parse(content)
-        self.encoder, self.decoder = Encoder(model), Decoder(model)
+        self.encoder, self.decoder, self.unigrams = Encoder(model), Decoder(model), UnigramGrammar(model)
         self.library = sentencepiece.SentencePieceProcessor(model_proto=content)
 
+    def breaks_a_tie_apart(self, text):
+        """Whether the two take different paths of one weight. The library leaves that to the rounding of its sums."""
+        paths = self.encoder.encode([text])[0].as_py(), self.library.encode(text)
+        ours, theirs = (self.unigrams.weights(None, np.array(path, int)).sum() for path in paths)
+        return paths[0] != paths[1] and len(set(map(self.library.decode, paths))) == 1 and ours == pytest.approx(theirs)
+
     def assert_agree_on(self, texts):
         ids = self.encoder.encode(texts).to_pylist()
         assert ids == self.library.encode(texts, num_threads=1)
@@ -97,9 +104,25 @@ def test_a_character_map_is_applied_first():
     compiled.assert_agree_on(["ＡＢｃ\tﬁ  e\u0301\x01 ½\u3000ｶﾞ😀\n", "\x01"])
 
 
+@pytest.mark.parametrize("algorithm", [Algorithm.UNIGRAM, Algorithm.BPE])
+def test_user_defined_pieces_give_the_library_s_ids(algorithm):
+    defined = ["<sep>", "<sep>a", "p>b<", "abcab", "\n", "Ａ!", "▁▁▁▁▁", "▁<x>"]
+    more, writer = [(text, 0.0, Kind.USER_DEFINED) for text in defined], Writer(4)
+    fragments = [*"aabbcc   éＡ", *defined, "<se", "b<", "<x>"]
+    texts = ["".join(writer.choices(fragments, k=writer.randrange(16))) for _ in range(300)]
+    rules = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc_cf", escape_whitespaces=True)
+    for seed, *options in product(range(2), *[[False, True]] * 3, [b"", rules.serialized_normalizer_spec()]):
+        compiled = Compiled(invented_model(seed, algorithm, *options, more=more))
+        decided = [text for text in texts if algorithm == Algorithm.BPE or not compiled.breaks_a_tie_apart(text)]
+        compiled.assert_agree_on(decided)
+        assert len(decided) > 0.9 * len(texts)
+
+
 def test_models_that_would_be_encoded_differently_are_refused():
     with pytest.raises(ValueError, match="user-defined"):
-        PieceModel.parse(invented_model(0, Algorithm.BPE, more=[("<sep>", 0.0, Kind.USER_DEFINED)]))
+        PieceModel.parse(invented_model(0, Algorithm.BPE, more=[("<a b>", 0.0, Kind.USER_DEFINED)]))
+    with pytest.raises(ValueError, match="unused"):
+        PieceModel.parse(invented_model(0, Algorithm.BPE, more=[("abcab", 0.0, Kind.UNUSED)]))
     with pytest.raises(ValueError, match="not a SentencePiece model"):
         PieceModel.parse(b'{"version": "1.0"}')
 
