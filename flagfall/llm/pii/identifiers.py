@@ -1,7 +1,9 @@
 """Identifiers that can be told by their form: e-mail and IP addresses, card and phone numbers."""
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +11,8 @@ from pyspark.sql import functions as F
 from flagfall.llm.expressions import let
 from flagfall.llm.pii.spans import find_matches
 
+LETTERS = r"\p{L}\p{M}\p{N}"
+
 
 @dataclass(frozen=True)
 class Identifier:
@@ -19,6 +23,15 @@ class Identifier:
     pattern: str
     valid: Callable[[Column], Column]
 
+    @classmethod
+    def listed(cls, kind: str, names: Iterable[str]) -> Self:
+        """Entities known by name, such as people or diagnoses: whole words in any case, the longest name first."""
+        longest_first = sorted(set(names) - {""}, key=lambda name: (-len(name), name))
+        if not longest_first:
+            raise ValueError(f"no name is listed for {kind}")
+        pattern = f"(?iu)(?<![{LETTERS}])(?:{'|'.join(map(re.escape, longest_first))})(?![{LETTERS}])"
+        return cls(kind, "", pattern, lambda value: F.lit(True))
+
     def mentions(self, text: Column) -> Column:
         searched = F.when(text.contains(self.clue), text).otherwise("")
         passing = F.filter(find_matches(searched, self.pattern), lambda span: self.valid(span["value"]))
@@ -56,9 +69,9 @@ IDENTIFIERS = (
 )
 
 
-def find_identifiers(text: Column) -> Column:
+def find_identifiers(text: Column, identifiers: Sequence[Identifier] = IDENTIFIERS) -> Column:
     """The ``start``, ``end``, ``value`` and ``kind`` of all mentions, by kind and then start; none in a null text.
 
     Kinds are searched independently and may overlap. A match that is not valid is dropped, and not searched again.
     """
-    return F.concat(*(identifier.mentions(text) for identifier in IDENTIFIERS))
+    return F.concat(*(identifier.mentions(text) for identifier in identifiers))

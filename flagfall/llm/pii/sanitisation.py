@@ -8,7 +8,7 @@ gives away too great a share of any entity is replaced by its most specific gene
 Only counts of terms are shuffled for the corpus as a whole. Documents without an identifier never move.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from flagfall.functions import named
 from flagfall.llm.expressions import select_fields
-from flagfall.llm.pii.identifiers import find_identifiers
+from flagfall.llm.pii.identifiers import IDENTIFIERS, LETTERS, Identifier, find_identifiers
 from flagfall.llm.pii.spans import Cut, find_matches, rewrite, with_cuts
 from flagfall.operators.joins import look_up, look_up_salted, without_keys
 from flagfall.runtime.scratch import snapshot
@@ -24,9 +24,8 @@ from flagfall.runtime.scratch import snapshot
 TERM_KIND = "term"
 REMOVED = "[REMOVED]"
 
-_LETTERS = r"\p{L}\p{M}\p{N}"
-_TERM = f"[{_LETTERS}]+"
-_ENCLOSED_TERM = f"(?<=[^{_LETTERS}])[{_LETTERS}]++(?=[^{_LETTERS}])"
+_TERM = f"[{LETTERS}]+"
+_ENCLOSED_TERM = f"(?<=[^{LETTERS}])[{LETTERS}]++(?=[^{LETTERS}])"
 
 
 def prefixes(term: Column) -> Column:
@@ -40,16 +39,19 @@ class Policy:
     """A term is revealing if its PMI with an entity reaches ``disclosure`` times that entity's information content.
 
     It co-occurs with a mention if it lies wholly within ``context`` characters of it. ``generalise`` gives the
-    array of a lower-cased term's broader terms, the most specific first.
+    array of a lower-cased term's broader terms, the most specific first. The entities are what ``protected`` matches.
     """
 
     disclosure: float = 0.9
     context: int = 80
     generalise: Callable[[Column], Column] = prefixes
+    protected: Sequence[Identifier] = IDENTIFIERS
 
     def __post_init__(self) -> None:
         if not 0 < self.disclosure <= 1 or self.context < 0:
             raise ValueError("the disclosure must lie in (0, 1], and the context cannot be negative")
+        if not self.protected:
+            raise ValueError("at least one kind of entity must be protected")
 
     def forms(self, terms: Column) -> Column:
         """The different terms of an array in lower case, and their generalisations."""
@@ -68,7 +70,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     empty table stays empty.
     """
     texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
-    marked = select_fields(texts, "doc_id", "text", fields=F.struct(find_identifiers(F.col("text")).alias("mentions")))
+    mentions = find_identifiers(F.col("text"), policy.protected).alias("mentions")
+    marked = select_fields(texts, "doc_id", "text", fields=F.struct(mentions))
     exposed = snapshot(marked.where("size(mentions) > 0").withColumn("row", F.monotonically_increasing_id()))
     replacements = snapshot(_choose_replacements(snapshot(_revealing_forms(texts, exposed, policy)), policy))
 

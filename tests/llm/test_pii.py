@@ -8,7 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from flagfall.llm import queries
-from flagfall.llm.pii.identifiers import find_identifiers
+from flagfall.llm.pii.identifiers import IDENTIFIERS, Identifier, find_identifiers
 from flagfall.llm.pii.sanitisation import Policy, sanitise
 from tests.llm.corpus import Writer, documents, sample_rows, table, with_clashing_columns
 
@@ -94,6 +94,12 @@ def test_a_thesaurus_can_supply_the_generalisations(spark, no_broadcasts):
     assert first == "[IP] has illness, unlike faraway"
 
 
+def test_listed_names_are_protected_like_identifiers(spark):
+    policy = Policy(protected=[*IDENTIFIERS, Identifier.listed("diagnosis", ["Öx", "öx (type b)", ""])])
+    texts = ["ÖX (Type B) needs Zyvrel", "a@b.test needs rest", *["möx öxen needs rest"] * 30]
+    assert sanitised_texts(spark, texts, policy) == ["[DIAGNOSIS] needs [REMOVED]", "[EMAIL] needs rest", *texts[2:]]
+
+
 def test_odd_rows_have_defined_results(spark):
     marked = "\N{ZERO WIDTH NO-BREAK SPACE}😀 "
     cases = [(1, None, None), (2, "", ""), (None, f"{marked}+1.20.30.40 555 {marked}", f"{marked}[PHONE] {marked}")]
