@@ -1,12 +1,14 @@
 """From raw documents to token ids for training.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of source tables. Its result
-is written to shared storage and read again, so a lost executor never repeats more than one stage.
+is written to shared storage and read again, so a lost executor never repeats more than one stage. With a work
+folder the results also outlive the application, and a stopped run goes on after its last finished stage.
 
-    spark-submit corpus_pipeline.py TABLES OUTPUT
+    spark-submit corpus_pipeline.py TABLES OUTPUT [--work FOLDER]
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from flagfall.llm.jaccard_join import drop_near_duplicates
 from flagfall.llm.line_dedup import remove_boilerplate
 from flagfall.llm.pieces.tokenizer import Tokenizer
 from flagfall.llm.quality_rules import QualityFilter
+from flagfall.llm.stage_store import StageStore
 from flagfall.operators.shapes import spare_name
 from flagfall.runtime.scratch import release_shuffles, snapshot
 from flagfall.runtime.session import start_session
@@ -68,12 +71,24 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, work_folder: str) -> DataFrame:
+    """``run``, with each stage's result kept in a folder and reused for as long as the source files are unchanged."""
+    docs, *others = (read_table(spark, sf_dir, name) for name in ("documents", "labels", "benchmark"))
+    store = StageStore(spark, work_folder, [docs, *others])
+    for name, stage in STAGES:
+        docs = store.result(name, partial(stage, spark, docs, sf_dir))
+        release_shuffles(spark)
+    return docs
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate and tokenize a corpus.")
     parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the token ids, as Parquet")
-    options = parser.parse_args()
-    run(start_session(), options.tables).write.parquet(options.output)
+    parser.add_argument("--work", help="shared folder that keeps each stage's result, so that a run can be resumed")
+    options, spark = parser.parse_args(), start_session()
+    token_ids = run_resumably(spark, options.tables, options.work) if options.work else run(spark, options.tables)
+    token_ids.write.parquet(options.output)
 
 
 if __name__ == "__main__":
