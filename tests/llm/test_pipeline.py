@@ -1,5 +1,7 @@
 """The pipeline on a corpus with one planted case for each stage."""
 
+import pytest
+
 import corpus_pipeline
 from flagfall.llm.pieces.tokenizer import Tokenizer
 from tests.llm.corpus import Writer, table, with_clashing_columns
@@ -40,3 +42,29 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     write_tables(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_stopped_run_resumes_unless_its_input_has_changed(spark, tmp_path, monkeypatch):
+    started, conditions = [], iter(["assert_true(doc_id < 2, 'stopped') IS NULL", "true", "true"])
+
+    def first(spark, docs, folder):
+        started.append("first")
+        return docs
+
+    def second(spark, docs, folder):
+        started.append("second")
+        return docs.where(next(conditions))
+
+    def run():
+        result = corpus_pipeline.run_resumably(spark, str(tmp_path), f"{tmp_path}/work")
+        return sorted(row.doc_id for row in result.collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    write_tables(spark, tmp_path, [(1, "one"), (2, "two")])
+    with pytest.raises(Exception, match="stopped"):
+        run()
+    assert run() == run() == [1, 2]
+    assert started == ["first", "second", "second"]
+    table(spark, "doc_id long, quality int", [(1, 1)]).write.parquet(f"{tmp_path}/labels.parquet", mode="append")
+    assert run() == [1, 2]
+    assert started[3:] == ["first", "second"]
