@@ -5,6 +5,7 @@ to the shards in turn, so their sizes differ by one row at most. Shard and slot
 arithmetic, and the number from them, which lets a training run resume anywhere without an index.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,9 +19,11 @@ from flagfall.llm.workers import ship_package
 from flagfall.operators.joins import look_up_salted, with_keys
 from flagfall.operators.shapes import spare_name
 from flagfall.runtime.scratch import snapshot
+from flagfall.runtime.sizes import shuffle_partitions
 
 # Spark's monotonically_increasing_id counts a task's rows in this many low bits, and the tasks above them.
 _TASK_BITS = 33
+_SLOTS_WORTH_A_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -75,8 +78,14 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
 
 
 def write_shards(assigned: DataFrame, folder: str) -> DataFrame:
-    """Write each shard to a subfolder of a new folder, and read them back. Files and their rows are in slot order."""
-    ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    """Write each shard to a subfolder of a new folder, and read them back. Files and their rows are in slot order.
+
+    Slots have no gaps, so the tasks' equal ranges follow by arithmetic. Sampling for them would read every text twice.
+    """
+    shards, slots = assigned.selectExpr("coalesce(max(shard), 0) + 1", "coalesce(max(slot), 0) + 1").first()
+    tasks = min(shuffle_partitions(assigned), shards * math.ceil(slots / _SLOTS_WORTH_A_TASK))
+    task = F.expr(f"int((shard * {slots}L + slot) DIV {math.ceil(shards * slots / tasks)})")
+    ordered = assigned.repartitionById(tasks, task).sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder, compression="zstd")
     return assigned.sparkSession.read.schema(assigned.schema).parquet(folder)
 

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from flagfall.llm import queries
+from flagfall.llm import queries, sharding
 from flagfall.llm.feistel import FeistelPermutation
 from flagfall.llm.sharding import ShardPlan, assign_shards, write_shards
 from tests.llm.corpus import documents, keeps_clashing_columns, sample_rows, table, with_clashing_columns
@@ -50,7 +50,9 @@ def test_the_assignment_does_not_depend_on_the_layout_or_the_join(spark, request
     assert fills_shards_evenly(first, 7) and keeps_clashing_columns(first)
 
 
-def test_files_hold_the_rows_that_arithmetic_predicts(spark, tmp_path):
+@pytest.mark.parametrize("slots_per_task", [10, 1000])
+def test_files_hold_the_rows_that_arithmetic_predicts(spark, tmp_path, monkeypatch, slots_per_task):
+    monkeypatch.setattr(sharding, "_SLOTS_WORTH_A_TASK", slots_per_task)
     write_shards(assign_shards(documents(spark, map(str, range(500))), 3, seed=5), str(tmp_path / "shards"))
     for shard in range(3):
         files = sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))
