@@ -5,7 +5,8 @@ IC = -log p(entity), and a term gives away PMI = log p(entity | term) / p(entity
 corpus, by the numbers of documents with the entity, with the term, and with the term near the entity. A term that
 gives away too great a share of any entity is replaced by its most specific generalisation that does not, or removed.
 
-Only counts of terms are shuffled for the corpus as a whole. Documents without an identifier never move.
+A revealing term is replaced in every document, since it points to its entity without the identifier too. Each text's
+different terms are looked up first, and only the texts with a hit are searched for the terms' places.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,10 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions import named
+from flagfall.llm.documents import text_hash
 from flagfall.llm.expressions import select_fields
 from flagfall.llm.pii.identifiers import IDENTIFIERS, LETTERS, Identifier, find_identifiers
 from flagfall.llm.pii.spans import Cut, find_matches, rewrite, with_cuts
-from flagfall.operators.joins import look_up, look_up_salted, without_keys
+from flagfall.operators.joins import look_up, look_up_salted, with_keys, without_keys
 from flagfall.runtime.scratch import snapshot
 
 TERM_KIND = "term"
@@ -64,18 +66,18 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Per row: ``doc_id``, the sanitised ``text`` and its ``spans`` (``start``, ``end``, ``kind``, ``replacement``).
 
     The spans refer to the original text: identifiers by kind and start, then revealing terms by start. A document
-    without an identifier is left as it is, and so are null and empty texts, which count as documents all the same.
+    with neither is left as it is, and so are null and empty texts, which count as documents all the same.
     A term exactly at the threshold is revealing, and an entity that every document has cannot be revealed. Repeated
     rows each count and are treated alike. Texts of any length are taken whole, other columns are ignored, and an
     empty table stays empty.
     """
-    texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
-    mentions = find_identifiers(F.col("text"), policy.protected).alias("mentions")
-    marked = select_fields(texts, "doc_id", "text", fields=F.struct(mentions))
-    exposed = snapshot(marked.where("size(mentions) > 0").withColumn("row", F.monotonically_increasing_id()))
+    texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text")).select("*", text_hash())
+    exposed = _numbered(_with_mentions(texts, policy).where("size(mentions) > 0"))
     replacements = snapshot(_choose_replacements(snapshot(_revealing_forms(texts, exposed, policy)), policy))
 
-    terms = _with_blanked_text(exposed).select("row", F.inline(find_matches(F.col("blanked"), _TERM)))
+    hits = snapshot(_texts_with_terms(texts, exposed, replacements))
+    affected = _numbered(_with_mentions(with_keys(texts, hits, ["text_hash"]), policy))
+    terms = _with_blanked_text(affected).select("row", F.inline(find_matches(F.col("blanked"), _TERM)))
     terms = terms.selectExpr("row", "start", "end", "lower(value) AS form")
     revealing = look_up_salted(terms, replacements, ["form"], "row", "inner").withColumn("kind", F.lit(TERM_KIND))
     in_order = named(terms="sort_array(collect_list(struct(start, end, kind, replacement)))")
@@ -83,9 +85,32 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     masks = F.transform("mentions", _mask)
     spans = F.concat(masks, F.coalesce("terms", F.array())).alias("spans")
-    edited = look_up(exposed, snapshot(per_row), "row").select("doc_id", "text", spans)
-    rewritten = edited.withColumn("text", rewrite(F.col("text"), F.col("spans"), lambda span, _: span["replacement"]))
-    return rewritten.union(marked.where("size(mentions) = 0").select("doc_id", "text", masks))
+    with_terms = look_up(affected, snapshot(per_row), "row").select("doc_id", "text", spans)
+    others = _with_mentions(without_keys(texts, hits, ["text_hash"]), policy).select("doc_id", "text", masks)
+    rewritten = rewrite(F.col("text"), F.col("spans"), lambda span, _: span["replacement"])
+    return with_terms.union(others).withColumn("text", F.when(F.size("spans") > 0, rewritten).otherwise(F.col("text")))
+
+
+def _with_mentions(texts: DataFrame, policy: Policy) -> DataFrame:
+    mentions = find_identifiers(F.col("text"), policy.protected).alias("mentions")
+    return select_fields(texts, "doc_id", "text", fields=F.struct(mentions))
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    return snapshot(rows.withColumn("row", F.monotonically_increasing_id()))
+
+
+def _terms(text: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(_TERM), 0)
+
+
+def _texts_with_terms(texts: DataFrame, exposed: DataFrame, forms: DataFrame) -> DataFrame:
+    """The hashes of the texts with one of the forms. A term glued to a mention shows only once that is blanked."""
+    blanked = _with_blanked_text(exposed, text_hash()).select("text_hash", "blanked")
+    searched = texts.select("text_hash", "text").union(blanked)
+    terms = searched.select("text_hash", F.explode_outer(F.array_distinct(_terms("text"))).alias("term"))
+    found = with_keys(terms.selectExpr("text_hash", "lower(term) AS form"), forms, ["form"])
+    return found.select("text_hash").distinct()
 
 
 def _revealing_forms(texts: DataFrame, exposed: DataFrame, policy: Policy) -> DataFrame:
@@ -102,7 +127,7 @@ def _revealing_forms(texts: DataFrame, exposed: DataFrame, policy: Policy) -> Da
     pairs = look_up_salted(pairs, snapshot(entities.where(f"with_entity < {corpus_size}")), ["entity"], "form", "inner")
     limit = f"max(floor(with_both * pow({corpus_size} / with_entity, 1 - {policy.disclosure}D) * (1 + 1e-12)))"
     limits = pairs.groupBy("form").agg(*named(limit=limit))
-    all_forms = policy.forms(F.regexp_extract_all("text", F.lit(_TERM), 0))
+    all_forms = policy.forms(_terms("text"))
     frequencies = texts.select(F.explode_outer(all_forms).alias("form")).groupBy("form").count()
     return limits.join(frequencies, "form", "left").where("coalesce(count, 1) <= limit").select("form")
 
@@ -114,10 +139,10 @@ def _choose_replacements(revealing: DataFrame, policy: Policy) -> DataFrame:
     return revealing.join(lowest, "form", "left").fillna(REMOVED, ["replacement"])
 
 
-def _with_blanked_text(exposed: DataFrame) -> DataFrame:
+def _with_blanked_text(marked: DataFrame, *kept: Column) -> DataFrame:
     """The text with spaces over its mentions, whose parts are no terms. Offsets stay as they are."""
     blanked = rewrite(F.col("text"), F.col("mentions"), lambda _, length: F.repeat(F.lit(" "), length))
-    return select_fields(exposed, "row", "mentions", fields=F.struct(blanked.alias("blanked")))
+    return select_fields(marked, "row", "mentions", *kept, fields=F.struct(blanked.alias("blanked")))
 
 
 def _contexts(policy: Policy) -> Column:

@@ -49,7 +49,7 @@ def revealing_spans(texts, disclosure=0.9, context=80):
         with_entity.update({value for _, _, value, _ in mentions})
         near = ((value, term, start - a, b - end) for start, end, value, _ in mentions for a, b, term in free)
         with_both.update({(value, term) for value, term, *distances in near if max(distances) <= context})
-        free_terms.append(free if mentions else [])
+        free_terms.append(free)
 
     def share_disclosed(entity, term):
         information = math.log(len(texts) / with_entity[entity])
@@ -81,10 +81,17 @@ def test_long_runs_are_searched_in_linear_time(spark):
 def test_revealing_terms_are_generalised_as_little_as_is_safe(spark):
     texts = ["Ask Quillon from Chester or Zyx: ann@clinic.test", "Zyx was here", *["ask from quiet or chess"] * 30]
     strict, lax = (sanitised_texts(spark, texts, Policy(disclosure)) for disclosure in (0.8, 0.81))
-    assert strict == ["Ask qu* from ches* or [REMOVED]: [EMAIL]", *texts[1:]]
+    assert strict == ["Ask qu* from ches* or [REMOVED]: [EMAIL]", "[REMOVED] was here", *texts[2:]]
     assert lax[0] == "Ask qu* from ches* or Zyx: [EMAIL]"
 
 
+def test_revealing_terms_go_from_documents_without_an_identifier(spark, no_broadcasts):
+    # The names and addresses are made up for this test.
+    cases = [*[("Zyx: ann@ward.test", "[REMOVED]: [EMAIL]")] * 8, ("ZYX, ask zyx", "[REMOVED], ask [REMOVED]")]
+    cases += [("ask Vok10.0.0.1", "ask [REMOVED][IP]"), *[("ask again", "ask again")] * 60]
+    assert sanitised_texts(spark, [text for text, _ in cases], Policy()) == [text for _, text in cases]
+
+
 def test_a_thesaurus_can_supply_the_generalisations(spark, no_broadcasts):
     def broader(term):
         return F.when(term.isin("kuru", "flu"), F.array(F.lit("illness"))).otherwise(F.array())
@@ -121,5 +128,5 @@ def test_the_sample_gets_the_spans_of_the_definitions(spark, sample):
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert row.spans == ",".join(listed + [f"term:{start}:{end}" for start, end in terms])
         assert [row[f"n_{kind}"] for kind in KINDS] == [sum(each[3] == kind for each in mentions) for kind in KINDS]
-        assert (row.sanitised_text == doc["text"]) == (not mentions)
+        assert (row.sanitised_text == doc["text"]) == (not mentions and not terms)
     assert any("term" in row.spans for row in rows.values())
