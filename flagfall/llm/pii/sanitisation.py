@@ -2,7 +2,7 @@
 
 Masking an identifier is not enough if a rare name beside it still points to it. An entity carries the information
 IC = -log p(entity), and a term gives away PMI = log p(entity | term) / p(entity) of it. Both are estimated from the
-corpus, by the numbers of documents with the entity, with the term, and with the term near the entity. A term that
+corpus, by the numbers of documents with the entity, with the term, and with both anywhere in their text. A term that
 gives away too great a share of any entity is replaced by its most specific generalisation that does not, or removed.
 
 A revealing term is replaced in every document, since it points to its entity without the identifier too. Each text's
@@ -40,8 +40,10 @@ def prefixes(term: Column) -> Column:
 class Policy:
     """A term is revealing if its PMI with an entity reaches ``disclosure`` times that entity's information content.
 
-    It co-occurs with a mention if it lies wholly within ``context`` characters of it. ``generalise`` gives the
-    array of a lower-cased term's broader terms, the most specific first. The entities are what ``protected`` matches.
+    The two co-occur in each document that has both, however far apart. One such document alone would implicate all
+    its rare words, so it is evidence only if the term lies wholly within ``context`` characters of a mention.
+    ``generalise`` gives the array of a lower-cased term's broader terms, the most specific first. The entities are
+    what ``protected`` matches.
     """
 
     disclosure: float = 0.9
@@ -116,22 +118,53 @@ def _texts_with_terms(texts: DataFrame, exposed: DataFrame, forms: DataFrame) ->
 def _revealing_forms(texts: DataFrame, exposed: DataFrame, policy: Policy) -> DataFrame:
     """The terms and generalisations that reach the threshold for some entity.
 
-    Solved for the number of documents with the form, the threshold is an upper limit. Taking each form's greatest
-    limit first leaves one row per form on both sides of the join, however common the form is.
+    Solved for the number of documents with the form, the threshold is an upper limit: the documents with both, times
+    the entity's ``slack``. Taking each form's greatest limit first leaves one row per form on both sides of the join,
+    however common the form is.
     """
     corpus_size = texts.count()
     sightings = snapshot(_with_blanked_text(exposed).select("row", F.inline(_contexts(policy))))
-    entities = sightings.select("row", "entity").distinct().groupBy("entity").agg(*named(with_entity="count(*)"))
-    pairs = sightings.selectExpr("row", "entity", "explode(forms) AS form").distinct()
-    pairs = snapshot(pairs.groupBy("entity", "form").agg(*named(with_both="count(*)")))
-    pairs = look_up_salted(pairs, snapshot(entities.where(f"with_entity < {corpus_size}")), ["entity"], "form", "inner")
-    limit = f"max(floor(with_both * pow({corpus_size} / with_entity, 1 - {policy.disclosure}D) * (1 + 1e-12)))"
-    limits = pairs.groupBy("form").agg(*named(limit=limit))
-    all_forms = policy.forms(_terms("text"))
-    frequencies = texts.select(F.explode_outer(all_forms).alias("form")).groupBy("form").count()
+    mentioned = sightings.select("row", "entity").distinct()
+    entities = mentioned.groupBy("entity").agg(*named(with_entity="count(*)", rows_hash="bit_xor(xxhash64(row))"))
+    slack = _slack(F.col("with_entity"), corpus_size, policy)
+    entities = snapshot(entities.where(f"with_entity < {corpus_size}").withColumn("slack", slack))
+    all_forms = texts.select(F.explode_outer(policy.forms(_terms("text"))).alias("form"))
+    frequencies = snapshot(all_forms.groupBy("form").count())
+
+    near = sightings.selectExpr("entity", "explode(forms) AS form")
+    near = look_up_salted(near, entities, ["entity"], "form", "inner").selectExpr("form", "slack", "1L AS with_both")
+    repeated = _repeated_pairs(_rare_forms(exposed, frequencies, corpus_size, policy), mentioned, entities)
+    limits = near.union(repeated).groupBy("form").agg(*named(limit="max(with_both * slack)"))
     return limits.join(frequencies, "form", "left").where("coalesce(count, 1) <= limit").select("form")
 
 
+def _slack(with_entity: Column, corpus_size: int, policy: Policy) -> Column:
+    return F.pow(corpus_size / with_entity, 1.0 - policy.disclosure) * (1 + 1e-12)
+
+
+def _rare_forms(exposed: DataFrame, frequencies: DataFrame, corpus_size: int, policy: Policy) -> DataFrame:
+    """Per ``row``, the forms of its whole text that recur, and whose ``count`` does not rule out the threshold."""
+    forms = F.explode_outer(policy.forms(_terms("blanked"))).alias("form")
+    present = snapshot(_with_blanked_text(exposed).select("row", forms))
+    recurring = present.groupBy("form").agg(*named(with_any="count(*)")).where("with_any > 1")
+    counted = recurring.join(frequencies, "form", "left").fillna(1, ["count"])
+    rare = counted.where(F.col("count") <= F.col("with_any") * _slack(F.lit(2), corpus_size, policy))
+    return look_up_salted(present, snapshot(rare), ["form"], "row", "inner")
+
+
+def _repeated_pairs(forms: DataFrame, mentioned: DataFrame, entities: DataFrame) -> DataFrame:
+    """``form``, ``slack`` and ``with_both`` for each form and entity that share several documents.
+
+    Entities of exactly the same documents have the same pairs, so one stands for all those of a copied address list.
+    """
+    alike = entities.where("with_entity > 1").groupBy("with_entity", "slack", "rows_hash")
+    different = snapshot(alike.agg(*named(entity="min(entity)")))
+    per_row = snapshot(look_up_salted(mentioned, different, ["entity"], "row", "inner"))
+    possible = look_up(forms, per_row, "row", "inner").where("count <= least(with_any, with_entity) * slack")
+    pairs = possible.groupBy("entity", "form", "slack").agg(*named(with_both="count(*)"))
+    return pairs.where("with_both > 1").drop("entity")
+
+
 def _choose_replacements(revealing: DataFrame, policy: Policy) -> DataFrame:
     ladders = revealing.select(F.col("form").alias("term"), F.posexplode(policy.generalise(F.col("form"))))
     safe = without_keys(ladders.toDF("term", "height", "form"), revealing, ["form"])

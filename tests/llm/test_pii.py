@@ -41,21 +41,23 @@ def mentions_in(text):
 
 def revealing_spans(texts, disclosure=0.9, context=80):
     """Per text, the spans of the terms whose PMI with some entity reaches a share of its information content."""
-    with_term, with_entity, with_both, free_terms = Counter(), Counter(), Counter(), []
+    with_term, with_entity, with_both, seen_near, free_terms = Counter(), Counter(), Counter(), set(), []
     for text in texts:
         terms, mentions = [(*term.span(), term[0].lower()) for term in re.finditer(r"[^\W_]+", text)], mentions_in(text)
         free = [term for term in terms if all(term[1] <= start or end <= term[0] for start, end, *_ in mentions)]
         with_term.update({term for *_, term in terms})
         with_entity.update({value for _, _, value, _ in mentions})
         near = ((value, term, start - a, b - end) for start, end, value, _ in mentions for a, b, term in free)
-        with_both.update({(value, term) for value, term, *distances in near if max(distances) <= context})
+        with_both.update({(value, term) for _, _, value, _ in mentions for *_, term in free})
+        seen_near.update({(value, term) for value, term, *distances in near if max(distances) <= context})
         free_terms.append(free)
 
     def share_disclosed(entity, term):
         information = math.log(len(texts) / with_entity[entity])
         return (math.log(with_both[entity, term] / with_term[term]) + information) / information
 
-    revealing = {term for entity, term in with_both if share_disclosed(entity, term) >= disclosure}
+    supported = seen_near | {pair for pair, shared in with_both.items() if shared > 1}
+    revealing = {term for entity, term in supported if share_disclosed(entity, term) >= disclosure}
     return [[(start, end) for start, end, term in terms if term in revealing] for terms in free_terms]
 
 
@@ -92,6 +94,15 @@ def test_revealing_terms_go_from_documents_without_an_identifier(spark, no_broad
     assert sanitised_texts(spark, [text for text, _ in cases], Policy()) == [text for _, text in cases]
 
 
+def test_co_occurrence_is_counted_over_whole_documents(spark, no_broadcasts):
+    # The names and addresses are made up for this test.
+    body = "ask again " * 30
+    texts = [*[f"Zyx {body} ann@ward.test desk@ward.test"] * 2, f"Oneoff {body} eve@ward.test", *[body] * 60]
+    texts += [f"{body} Vok bob@ward.test", *[f"Vok {body} bob@ward.test"] * 5]
+    expected = [re.sub(r"\S+@\S+", "[EMAIL]", re.sub("Zyx|Vok", "[REMOVED]", text)) for text in texts]
+    assert sanitised_texts(spark, texts, Policy()) == expected
+
+
 def test_a_thesaurus_can_supply_the_generalisations(spark, no_broadcasts):
     def broader(term):
         return F.when(term.isin("kuru", "flu"), F.array(F.lit("illness"))).otherwise(F.array())
