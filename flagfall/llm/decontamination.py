@@ -9,6 +9,8 @@ of its own: one equal value makes a candidate, and every candidate is verified o
 Signatures use one-permutation hashing: the range of the hash is cut into bins, and a signature is the least hash
 of each bin. Any length costs one pass over the set, and empty bins cost nothing.
 
+Items with fewer words than a shingle have an index per length, which is probed with runs of that many words.
+
 The items' index is broadcast and each document is probed where it lies, so the corpus is never shuffled.
 """
 
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 
 from flagfall.llm.documents import text_hash, without_rows
 from flagfall.llm.hashing import find_sorted
-from flagfall.llm.shingles import fold_case_and_punctuation, shingle_sets
+from flagfall.llm.shingles import fold_case_and_punctuation, shingle_sets, shingle_sets_by_width, word_counts
 from flagfall.llm.workers import ship_package
 from flagfall.operators.shapes import union_all
 from flagfall.runtime.scratch import snapshot
@@ -58,8 +60,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, containment: Conta
     """One row per document and benchmark item (``item_id``, ``text``) that it contains, with the exact ``containment``.
 
     Case and punctuation are ignored, and the shingles may lie anywhere in a text of any length. Null texts and texts
-    without words match nothing. An item with fewer words than a shingle matches only a document of just those
-    words. A containment exactly at the threshold counts. Repeated documents each have their rows, repeated items
+    without words match nothing. An item with fewer words than a shingle is found wherever all its words stand in
+    a row. A containment exactly at the threshold counts. Repeated documents each have their rows, repeated items
     count once, null ids are reported as such, and an empty table on either side gives no rows.
     """
     ship_package(docs.sparkSession)
@@ -144,19 +146,29 @@ class Ensemble:
         return hashes[order], owners[order], depths[order]
 
 
+def _index_by_width(items: pa.Table, containment: Containment) -> dict[int, tuple[list[int | None], Ensemble]]:
+    """For each number of words that some items' shingles have, the ids and the index of those items."""
+    texts, indexes = items["text"].combine_chunks(), {}
+    widths = np.fromiter(word_counts(texts, fold_case_and_punctuation), np.int64).clip(max=containment.width)
+    for width in np.unique(widths[widths > 0]).tolist():
+        numbers = np.flatnonzero(widths == width)
+        sets = list(shingle_sets(texts.take(numbers), width, fold_case_and_punctuation))
+        indexes[width] = items["item_id"].take(numbers).to_pylist(), Ensemble(sets, containment)
+    return indexes
+
+
 def _search_block(texts: DataFrame, block: DataFrame, containment: Containment) -> DataFrame:
-    items = block.toArrow()
-    sets = list(shingle_sets(items["text"].combine_chunks(), containment.width, fold_case_and_punctuation))
-    shared = texts.sparkSession.sparkContext.broadcast((items["item_id"].to_pylist(), Ensemble(sets, containment)))
+    shared = texts.sparkSession.sparkContext.broadcast(_index_by_width(block.toArrow(), containment))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        item_ids, ensemble = shared.value
+        indexes = shared.value
         for batch in batches:
-            documents = shingle_sets(batch["text"], containment.width, fold_case_and_punctuation)
+            documents = shingle_sets_by_width(batch["text"], list(indexes), fold_case_and_punctuation)
             matches = [
                 (row, item_ids[number], overlap, len(ensemble.items[number]))
                 for row, document in enumerate(documents)
-                for number, overlap in ensemble.contained_in(document)
+                for width, (item_ids, ensemble) in indexes.items()
+                for number, overlap in ensemble.contained_in(document[width])
             ]
             if matches:
                 rows, *found = (pa.array(column, pa.int64()) for column in zip(*matches, strict=True))

@@ -1,7 +1,7 @@
 """Word shingles as 64-bit hashes, computed for many texts at once inside a task."""
 
 import string
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -38,15 +38,32 @@ def shingle_sets(texts: pa.StringArray, width: int, normalise: Normaliser = fold
     Words are separated by ASCII white space. A text with fewer words has its whole sequence as its one shingle,
     and a null text or one without words has none.
     """
+    return (sets[width] for sets in shingle_sets_by_width(texts, [width], normalise))
+
+
+def shingle_sets_by_width(
+    texts: pa.StringArray, widths: Sequence[int], normalise: Normaliser
+) -> Iterator[dict[int, np.ndarray]]:
+    """Per text, its ``shingle_sets`` of several widths. The words are split and hashed once."""
     for portion in portions(texts):
         words, bounds = _hash_words(normalise(texts[portion].fill_null("")))
-        windows = _hash_windows(words, width)
+        windows = {width: _hash_windows(words, width) for width in widths}
         for start, end in pairwise(bounds):
-            if end - start >= width:
-                ordered = np.sort(windows[start : end - width + 1])
-                yield ordered[np.append(True, ordered[1:] != ordered[:-1])]
-            else:
-                yield _hash_windows(words[start:end], max(end - start, 1))
+            yield {width: _shingle_set(words[start:end], windows[width][start:], width) for width in widths}
+
+
+def word_counts(texts: pa.StringArray, normalise: Normaliser) -> Iterator[int]:
+    """Per text, the number of words that its shingles are made from."""
+    for portion in portions(texts):
+        _, bounds = _hash_words(normalise(texts[portion].fill_null("")))
+        yield from (end - start for start, end in pairwise(bounds))
+
+
+def _shingle_set(words: np.ndarray, windows: np.ndarray, width: int) -> np.ndarray:
+    if len(words) < width:
+        return _hash_windows(words, max(len(words), 1))
+    ordered = np.sort(windows[: len(words) - width + 1])
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])]
 
 
 def _hash_words(texts: pa.StringArray) -> tuple[np.ndarray, list[int]]:

@@ -1,4 +1,4 @@
--- Every shingle of every document is looked up among those of the benchmark.
+-- Every shingle of every document is looked up among those of the benchmark. A short item is one shorter shingle.
 WITH worded AS (
     SELECT side, id, regexp_extract_all(lower(text), '[^[:space:][:punct:]\xA0«»¡¿\x{2000}-\x{206F}]+') AS words
     FROM (
@@ -6,13 +6,14 @@ WITH worded AS (
         UNION ALL SELECT 'item', item_id, text FROM benchmark
     )
 ),
+widths AS (SELECT DISTINCT least(len(words), 5) AS width FROM worded WHERE side = 'item' AND len(words) > 0),
 shingles AS (
     SELECT DISTINCT
         side,
         id,
-        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN generate_series(1, greatest(len(words) - 4, 1))]) AS shingle
-    FROM worded
-    WHERE len(words) > 0
+        unnest([array_to_string(words[i + 1:i + width], ' ') FOR i IN generate_series(0, len(words) - width)]) AS shingle
+    FROM worded, widths
+    WHERE len(words) >= width AND (side = 'document' OR width = least(len(words), 5))
 ),
 items AS (SELECT id, shingle, count(*) OVER (PARTITION BY id) AS size FROM shingles WHERE side = 'item')
 SELECT

@@ -78,8 +78,8 @@ def test_contaminated_rows_go_and_odd_ones_stay(spark, no_broadcasts):
     item = "Which of these, if any, is a prime?"
     benchmark = table(spark, ITEMS, [(1, item), (1, item), (2, None), (3, ""), (None, "yes or no")])
     half, less = "which of these if any is", "which of these if any"
-    going = [*[(1, f"Quiz: “{item.upper()}”")] * 5, (None, half), (2, "Yes, or no?")]
-    staying = [(1, less), (None, "say yes or no to me"), (3, None), (4, ""), (5, "?")]
+    going = [*[(1, f"Quiz: “{item.upper()}”")] * 5, (None, half), (2, "Yes, or no?"), (None, "say yes or no to me")]
+    staying = [(1, less), (None, "say no or yes to me"), (3, None), (4, ""), (5, "?")]
     docs = with_clashing_columns(table(spark, "doc_id long, text string", going + staying))
     assert find_contamination(docs, with_clashing_columns(benchmark)).count() == len(going)
     kept = drop_contaminated(docs, benchmark)
@@ -87,6 +87,14 @@ def test_contaminated_rows_go_and_odd_ones_stay(spark, no_broadcasts):
     assert Counter(row[:2] for row in kept.collect()) == Counter(staying)
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_documents(spark):
+    items = ["zyx", "red fox", "yes or no", "one two three four", "one two three four five", "?"]
+    texts = ["A red fox, Zyx, said: yes or no?", "so one two three four five six", "one two three", "fox red zyxes"]
+    found = find_contamination(documents(spark, texts), table(spark, ITEMS, enumerate(items)))
+    expected = [(doc_id, item_id, 1, 1, 1.0) for item_id, doc_id in enumerate([0, 0, 0, 1, 1])]
+    assert sorted(found.drop("text_hash").collect()) == expected
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, ["a b c d e"]), table(spark, ITEMS, [])).count() == 1
     assert find_contamination(documents(spark, []), table(spark, ITEMS, [(1, "a b c d e")])).isEmpty()
