@@ -23,16 +23,18 @@ def find_boilerplate(
 ) -> DataFrame:
     """The hashes of ``site`` and ``line`` for lines on more than ``ratio`` of a site's pages, with both page counts.
 
-    A line must also be on ``least_pages`` pages, or a small site would be all boilerplate. Pages with equal texts
-    count as one, so that a much-copied article is left for document deduplication instead of being erased.
+    So that a small site is not all boilerplate, a line must also be on ``least_pages`` pages, or else on two or more
+    that are over half of the site's. Pages with equal texts count as one, so that a much-copied article is left for
+    document deduplication instead of being erased.
     """
     line_hashes = F.array_distinct(F.array_compact(F.transform(F.split("text", "\n"), _line_hash)))
     hashes = (F.xxhash64(host).alias("site"), text_hash(), line_hashes.alias("lines"))
     pages = snapshot(docs.where("text IS NOT NULL").select(*hashes).distinct())
     totals = snapshot(pages.groupBy("site").agg(*named(site_pages="count(*)")))
     lines = pages.selectExpr("site", "explode(lines) AS line").groupBy("site", "line").agg(*named(pages="count(*)"))
-    repeated = snapshot(lines.where(F.col("pages") >= least_pages))
-    return look_up_salted(repeated, totals, ["site"], "line", "inner").where(F.expr("pages / site_pages") > ratio)
+    repeated = snapshot(lines.where(F.col("pages") >= min(least_pages, 2)))
+    frequent = look_up_salted(repeated, totals, ["site"], "line", "inner").where(F.expr("pages / site_pages") > ratio)
+    return frequent.where((F.col("pages") >= least_pages) | F.expr("2 * pages > site_pages"))
 
 
 def remove_boilerplate(

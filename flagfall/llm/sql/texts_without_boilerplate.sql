@@ -16,7 +16,10 @@ rewritten AS (
         page,
         ifnull(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '') AS kept_text,
         count(*) FILTER (dropped) AS removed
-    FROM (SELECT *, content != '' AND pages >= 5 AND 100 * pages > site_pages AS dropped FROM counted)
+    FROM (
+        SELECT *, content != '' AND supported AND 100 * pages > site_pages AS dropped
+        FROM (SELECT *, pages >= 5 OR (pages >= 2 AND 2 * pages > site_pages) AS supported FROM counted)
+    )
     GROUP BY page
 )
 SELECT doc_id, d.source, kept_text AS text, ifnull(removed, 0) AS removed_lines

@@ -48,6 +48,19 @@ def test_pages_are_counted_once_however_often_they_have_a_line(spark):
     assert sorted(found.select("pages", "site_pages").collect()) == [(2, 2), (3, 4)]
 
 
+def test_a_small_site_loses_the_lines_that_most_of_its_pages_have(spark):
+    going, staying = [(2, 2), (2, 3), (3, 5), (4, 4), (4, 7), (5, 20)], [(1, 1), (2, 4), (4, 8), (4, 20)]
+    rows = [
+        (page, f"{pages} of {site_pages}", f"page {page}" + "\nmenu" * (page < pages))
+        for pages, site_pages in going + staying
+        for page in range(site_pages)
+    ]
+    cleaned = remove_boilerplate(table(spark, DOCS, rows), "source").collect()
+    with_menu = Counter(row.source for row in cleaned if "menu" in row.text)
+    assert with_menu == {f"{pages} of {site_pages}": pages for pages, site_pages in staying}
+    assert all(row.text.startswith("page") for row in cleaned)
+
+
 def test_very_long_pages_of_boilerplate(spark):
     shared = "\n".join(f"clause {number}" for number in range(50_000))
     docs = table(spark, DOCS, [(number, "terms", f"{shared}\nsigned {number}") for number in range(5)])
