@@ -7,6 +7,12 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.operators.hot_keys import HotKeys
+
+# A task sorts this many wide rows in memory, and fewer than the least are not worth a file of their own.
+ROWS_PER_RANGE = 400_000
+LEAST_ROWS_PER_RANGE = 10_000
+
 
 @dataclass(frozen=True)
 class SurvivorRule:
@@ -38,3 +44,22 @@ def keep_best(rows: DataFrame, rule: SurvivorRule) -> DataFrame:
     order = ", ".join(f"{name} {'DESC' if name in rule.greatest else 'ASC'} NULLS LAST" for name in rule.order)
     place = F.expr(f"row_number() OVER (PARTITION BY {', '.join(rule.key)} ORDER BY {order})")
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+
+
+def keep_best_in_ranges(rows: DataFrame, rule: SurvivorRule) -> DataFrame:
+    """``keep_best``, leaving each task with one range of keys. The rows are counted when this is called.
+
+    If the key begins with a table's layout time, the result can be written without another shuffle. A range cannot
+    split a key, so the copies of hot keys are dropped beforehand.
+    """
+    tasks = _ranges_for(rows)
+    if hot := HotKeys.among(rows, rule.key):
+        is_hot = hot.include(rule.key)
+        rows = rows.where(f"NOT {is_hot}").union(keep_best(rows.where(is_hot), rule))
+    return keep_best(rows.repartitionByRange(tasks, *rule.key), rule)
+
+
+def _ranges_for(rows: DataFrame) -> int:
+    """Enough ranges to keep the cores busy, and more as the rows grow, so that no sort has to spill."""
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    return max(count // ROWS_PER_RANGE + 1, min(count // LEAST_ROWS_PER_RANGE, cores))

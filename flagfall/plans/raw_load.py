@@ -28,7 +28,7 @@ def bulk_load(
     """Refill each service's raw table, partitioned by pickup, from all its files.
 
     A malformed file leaves its table as it was. If a table with rows has no files at all, nothing is loaded, unless
-    ``allow_empty`` says that this is meant.
+    ``allow_empty`` says that this is meant. The files come by month, so the tasks that parse them also write them.
     """
     loads = []
     for service in services:
@@ -36,7 +36,7 @@ def bulk_load(
         paths = [delivery.path for delivery in list_deliveries(raw.spark, folder, service, "csv")]
         if not (paths or allow_empty) and table.exists() and table.partitions():
             raise FileNotFoundError(f"{folder} has no {service.name} files, so {table.name} would be emptied")
-        loads.append(partial(table.reload, read_deliveries(raw.spark, paths, service.columns)))
+        loads.append(partial(table.reload, read_deliveries(raw.spark, paths, service.columns), grouped=True))
     side_by_side(raw.spark, loads)
 
 

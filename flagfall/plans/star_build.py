@@ -16,7 +16,6 @@ from flagfall.quality.checks import report_checks
 from flagfall.quality.suites import STAR_SCHEMA_CHECKS
 from flagfall.runtime.threads import side_by_side
 from flagfall.sources.csv_files import read_lookup
-from flagfall.tables.layout import Layout
 from flagfall.tables.namespace import Namespace
 from flagfall.tables.table import Table
 
@@ -72,11 +71,12 @@ def publish_models(
     for model in (STG_GREEN.restricted_to(pickups), STG_YELLOW.restricted_to(pickups), STG_FHV):
         model.publish(star, raw)
 
-    enriched = Table(star, "trips_enriched", Layout("pickup_datetime"))
+    enriched = Table(star, "trips_enriched", models.TRIP_LAYOUT)
 
     def store_trips() -> None:
         Table(star, "trips_unioned").replace(models.trips_unioned(star.read("stg_green"), star.read("stg_yellow")))
-        enriched.replace(models.trips_enriched(star.read("trips_unioned"), star.read("payment_type_lookup")))
+        trips = models.trips_enriched(star.read("trips_unioned"), star.read("payment_type_lookup"), grouped=True)
+        enriched.replace(trips, grouped=True)
 
     store_zones = partial(Table(star, "dim_zones").replace, models.dim_zones(star.read("taxi_zone_lookup")))
     side_by_side(star.spark, [store_trips, store_zones])

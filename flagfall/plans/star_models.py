@@ -9,10 +9,11 @@ from flagfall.functions import literal, named
 from flagfall.functions.amounts import MONEY, ratio, sum_money
 from flagfall.functions.identity import surrogate_key
 from flagfall.functions.times import minute_boundaries_between, month_of, time_text
-from flagfall.operators.dedup import SurvivorRule, keep_best
+from flagfall.operators.dedup import SurvivorRule, keep_best, keep_best_in_ranges
 from flagfall.operators.joins import look_up
 from flagfall.plans.staging import AMOUNTS, STG_GREEN, STG_YELLOW
 from flagfall.services import GREEN, YELLOW
+from flagfall.tables.layout import Layout
 from flagfall.tables.namespace import Tables
 
 # The names of the meter vendors, by id.
@@ -61,6 +62,9 @@ SAME_TRIP = SurvivorRule(
     greatest=("total_amount",),
 )
 
+# Hexadecimal ids are most of a stored trip's bytes. Zstandard halves them, while Snappy leaves them as they are.
+TRIP_LAYOUT = Layout("pickup_datetime", fixed_by="trip_id", compression="zstd")
+
 REVENUE_KEY_COLUMNS = ("pickup_zone", "pickup_datetime", "service_type")
 
 
@@ -72,9 +76,10 @@ def trips_unioned(green: DataFrame, yellow: DataFrame) -> DataFrame:
     )
 
 
-def trips_enriched(unioned: DataFrame, payments: DataFrame) -> DataFrame:
-    """One row per trip, with its id and payment description."""
-    described = _with_payment(_with_trip_id(keep_best(unioned, SAME_TRIP)), payments)
+def trips_enriched(unioned: DataFrame, payments: DataFrame, grouped: bool = False) -> DataFrame:
+    """One row per trip, with its id and payment description. ``grouped`` gives each task one span of pickups."""
+    deduplicate = keep_best_in_ranges if grouped else keep_best
+    described = _with_payment(_with_trip_id(deduplicate(unioned, SAME_TRIP)), payments)
     return described.selectExpr(*(name for name in FACT_COLUMNS if name not in _FACT_ONLY))
 
 

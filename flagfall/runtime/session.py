@@ -1,6 +1,9 @@
 """The Spark session that the command line starts. Library functions work with any session."""
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -14,7 +17,34 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+SORTABLE_SPLIT = "16m"
+
+_splits_lock = Lock()
+_open_blocks: Counter[SparkSession] = Counter()
+_usual_splits: dict[SparkSession, str] = {}
+
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and resources are left to ``settings`` or ``spark-submit``."""
     return SparkSession.builder.appName("flagfall").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def sortable_splits(spark: SparkSession) -> Iterator[None]:
+    """Let the session read files in pieces that a task can sort in memory, where rows take ten times the space.
+
+    Blocks may overlap in several threads. The last one to end restores the session's own size.
+    """
+    with _splits_lock:
+        _usual_splits.setdefault(spark, spark.conf.get(SPLIT_SETTING))
+        spark.conf.set(SPLIT_SETTING, SORTABLE_SPLIT)
+        _open_blocks[spark] += 1
+    try:
+        yield
+    finally:
+        with _splits_lock:
+            _open_blocks[spark] -= 1
+            if not _open_blocks[spark]:
+                del _open_blocks[spark]
+                spark.conf.set(SPLIT_SETTING, _usual_splits.pop(spark))

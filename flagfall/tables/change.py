@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from flagfall.runtime.folders import Folder
+from flagfall.runtime.session import sortable_splits
 from flagfall.schemas import Columns
 from flagfall.tables.layout import PARTITION_COLUMN, Layout, Partition, partition_named
 
@@ -22,13 +23,21 @@ class Change:
         self.definition: Columns | None = None
         self._layout = layout
 
-    def add(self, rows: DataFrame) -> None:
-        """Write rows in their final form. They are computed once, and not copied again afterwards."""
-        self._write(rows, regroup=True)
+    def add(self, rows: DataFrame, grouped: bool = False) -> None:
+        """Write rows in their final form. They are computed once, and not copied again afterwards.
+
+        ``grouped`` says that each task's rows already lie in few partitions, which saves shuffling them. If that is
+        not so, the same rows are stored in more and smaller files.
+        """
+        if grouped:
+            self.add_as_spread(rows)
+        else:
+            self._write(rows, regroup=True)
 
     def add_as_spread(self, rows: DataFrame) -> None:
         """Write rows from the tasks that hold them: survivors of a dropped partition, or copies already dealt out."""
-        self._write(rows, regroup=False)
+        with sortable_splits(rows.sparkSession):
+            self._write(rows, regroup=False)
 
     def drop(self, partitions: Iterable[Partition]) -> None:
         self.dropped.update(partitions)
@@ -53,4 +62,6 @@ class Change:
             writer = rows.write
         else:
             writer = self._layout.arrange(rows, regroup).write.partitionBy(PARTITION_COLUMN)
+            if self._layout.compression:
+                writer = writer.option("compression", self._layout.compression)
         writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(self.folder.path, mode="append")

@@ -33,13 +33,14 @@ class Layout:
 
     ``fixed_by`` names a column, such as a hash over the time, whose value settles the partition; a merge
     on it then has to look only at the partitions of its batch. ``cluster_by`` sorts the rows of each file,
-    so that Parquet's statistics can skip row groups.
+    so that Parquet's statistics can skip row groups. ``compression`` is a Parquet codec, if not the session's.
     """
 
     time: Sql
     grain: Grain | None = None
     fixed_by: str | None = None
     cluster_by: Sequence[str] = ()
+    compression: str | None = None
 
     def __post_init__(self) -> None:
         if self.grain not in ("month", "day", None):

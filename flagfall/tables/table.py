@@ -135,16 +135,16 @@ class Table:
         with self.change() as change:
             change.add(self.admit(rows, new_columns))
 
-    def reload(self, rows: DataFrame) -> None:
-        """Empty the table and refill it, keeping its schema."""
+    def reload(self, rows: DataFrame, grouped: bool = False) -> None:
+        """Empty the table and refill it, keeping its schema. ``grouped`` is as in ``Change.add``."""
         with self.change() as change:
-            change.add(self.admit(rows))
+            change.add(self.admit(rows), grouped)
             change.drop_everything()
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, grouped: bool = False) -> None:
         """Create or replace the table, schema included. If the rows fail to compute, the old table stays."""
         with self.change() as change:
-            change.add(rows)
+            change.add(rows, grouped)
             if self.exists() and self._has_shape_of(rows):
                 change.drop_everything()
             else:
