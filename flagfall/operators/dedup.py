@@ -46,16 +46,19 @@ def keep_best(rows: DataFrame, rule: SurvivorRule) -> DataFrame:
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def keep_best_in_ranges(rows: DataFrame, rule: SurvivorRule) -> DataFrame:
+def keep_best_in_ranges(rows: DataFrame, rule: SurvivorRule, rivals: DataFrame | None = None) -> DataFrame:
     """``keep_best``, leaving each task with one range of keys. The rows are counted when this is called.
 
     If the key begins with a table's layout time, the result can be written without another shuffle. A range cannot
-    split a key, so the copies of hot keys are dropped beforehand.
+    split a key, so the copies of hot keys are dropped beforehand. ``rivals`` compete as well, but are not counted:
+    they should be at most one more row for each key.
     """
     tasks = _ranges_for(rows)
     if hot := HotKeys.among(rows, rule.key):
         is_hot = hot.include(rule.key)
         rows = rows.where(f"NOT {is_hot}").union(keep_best(rows.where(is_hot), rule))
+    if rivals is not None:
+        rows = rows.unionByName(rivals, allowMissingColumns=True)
     return keep_best(rows.repartitionByRange(tasks, *rule.key), rule)
 
 

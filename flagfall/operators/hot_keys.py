@@ -58,6 +58,11 @@ class HotKeys:
         return cls(dict(hot.orderBy(F.desc("count"), "hash").limit(MOST_HOT_KEYS).collect()))
 
 
+def hashable(rows: DataFrame, key: Sequence[str]) -> bool:
+    """Whether equal keys are sure to hash alike. Under a collation, different bytes can be the same text."""
+    return not any(" collate " in kind for _name, kind in rows.select(*key).dtypes)
+
+
 def _tasks_for(rows: int, most: int) -> int:
     return min(rows // LEAST_HOT_ROWS + 1, most)
 

@@ -3,14 +3,16 @@
 When a lookup is too large to broadcast, these joins first find the hot keys and keep each out of a single task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions import Sql
-from flagfall.operators.hot_keys import HotKeys
+from flagfall.operators.hot_keys import HotKeys, hashable
 from flagfall.operators.shapes import spare_name
+from flagfall.runtime.scratch import temporary_snapshot
 from flagfall.runtime.sizes import MEBIBYTE, estimated_bytes, shuffle_partitions
 
 BROADCAST_LIMIT = 8 * MEBIBYTE
@@ -51,6 +53,26 @@ def without_keys(
     return _filter_by_keys(rows, others, key, "left_anti", nulls_match)
 
 
+@contextmanager
+def narrowed_keys(keys: DataFrame, rows: DataFrame) -> Iterator[DataFrame]:
+    """A part of ``keys`` that has every one which occurs in ``rows``, for use within the block.
+
+    Two large tables often share few keys. Shuffling hashes finds those, and ``with_keys`` or ``without_keys`` can
+    then broadcast them instead of shuffling whole rows. Keys that merely share a hash stay in, and match nothing.
+    """
+    with ExitStack() as snapshots:
+        if not can_broadcast(keys) and hashable(rows, keys.columns) and not rows.isEmpty():
+            spark, key_hash = rows.sparkSession, F.xxhash64(*keys.columns)
+            typed, name = _typed_like(rows, keys, keys.columns), spare_name(keys, "hash")
+            sides = rows.select(key_hash.alias(name), F.lit(1).alias("side")).union(typed.select(key_hash, F.lit(2)))
+            on_both = sides.groupBy(name).agg(F.bit_or("side").alias("sides")).where("sides = 3").select(name)
+            shared = snapshots.enter_context(temporary_snapshot(on_both, spark))
+            if can_broadcast(shared):
+                candidates = typed.join(F.broadcast(shared), key_hash == F.col(name), "left_semi")
+                keys = snapshots.enter_context(temporary_snapshot(candidates.distinct(), spark))
+        yield keys
+
+
 def join_apart(
     rows: DataFrame,
     facts: DataFrame,

@@ -7,6 +7,7 @@ A corrected trip rewrites its partition. A stream of small batches should theref
 ``grain`` of a day; without one, the table is partitioned like all others.
 """
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -63,7 +64,7 @@ def maintain_fact(
     grain: Grain | None = None,
 ) -> StreamingQuery:
     """Keep ``fct_trips_live`` equal to the fact built from all raw trips so far, however late they come."""
-    table = Table(namespace, "fct_trips_live", Layout("pickup_datetime", grain))
+    table = Table(namespace, "fct_trips_live", replace(star_models.TRIP_LAYOUT, grain=grain))
     table.create_if_absent(_STREAMED_FACT_COLUMNS)
 
     def merge(batch: DataFrame) -> None:

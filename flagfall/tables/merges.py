@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from flagfall.functions import named
 from flagfall.functions.times import Interval
-from flagfall.operators.dedup import SurvivorRule, keep_best
+from flagfall.operators.dedup import SurvivorRule, keep_best_in_ranges
 from flagfall.operators.hot_keys import LEAST_HOT_ROWS, HotKeys
-from flagfall.operators.joins import join_apart, with_keys, without_keys
+from flagfall.operators.joins import join_apart, narrowed_keys, with_keys, without_keys
 from flagfall.runtime.scratch import temporary_snapshot
 from flagfall.runtime.threads import side_by_side
 from flagfall.tables.change import Change
@@ -96,12 +96,15 @@ def upsert_best(
         if not table.exists():
             table.create_if_absent(dict(complete(batch).dtypes))
         stored = table.read_partitions(_reach(table, batch, rule.key)).selectExpr(*rule.key, *rule.order)
-        rivals = with_keys(stored, batch, rule.key, nulls_match=True).withColumn("_new", F.lit(False))
-        contest = batch.withColumn("_new", F.lit(True)).unionByName(rivals, allowMissingColumns=True)
+        # With the layout time leading the key, the shuffle that finds the winners also groups them for writing.
+        time_first = sorted(rule.key, key=lambda name: name != table.layout.time)
         # The stored row wins a tie, so a row that is merely sent again rewrites nothing.
-        winners = keep_best(contest, replace(rule, order=[*rule.order, "_new"])).where("_new").drop("_new")
-        admitted = table.admit(complete(winners))
-        change.add(admitted)
+        contest = replace(rule, key=time_first, order=[*rule.order, "_new"])
+        with narrowed_keys(batch.select(*rule.key), stored) as keys:
+            rivals = with_keys(stored, keys, rule.key, nulls_match=True).withColumn("_new", F.lit(False))
+            best = keep_best_in_ranges(batch.withColumn("_new", F.lit(True)), contest, rivals)
+            admitted = table.admit(complete(best.where("_new").drop("_new")))
+            change.add(admitted, grouped=table.layout.time in rule.key)
         _displace(table, change, change.read_back(admitted.selectExpr(*rule.key)), nulls_match=True)
 
 
@@ -139,10 +142,11 @@ def _displace(table: Table, change: Change, keys: DataFrame, nulls_match: bool)
         reach.intersection_update(change.partitions())
     if not reach:
         return
-    matched = with_keys(table.read_partitions(reach), keys, keys.columns, nulls_match)
-    if affected := table.layout.partitions_in(matched):
-        change.add_as_spread(without_keys(table.read_partitions(affected), keys, keys.columns, nulls_match))
-        change.drop(affected)
+    stored = table.read_partitions(reach)
+    with narrowed_keys(keys, stored) as contested:
+        if affected := table.layout.partitions_in(with_keys(stored, contested, keys.columns, nulls_match)):
+            change.add_as_spread(without_keys(table.read_partitions(affected), contested, keys.columns, nulls_match))
+            change.drop(affected)
 
 
 def _refuse_repeats(keys: DataFrame) -> None:

@@ -6,13 +6,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from flagfall.operators import dedup
+from flagfall.operators import dedup, joins
 from flagfall.plans import raw_load, star_build
 from flagfall.plans.star_models import SAME_TRIP, fact_from, unioned_from
 from flagfall.runtime.jobs import tracked_jobs
 from flagfall.runtime.scratch import snapshot
 from flagfall.runtime.session import SORTABLE_SPLIT, SPLIT_SETTING, sortable_splits
 from flagfall.services import ALL_SERVICES, YELLOW
+from flagfall.streaming import trip_tables
+from flagfall.streaming.runner import watch_table
 from flagfall.tables.table import Table
 from tests.support import SmallTables, bag, csv_line, deliver_csv, trips, values
 
@@ -30,6 +32,13 @@ def yellow(spark):
     return snapshot(spark.range(0, TRIPS, 1, 4).crossJoin(ordinary).withColumns(varied).drop("id"))
 
 
+@pytest.fixture
+def small_broadcasts(settings, monkeypatch):
+    """Lookups and a few hundred keys can be broadcast, but the keys of all trips cannot."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT", 20_000)
+
+
 def sources_with(yellow):
     others = SmallTables(yellow.sparkSession)
     return SimpleNamespace(read=lambda name: yellow if name == YELLOW.raw_table else others.read(name))
@@ -91,3 +100,27 @@ def test_the_last_of_overlapping_writes_restores_the_split_size(spark, settings)
         assert spark.conf.get(SPLIT_SETTING) == SORTABLE_SPLIT
         raise InterruptedError
     assert spark.conf.get(SPLIT_SETTING) == "200m"
+
+
+@pytest.mark.usefixtures("small_broadcasts")
+def test_a_large_streamed_batch_is_shuffled_once_and_stored_trips_are_not(spark, namespace, yellow, tmp_path):
+    (tmp_path / "green").mkdir()
+    early = yellow.where(f"minute({YELLOW.pickup}) < 30")
+    corrections = early.where("total_amount < 1").withColumn("total_amount", F.lit(0.5))
+    for wave in (early, yellow.where(f"minute({YELLOW.pickup}) >= 30").union(corrections)):
+        wave.write.parquet(str(tmp_path / "yellow"), mode="append")
+        streams = [watch_table(spark, f"{name}_tripdata", str(tmp_path / name)) for name in ("green", "yellow")]
+        with tracked_jobs(spark) as jobs:
+            trip_tables.maintain_fact(namespace, *streams, SmallTables(spark)).awaitTermination()
+        assert wide_shuffles(jobs) == 1
+    assert digest(trip_tables.live_fact(namespace)) == digest(fact_from(sources_with(yellow.union(corrections))))
+
+
+@pytest.mark.usefixtures("small_broadcasts")
+def test_narrowing_keeps_null_keys_and_those_of_another_type_or_spelling(spark):
+    rows = spark.range(9999).selectExpr("nullif(id, 0) AS id", "('a' || id) COLLATE UTF8_LCASE AS name")
+    keys = spark.range(9998, 20_000).selectExpr("int(nullif(id, 15000)) AS id", "'A' || id AS name")
+    with joins.narrowed_keys(keys.select("id"), rows) as narrowed:
+        assert values(narrowed) == bag(None, 9998)
+    with joins.narrowed_keys(keys.select("name"), rows) as narrowed:
+        assert "A9998" in values(narrowed)
