@@ -9,31 +9,39 @@ from flagfall.functions import named
 from flagfall.functions.amounts import MONEY_SUM, sum_money
 from flagfall.functions.times import month_of, time_literal
 from flagfall.operators.shapes import small_frame
-from flagfall.plans.star_models import FACT_COLUMNS
+from flagfall.plans.star_models import FACT_COLUMNS, TRIP_LAYOUT, fact_from
 from flagfall.quality.contract import ContractError, enforce
-from flagfall.tables.layout import Layout
 from flagfall.tables.merges import upsert
-from flagfall.tables.namespace import Namespace
+from flagfall.tables.namespace import Namespace, Tables
 from flagfall.tables.table import Table
 
 
 def fact_table(namespace: Namespace) -> Table:
-    return Table(namespace, "fct_trips", Layout("pickup_datetime", fixed_by="trip_id"))
+    return Table(namespace, "fct_trips", TRIP_LAYOUT)
 
 
-def update_fact(table: Table, fact: DataFrame, full_refresh: bool = False) -> None:
+def update_fact(table: Table, fact: DataFrame, full_refresh: bool = False, grouped: bool = False) -> None:
     """Merge the trips picked up after the latest stored one; a first run or full refresh stores them all.
 
     The mark is strict and shared by both services. Late rows stay out, and one future-dated trip holds back
     every later load, until a full refresh. Older rows are filtered out at the scan, before any shuffle.
+    Trips that are already ``grouped`` by pickup are written from the tasks that hold them.
     """
     fact = enforce(fact, FACT_COLUMNS)
     with table.exclusive():
         mark = None if full_refresh else table.latest_time()
         if mark is None:
-            table.replace(fact)
+            table.replace(fact, grouped)
         else:
-            upsert(table, fact.where(f"pickup_datetime > {time_literal(mark)}"), ["trip_id"], new_columns=True)
+            later = fact.where(f"pickup_datetime > {time_literal(mark)}")
+            upsert(table, later, ["trip_id"], new_columns=True, grouped=grouped)
+
+
+def update_fact_from(table: Table, sources: Tables, full_refresh: bool = False) -> None:
+    """``update_fact`` straight from the raw tables. One shuffle deduplicates the trips and groups them for writing."""
+    with table.exclusive():
+        mark = None if full_refresh else table.latest_time()
+        update_fact(table, fact_from(sources, after=mark, grouped=True), full_refresh, grouped=True)
 
 
 def try_replacements(table: Table, candidates: Mapping[str, DataFrame]) -> DataFrame:

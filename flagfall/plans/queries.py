@@ -72,7 +72,7 @@ def trips_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 def fct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact table: one row per taxi trip, with zone names and duration."""
     table = fact_updates.fact_table(Namespace.scratch(spark, "star"))
-    fact_updates.update_fact(table, star_models.fact_from(Dataset(spark, data_dir)))
+    fact_updates.update_fact_from(table, Dataset(spark, data_dir))
     return table.read()
 
 
@@ -97,7 +97,7 @@ def fct_trips_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the incrementally maintained fact table, and show by month what it had missed."""
     table = _run_incrementally(spark, data_dir)
     before = snapshot(fact_updates.fact_totals_by_month(table.read()))
-    fact_updates.update_fact(table, star_models.fact_from(Dataset(spark, data_dir)), full_refresh=True)
+    fact_updates.update_fact_from(table, Dataset(spark, data_dir), full_refresh=True)
     return fact_updates.compare_totals(before, fact_updates.fact_totals_by_month(table.read()))
 
 
@@ -229,7 +229,7 @@ def _store(name: str, rows: DataFrame) -> DataFrame:
 def _run_incrementally(spark: SparkSession, data_dir: str) -> Table:
     table = fact_updates.fact_table(Namespace.scratch(spark, "star"))
     for files in [*(f"file_month < DATE '{day}'" for day in INCREMENTAL_RUN_DATES), "true"]:
-        fact_updates.update_fact(table, star_models.fact_from(_SomeFiles(spark, data_dir, files)))
+        fact_updates.update_fact_from(table, _SomeFiles(spark, data_dir, files))
     return table
 
 

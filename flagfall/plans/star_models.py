@@ -1,6 +1,7 @@
 """The star schema's models above staging, as functions from DataFrames to a DataFrame."""
 
 from collections.abc import Collection
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from flagfall.functions import literal, named
 from flagfall.functions.amounts import MONEY, ratio, sum_money
 from flagfall.functions.identity import surrogate_key
-from flagfall.functions.times import minute_boundaries_between, month_of, time_text
+from flagfall.functions.times import minute_boundaries_between, month_of, time_literal, time_text
 from flagfall.operators.dedup import SurvivorRule, keep_best, keep_best_in_ranges
 from flagfall.operators.joins import look_up
 from flagfall.plans.staging import AMOUNTS, STG_GREEN, STG_YELLOW
@@ -129,10 +130,13 @@ def unioned_from(sources: Tables) -> DataFrame:
     return trips_unioned(STG_GREEN.rows(sources), STG_YELLOW.rows(sources))
 
 
-def fact_from(sources: Tables, columns: Collection[str] = FACT_COLUMNS) -> DataFrame:
+def fact_from(
+    sources: Tables, columns: Collection[str] = FACT_COLUMNS, after: datetime | None = None, grouped: bool = False
+) -> DataFrame:
     """Columns of the fact table straight from the raw tables and lookups, in one shuffle.
 
     Asking for few columns drops the tie-breakers that cannot change them, so those are not read or shuffled.
+    ``after`` keeps only later pickups, and ``grouped`` gives each task one span of them.
     """
     decided_by = {
         "dropoff_borough": "dropoff_location_id",
@@ -140,7 +144,11 @@ def fact_from(sources: Tables, columns: Collection[str] = FACT_COLUMNS) -> DataF
         "payment_type_description": "payment_type",
     }
     rule = SAME_TRIP.deciding(decided_by.get(name, name) for name in columns)
-    return derive_fact_columns(keep_best(unioned_from(sources), rule), sources, columns)
+    trips = unioned_from(sources)
+    if after is not None:
+        trips = trips.where(f"pickup_datetime > {time_literal(after)}")
+    deduplicate = keep_best_in_ranges if grouped else keep_best
+    return derive_fact_columns(deduplicate(trips, rule), sources, columns)
 
 
 def derive_fact_columns(trips: DataFrame, lookups: Tables, columns: Collection[str]) -> DataFrame:

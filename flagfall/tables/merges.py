@@ -67,12 +67,17 @@ def delete_insert(
 
 
 def upsert(
-    table: Table, batch: DataFrame, key: Sequence[str], nulls_match: bool = False, new_columns: bool = False
+    table: Table,
+    batch: DataFrame,
+    key: Sequence[str],
+    nulls_match: bool = False,
+    new_columns: bool = False,
+    grouped: bool = False,
 ) -> None:
     """Let each batch row replace the stored row with its key, or insert it. A repeated key is refused."""
     with table.change() as change:
         batch = table.admit(batch, new_columns)
-        change.add(batch)
+        change.add(batch, grouped)
         if change.partitions():
             keys = change.read_back(batch.select(*key))
             side_by_side(

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flagfall.operators import dedup, joins
-from flagfall.plans import raw_load, star_build
+from flagfall.plans import fact_updates, raw_load, star_build
 from flagfall.plans.star_models import SAME_TRIP, fact_from, unioned_from
 from flagfall.runtime.jobs import tracked_jobs
 from flagfall.runtime.scratch import snapshot
@@ -124,3 +124,14 @@ def test_narrowing_keeps_null_keys_and_those_of_another_type_or_spelling(spark):
         assert values(narrowed) == bag(None, 9998)
     with joins.narrowed_keys(keys.select("name"), rows) as narrowed:
         assert "A9998" in values(narrowed)
+
+
+@pytest.mark.usefixtures("small_broadcasts")
+def test_first_incremental_and_full_runs_of_the_fact_each_write_after_one_shuffle(namespace, yellow, written_plans):
+    table, sources = fact_updates.fact_table(namespace), sources_with(yellow)
+    fact_updates.update_fact_from(table, sources_with(yellow.where(f"month({YELLOW.pickup}) = 2")))
+    fact_updates.update_fact_from(table, sources)
+    assert digest(table.read()) == digest(fact_from(sources).where("month(pickup_datetime) >= 2"))
+    fact_updates.update_fact_from(table, sources, full_refresh=True)
+    assert digest(table.read()) == digest(fact_from(sources))
+    assert [plan.count("- Exchange") for plan in written_plans if "row_number" in plan] == [1, 1, 1]
