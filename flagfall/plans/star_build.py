@@ -95,7 +95,9 @@ def _update_marts(star: Namespace, enriched: Table, full_refresh: bool) -> None:
         can_extend = recent and fact.recall(_SUMMARISED) and vendors.exists() and revenue.exists()
         fact.remember(_SUMMARISED, False)
         trips = enriched.read_interval(recent) if recent else enriched.read()
-        update_fact(fact, models.fct_trips(trips, star.read("dim_zones")), full_refresh)
+        # Stored trips are read partition by partition, so they need no shuffle unless the fact's are finer.
+        grouped = enriched.layout.grain in (fact.layout.grain, "day")
+        update_fact(fact, models.fct_trips(trips, star.read("dim_zones")), full_refresh, grouped)
 
         touched = fact.read_interval(recent) if can_extend else fact.read()
         vendor_rows, revenue_rows = models.dim_vendors(touched), models.monthly_zone_revenue(touched)

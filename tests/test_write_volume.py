@@ -135,3 +135,12 @@ def test_first_incremental_and_full_runs_of_the_fact_each_write_after_one_shuffl
     fact_updates.update_fact_from(table, sources, full_refresh=True)
     assert digest(table.read()) == digest(fact_from(sources))
     assert [plan.count("- Exchange") for plan in written_plans if "row_number" in plan] == [1, 1, 1]
+
+
+def test_a_whole_build_shuffles_its_trips_once(spark, namespace, yellow):
+    with tracked_jobs(spark) as jobs:
+        build_models(namespace, sources_with(yellow))
+    assert wide_shuffles(jobs) == 1
+    fact, enriched = namespace.read("fct_trips"), namespace.read("trips_enriched")
+    assert digest(fact.select(*enriched.columns)) == digest(enriched)
+    assert len(fact.inputFiles()) <= len(enriched.inputFiles())
