@@ -7,7 +7,8 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.operators.hot_keys import HotKeys
+from flagfall.operators.hot_keys import HotKeys, hashable
+from flagfall.operators.joins import can_broadcast
 
 # A task sorts this many wide rows in memory, and fewer than the least are not worth a file of their own.
 ROWS_PER_RANGE = 400_000
@@ -62,6 +63,20 @@ def keep_best_in_ranges(rows: DataFrame, rule: SurvivorRule, rivals: DataFrame |
     return keep_best(rows.repartitionByRange(tasks, *rule.key), rule)
 
 
+def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Every key that several rows share, with their number as ``_rows``. Null keys are equal.
+
+    A large table's hashes are counted when this is called. A key can only repeat if its hash does, so where few
+    hashes repeat, only their keys are shuffled and compared. Otherwise all are.
+    """
+    keys = rows.select(*key)
+    if not can_broadcast(keys) and hashable(rows, key):
+        suspects = HotKeys.among(keys, keys.columns, least=2)
+        if suspects.is_complete():
+            keys = keys.where(suspects.include(keys.columns))
+    return keys.groupBy(*keys.columns).agg(F.count("*").alias("_rows")).where("_rows > 1")
+
+
 def _ranges_for(rows: DataFrame) -> int:
     """Enough ranges to keep the cores busy, and more as the rows grow, so that no sort has to spill."""
     count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism

@@ -26,9 +26,9 @@ class HotKeys:
     rows_by_hash: Mapping[int, int]
 
     @classmethod
-    def among(cls, rows: DataFrame, key: Sequence[str]) -> Self:
+    def among(cls, rows: DataFrame, key: Sequence[str], least: int | None = None) -> Self:
         """Only hashes are shuffled, and copies are counted together before that."""
-        return cls._hottest(rows.groupBy(*named(hash=_hash(key))).count())
+        return cls._hottest(rows.groupBy(*named(hash=_hash(key))).count(), least)
 
     @classmethod
     def from_counts(cls, counts: DataFrame, key: Sequence[str], count: str) -> Self:
@@ -38,6 +38,10 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.rows_by_hash)
 
+    def is_complete(self) -> bool:
+        """Whether every key with enough rows is listed, and not just the hottest."""
+        return len(self.rows_by_hash) < MOST_HOT_KEYS
+
     def include(self, key: Sequence[str]) -> Sql:
         """Whether a row's key is hot. Its columns must have the types that were counted."""
         listed = ", ".join(f"{key_hash}L" for key_hash in self.rows_by_hash)
@@ -53,8 +57,8 @@ class HotKeys:
         return f"if({self.include(key)}, map({', '.join(counts)})[{_hash(key)}], 1)"
 
     @classmethod
-    def _hottest(cls, counts: DataFrame) -> Self:
-        hot = counts.where(f"count >= {LEAST_HOT_ROWS}")
+    def _hottest(cls, counts: DataFrame, least: int | None = None) -> Self:
+        hot = counts.where(f"count >= {least or LEAST_HOT_ROWS}")
         return cls(dict(hot.orderBy(F.desc("count"), "hash").limit(MOST_HOT_KEYS).collect()))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from flagfall.functions import Sql, literal
+from flagfall.operators.dedup import repeated_keys
 from flagfall.operators.joins import look_up
 from flagfall.operators.shapes import union_all
 from flagfall.tables.namespace import Tables
@@ -40,7 +41,7 @@ class RepeatCheck:
         return ",".join(self.columns)
 
     def violations(self, rows: DataFrame, tables: Tables) -> DataFrame:
-        return rows.where(self.considered).groupBy(*self.columns).count().where("count > 1")
+        return repeated_keys(rows.where(self.considered), self.columns).withColumnRenamed("_rows", "count")
 
 
 @dataclass(frozen=True)
@@ -107,7 +108,8 @@ def row_count_positive() -> Check:
 def run_checks(tables: Tables, suite: Suite) -> DataFrame:
     """Check existing tables, changing nothing. One row per check, with its failures and status.
 
-    All row checks of a table share one scan, and every check is part of the same query.
+    All row checks of a table share one scan, and every check is part of the same query. Only the search for
+    repeated hashes in a large table runs ahead of it.
     """
     results = []
     for model, checks in suite.items():

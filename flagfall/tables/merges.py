@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flagfall.functions import named
 from flagfall.functions.times import Interval
-from flagfall.operators.dedup import SurvivorRule, keep_best_in_ranges
+from flagfall.operators.dedup import SurvivorRule, keep_best_in_ranges, repeated_keys
 from flagfall.operators.hot_keys import LEAST_HOT_ROWS, HotKeys
 from flagfall.operators.joins import join_apart, narrowed_keys, with_keys, without_keys
 from flagfall.runtime.scratch import temporary_snapshot
@@ -155,6 +155,5 @@ def _displace(table: Table, change: Change, keys: DataFrame, nulls_match: bool)
 
 
 def _refuse_repeats(keys: DataFrame) -> None:
-    repeated = keys.groupBy(*keys.columns).agg(F.count("*").alias("_rows")).where("_rows > 1")
-    if example := repeated.drop("_rows").first():
+    if example := repeated_keys(keys, keys.columns).drop("_rows").first():
         raise BatchRefused(f"the batch repeats the key {example.asDict()}")

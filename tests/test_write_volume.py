@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from flagfall.operators import dedup, joins
+from flagfall.operators.hot_keys import MOST_HOT_KEYS
 from flagfall.plans import fact_updates, raw_load, star_build
 from flagfall.plans.star_models import SAME_TRIP, fact_from, unioned_from
+from flagfall.quality import checks
 from flagfall.runtime.jobs import tracked_jobs
 from flagfall.runtime.scratch import snapshot
 from flagfall.runtime.session import SORTABLE_SPLIT, SPLIT_SETTING, sortable_splits
@@ -16,7 +18,7 @@ from flagfall.services import ALL_SERVICES, YELLOW
 from flagfall.streaming import trip_tables
 from flagfall.streaming.runner import watch_table
 from flagfall.tables.table import Table
-from tests.support import SmallTables, bag, csv_line, deliver_csv, trips, values
+from tests.support import SmallTables, bag, csv_line, deliver_csv, frame, trips, values
 
 TRIPS = 40_000
 
@@ -144,3 +146,24 @@ def test_a_whole_build_shuffles_its_trips_once(spark, namespace, yellow):
     fact, enriched = namespace.read("fct_trips"), namespace.read("trips_enriched")
     assert digest(fact.select(*enriched.columns)) == digest(enriched)
     assert len(fact.inputFiles()) <= len(enriched.inputFiles())
+
+
+def trip_ids(spark, repeats):
+    return spark.range(TRIPS + repeats).selectExpr(f"md5(string(id % {TRIPS})) AS trip_id")
+
+
+@pytest.mark.usefixtures("small_broadcasts")
+@pytest.mark.parametrize("repeats", [0, 3])
+def test_a_uniqueness_check_shuffles_hashes_instead_of_ids(spark, repeats):
+    with tracked_jobs(spark) as jobs:
+        found = checks.unique("trip_id").violations(trip_ids(spark, repeats), None)
+        assert values(found, "count") == bag(*[2] * repeats)
+    assert wide_shuffles(jobs) == 0
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_uniqueness_check_finds_every_repeat_and_no_mere_equal_hash(spark):
+    many = 2 * MOST_HOT_KEYS
+    assert checks.unique("trip_id").violations(trip_ids(spark, many), None).count() == many
+    equal_hashes = frame(spark, "a int, b int", (1, None), (None, 1), (None, None), (None, None))
+    assert values(checks.unique_combination("a", "b").violations(equal_hashes, None)) == bag((None, None, 2))
