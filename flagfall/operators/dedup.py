@@ -7,8 +7,11 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.functions import named
+from flagfall.operators.day_ranges import DayRanges, day_number
 from flagfall.operators.hot_keys import HotKeys, hashable
 from flagfall.operators.joins import can_broadcast
+from flagfall.operators.shapes import spare_name
 
 # A task sorts this many wide rows in memory, and fewer than the least are not worth a file of their own.
 ROWS_PER_RANGE = 400_000
@@ -48,19 +51,23 @@ def keep_best(rows: DataFrame, rule: SurvivorRule) -> DataFrame:
 
 
 def keep_best_in_ranges(rows: DataFrame, rule: SurvivorRule, rivals: DataFrame | None = None) -> DataFrame:
-    """``keep_best``, leaving each task with one range of keys. The rows are counted when this is called.
+    """``keep_best``, leaving each task with one range of days if the key begins with a time.
 
-    If the key begins with a table's layout time, the result can be written without another shuffle. A range cannot
-    split a key, so the copies of hot keys are dropped beforehand. ``rivals`` compete as well, but are not counted:
-    they should be at most one more row for each key.
+    If that is a table's layout time, the result can be written without another shuffle. The rows of each day are
+    counted when this is called. A range cannot split a key, so on days too large for one task, the copies of hot keys
+    are dropped beforehand. ``rivals`` compete as well, but are not counted: they should be at most one more row for
+    each key.
     """
-    tasks = _ranges_for(rows)
-    if hot := HotKeys.among(rows, rule.key):
+    [(time, kind)] = rows.select(rule.key[0]).dtypes
+    if kind not in ("date", "timestamp", "timestamp_ntz"):
+        return keep_best(_with_rivals(rows, rivals), rule)
+    ranges, task = _ranges_for(rows, time), spare_name(rows, "task")
+    if hot := HotKeys.among(rows.where(ranges.crowded()), rule.key):
         is_hot = hot.include(rule.key)
         rows = rows.where(f"NOT {is_hot}").union(keep_best(rows.where(is_hot), rule))
-    if rivals is not None:
-        rows = rows.unionByName(rivals, allowMissingColumns=True)
-    return keep_best(rows.repartitionByRange(tasks, *rule.key), rule)
+    shuffled = ranges.shuffle(_with_rivals(rows, rivals), rule.key, task)
+    # The key settles the task. Naming both shows Spark that the rows of a key are already together.
+    return keep_best(shuffled, replace(rule, key=[*rule.key, task])).drop(task)
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -77,7 +84,14 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return keys.groupBy(*keys.columns).agg(F.count("*").alias("_rows")).where("_rows > 1")
 
 
-def _ranges_for(rows: DataFrame) -> int:
+def _ranges_for(rows: DataFrame, time: str) -> DayRanges:
     """Enough ranges to keep the cores busy, and more as the rows grow, so that no sort has to spill."""
-    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-    return max(count // ROWS_PER_RANGE + 1, min(count // LEAST_ROWS_PER_RANGE, cores))
+    day = day_number(f"`{time}`")
+    rows_by_day = dict(rows.groupBy(*named(day=day)).count().collect())
+    count, cores = sum(rows_by_day.values()), rows.sparkSession.sparkContext.defaultParallelism
+    shares = max(count // ROWS_PER_RANGE + 1, min(count // LEAST_ROWS_PER_RANGE, cores))
+    return DayRanges.from_counts(day, rows_by_day, shares)
+
+
+def _with_rivals(rows: DataFrame, rivals: DataFrame | None) -> DataFrame:
+    return rows if rivals is None else rows.unionByName(rivals, allowMissingColumns=True)

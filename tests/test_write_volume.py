@@ -1,6 +1,7 @@
 """How often the stored jobs move their trips: whole rows cross at most one shuffle. All trips are made up."""
 
 from dataclasses import replace
+from itertools import product
 from types import SimpleNamespace
 
 import pytest
@@ -52,6 +53,10 @@ def wide_shuffles(jobs):
     return sum(rows > TRIPS / 4 and size > 25 * rows for rows, size in written)
 
 
+def rows_read(jobs):
+    return sum(stage.inputRecords() for stage in jobs.stages())
+
+
 def digest(rows):
     return rows.selectExpr("count(*)", "bit_xor(xxhash64(*))").first()
 
@@ -93,6 +98,44 @@ def test_ranges_keep_the_same_rows_and_no_task_gets_a_mass_of_copies(spark, yell
     assert max(stage.shuffleWriteRecords() for stage in jobs.stages()) < TRIPS * 1.01
 
 
+def test_ranges_read_their_rows_once_to_count_and_once_to_shuffle_them(spark, yellow):
+    rows = snapshot(unioned_from(sources_with(yellow)))
+    with tracked_jobs(spark) as jobs:
+        kept = snapshot(dedup.keep_best_in_ranges(rows, SAME_TRIP).withColumn("task", F.spark_partition_id()))
+    assert rows_read(jobs) == 2 * TRIPS
+    assert sum(stage.shuffleWriteRecords() for stage in jobs.stages()) < TRIPS * 1.1
+    assert digest(kept.drop("task")) == digest(rows)
+    tasks_by_day = [task for _day, task in sorted(values(kept, "date(pickup_datetime)", "task"))]
+    assert tasks_by_day == sorted(tasks_by_day)
+
+
+@pytest.mark.parametrize("rush", ["NULL", "TIMESTAMP_NTZ '2019-01-20 08:00:00'"], ids=["no time", "one moment"])
+def test_a_crowded_day_of_different_keys_is_shared_among_tasks(spark, monkeypatch, rush):
+    monkeypatch.setattr(dedup, "ROWS_PER_RANGE", 4000)
+    at = f"if(id % 2 = 0, {rush}, TIMESTAMP_NTZ '2019-01-01' + make_dt_interval(0, 0, int(id) * 5)) AS at"
+    rows = spark.range(TRIPS // 2).selectExpr(at, "id", "explode(array(1, 2)) AS version")
+    kept = dedup.keep_best_in_ranges(rows, dedup.SurvivorRule(["at", "id"], ["version"]))
+    assert digest(kept) == digest(rows.where("version = 1"))
+    assert 2 * max(values(kept, "spark_partition_id()").values()) <= 4000
+
+
+@pytest.mark.parametrize("key", [["at", "_day", "_task"], ["_task", "at", "_day"]], ids=["time first", "text first"])
+def test_ranges_agree_with_plain_deduplication_on_odd_rows_and_on_none(spark, monkeypatch, key):
+    monkeypatch.setattr(dedup, "ROWS_PER_RANGE", 20)
+    times = (None, "0001-01-01 00:00:00", "1969-12-31 23:59:59", "2019-03-10 02:30:00", "+12019-01-01 00:00:00")
+    odd = product(times, (None, 0.0, -0.0), (None, "", "a", "A"), (None, 1, 1))
+    rows = frame(spark, "at timestamp_ntz, _day double, _task string, version int", *odd)
+    rows = rows.withColumn("_task", F.expr("_task COLLATE UTF8_LCASE"))
+    rule = dedup.SurvivorRule(key, ["version"])
+    shown = ("string(at)", "_day", "lower(_task)", "version")
+    for some in (rows, rows.limit(0)):
+        kept = dedup.keep_best_in_ranges(some, rule)
+        assert kept.schema == rows.schema
+        assert values(kept, *shown) == values(dedup.keep_best(some, rule), *shown)
+    only_rivals = dedup.keep_best_in_ranges(rows.limit(0), rule, rivals=rows)
+    assert values(only_rivals, *shown) == values(dedup.keep_best(rows, rule), *shown)
+
+
 def test_the_last_of_overlapping_writes_restores_the_split_size(spark, settings):
     settings({SPLIT_SETTING: "200m"})
     first = sortable_splits(spark)
