fct_trips_full_refresh: don't read again what a run already knows

Symptom: Every incremental run looked up the table's latest pickup twice, and a run with no new trips scanned all raw trips a second time.
Evidence: The last incremental run counted no trips after the mark, then read the same 2,700,000 raw rows again and wrote nothing.
Fix: Reuse both answers within the run. update_fact accepts the mark from a caller that holds the table, and a source counted as empty is not scanned again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1830 -> 1218 s, shuffle 3.69 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 8.36 -> 3.65 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 6142 -> 5171 s, shuffle 22.06 -> 18.71 GB, spill 0.00 -> 0.00 GB, read 53.44 -> 33.59 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 537 -> 302 MB; with hot keys, at 1 GB of input CPU 1822 -> 1352 s, shuffle 3.68 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 8.35 -> 3.65 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -62,6 +62,9 @@ def keep_best_in_ranges(rows: DataFrame, rule: SurvivorRule, rivals: DataFrame |
     if kind not in ("date", "timestamp", "timestamp_ntz"):
         return keep_best(_with_rivals(rows, rivals), rule)
     ranges, task = _ranges_for(rows, time), spare_name(rows, "task")
+    if not ranges.tasks_by_day:
+        # The count found no rows, so their source need not be read again.
+        rows = rows.limit(0)
     if hot := HotKeys.among(rows.where(ranges.crowded()), rule.key):
         is_hot = hot.include(rule.key)
         rows = rows.where(f"NOT {is_hot}").union(keep_best(rows.where(is_hot), rule))

@@ -1,6 +1,7 @@
 """Keeping the stored fact table current, behind its schema contract."""
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,16 +21,19 @@ def fact_table(namespace: Namespace) -> Table:
     return Table(namespace, "fct_trips", TRIP_LAYOUT)
 
 
-def update_fact(table: Table, fact: DataFrame, full_refresh: bool = False, grouped: bool = False) -> None:
+def update_fact(
+    table: Table, fact: DataFrame, full_refresh: bool = False, grouped: bool = False, mark: datetime | None = None
+) -> None:
     """Merge the trips picked up after the latest stored one; a first run or full refresh stores them all.
 
     The mark is strict and shared by both services. Late rows stay out, and one future-dated trip holds back
     every later load, until a full refresh. Older rows are filtered out at the scan, before any shuffle.
-    Trips that are already ``grouped`` by pickup are written from the tasks that hold them.
+    Trips that are already ``grouped`` by pickup are written from the tasks that hold them. A caller that has read the
+    ``mark`` and kept the table ``exclusive`` since may pass it, which saves reading it again.
     """
     fact = enforce(fact, FACT_COLUMNS)
     with table.exclusive():
-        mark = None if full_refresh else table.latest_time()
+        mark = None if full_refresh else mark or table.latest_time()
         if mark is None:
             table.replace(fact, grouped)
         else:
@@ -41,7 +45,7 @@ def update_fact_from(table: Table, sources: Tables, full_refresh: bool = False)
     """``update_fact`` straight from the raw tables. One shuffle deduplicates the trips and groups them for writing."""
     with table.exclusive():
         mark = None if full_refresh else table.latest_time()
-        update_fact(table, fact_from(sources, after=mark, grouped=True), full_refresh, grouped=True)
+        update_fact(table, fact_from(sources, after=mark, grouped=True), full_refresh, grouped=True, mark=mark)
 
 
 def try_replacements(table: Table, candidates: Mapping[str, DataFrame]) -> DataFrame:

@@ -97,7 +97,7 @@ def _update_marts(star: Namespace, enriched: Table, full_refresh: bool) -> None:
         trips = enriched.read_interval(recent) if recent else enriched.read()
         # Stored trips are read partition by partition, so they need no shuffle unless the fact's are finer.
         grouped = enriched.layout.grain in (fact.layout.grain, "day")
-        update_fact(fact, models.fct_trips(trips, star.read("dim_zones")), full_refresh, grouped)
+        update_fact(fact, models.fct_trips(trips, star.read("dim_zones")), full_refresh, grouped, mark)
 
         touched = fact.read_interval(recent) if can_extend else fact.read()
         vendor_rows, revenue_rows = models.dim_vendors(touched), models.monthly_zone_revenue(touched)

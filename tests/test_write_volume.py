@@ -182,6 +182,33 @@ def test_first_incremental_and_full_runs_of_the_fact_each_write_after_one_shuffl
     assert [plan.count("- Exchange") for plan in written_plans if "row_number" in plan] == [1, 1, 1]
 
 
+def test_a_run_with_nothing_new_reads_the_mark_and_the_raw_trips_once(spark, namespace, yellow):
+    table, sources = fact_updates.fact_table(namespace), sources_with(yellow)
+    fact_updates.update_fact_from(table, sources)
+    files, last_month = set(table.read().inputFiles()), table.read_partitions([max(table.partitions())]).count()
+    with tracked_jobs(spark) as jobs:
+        fact_updates.update_fact_from(table, sources)
+    assert rows_read(jobs) == last_month + TRIPS
+    assert set(table.read().inputFiles()) == files
+
+
+def test_runs_over_no_trips_undated_trips_and_repeats_keep_to_the_mark(spark, namespace):
+    table, mark = fact_updates.fact_table(namespace), "2019-02-01 00:00:00"
+
+    def stored_after(*pickups, full_refresh=False):
+        sources = SmallTables(spark, yellow_tripdata=[{"pickup_datetime": at} for at in pickups])
+        fact_updates.update_fact_from(table, sources, full_refresh)
+        return values(table.read(), "string(pickup_datetime)")
+
+    assert stored_after() == bag()
+    assert stored_after(None, None) == bag(None)
+    assert stored_after(mark, mark) == bag(mark)
+    assert stored_after(None, "2019-01-31 23:59:59", mark) == stored_after() == bag(mark)
+    # An id has whole seconds, so this later trip takes the stored one's place.
+    assert stored_after(f"{mark}.5") == bag(f"{mark}.5")
+    assert stored_after(full_refresh=True) == bag()
+
+
 def test_a_whole_build_shuffles_its_trips_once(spark, namespace, yellow):
     with tracked_jobs(spark) as jobs:
         build_models(namespace, sources_with(yellow))
