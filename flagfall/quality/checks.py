@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from flagfall.functions import Sql, literal
 from flagfall.operators.dedup import repeated_keys
-from flagfall.operators.joins import look_up
-from flagfall.operators.shapes import union_all
+from flagfall.operators.joins import broadcast_if_small, can_broadcast, look_up
+from flagfall.operators.shapes import spare_name, union_all
 from flagfall.tables.namespace import Tables
 
 log = logging.getLogger(__name__)
@@ -53,9 +53,18 @@ class Relationship:
     key: str
     name: str = "relationships"
 
-    def violations(self, rows: DataFrame, tables: Tables) -> DataFrame:
-        keys = tables.read(self.parent).selectExpr(f"{self.key} AS {self.column}")
-        return look_up(rows.where(f"{self.column} IS NOT NULL"), keys, self.column, "left_anti")
+    def parent_keys(self, tables: Tables) -> DataFrame:
+        return tables.read(self.parent).selectExpr(f"{self.key} AS {self.column}")
+
+    def violations(self, rows: DataFrame, tables: Tables, flag: str | None = None) -> DataFrame:
+        """The failing rows. With a ``flag``, all rows stay, and a new column of that name tells which fail."""
+        keys = self.parent_keys(tables)
+        if flag is None:
+            return look_up(rows.where(f"{self.column} IS NOT NULL"), keys, self.column, "left_anti")
+        # Unlike a left join, an existence test does not repeat a row whose key the parent has twice.
+        value, key = F.col(f"_child.{self.column}"), F.col(f"_parent.{self.column}")
+        has_parent = broadcast_if_small(keys).alias("_parent").where(key == value.outer()).exists()
+        return rows.alias("_child").withColumn(flag, value.isNotNull() & ~has_parent)
 
 
 @dataclass(frozen=True)
@@ -108,22 +117,10 @@ def row_count_positive() -> Check:
 def run_checks(tables: Tables, suite: Suite) -> DataFrame:
     """Check existing tables, changing nothing. One row per check, with its failures and status.
 
-    All row checks of a table share one scan, and every check is part of the same query. Only the search for
-    repeated hashes in a large table runs ahead of it.
+    A table's row checks and its relationships to small parents share one scan, and every check is part of the same
+    query. Only the search for repeated hashes in a large table runs ahead of it.
     """
-    results = []
-    for model, checks in suite.items():
-        rows = tables.read(model)
-        in_one_scan = [
-            _result(model, check, f"count_if({check.fails})") for check in checks if isinstance(check, RowCheck)
-        ]
-        if in_one_scan:
-            results.append(rows.selectExpr(f"array({', '.join(in_one_scan)}) AS results"))
-        results.extend(
-            check.violations(rows, tables).selectExpr(f"array({_result(model, check, 'count(*)')}) AS results")
-            for check in checks
-            if not isinstance(check, RowCheck)
-        )
+    results = [result for model, checks in suite.items() for result in _results_by_scan(tables, model, checks)]
     return with_status(union_all(results).selectExpr("inline(results)"))
 
 
@@ -150,6 +147,25 @@ def report_checks(tables: Tables, suite: Suite) -> list[Row]:
     return results
 
 
+def _results_by_scan(tables: Tables, model: str, checks: Sequence[Check]) -> list[DataFrame]:
+    """For each scan of the table, one row with the ``results`` of the checks that it serves."""
+    rows = flagged = tables.read(model)
+    in_one_scan, scans = [], []
+    for check in checks:
+        if isinstance(check, RowCheck):
+            in_one_scan.append(_result(model, check, f"count_if({check.fails})"))
+        elif isinstance(check, Relationship) and can_broadcast(check.parent_keys(tables)):
+            flag = spare_name(flagged, "orphan")
+            flagged = check.violations(flagged, tables, flag)
+            in_one_scan.append(_result(model, check, f"count_if({flag})"))
+        else:
+            result = _result(model, check, "count(*)")
+            scans.append(check.violations(rows, tables).selectExpr(f"array({result}) AS results"))
+    if in_one_scan:
+        scans.insert(0, flagged.selectExpr(f"array({', '.join(in_one_scan)}) AS results"))
+    return scans
+
+
 def _result(model: str, check: Check, failures: Sql) -> Sql:
     labels = f"{literal(model)} AS model, {literal(check.name)} AS check_name"
     return f"struct({labels}, {literal(check.column)} AS column_name, {failures} AS failures)"

@@ -7,9 +7,10 @@ import pytest
 
 from flagfall.quality import checks, identity_audits, value_audits
 from flagfall.quality.freshness import freshness
+from flagfall.runtime.scratch import snapshot
 from flagfall.services import YELLOW
 from flagfall.sources.dataset import raw_trips
-from tests.support import SmallTables, bag, frame, trips, values
+from tests.support import SmallTables, bag, frame, physical_plan, trips, values
 
 SUITE = [
     *checks.not_null("id"),
@@ -62,6 +63,36 @@ def test_an_empty_table_fails_only_the_query_checks(spark):
     assert failures(tables_with(spark)) == {"row_count_positive": 1, "balanced": 1}
 
 
+def test_row_checks_and_relationships_to_small_parents_share_one_scan(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    small = tables_with(spark, (1, "a", 1))
+    tables = SimpleNamespace(read={"items": snapshot(small.read("items")), "parents": small.read("parents")}.get)
+    suite = [*checks.not_null("id"), *(checks.Relationship(name, "parents", "key") for name in ("id", "size"))]
+    plan = physical_plan(checks.run_checks(tables, {"items": suite}))
+    assert plan.count("FileScan") == 1
+    assert "hashpartitioning" not in plan and "NestedLoop" not in plan
+
+
+@pytest.mark.parametrize("parents_are_large", [False, True])
+def test_relationships_count_each_row_once_despite_null_repeated_or_absent_keys(spark, request, parents_are_large):
+    if parents_are_large:
+        request.getfixturevalue("no_broadcasts")
+    named = {
+        "items": frame(spark, "id int, _orphan int", (1, None), (1, 9), (9, 7), (9, 1), (None, None)),
+        "parents": frame(spark, "id string", ("1",), ("1",), ("01",), (None,)),
+        "nobody": frame(spark, "id int"),
+    }
+    suite = [
+        checks.Relationship("id", "parents", "id", "repeated"),
+        checks.Relationship("id", "nobody", "id", "absent"),
+        checks.Relationship("_orphan", "items", "id", "own"),
+        *checks.not_null("_orphan"),
+    ]
+    tables = SimpleNamespace(read=named.get)
+    assert failures(tables, suite) == {"repeated": 2, "absent": 4, "own": 1, "not_null": 2}
+    assert ("Broadcast" in physical_plan(checks.run_checks(tables, {"items": suite}))) != parents_are_large
+
+
 @pytest.mark.parametrize("answers", [0, 2])
 def test_a_query_check_needs_exactly_one_answer(spark, answers):
     check = checks.QueryCheck("single", "SELECT id FROM {model}", expected=1)
